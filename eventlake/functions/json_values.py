@@ -1,17 +1,40 @@
-"""Strict JSON parsing, and questions about the parsed values.
+"""Strict JSON parsing, and questions about the values of a parsed message.
 
-Values are Spark variants. An absent key is SQL null, while JSON's ``null`` is a value of its own.
+A message is parsed once into a variant, from which all known fields are read as text in one go.
+The text answers most questions: ``acc-17`` can only have been a string. The variant is consulted
+again only where the text is ambiguous, as ``17`` is.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+
+PARSED = "_parsed"
 
-_PARSED = "_parsed"
+_ROOT = "$[0]"
+_PLAIN_DECIMAL = r"^-?\d+(\.\d+)?\z"
+_WHOLE_DECIMAL = r"^-?\d+(\.0+)?\z"
+_TEXT_OF_NON_STRING = r"^(?:[\[{]|(?:true|false|-?Infinity|-?\d+(?:\.\d+)?(?:E-?\d+)?)\z)"
+_TEXT_OF_EMPTY = ("false", "0", "0.0", "-0.0", "[]", "{}")
+
+# JSON's types, by the first letters of the names that Spark gives them.
+_JSON_TYPES = {
+    "STR": "string",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "VOI": "null",
+    "ARR": "array",
+    "OBJ": "object",
+}
 
 
 def parse_json(rows: DataFrame, text: Column) -> DataFrame:
-    """Parse ``text`` once per row, for ``is_json``, ``root`` and ``member`` to read.
+    """Add the column ``PARSED``, null unless ``text`` is UTF-8 holding exactly one JSON value.
 
     Spark's parser stops after the first value and ignores whatever follows. So the text is parsed
     as the first element of a list whose second is the text's own hash. The hash is only found in
@@ -19,101 +42,109 @@ def parse_json(rows: DataFrame, text: Column) -> DataFrame:
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    intact = F.is_valid_utf8(text) & (F.try_variant_get(_PARSED, "$[1]", "bigint") == seal)
-    return rows.withColumn(_PARSED, sealed).withColumn(_PARSED, F.when(intact, F.col(_PARSED)))
-
-
-def drop_parsed(rows: DataFrame) -> DataFrame:
-    return rows.drop(_PARSED)
-
-
-def is_json() -> Column:
-    """Whether the parsed text was UTF-8 holding exactly one standard JSON value."""
-    return F.col(_PARSED).isNotNull()
+    intact = F.is_valid_utf8(text) & (F.try_variant_get(PARSED, "$[1]", "bigint") == seal)
+    return rows.withColumn(PARSED, sealed).withColumn(PARSED, F.when(intact, F.col(PARSED)))
 
 
 def root(as_type: str = "variant") -> Column:
     """The parsed value as ``as_type``; null if it has another shape."""
-    return F.try_variant_get(_PARSED, "$[0]", as_type)
+    return F.try_variant_get(PARSED, _ROOT, as_type)
 
 
 def member(path: str, as_type: str = "variant") -> Column:
     """The value below the parsed object at a dotted ``path``."""
-    return F.try_variant_get(_PARSED, f"$[0].{path}", as_type)
+    return F.try_variant_get(PARSED, f"{_ROOT}.{path}", as_type)
 
 
 def outline(data_type: DataType) -> DataType:
-    """``data_type`` with its lists and objects, but every scalar left as it was sent."""
+    """``data_type`` with its lists and objects, but text in place of every scalar."""
     if isinstance(data_type, StructType):
         return StructType([StructField(f.name, outline(f.dataType)) for f in data_type.fields])
     if isinstance(data_type, ArrayType):
         return ArrayType(outline(data_type.elementType))
-    return VariantType()
+    return StringType()
 
 
-def text_of(value: Column) -> Column:
-    """A string's content, or any other value as compact JSON; null for null."""
-    return value.try_cast("string")
+def lookup(key: Column, table: dict[str, str]) -> Column:
+    """The entry for ``key`` in a constant table of words; null if there is none."""
+    entries = ", ".join(f"'{word}', '{meaning}'" for word, meaning in table.items())
+    return F.try_element_at(F.expr(f"map({entries})"), key)
 
 
-def is_missing(value: Column) -> Column:
-    """Absent or null."""
-    return value.isNull() | F.is_variant_null(value)
+def json_type(variant: Column) -> Column:
+    """string, number, boolean, null, array or object; SQL null if the value is absent."""
+    return lookup(F.substring(F.schema_of_variant(variant), 1, 3), _JSON_TYPES)
 
 
-def is_string(value: Column) -> Column:
-    return F.schema_of_variant(value).eqNullSafe("STRING")
+def is_integer(variant: Column) -> Column:
+    """A number written without fraction or exponent. Beyond 64 bits these arrive as decimals."""
+    return F.schema_of_variant(variant).rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$")
 
 
-def is_empty(value: Column) -> Column:
-    """Absent, null, false, zero, or an empty string, list or object."""
-    text = text_of(value)
-    blank_literal = text.isin("false", "0", "0.0", "-0.0", "[]", "{}") & ~is_string(value)
-    return is_missing(value) | (text == "") | blank_literal
+@dataclass(frozen=True, eq=False)
+class Value:
+    """One place in the parsed message.
 
+    ``content`` is its value in the outline of the expected type: a string's characters, any other
+    scalar's JSON, or null if the value is absent, null, or not the expected list or object.
+    """
 
-def json_type(value: Column) -> Column:
-    """string, number, boolean, null, array or object; SQL null if the value is absent."""
-    names = {
-        "STR": "string", "BIG": "number", "DEC": "number", "DOU": "number",
-        "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object",
-    }
-    by_prefix = F.create_map(*[F.lit(part) for pair in names.items() for part in pair])
-    return F.try_element_at(by_prefix, F.substring(F.schema_of_variant(value), 1, 3))
+    content: Column
+    path: Column | str = _ROOT
 
+    def __getitem__(self, name: str) -> "Value":
+        if isinstance(self.path, str):
+            return Value(self.content[name], f"{self.path}.{name}")
+        return Value(self.content[name], F.concat(self.path, F.lit(f".{name}")))
 
-def is_integer(value: Column) -> Column:
-    """A number written without fraction or exponent. Beyond 64 bits these arrive as decimals."""
-    return F.schema_of_variant(value).rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$")
+    def each(self, result: Callable[["Value"], Column]) -> Column:
+        """``result`` of every element of a list."""
+
+        def of_element(content: Column, index: Column) -> Column:
+            return result(Value(content, F.format_string("%s[%d]", F.lit(self.path), index)))
+
+        return F.transform(self.content, of_element)
 
+    def variant(self) -> Column:
+        return F.try_variant_get(PARSED, self.path, "variant")
 
-def as_string(value: Column) -> Column:
-    return F.when(is_string(value), text_of(value))
+    def is_absent(self) -> Column:
+        """The key isn't there. A key whose value is null is there."""
+        return self.content.isNull() & self.variant().isNull()
 
+    def is_missing(self) -> Column:
+        """Absent or null, as opposed to present in another shape."""
+        return self.content.isNull() & F.try_variant_get(PARSED, self.path, "string").isNull()
 
-def _number_text(value: Column) -> Column:
-    """The digits of a number or of a quoted plain decimal."""
-    text = text_of(value)
-    with_exponent = F.schema_of_variant(value).rlike("^(DOUBLE|DECIMAL)") & ~text.endswith("Infinity")
-    return F.when(text.rlike(r"^-?\d+(\.\d+)?\z") | with_exponent, text)
+    def is_string(self) -> Column:
+        """Null if the value is missing."""
+        return ~self.content.rlike(_TEXT_OF_NON_STRING) | self._has_type("STRING")
 
+    def is_filled(self) -> Column:
+        """Anything but false, zero, or an empty string, list or object; null if missing."""
+        return (self.content != "") & (
+            ~self.content.isin(*_TEXT_OF_EMPTY) | self._has_type("STRING")
+        )
 
-def as_double(value: Column) -> Column:
-    """A number, or a quoted plain decimal such as "-12.50"; null for anything else."""
-    return _number_text(value).try_cast("double")
+    def as_string(self) -> Column:
+        return F.when(self.is_string(), self.content)
 
+    def as_double(self) -> Column:
+        """A number, or a quoted plain decimal such as "-12.50"; null for anything else."""
+        is_number = self.content.rlike(_PLAIN_DECIMAL) | self._has_type("DOUBLE")
+        return F.when(is_number, self.content.cast("double"))
 
-def as_long(value: Column) -> Column:
-    """Like ``as_double``, for whole numbers within 64 bits: 3.0 is one, 1.5 is not."""
-    digits = F.regexp_extract(text_of(value), r"^(-?\d+)(\.0+)?\z", 1)
-    approximate = value.try_cast("double")
-    with_exponent = (
-        (F.schema_of_variant(value) == "DOUBLE")
-        & (approximate == F.rint(approximate))
-        & (approximate < 2.0**63)
-    )
-    return F.coalesce(digits.try_cast("long"), F.when(with_exponent, approximate.try_cast("long")))
+    def as_long(self) -> Column:
+        """Like ``as_double``, for whole numbers within 64 bits: 3.0 is one, 1.5 is not."""
+        digits = F.substring_index(self.content, ".", 1)
+        rounded = self.content.cast("double")
+        is_whole = (rounded == F.rint(rounded)) & (rounded < 2.0**63)
+        return F.when(self.content.rlike(_WHOLE_DECIMAL), digits.try_cast("long")).when(
+            self._has_type("DOUBLE"), F.when(is_whole, rounded.try_cast("long"))
+        )
 
+    def as_boolean(self) -> Column:
+        return F.when(self._has_type("BOOLEAN"), self.content == "true")
 
-def as_boolean(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    def _has_type(self, name: str) -> Column:
+        return F.schema_of_variant(self.variant()) == name

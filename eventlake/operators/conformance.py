@@ -12,35 +12,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from eventlake.functions import json_values as J
+from eventlake.functions.json_values import Value
 from eventlake.functions.times import parse_iso_time
 from eventlake.schemas import is_lenient, members
 
 _SCALAR_READERS = {
-    "string": J.as_string,
-    "bigint": J.as_long,
-    "double": J.as_double,
-    "boolean": J.as_boolean,
-    "timestamp": lambda value: parse_iso_time(J.text_of(value)),
+    "string": Value.as_string,
+    "bigint": Value.as_long,
+    "double": Value.as_double,
+    "boolean": Value.as_boolean,
+    "timestamp": lambda value: parse_iso_time(value.content),
 }
 
 
-def typed(sent: Column, data_type: DataType) -> Column:
-    """Convert a value in the outline of ``data_type``. Scalars that don't fit become null."""
+def typed(sent: Value, data_type: DataType) -> Column:
+    """Convert a value to ``data_type``. Whatever doesn't fit becomes null."""
     if isinstance(data_type, ArrayType):
-        return F.transform(sent, lambda element: typed(element, data_type.elementType))
+        return sent.each(lambda element: typed(element, data_type.elementType))
     if isinstance(data_type, StructType):
-        fields = [typed(sent[field.name], field.dataType).alias(field.name) for field in data_type.fields]
-        return F.when(sent.isNotNull(), F.struct(*fields))
+        fields = [typed(sent[f.name], f.dataType).alias(f.name) for f in data_type.fields]
+        return F.when(sent.content.isNotNull(), F.struct(*fields))
     return _SCALAR_READERS[data_type.simpleString()](sent)
 
 
 def first_unfit_field(row: Column, schema: StructType) -> Column:
     """The first top-level field that ``typed`` lost a value of; null if the event fits."""
-    return F.coalesce(*[
-        F.when(~_fits(row[field.name], field, field.name), field.name)
-        for field in schema.fields
-        if not is_lenient(field)
-    ])
+    checked = [field for field in schema.fields if not is_lenient(field)]
+    return F.coalesce(*[F.when(~_fits(row[f.name], f, f.name), f.name) for f in checked])
 
 
 def _fits(value: Column, field: StructField, path: str) -> Column:
@@ -54,4 +52,4 @@ def _fits(value: Column, field: StructField, path: str) -> Column:
 
     is_list = isinstance(field.dataType, ArrayType)
     fits = value.isNotNull() & F.forall(value, whole) if is_list else whole(value)
-    return fits | J.is_missing(J.member(path)) if field.nullable else fits
+    return fits | J.member(path, "string").isNull() if field.nullable else fits

@@ -4,9 +4,10 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VariantType
+from pyspark.sql.types import StructType, StringType
 
 from eventlake.functions import json_values as J
+from eventlake.functions.json_values import Value
 from eventlake.functions.times import parse_iso_time
 from eventlake.operators import validation
 from eventlake.operators.conformance import first_unfit_field, typed
@@ -45,7 +46,7 @@ def route_messages(
         rows = rows.withColumns(step)
     clock = F.col(clock) if isinstance(clock, str) else clock
     rows = rows.withColumn("event_time", F.when(is_valid(), F.coalesce("_read_time", clock)))
-    return J.drop_parsed(rows).drop(*_SCRATCH)
+    return rows.drop(J.PARSED,"_sent",*_SCRATCH)
 
 
 def route_lines(lines: DataFrame, kinds: tuple[EventKind, ...] = KINDS) -> DataFrame:
@@ -110,24 +111,28 @@ def route_counts() -> list[Column]:
 
 
 @cache
-def _steps(kinds: tuple[EventKind, ...]) -> list[dict[str, Column]]:
-    """The columns to add, step by step. Building them takes longer than routing a small input."""
-    fields, route = F.col("_fields"), F.col("route")
-    verdict, explanation = _verdict()
-    time_field = F.coalesce(*[F.when(~J.is_empty(fields[name]), name) for name in TIME_FIELDS])
-    time = F.coalesce(*[F.when(F.col("_time_field") == name, fields[name]) for name in TIME_FIELDS])
+def _steps(kinds):
+    sent, route, text = Value(F.col("_sent")), F.col("route"), F.col("_text")
+    time_field = F.coalesce(*[F.when(sent[name].is_filled(), name) for name in TIME_FIELDS])
+    time = Value(F.coalesce(*[F.when(F.col("_time_field") == name, sent[name].content) for name in TIME_FIELDS]), F.concat(F.lit("$[0]."), F.col("_time_field")))
+    stages = {ENVELOPE: validation.envelope_rules(text, sent, time)}
+    stages |= {r: rules(text, sent) for r, rules in validation.RULES_BY_ROUTE.items()}
+    numbered = list(enumerate((stage, rule) for stage, rules in stages.items() for rule in rules))
+    def first_broken(stage):
+        broken = F.coalesce(*[F.when(rule.broken, number) for number, (at, rule) in numbered if at == stage])
+        return broken if stage == ENVELOPE else F.when(sent["event_type"].content == stage, broken)
+    verdict = F.coalesce(*map(first_broken, stages), F.lit(_VALID))
     return [
-        {"_fields": J.root(_known_fields(kinds).simpleString())},
-        {"_type": validation.known_type(), "_time_field": time_field},
-        {"_time": time},
-        # Catalyst copies a column's definition into any filter on it, which here would repeat the
-        # parsing for every rule. It moves no filter across a generator, so this one is a fence.
+        {"_sent": J.root(_known_fields(kinds).simpleString())},
+        {"_time_field": time_field},
         {"_verdict": F.explode(F.array(verdict))},
-        {"route": F.when(F.col("_verdict") == _VALID, F.col("_type")).otherwise(ERROR_ROUTE)},
+        {"route": F.when(F.col("_verdict") == _VALID, sent["event_type"].content).otherwise(ERROR_ROUTE)},
         {
-            **explanation,
-            **{kind.route: F.when(route == kind.route, typed(fields, kind.schema)) for kind in kinds},
-            "_read_time": F.when(is_valid(), parse_iso_time(J.text_of(F.col("_time")))),
+            "error_stage": F.get(F.lit([s for _, (s, r) in numbered]), "_verdict"),
+            "error_type": F.get(F.lit([r.error_type for _, (s, r) in numbered]), "_verdict"),
+            "error_message": F.coalesce(*[F.when(F.col("_verdict") == n, r.message) for n, (s, r) in numbered]),
+            **{kind.route: F.when(route == kind.route, typed(sent, kind.schema)) for kind in kinds},
+            "_read_time": F.when(is_valid(), parse_iso_time(time.content)),
         },
         {
             "time_source": F.when(F.col("_read_time").isNotNull(), F.col("_time_field")).when(is_valid(), FALLBACK),
@@ -138,30 +143,10 @@ def _steps(kinds: tuple[EventKind, ...]) -> list[dict[str, Column]]:
     ]
 
 
-def _known_fields(kinds: tuple[EventKind, ...]) -> StructType:
-    types = {name: VariantType() for name in TIME_FIELDS}
+def _known_fields(kinds):
+    types = {name: StringType() for name in TIME_FIELDS}
     types |= {field.name: J.outline(field.dataType) for kind in kinds for field in kind.schema.fields}
     known = StructType()
     for name, data_type in types.items():
         known.add(name, data_type)
     return known
-
-
-def _verdict() -> tuple[Column, dict[str, Column]]:
-    """The number of the first rule that a message breaks, and the columns that explain it."""
-    stages = {ENVELOPE: validation.envelope_rules(), **validation.rules_by_route()}
-    numbered = list(enumerate((stage, rule) for stage, rules in stages.items() for rule in rules))
-
-    def first_broken(stage: str) -> Column:
-        broken = F.coalesce(*[F.when(rule.broken, number) for number, (at, rule) in numbered if at == stage])
-        return broken if stage == ENVELOPE else F.when(F.col("_type") == stage, broken)
-
-    def explained(part) -> Column:
-        cases = [F.when(F.col("_verdict") == number, part(*entry)) for number, entry in numbered]
-        return F.when(F.col("_verdict") != _VALID, F.coalesce(*cases))
-
-    return F.coalesce(*map(first_broken, stages), F.lit(_VALID)), {
-        "error_stage": explained(lambda stage, rule: stage),
-        "error_type": explained(lambda stage, rule: rule.error_type),
-        "error_message": explained(lambda stage, rule: rule.message),
-    }

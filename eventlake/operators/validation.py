@@ -1,8 +1,4 @@
-"""The rules that a message must pass, in the order in which they are checked.
-
-Rules read the columns that ``routing`` prepares: ``_text``, the decoded message; ``_fields``, its
-known fields with scalars left as sent; and ``_time``, the value chosen as its time.
-"""
+"""The rules that a message must pass, in the order in which they are checked."""
 
 from dataclasses import dataclass
 from functools import reduce
@@ -12,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from eventlake.functions import json_values as J
+from eventlake.functions.json_values import Value
 from eventlake.schemas import (
     ACTIVITY,
     ACTIVITY_TYPES,
@@ -45,46 +42,97 @@ INVALID_ACTIVITY = "Invalid activity_type '%s'. Must be one of: %s"
 INVALID_PLATFORM = "Invalid platform '%s' in metadata. Must be one of: %s"
 CHOICE_IS_NESTED = "unhashable type: '%s'"
 TYPE_NAMES = {
-    "object": "dict", "array": "list", "string": "str",
-    "number": "float", "boolean": "bool", "null": "NoneType",
+    "object": "dict",
+    "array": "list",
+    "string": "str",
+    "number": "float",
+    "boolean": "bool",
+    "null": "NoneType",
 }
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Rule:
     """A way for a message to be invalid, and what its dead letter says."""
 
     broken: Column
-    message: Column
-    error_type: Column
+    message: Column | str
+    error_type: str = "ValueError"
 
-    @classmethod
-    def of(cls, broken: Column, message: Column | str, error_type: str = "ValueError") -> "Rule":
-        return cls(broken, F.lit(message), F.lit(error_type))
 
-    def with_type_error(self, condition: Column, message: Column) -> "Rule":
-        """The same rule, reported as a TypeError where ``condition`` holds."""
-        return Rule(
-            self.broken,
-            F.when(condition, message).otherwise(self.message),
-            F.when(condition, "TypeError").otherwise(self.error_type),
-        )
+def envelope_rules(text: Column, sent: Value, time: Value) -> list[Rule]:
+    """What every message must satisfy before the rules of its own type apply."""
+    event_type = sent["event_type"]
+    unparsed = F.col(J.PARSED).isNull()
+    return [
+        Rule(unparsed & ~F.is_valid_utf8(text), INVALID_UTF8, "UnicodeDecodeError"),
+        Rule(unparsed, MALFORMED_JSON, "JSONDecodeError"),
+        Rule(sent.content.isNull(), _naming_type(NOT_AN_OBJECT, sent.variant()), "AttributeError"),
+        Rule(~event_type.is_filled().eqNullSafe(True), NO_EVENT_TYPE),
+        Rule(~time.is_string(), _naming_type(TIME_NOT_TEXT, time.variant()), "AttributeError"),
+        Rule(
+            ~event_type.content.isin(*ROUTES),
+            F.format_string(UNKNOWN_EVENT_TYPE, _as_written(text, "event_type")),
+        ),
+    ]
 
 
-def _field(name: str) -> Column:
-    return F.col("_fields")[name]
+def order_rules(text: Column, sent: Value) -> list[Rule]:
+    items, address = sent["items"], sent["shipping_address"]
+    return [
+        _required_fields("Order", sent, ORDERS),
+        *_one_of(sent["status"], ORDER_STATUSES, INVALID_STATUS, _as_written(text, "status")),
+        Rule(items.content.isNull() | (F.size(items.content) == 0), NO_ITEMS),
+        *_complete_items(items),
+        Rule(address.content.isNull(), ADDRESS_NOT_AN_OBJECT),
+        _all_present("shipping_address", _absent_keys(address, "shipping_address")),
+    ]
 
 
-def _type_name(value: Column) -> Column:
-    names = F.create_map(*[F.lit(part) for pair in TYPE_NAMES.items() for part in pair])
-    return F.when(J.is_integer(value), "int").otherwise(F.try_element_at(names, J.json_type(value)))
+def inventory_rules(text: Column, sent: Value) -> list[Rule]:
+    quantity = sent["quantity_change"].variant()
+    return [
+        _required_fields("Inventory", sent, INVENTORY),
+        *_one_of(sent["reason"], INVENTORY_REASONS, INVALID_REASON, _as_written(text, "reason")),
+        Rule(
+            ~J.json_type(quantity).isin("number", "boolean"),
+            _naming_type(QUANTITY_NOT_NUMERIC, quantity),
+        ),
+    ]
+
+
+def activity_rules(text: Column, sent: Value) -> list[Rule]:
+    activity, platform = sent["activity_type"], sent["metadata"]["platform"]
+    filled_platform = Value(F.when(platform.is_filled(), platform.content), platform.path)
+    return [
+        _required_fields("Activity", sent, ACTIVITY),
+        *_one_of(activity, ACTIVITY_TYPES, INVALID_ACTIVITY, _as_written(text, "activity_type")),
+        *_one_of(
+            filled_platform,
+            PLATFORMS,
+            INVALID_PLATFORM,
+            _as_written(_as_written(text, "metadata"), "platform"),
+        ),
+    ]
 
 
-def _as_written(value: Column) -> Column:
-    """A value for quoting in a message. Parsing drops the ".0" of a whole fraction."""
-    text = J.text_of(value)
-    lost_fraction = (_type_name(value) == "float") & text.rlike(r"^-?\d+\z")
-    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
+RULES_BY_ROUTE = {
+    ORDERS.route: order_rules,
+    INVENTORY.route: inventory_rules,
+    ACTIVITY.route: activity_rules,
+}
+
+
+def _naming_type(wording: str, variant: Column) -> Column:
+    name = F.when(J.is_integer(variant), "int").otherwise(
+        J.lookup(J.json_type(variant), TYPE_NAMES)
+    )
+    return F.format_string(wording, name)
+
+
+def _as_written(text: Column, key: str) -> Column:
+    """A value for quoting in an error. The variant would sort its keys and print 1.0 as 1."""
+    return F.from_json(text, f"{key} string")[key]
 
 
 def _any(conditions: dict[str, Column]) -> Column:
@@ -95,96 +143,42 @@ def _names_where(conditions: dict[str, Column]) -> Column:
     return F.concat_ws(", ", *[F.when(holds, name) for name, holds in conditions.items()])
 
 
-def _absent_keys(holder: Column, kind: EventKind, field: str) -> dict[str, Column]:
+def _absent_keys(holder: Value, order_field: str) -> dict[str, Column]:
     """Inside items and addresses a key must be there, but its value may be null."""
-    return {name: holder[name].isNull() for name in required_names(kind.schema[field].dataType)}
+    names = required_names(ORDERS.schema[order_field].dataType)
+    return {name: holder[name].is_absent() for name in names}
 
 
 def _all_present(subject: str, missing: dict[str, Column]) -> Rule:
-    return Rule.of(_any(missing), F.format_string(MISSING_FIELDS, F.lit(subject), _names_where(missing)))
-
-
-def _required_fields(subject: str, kind: EventKind) -> Rule:
-    missing = {}
-    for name in required_names(kind.schema):
-        if members(kind.schema[name].dataType):
-            missing[name] = _field(name).isNull() & J.is_missing(J.member(name))
-        elif name != "event_type":
-            missing[name] = J.is_missing(_field(name))
-    return _all_present(subject, missing)
-
-
-def _one_of(value: Column, choices: tuple[str, ...], wording: str, optional: bool = False) -> Rule:
-    unlisted = ~J.text_of(value).isin(*choices)
-    message = F.format_string(wording, _as_written(value), F.lit(", ".join(sorted(choices))))
-    return Rule.of(unlisted & ~J.is_empty(value) if optional else unlisted, message).with_type_error(
-        J.json_type(value).isin("array", "object"), F.format_string(CHOICE_IS_NESTED, _type_name(value))
-    )
-
+    message = F.format_string(MISSING_FIELDS, F.lit(subject), _names_where(missing))
+    return Rule(_any(missing), message)
 
-def _complete_items() -> Rule:
-    items = _field("items")
 
-    def incomplete(item: Column) -> Column:
-        return _any(_absent_keys(item, ORDERS, "items"))
+def _required_fields(subject: str, sent: Value, kind: EventKind) -> Rule:
+    def is_missing(name: str) -> Column:
+        nested = members(kind.schema[name].dataType)
+        return sent[name].is_missing() if nested else sent[name].content.isNull()
 
-    index = F.array_position(F.transform(items, incomplete), True).cast("int") - 1
-    absent = _names_where(_absent_keys(F.get(items, index), ORDERS, "items"))
-    sent = F.get(J.member("items", "array<variant>"), index)
-    rule = Rule.of(F.exists(items, incomplete), F.format_string(ITEM_MISSING_FIELDS, index, absent))
-    return rule.with_type_error(
-        J.json_type(sent).isin("number", "boolean", "null"), F.format_string(ITEM_IS_SCALAR, _type_name(sent))
-    )
+    names = [name for name in required_names(kind.schema) if name != "event_type"]
+    return _all_present(subject, {name: is_missing(name) for name in names})
 
 
-def envelope_rules() -> list[Rule]:
-    """What every message must satisfy before the rules of its own type apply."""
-    event_type, time = _field("event_type"), F.col("_time")
+def _one_of(value: Value, choices: tuple[str, ...], wording: str, written: Column) -> list[Rule]:
+    unlisted, variant = ~value.content.isin(*choices), value.variant()
+    nested = J.json_type(variant).isin("array", "object")
     return [
-        Rule.of(~J.is_json() & ~F.is_valid_utf8("_text"), INVALID_UTF8, "UnicodeDecodeError"),
-        Rule.of(~J.is_json(), MALFORMED_JSON, "JSONDecodeError"),
-        Rule.of(
-            F.col("_fields").isNull(), F.format_string(NOT_AN_OBJECT, _type_name(J.root())), "AttributeError"
-        ),
-        Rule.of(F.col("_type").isNull() & J.is_empty(event_type), NO_EVENT_TYPE),
-        Rule.of(
-            time.isNotNull() & ~J.is_string(time),
-            F.format_string(TIME_NOT_TEXT, _type_name(time)),
-            "AttributeError",
-        ),
-        Rule.of(F.col("_type").isNull(), F.format_string(UNKNOWN_EVENT_TYPE, _as_written(event_type))),
+        Rule(unlisted & nested, _naming_type(CHOICE_IS_NESTED, variant), "TypeError"),
+        Rule(unlisted, F.format_string(wording, written, F.lit(", ".join(sorted(choices))))),
     ]
 
 
-def known_type() -> Column:
-    """The message's event_type if it is one of the three, else null."""
-    event_type = J.text_of(_field("event_type"))
-    return F.when(event_type.isin(*ROUTES), event_type)
-
-
-def rules_by_route() -> dict[str, list[Rule]]:
-    """The further rules for each type of event."""
-    items, address, quantity = _field("items"), _field("shipping_address"), _field("quantity_change")
-    return {
-        ORDERS.route: [
-            _required_fields("Order", ORDERS),
-            _one_of(_field("status"), ORDER_STATUSES, INVALID_STATUS),
-            Rule.of(items.isNull() | (F.size(items) == 0), NO_ITEMS),
-            _complete_items(),
-            Rule.of(address.isNull(), ADDRESS_NOT_AN_OBJECT),
-            _all_present("shipping_address", _absent_keys(address, ORDERS, "shipping_address")),
-        ],
-        INVENTORY.route: [
-            _required_fields("Inventory", INVENTORY),
-            _one_of(_field("reason"), INVENTORY_REASONS, INVALID_REASON),
-            Rule.of(
-                ~J.json_type(quantity).isin("number", "boolean"),
-                F.format_string(QUANTITY_NOT_NUMERIC, _type_name(quantity)),
-            ),
-        ],
-        ACTIVITY.route: [
-            _required_fields("Activity", ACTIVITY),
-            _one_of(_field("activity_type"), ACTIVITY_TYPES, INVALID_ACTIVITY),
-            _one_of(_field("metadata")["platform"], PLATFORMS, INVALID_PLATFORM, optional=True),
-        ],
-    }
+def _complete_items(items: Value) -> list[Rule]:
+    lacking = items.each(lambda item: _names_where(_absent_keys(item, "items")))
+    first_lack = F.get(F.array_remove(lacking, ""), 0)
+    index = F.array_position(lacking, first_lack).cast("int") - 1
+    item = F.get(J.member("items", "array<variant>"), index)
+    scalar = J.json_type(item).isin("number", "boolean", "null")
+    return [
+        Rule(first_lack.isNotNull() & scalar, _naming_type(ITEM_IS_SCALAR, item), "TypeError"),
+        Rule(first_lack.isNotNull(), F.format_string(ITEM_MISSING_FIELDS, index, first_lack)),
+    ]
