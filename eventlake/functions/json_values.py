@@ -1,24 +1,22 @@
 """Strict JSON parsing, and questions about the values of a parsed message.
 
-A message is parsed once into a variant, from which all known fields are read as text in one go.
-The text answers most questions: ``acc-17`` can only have been a string. The variant is consulted
-again only where the text is ambiguous, as ``17`` is.
+A message is parsed once into a variant, which keeps each value's JSON type and tells an absent key
+(SQL null) from a null value. The functions here take and return SQL text: the validation rules
+combine hundreds of them, and text reaches the JVM in one call where columns take thousands.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 PARSED = "_parsed"
+TEXT = "cast(data AS string)"
 
-_ROOT = "$[0]"
 _PLAIN_DECIMAL = r"^-?\d+(\.\d+)?\z"
-_WHOLE_DECIMAL = r"^-?\d+(\.0+)?\z"
-_TEXT_OF_NON_STRING = r"^(?:[\[{]|(?:true|false|-?Infinity|-?\d+(?:\.\d+)?(?:E-?\d+)?)\z)"
-_TEXT_OF_EMPTY = ("false", "0", "0.0", "-0.0", "[]", "{}")
+_WHOLE_DECIMAL = r"^(-?\d+)(\.0+)?\z"
+_INTEGER_TYPE = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
 
 # JSON's types, by the first letters of the names that Spark gives them.
 _JSON_TYPES = {
@@ -33,118 +31,116 @@ _JSON_TYPES = {
 }
 
 
-def parse_json(rows: DataFrame, text: Column) -> DataFrame:
-    """Add the column ``PARSED``, null unless ``text`` is UTF-8 holding exactly one JSON value.
+def parse_json(messages: DataFrame) -> DataFrame:
+    """Add the column ``PARSED``, null unless ``data`` is UTF-8 holding exactly one JSON value.
 
     Spark's parser stops after the first value and ignores whatever follows. So the text is parsed
     as the first element of a list whose second is the text's own hash. The hash is only found in
     its place if the text was exactly one value.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    intact = F.is_valid_utf8(text) & (F.try_variant_get(PARSED, "$[1]", "bigint") == seal)
-    return rows.withColumn(PARSED, sealed).withColumn(PARSED, F.when(intact, F.col(PARSED)))
+    sealed = f"try_parse_json(concat('[', {TEXT}, ',', xxhash64(data), ']'))"
+    intact = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(data)"
+    return (
+        messages.withColumn("_sealed", F.expr(f"if(is_valid_utf8({TEXT}), {sealed}, NULL)"))
+        .withColumn(PARSED, F.expr(f"if({intact}, _sealed, NULL)"))
+        .drop("_sealed")
+    )
 
 
-def root(as_type: str = "variant") -> Column:
-    """The parsed value as ``as_type``; null if it has another shape."""
-    return F.try_variant_get(PARSED, _ROOT, as_type)
+def quoted(text: str) -> str:
+    """``text`` as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def member(path: str, as_type: str = "variant") -> Column:
-    """The value below the parsed object at a dotted ``path``."""
-    return F.try_variant_get(PARSED, f"{_ROOT}.{path}", as_type)
+def listed(texts: Iterable[str]) -> str:
+    return ", ".join(map(quoted, texts))
 
 
-def outline(data_type: DataType) -> DataType:
-    """``data_type`` with its lists and objects, but text in place of every scalar."""
-    if isinstance(data_type, StructType):
-        return StructType([StructField(f.name, outline(f.dataType)) for f in data_type.fields])
-    if isinstance(data_type, ArrayType):
-        return ArrayType(outline(data_type.elementType))
-    return StringType()
+def first_of(branches: Iterable[tuple[str, object]], otherwise: object = "NULL") -> str:
+    """The result of the first (condition, result) pair whose condition holds."""
+    whens = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)
+    return f"CASE {whens} ELSE {otherwise} END"
 
 
-def lookup(key: Column, table: dict[str, str]) -> Column:
+def translated(key: str, table: dict[str, str]) -> str:
     """The entry for ``key`` in a constant table of words; null if there is none."""
-    entries = ", ".join(f"'{word}', '{meaning}'" for word, meaning in table.items())
-    return F.try_element_at(F.expr(f"map({entries})"), key)
+    return f"try_element_at(map({', '.join(map(listed, table.items()))}), {key})"
+
 
+def at(*keys: str, as_type: str = "variant") -> str:
+    """The value that ``keys`` lead to in the parsed message; null if it is no ``as_type``."""
+    path = "".join(f".{key}" for key in keys)
+    return f"try_variant_get({PARSED}, '$[0]{path}', '{as_type}')"
 
-def json_type(variant: Column) -> Column:
+
+def outline(data_type: DataType) -> str:
+    """``data_type`` with its lists and objects, but a variant in place of every scalar."""
+    if isinstance(data_type, StructType):
+        return f"struct<{', '.join(f'`{f.name}`: {outline(f.dataType)}' for f in data_type)}>"
+    if isinstance(data_type, ArrayType):
+        return f"array<{outline(data_type.elementType)}>"
+    return "variant"
+
+
+def json_type(value: str) -> str:
     """string, number, boolean, null, array or object; SQL null if the value is absent."""
-    return lookup(F.substring(F.schema_of_variant(variant), 1, 3), _JSON_TYPES)
+    return translated(_type_code(value), _JSON_TYPES)
 
 
-def is_integer(variant: Column) -> Column:
-    """A number written without fraction or exponent. Beyond 64 bits these arrive as decimals."""
-    return F.schema_of_variant(variant).rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$")
+def is_string(value: str) -> str:
+    return f"(schema_of_variant({value}) = 'STRING')"
 
 
-@dataclass(frozen=True, eq=False)
-class Value:
-    """One place in the parsed message.
+def is_integer(value: str) -> str:
+    """A number written without fraction or exponent. Beyond 64 bits these arrive as decimals."""
+    return f"(schema_of_variant({value}) RLIKE {quoted(_INTEGER_TYPE)})"
 
-    ``content`` is its value in the outline of the expected type: a string's characters, any other
-    scalar's JSON, or null if the value is absent, null, or not the expected list or object.
-    """
 
-    content: Column
-    path: Column | str = _ROOT
+def is_missing(value: str) -> str:
+    """Absent or null."""
+    return f"({value} IS NULL OR is_variant_null({value}))"
 
-    def __getitem__(self, name: str) -> "Value":
-        if isinstance(self.path, str):
-            return Value(self.content[name], f"{self.path}.{name}")
-        return Value(self.content[name], F.concat(self.path, F.lit(f".{name}")))
 
-    def each(self, result: Callable[["Value"], Column]) -> Column:
-        """``result`` of every element of a list."""
+def is_filled(value: str) -> str:
+    """Anything but absent, null, false, zero, or an empty string, list or object."""
+    return first_of(
+        [(is_missing(value), "false"), (is_string(value), f"{as_text(value)} != ''")],
+        f"{as_text(value)} NOT IN ('false', '0', '0.0', '-0.0', '[]', '{{}}')",
+    )
 
-        def of_element(content: Column, index: Column) -> Column:
-            return result(Value(content, F.format_string("%s[%d]", F.lit(self.path), index)))
 
-        return F.transform(self.content, of_element)
+def as_text(value: str) -> str:
+    """A string's characters, or any other value's JSON."""
+    return f"try_cast({value} AS string)"
 
-    def variant(self) -> Column:
-        return F.try_variant_get(PARSED, self.path, "variant")
 
-    def is_absent(self) -> Column:
-        """The key isn't there. A key whose value is null is there."""
-        return self.content.isNull() & self.variant().isNull()
+def as_string(value: str) -> str:
+    return f"if({is_string(value)}, {as_text(value)}, NULL)"
 
-    def is_missing(self) -> Column:
-        """Absent or null, as opposed to present in another shape."""
-        return self.content.isNull() & F.try_variant_get(PARSED, self.path, "string").isNull()
 
-    def is_string(self) -> Column:
-        """Null if the value is missing."""
-        return ~self.content.rlike(_TEXT_OF_NON_STRING) | self._has_type("STRING")
+def as_boolean(value: str) -> str:
+    return f"if(schema_of_variant({value}) = 'BOOLEAN', try_cast({value} AS boolean), NULL)"
 
-    def is_filled(self) -> Column:
-        """Anything but false, zero, or an empty string, list or object; null if missing."""
-        return (self.content != "") & (
-            ~self.content.isin(*_TEXT_OF_EMPTY) | self._has_type("STRING")
-        )
 
-    def as_string(self) -> Column:
-        return F.when(self.is_string(), self.content)
+def as_double(value: str) -> str:
+    """A number, or a quoted plain decimal such as "-12.50"; null for anything else."""
+    is_number = f"{_type_code(value)} IN ('BIG', 'DEC', 'DOU')"
+    is_decimal = f"{as_text(value)} RLIKE {quoted(_PLAIN_DECIMAL)}"
+    return f"if({is_number} OR {is_decimal}, try_cast({value} AS double), NULL)"
 
-    def as_double(self) -> Column:
-        """A number, or a quoted plain decimal such as "-12.50"; null for anything else."""
-        is_number = self.content.rlike(_PLAIN_DECIMAL) | self._has_type("DOUBLE")
-        return F.when(is_number, self.content.cast("double"))
 
-    def as_long(self) -> Column:
-        """Like ``as_double``, for whole numbers within 64 bits: 3.0 is one, 1.5 is not."""
-        digits = F.substring_index(self.content, ".", 1)
-        rounded = self.content.cast("double")
-        is_whole = (rounded == F.rint(rounded)) & (rounded < 2.0**63)
-        return F.when(self.content.rlike(_WHOLE_DECIMAL), digits.try_cast("long")).when(
-            self._has_type("DOUBLE"), F.when(is_whole, rounded.try_cast("long"))
-        )
+def as_long(value: str) -> str:
+    """Like ``as_double``, for whole numbers within 64 bits: 3.0 and 3e2 are, 1.5 is not."""
+    double, long = f"try_cast({value} AS double)", f"try_cast({value} AS bigint)"
+    digits = f"regexp_extract({as_text(value)}, {quoted(_WHOLE_DECIMAL)}, 1)"
+    return first_of(
+        [
+            (f"schema_of_variant({value}) = 'BIGINT'", long),
+            (f"schema_of_variant({value}) != 'DOUBLE'", f"try_cast({digits} AS bigint)"),
+            (f"{double} = rint({double}) AND {double} < pow(2, 63)", long),
+        ]
+    )
 
-    def as_boolean(self) -> Column:
-        return F.when(self._has_type("BOOLEAN"), self.content == "true")
 
-    def _has_type(self, name: str) -> Column:
-        return F.schema_of_variant(self.variant()) == name
+def _type_code(value: str) -> str:
+    return f"substr(schema_of_variant({value}), 1, 3)"

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 PREVIEW_LENGTH = 100
 
 
-def ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def ascii_lower(text: str) -> str:
+    """SQL for ``text`` with only its ASCII letters in lower case."""
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
-def ascii_upper(text: Column) -> Column:
-    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+def ascii_upper(text: str) -> str:
+    """SQL for ``text`` with only its ASCII letters in upper case."""
+    return f"translate({text}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
 
 
 def preview(text: Column | str) -> Column:

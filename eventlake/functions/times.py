@@ -1,6 +1,6 @@
 """ISO 8601 times, fixed windows and durations. All of them assume a UTC session."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+WEEK = timedelta(weeks=1)
 
 # A date, then optionally a time of day, then optionally a zone. Spark's cast alone would also
 # take "2026", "now", padded text and zone names.
@@ -16,33 +17,47 @@ _ISO_TIME = (
     r"(?:[T ](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?"
     r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?)?\z"
 )
-_AFTER_MINUTES = len("2026-01-01T00:00") + 1
+_MINUTES_BEFORE_ZONE = r"^.{16}(?=[Z+-])"
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def parse_iso_time(text: Column) -> Column:
-    """The instant that ``text`` names, cut to microseconds; null if it is no ISO 8601 time."""
-    zone_follows_minutes = F.substring(text, _AFTER_MINUTES, 1).isin("Z", "+", "-")
-    with_seconds = F.overlay(text, F.lit(":00"), _AFTER_MINUTES, 0)
-    castable = F.when(zone_follows_minutes, with_seconds).otherwise(text)
-    return F.when(text.rlike(_ISO_TIME), castable.try_cast("timestamp"))
+def parse_iso_time(text: str) -> str:
+    """SQL for the instant that ``text`` names, cut to microseconds; null if it is not ISO 8601."""
+    accepted = f"regexp_extract({text}, r'{_ISO_TIME}', 0)"
+    with_seconds = f"regexp_replace({accepted}, r'{_MINUTES_BEFORE_ZONE}', '$0:00')"
+    return f"try_cast({with_seconds} AS timestamp)"
 
 
-def iso_text(time: Column) -> Column:
-    return F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
+def iso_text(time: str) -> str:
+    """SQL for ``time`` as ISO 8601 text with microseconds and offset."""
+    return rf"date_format({time}, 'yyyy-MM-dd\'T\'HH:mm:ss.SSSSSSxxx')"
+
+
+def in_utc(moment: datetime) -> datetime:
+    """A time without a zone is UTC, whatever the machine's own zone."""
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
 def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def epoch_micros(moment: datetime) -> int:
+    return micros(in_utc(moment) - _EPOCH)
+
+
+def instant(moment: datetime) -> Column:
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
 def window_start(time: Column | str, size: timedelta) -> Column:
     """The start of the window of ``size`` that holds ``time``, counted from the Unix epoch."""
-    instant = F.unix_micros(time)
-    return F.timestamp_micros(instant - F.pmod(instant, F.lit(micros(size))))
+    since_epoch = F.unix_micros(time)
+    return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(size))))
 
 
 def week_start(time: Column | str) -> Column:

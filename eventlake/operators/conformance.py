@@ -4,52 +4,133 @@ Validation checks presence and enumerations, but hardly any types. A valid event
 still carry a word where its table has a number. Both steps follow the table's schema.
 """
 
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from eventlake.functions import json_values as J
-from eventlake.functions.json_values import Value
 from eventlake.functions.times import parse_iso_time
-from eventlake.schemas import is_lenient, members
+from eventlake.operators.routing import computed_once, is_valid, may_be, per_kind, route_messages
+from eventlake.operators.validation import SENT
+from eventlake.schemas import INGESTION_TIME, KINDS, EventKind, is_lenient, members
 
 _SCALAR_READERS = {
-    "string": Value.as_string,
-    "bigint": Value.as_long,
-    "double": Value.as_double,
-    "boolean": Value.as_boolean,
-    "timestamp": lambda value: parse_iso_time(value.content),
+    "string": J.as_string,
+    "bigint": J.as_long,
+    "double": J.as_double,
+    "boolean": J.as_boolean,
+    "timestamp": lambda value: parse_iso_time(J.as_text(value)),
 }
 
 
-def typed(sent: Value, data_type: DataType) -> Column:
-    """Convert a value to ``data_type``. Whatever doesn't fit becomes null."""
+def conform(messages: DataFrame, kinds: Sequence[EventKind] = KINDS) -> DataFrame:
+    """Route raw messages and convert the valid ones to the types of their tables.
+
+    Besides ``route`` this adds one struct per kind, named like its route, with the event as a table
+    row, and ``bad_field``, the first field of a valid event that doesn't fit. ``kinds`` carries the
+    schemas of tables that have gained columns.
+    """
+    events, rows = route_messages(messages), []
+    for kind in kinds:
+        sent = SENT
+        if kind not in KINDS:
+            sent = f"{SENT}_{kind.route}"
+            events = events.selectExpr("*", _for(kind, J.at(as_type=J.outline(kind.schema)), sent))
+        rows.append(_for(kind, typed(sent, kind.schema), kind.route))
+    bad_field = J.first_of((f"route = '{kind.route}'", _first_unfit(kind)) for kind in kinds)
+    events = events.selectExpr("*", *rows).selectExpr("*", f"{bad_field} AS bad_field")
+    return computed_once(events, "bad_field")
+
+
+def conform_only(messages: DataFrame, kinds: Sequence[EventKind]) -> DataFrame:
+    """The valid events of ``kinds``, as ``conform`` gives them."""
+    routes = [kind.route for kind in kinds]
+    return conform(messages.where(may_be(*kinds)), kinds).where(F.col("route").isin(routes))
+
+
+def conform_lines(lines: DataFrame, kinds: Sequence[EventKind] = KINDS) -> DataFrame:
+    """``conform`` for stored text, with one message in each ``line``."""
+    return conform(lines.withColumn("data", F.col("line").cast("binary")), kinds)
+
+
+def is_storable() -> Column:
+    """Valid, and fit for its table."""
+    return is_valid() & F.col("bad_field").isNull()
+
+
+def is_unfit() -> Column:
+    """Valid, but not fit for its table."""
+    return F.col("bad_field").isNotNull()
+
+
+def table_rows(events: DataFrame, kind: EventKind) -> DataFrame:
+    """The conformed events of one kind that fit, as table rows.
+
+    They carry the stamp in the column ``ingestion_timestamp`` if ``events`` has one. Otherwise, as
+    when they are read back from the lake, they keep the stamp that their message holds.
+    """
+    stamped = INGESTION_TIME in events.columns
+    columns = [
+        name if stamped and name == INGESTION_TIME else f"`{kind.route}`.`{name}`"
+        for name in kind.schema.names
+    ]
+    return events.where(f"route = '{kind.route}' AND bad_field IS NULL").selectExpr(*columns)
+
+
+def identity_columns() -> list[Column]:
+    """What makes two storable messages the same event, under the same names for all kinds."""
+    return [
+        per_kind(lambda kind: f"`{kind.route}`.{kind.id_field}").alias("event_id"),
+        per_kind(lambda kind: f"`{kind.route}`.{kind.detail_field}").alias("detail"),
+        per_kind(lambda kind: f"`{kind.route}`.{kind.time_field}").alias("event_time"),
+    ]
+
+
+def typed(sent: str, data_type: DataType, lenient: bool = False) -> str:
+    """SQL that converts a value in outline to ``data_type``. Whatever doesn't fit becomes null.
+
+    A ``lenient`` string takes values of every type, as their JSON.
+    """
     if isinstance(data_type, ArrayType):
-        return sent.each(lambda element: typed(element, data_type.elementType))
+        return f"transform({sent}, element -> {typed('element', data_type.elementType)})"
     if isinstance(data_type, StructType):
-        fields = [typed(sent[f.name], f.dataType).alias(f.name) for f in data_type.fields]
-        return F.when(sent.content.isNotNull(), F.struct(*fields))
+        fields = [
+            f"'{field.name}', {typed(f'{sent}.`{field.name}`', field.dataType, is_lenient(field))}"
+            for field in data_type
+        ]
+        return f"if({sent} IS NULL, NULL, named_struct({', '.join(fields)}))"
+    if lenient and isinstance(data_type, StringType):
+        return J.as_text(sent)
     return _SCALAR_READERS[data_type.simpleString()](sent)
 
 
-def first_unfit_field(row: Column, schema: StructType) -> Column:
-    """The first top-level field that ``typed`` lost a value of; null if the event fits."""
-    checked = [field for field in schema.fields if not is_lenient(field)]
-    return F.coalesce(*[F.when(~_fits(row[f.name], f, f.name), f.name) for f in checked])
+def _for(kind: EventKind, value: str, name: str) -> str:
+    return f"if(route = '{kind.route}', {value}, NULL) AS `{name}`"
+
+
+def _first_unfit(kind: EventKind) -> str:
+    return J.first_of(
+        (f"NOT {_fits(f'`{kind.route}`.{field.name}', field, (field.name,))}", f"'{field.name}'")
+        for field in kind.schema
+        if not is_lenient(field)
+    )
+
 
+def _fits(value: str, field: StructField, keys: tuple[str, ...]) -> str:
+    """Whether the converted ``value`` lost nothing that the message holds under ``keys``."""
 
-def _fits(value: Column, field: StructField, path: str) -> Column:
-    def whole(holder: Column) -> Column:
+    def whole(holder: str) -> str:
         parts = [
-            _fits(holder[part.name], part, f"{path}.{part.name}")
+            _fits(f"{holder}.{part.name}", part, (*keys, part.name))
             for part in members(field.dataType)
             if not is_lenient(part)
         ]
-        return reduce(and_, parts, holder.isNotNull())
+        return " AND ".join([f"{holder} IS NOT NULL", *parts])
 
-    is_list = isinstance(field.dataType, ArrayType)
-    fits = value.isNotNull() & F.forall(value, whole) if is_list else whole(value)
-    return fits | J.member(path, "string").isNull() if field.nullable else fits
+    if isinstance(field.dataType, ArrayType):
+        fits = f"{value} IS NOT NULL AND forall({value}, element -> {whole('element')})"
+    else:
+        fits = whole(value)
+    return f"({fits} OR {J.is_missing(J.at(*keys))})" if field.nullable else f"({fits})"

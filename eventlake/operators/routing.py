@@ -1,152 +1,128 @@
-"""Decode, validate and route raw messages, for batch and streaming DataFrames alike."""
+"""Decode, validate and route raw messages, for batch and streaming DataFrames alike.
 
-from functools import cache
+``route_messages`` parses each message once, without a shuffle, and leaves the parsed form in
+columns that start with an underscore. The ``with_`` functions read more from those columns, so a
+job pays only for what it asks for.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from eventlake.functions import json_values as J
-from eventlake.functions.json_values import Value
 from eventlake.functions.times import parse_iso_time
-from eventlake.operators import validation
-from eventlake.operators.conformance import first_unfit_field, typed
-from eventlake.schemas import ERROR_ROUTE, INGESTION_TIME, KINDS, TIME_FIELDS, EventKind
+from eventlake.operators.validation import ENVELOPE, EVENT_TYPE, RULES_BY_STAGE, SENT, TIME
+from eventlake.schemas import ERROR_ROUTE, KINDS, ROUTES, TIME_FIELDS, EventKind
 from eventlake.session import configure
 
 FALLBACK = "fallback"
-ENVELOPE = "envelope"
-
-_VALID = -1
-_SCRATCH = ("_text", "_fields", "_type", "_time_field", "_time", "_verdict", "_read_time")
-
 
-def route_messages(
-    messages: DataFrame, clock: Column | str = "publish_time", kinds: tuple[EventKind, ...] = KINDS
-) -> DataFrame:
-    """Give every message in the column ``data`` exactly one route. No input makes this fail.
+_RULES = [(stage, rule) for stage, rules in RULES_BY_STAGE.items() for rule in rules]
+_COUNTERS = ("num_orders", "num_inventory", "num_activity", "num_errors")
 
-    The input's rows and columns are kept, and these columns added:
 
-    * ``route``: the event type of a valid message, else ``error``.
-    * ``error_stage``, ``error_type``, ``error_message``: the first rule that an invalid message
-      breaks. The stage is ``envelope`` or the event type whose rules applied.
-    * ``event_time``, ``time_source``: a valid event's time and the field that it was read from,
-      or ``clock`` and ``fallback`` if there is none to read.
-    * ``order``, ``inventory``, ``user_activity``: the event as a row of its table, under its route.
-    * ``bad_field``: the first field of a valid event that doesn't fit that table.
+def route_messages(messages: DataFrame) -> DataFrame:
+    """Add ``route``: the event type of the message in ``data`` if it is valid, else ``error``.
 
-    Each message is parsed once, without a shuffle, and unused columns are never computed.
-    ``kinds`` carries the schemas of tables that have gained columns.
+    Every row gets exactly one route, and no content makes this fail.
     """
     configure(messages.sparkSession)
-    text = F.coalesce(F.col("data").cast("string"), F.lit(""))
-    rows = J.parse_json(messages.withColumn("_text", text), F.col("_text"))
-    for step in _steps(kinds):
-        rows = rows.withColumns(step)
-    clock = F.col(clock) if isinstance(clock, str) else clock
-    rows = rows.withColumn("event_time", F.when(is_valid(), F.coalesce("_read_time", clock)))
-    return rows.drop(J.PARSED,"_sent",*_SCRATCH)
-
-
-def route_lines(lines: DataFrame, kinds: tuple[EventKind, ...] = KINDS) -> DataFrame:
-    """Route the column ``line`` of stored text, for which no clock stands in."""
-    messages = lines.withColumn("data", F.col("line").cast("binary")).drop("line")
-    return route_messages(messages, F.lit(None).cast("timestamp"), kinds)
+    time_field = J.first_of((J.is_filled(f"{SENT}.{name}"), f"'{name}'") for name in TIME_FIELDS)
+    time = J.first_of((f"_time_field = '{name}'", f"{SENT}.{name}") for name in TIME_FIELDS)
+    event_type = J.as_text(f"{SENT}.event_type")
+    checked = (
+        J.parse_json(messages)
+        .selectExpr("*", f"{J.at(as_type=J.outline(_known_fields()))} AS {SENT}")
+        .selectExpr("*", f"{event_type} AS {EVENT_TYPE}", f"{time_field} AS _time_field")
+        .selectExpr("*", f"{time} AS {TIME}")
+        .selectExpr("*", f"{_first_broken_rule()} AS _rule")
+    )
+    route = f"if(_rule IS NULL, {EVENT_TYPE}, '{ERROR_ROUTE}') AS route"
+    return computed_once(checked, "_rule").selectExpr("*", route)
+
+
+def with_event_time(routed: DataFrame, clock: Column | str = "publish_time") -> DataFrame:
+    """Add each valid event's ``event_time`` and its ``time_source``, the field it was read from.
+
+    Only the first filled time field is tried. If that can't be read, the time is ``clock`` and the
+    source ``fallback``.
+    """
+    was_read = F.col("_read_time").isNotNull()
+    read_time = F.when(is_valid(), F.expr(parse_iso_time(J.as_text(TIME))))
+    return routed.withColumn("_read_time", read_time).withColumns(
+        {
+            "event_time": F.when(is_valid(), F.coalesce("_read_time", clock)),
+            "time_source": F.when(was_read, F.col("_time_field")).when(is_valid(), FALLBACK),
+        }
+    )
 
 
-def is_valid() -> Column:
-    return F.col("route") != ERROR_ROUTE
+def with_errors(routed: DataFrame) -> DataFrame:
+    """Add ``error_stage``, ``error_type`` and ``error_message`` of the first broken rule.
 
+    The stage is ``envelope``, or the event type whose own rules the message broke.
+    """
+    messages = [(f"_rule = {number}", rule.message) for number, (_, rule) in enumerate(_RULES)]
+    return routed.selectExpr(
+        "*",
+        f"get(array({J.listed(stage for stage, _ in _RULES)}), _rule) AS error_stage",
+        f"get(array({J.listed(rule.error_type for _, rule in _RULES)}), _rule) AS error_type",
+        f"{J.first_of(messages)} AS error_message",
+    )
 
-def is_storable() -> Column:
-    """Valid, and fit for its table."""
-    return is_valid() & F.col("bad_field").isNull()
 
+def computed_once(rows: DataFrame, name: str) -> DataFrame:
+    """Keep filters on a costly column above it.
 
-def is_unfit() -> Column:
-    """Valid, but not fit for its table."""
-    return F.col("bad_field").isNotNull()
+    Pushing such a filter down would copy the column's whole expression into it, JSON parsing
+    included. Filters on other columns still reach the scan.
+    """
+    return rows.withColumn(name, F.explode(F.array(name)))
 
 
-def per_kind(value_of) -> Column:
-    """For each valid event, ``value_of`` its kind."""
-    return F.coalesce(*[F.when(F.col("route") == kind.route, value_of(kind)) for kind in KINDS])
+def may_be(*kinds: EventKind) -> Column:
+    """False only for raw messages that can be none of ``kinds``, which then need not be parsed.
 
+    An event type is either spelt out or written with escapes.
+    """
+    spellings = [*(f'"{kind.route}"' for kind in kinds), "\\u00"]
+    return F.expr(" OR ".join(f"contains({J.TEXT}, {J.quoted(text)})" for text in spellings))
 
-def table_name() -> Column:
-    return per_kind(lambda kind: kind.table).alias("table_name")
 
+def is_valid() -> Column:
+    return F.col("route") != ERROR_ROUTE
 
-def identity_columns() -> list[Column]:
-    """What makes two storable messages the same event, under the same names for all kinds."""
-    return [
-        per_kind(lambda kind: F.col(kind.route)[kind.id_field]).alias("event_id"),
-        per_kind(lambda kind: F.col(kind.route)[kind.detail_field]).alias("detail"),
-        per_kind(lambda kind: F.col(kind.route)[kind.time_field]).alias("event_time"),
-    ]
 
+def per_kind(value_of: Callable[[EventKind], str]) -> Column:
+    """For each valid event, the SQL that ``value_of`` gives for its kind."""
+    return F.expr(J.first_of((f"route = '{kind.route}'", value_of(kind)) for kind in KINDS))
 
-def table_rows(routed: DataFrame, kind: EventKind) -> DataFrame:
-    """The events of one kind that fit, as table rows.
 
-    They carry the stamp in the column ``ingestion_timestamp`` if ``routed`` has one. Otherwise, as
-    when they are read back from the lake, they keep the stamp that their message holds.
-    """
-    row = F.col(kind.route)
-    if INGESTION_TIME in routed.columns:
-        row = row.withField(INGESTION_TIME, F.col(INGESTION_TIME))
-    storable = routed.where((F.col("route") == kind.route) & F.col("bad_field").isNull())
-    return storable.select(row.alias("row")).select("row.*")
+def table_name() -> Column:
+    return per_kind(lambda kind: J.quoted(kind.table)).alias("table_name")
 
 
 def route_counts() -> list[Column]:
-    """The ingestion's counters, as aggregates over routed messages."""
-    names = ("num_orders", "num_inventory", "num_activity", "num_errors")
-    routes = [kind.route for kind in KINDS] + [ERROR_ROUTE]
-    return [
-        *[F.count_if(F.col("route") == route).alias(name) for name, route in zip(names, routes)],
-        F.count_if(F.col("time_source") == FALLBACK).alias("num_time_fallbacks"),
+    """The ingestion's counters, as aggregates over routed messages with event times."""
+    counters = [
+        f"count_if(route = '{route}') AS {name}"
+        for name, route in zip(_COUNTERS, (*ROUTES, ERROR_ROUTE))
     ]
+    counters.append(f"count_if(time_source = '{FALLBACK}') AS num_time_fallbacks")
+    return [F.expr(counter) for counter in counters]
 
 
-@cache
-def _steps(kinds):
-    sent, route, text = Value(F.col("_sent")), F.col("route"), F.col("_text")
-    time_field = F.coalesce(*[F.when(sent[name].is_filled(), name) for name in TIME_FIELDS])
-    time = Value(F.coalesce(*[F.when(F.col("_time_field") == name, sent[name].content) for name in TIME_FIELDS]), F.concat(F.lit("$[0]."), F.col("_time_field")))
-    stages = {ENVELOPE: validation.envelope_rules(text, sent, time)}
-    stages |= {r: rules(text, sent) for r, rules in validation.RULES_BY_ROUTE.items()}
-    numbered = list(enumerate((stage, rule) for stage, rules in stages.items() for rule in rules))
-    def first_broken(stage):
-        broken = F.coalesce(*[F.when(rule.broken, number) for number, (at, rule) in numbered if at == stage])
-        return broken if stage == ENVELOPE else F.when(sent["event_type"].content == stage, broken)
-    verdict = F.coalesce(*map(first_broken, stages), F.lit(_VALID))
-    return [
-        {"_sent": J.root(_known_fields(kinds).simpleString())},
-        {"_time_field": time_field},
-        {"_verdict": F.explode(F.array(verdict))},
-        {"route": F.when(F.col("_verdict") == _VALID, sent["event_type"].content).otherwise(ERROR_ROUTE)},
-        {
-            "error_stage": F.get(F.lit([s for _, (s, r) in numbered]), "_verdict"),
-            "error_type": F.get(F.lit([r.error_type for _, (s, r) in numbered]), "_verdict"),
-            "error_message": F.coalesce(*[F.when(F.col("_verdict") == n, r.message) for n, (s, r) in numbered]),
-            **{kind.route: F.when(route == kind.route, typed(sent, kind.schema)) for kind in kinds},
-            "_read_time": F.when(is_valid(), parse_iso_time(time.content)),
-        },
-        {
-            "time_source": F.when(F.col("_read_time").isNotNull(), F.col("_time_field")).when(is_valid(), FALLBACK),
-            "bad_field": F.coalesce(*[
-                F.when(route == kind.route, first_unfit_field(F.col(kind.route), kind.schema)) for kind in kinds
-            ]),
-        },
-    ]
+def _first_broken_rule() -> str:
+    def checks(stage: str) -> list[tuple[str, int]]:
+        return [(rule.broken, n) for n, (owner, rule) in enumerate(_RULES) if owner == stage]
+
+    by_type = [(f"{EVENT_TYPE} = '{route}'", J.first_of(checks(route))) for route in ROUTES]
+    return J.first_of([*checks(ENVELOPE), *by_type])
 
 
-def _known_fields(kinds):
-    types = {name: StringType() for name in TIME_FIELDS}
-    types |= {field.name: J.outline(field.dataType) for kind in kinds for field in kind.schema.fields}
-    known = StructType()
-    for name, data_type in types.items():
-        known.add(name, data_type)
-    return known
+def _known_fields() -> StructType:
+    fields = {name: StructField(name, StringType()) for name in TIME_FIELDS}
+    fields |= {field.name: field for kind in KINDS for field in kind.schema}
+    return StructType(list(fields.values()))

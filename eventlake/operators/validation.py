@@ -1,14 +1,12 @@
-"""The rules that a message must pass, in the order in which they are checked."""
+"""The rules that a message must pass, in the order in which they are checked.
 
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+Rules are SQL over the columns that routing prepares: ``SENT``, the message in the outline of the
+table schemas, ``EVENT_TYPE``, its type as text, and ``TIME``, the value of its chosen time field.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from dataclasses import dataclass
 
 from eventlake.functions import json_values as J
-from eventlake.functions.json_values import Value
 from eventlake.schemas import (
     ACTIVITY,
     ACTIVITY_TYPES,
@@ -23,6 +21,11 @@ from eventlake.schemas import (
     required_names,
 )
 
+SENT = "_sent"
+EVENT_TYPE = "_event_type"
+TIME = "_time"
+ENVELOPE = "envelope"
+
 # The wording of dead letters, which their consumers match on.
 INVALID_UTF8 = "Invalid UTF-8"
 MALFORMED_JSON = "Malformed JSON"
@@ -51,134 +54,132 @@ TYPE_NAMES = {
 }
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Rule:
     """A way for a message to be invalid, and what its dead letter says."""
 
-    broken: Column
-    message: Column | str
+    broken: str
+    wording: str
+    details: tuple[str, ...] = ()
     error_type: str = "ValueError"
 
+    @property
+    def message(self) -> str:
+        return f"format_string({', '.join([J.quoted(self.wording), *self.details])})"
 
-def envelope_rules(text: Column, sent: Value, time: Value) -> list[Rule]:
-    """What every message must satisfy before the rules of its own type apply."""
-    event_type = sent["event_type"]
-    unparsed = F.col(J.PARSED).isNull()
+
+def _envelope_rules() -> list[Rule]:
+    unparsed = f"{J.PARSED} IS NULL"
+    unknown = f"({EVENT_TYPE} IN ({J.listed(ROUTES)})) IS NOT TRUE"
     return [
-        Rule(unparsed & ~F.is_valid_utf8(text), INVALID_UTF8, "UnicodeDecodeError"),
-        Rule(unparsed, MALFORMED_JSON, "JSONDecodeError"),
-        Rule(sent.content.isNull(), _naming_type(NOT_AN_OBJECT, sent.variant()), "AttributeError"),
-        Rule(~event_type.is_filled().eqNullSafe(True), NO_EVENT_TYPE),
-        Rule(~time.is_string(), _naming_type(TIME_NOT_TEXT, time.variant()), "AttributeError"),
-        Rule(
-            ~event_type.content.isin(*ROUTES),
-            F.format_string(UNKNOWN_EVENT_TYPE, _as_written(text, "event_type")),
-        ),
+        Rule(f"{unparsed} AND NOT is_valid_utf8({J.TEXT})", INVALID_UTF8, (), "UnicodeDecodeError"),
+        Rule(unparsed, MALFORMED_JSON, (), "JSONDecodeError"),
+        Rule(f"{SENT} IS NULL", NOT_AN_OBJECT, (_type_name(J.at()),), "AttributeError"),
+        Rule(f"{unknown} AND NOT {J.is_filled(f'{SENT}.event_type')}", NO_EVENT_TYPE),
+        Rule(f"NOT {J.is_string(TIME)}", TIME_NOT_TEXT, (_type_name(TIME),), "AttributeError"),
+        Rule(unknown, UNKNOWN_EVENT_TYPE, (_as_written("event_type"),)),
     ]
 
 
-def order_rules(text: Column, sent: Value) -> list[Rule]:
-    items, address = sent["items"], sent["shipping_address"]
+def _order_rules() -> list[Rule]:
+    address = f"{SENT}.shipping_address"
     return [
-        _required_fields("Order", sent, ORDERS),
-        *_one_of(sent["status"], ORDER_STATUSES, INVALID_STATUS, _as_written(text, "status")),
-        Rule(items.content.isNull() | (F.size(items.content) == 0), NO_ITEMS),
-        *_complete_items(items),
-        Rule(address.content.isNull(), ADDRESS_NOT_AN_OBJECT),
+        _required_fields("Order", ORDERS),
+        *_one_of("status", ORDER_STATUSES, INVALID_STATUS),
+        Rule(f"{SENT}.items IS NULL OR size({SENT}.items) = 0", NO_ITEMS),
+        *_complete_items(),
+        Rule(f"{address} IS NULL", ADDRESS_NOT_AN_OBJECT),
         _all_present("shipping_address", _absent_keys(address, "shipping_address")),
     ]
 
 
-def inventory_rules(text: Column, sent: Value) -> list[Rule]:
-    quantity = sent["quantity_change"].variant()
+def _inventory_rules() -> list[Rule]:
+    quantity = f"{SENT}.quantity_change"
+    not_numeric = f"{J.json_type(quantity)} NOT IN ('number', 'boolean')"
     return [
-        _required_fields("Inventory", sent, INVENTORY),
-        *_one_of(sent["reason"], INVENTORY_REASONS, INVALID_REASON, _as_written(text, "reason")),
-        Rule(
-            ~J.json_type(quantity).isin("number", "boolean"),
-            _naming_type(QUANTITY_NOT_NUMERIC, quantity),
-        ),
+        _required_fields("Inventory", INVENTORY),
+        *_one_of("reason", INVENTORY_REASONS, INVALID_REASON),
+        Rule(not_numeric, QUANTITY_NOT_NUMERIC, (_type_name(quantity),)),
     ]
 
 
-def activity_rules(text: Column, sent: Value) -> list[Rule]:
-    activity, platform = sent["activity_type"], sent["metadata"]["platform"]
-    filled_platform = Value(F.when(platform.is_filled(), platform.content), platform.path)
+def _activity_rules() -> list[Rule]:
     return [
-        _required_fields("Activity", sent, ACTIVITY),
-        *_one_of(activity, ACTIVITY_TYPES, INVALID_ACTIVITY, _as_written(text, "activity_type")),
-        *_one_of(
-            filled_platform,
-            PLATFORMS,
-            INVALID_PLATFORM,
-            _as_written(_as_written(text, "metadata"), "platform"),
-        ),
+        _required_fields("Activity", ACTIVITY),
+        *_one_of("activity_type", ACTIVITY_TYPES, INVALID_ACTIVITY),
+        *_one_of("metadata.platform", PLATFORMS, INVALID_PLATFORM, may_be_empty=True),
     ]
 
 
-RULES_BY_ROUTE = {
-    ORDERS.route: order_rules,
-    INVENTORY.route: inventory_rules,
-    ACTIVITY.route: activity_rules,
-}
-
-
-def _naming_type(wording: str, variant: Column) -> Column:
-    name = F.when(J.is_integer(variant), "int").otherwise(
-        J.lookup(J.json_type(variant), TYPE_NAMES)
-    )
-    return F.format_string(wording, name)
+def _type_name(value: str) -> str:
+    return f"if({J.is_integer(value)}, 'int', {J.translated(J.json_type(value), TYPE_NAMES)})"
 
 
-def _as_written(text: Column, key: str) -> Column:
+def _as_written(path: str) -> str:
     """A value for quoting in an error. The variant would sort its keys and print 1.0 as 1."""
-    return F.from_json(text, f"{key} string")[key]
-
-
-def _any(conditions: dict[str, Column]) -> Column:
-    return reduce(or_, conditions.values())
+    text = J.TEXT
+    for key in path.split("."):
+        text = f"from_json({text}, '{key} string').{key}"
+    return text
 
 
-def _names_where(conditions: dict[str, Column]) -> Column:
-    return F.concat_ws(", ", *[F.when(holds, name) for name, holds in conditions.items()])
+def _names_where(conditions: dict[str, str]) -> str:
+    names = [f"if({holds}, '{name}', NULL)" for name, holds in conditions.items()]
+    return f"concat_ws(', ', {', '.join(names)})"
 
 
-def _absent_keys(holder: Value, order_field: str) -> dict[str, Column]:
+def _absent_keys(holder: str, order_field: str) -> dict[str, str]:
     """Inside items and addresses a key must be there, but its value may be null."""
     names = required_names(ORDERS.schema[order_field].dataType)
-    return {name: holder[name].is_absent() for name in names}
+    return {name: f"{holder}.{name} IS NULL" for name in names}
 
 
-def _all_present(subject: str, missing: dict[str, Column]) -> Rule:
-    message = F.format_string(MISSING_FIELDS, F.lit(subject), _names_where(missing))
-    return Rule(_any(missing), message)
+def _all_present(subject: str, missing: dict[str, str]) -> Rule:
+    details = (J.quoted(subject), _names_where(missing))
+    return Rule(" OR ".join(missing.values()), MISSING_FIELDS, details)
 
 
-def _required_fields(subject: str, sent: Value, kind: EventKind) -> Rule:
-    def is_missing(name: str) -> Column:
-        nested = members(kind.schema[name].dataType)
-        return sent[name].is_missing() if nested else sent[name].content.isNull()
+def _required_fields(subject: str, kind: EventKind) -> Rule:
+    def is_missing(name: str) -> str:
+        if members(kind.schema[name].dataType):
+            return f"({SENT}.{name} IS NULL AND {J.is_missing(J.at(name))})"
+        return J.is_missing(f"{SENT}.{name}")
 
     names = [name for name in required_names(kind.schema) if name != "event_type"]
     return _all_present(subject, {name: is_missing(name) for name in names})
 
 
-def _one_of(value: Value, choices: tuple[str, ...], wording: str, written: Column) -> list[Rule]:
-    unlisted, variant = ~value.content.isin(*choices), value.variant()
-    nested = J.json_type(variant).isin("array", "object")
+def _one_of(
+    path: str, choices: tuple[str, ...], wording: str, may_be_empty: bool = False
+) -> list[Rule]:
+    value = f"{SENT}.{path}"
+    unlisted = f"{J.as_text(value)} NOT IN ({J.listed(choices)})"
+    nested = f"{J.json_type(value)} IN ('array', 'object')"
+    checked = J.is_filled(value) if may_be_empty else "true"
+    details = (_as_written(path), J.quoted(", ".join(sorted(choices))))
     return [
-        Rule(unlisted & nested, _naming_type(CHOICE_IS_NESTED, variant), "TypeError"),
-        Rule(unlisted, F.format_string(wording, written, F.lit(", ".join(sorted(choices))))),
+        Rule(f"{nested} AND {checked}", CHOICE_IS_NESTED, (_type_name(value),), "TypeError"),
+        Rule(f"{unlisted} AND {checked}", wording, details),
     ]
 
 
-def _complete_items(items: Value) -> list[Rule]:
-    lacking = items.each(lambda item: _names_where(_absent_keys(item, "items")))
-    first_lack = F.get(F.array_remove(lacking, ""), 0)
-    index = F.array_position(lacking, first_lack).cast("int") - 1
-    item = F.get(J.member("items", "array<variant>"), index)
-    scalar = J.json_type(item).isin("number", "boolean", "null")
+def _complete_items() -> list[Rule]:
+    incomplete = f"item -> {' OR '.join(_absent_keys('item', 'items').values())}"
+    any_incomplete = f"exists({SENT}.items, {incomplete})"
+    index = f"int(array_position(transform({SENT}.items, {incomplete}), true) - 1)"
+    lacks = f"transform({SENT}.items, item -> {_names_where(_absent_keys('item', 'items'))})"
+    item = f"get({J.at('items', as_type='array<variant>')}, {index})"
+    scalar = f"{J.json_type(item)} IN ('number', 'boolean', 'null')"
     return [
-        Rule(first_lack.isNotNull() & scalar, _naming_type(ITEM_IS_SCALAR, item), "TypeError"),
-        Rule(first_lack.isNotNull(), F.format_string(ITEM_MISSING_FIELDS, index, first_lack)),
+        Rule(f"{any_incomplete} AND {scalar}", ITEM_IS_SCALAR, (_type_name(item),), "TypeError"),
+        Rule(any_incomplete, ITEM_MISSING_FIELDS, (index, f"get({lacks}, {index})")),
     ]
+
+
+# Every message passes the envelope's rules first, and then those of its own event type.
+RULES_BY_STAGE = {
+    ENVELOPE: _envelope_rules(),
+    ORDERS.route: _order_rules(),
+    INVENTORY.route: _inventory_rules(),
+    ACTIVITY.route: _activity_rules(),
+}

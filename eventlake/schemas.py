@@ -184,6 +184,37 @@ QUEUED_LETTER_SCHEMA = StructType([
     _optional("ack_time", _TIME),
 ])
 
+# What became of one delivered message. Its origin is the sending service or the archive file.
+RECEIPT_SCHEMA = StructType([
+    _optional("message_id", _LONG),
+    _optional("publish_time", _TIME),
+    _optional("origin", _STRING),
+    _optional("route", _STRING),
+    _optional("bad_field", _STRING),
+    _optional("event_time", _TIME),
+])
+
+# A message that was kept out of the tables, whole.
+REJECT_SCHEMA = StructType([
+    _optional("message_id", _LONG),
+    _optional("origin", _STRING),
+    _optional("table_name", _STRING),
+    _optional("bad_field", _STRING),
+    _optional("raw_data", _STRING),
+    _optional(INGESTION_TIME, _TIME),
+])
+
+# An invalid message as it is published. raw_value holds the bytes that raw_data can't.
+DEAD_LETTER_SCHEMA = StructType([
+    _optional("error_message", _STRING),
+    _optional("error_type", _STRING),
+    _optional("raw_data", _STRING),
+    _optional("timestamp", _TIME),
+    _optional("raw_value", BinaryType()),
+    _optional("message_id", _LONG),
+    _optional("origin", _STRING),
+])
+
 # Text files packed into one table, a row per line.
 PACKED_LINES_SCHEMA = StructType([
     _optional("file_name", _STRING),

@@ -1,13 +1,14 @@
-"""Session settings, shared working folders and concurrent Spark actions."""
+"""Session settings, lineage cuts and concurrent Spark actions."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -23,6 +24,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+MAX_BROADCAST_ROWS = 200_000
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that results depend on. Every reader in the library calls this."""
@@ -49,17 +52,37 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """``chosen`` if given, else the name of a new folder below the shared one."""
-    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/eventlake-{uuid.uuid4().hex}"
-
-
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute narrow ``rows`` and count them. Few are broadcast to a join, many are shuffled."""
+    rows = materialise(rows)
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for several actions. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal a scan out to all cores if its files are too few to occupy them.
+
+    Large inputs are never shuffled. A stream is judged by ``like``, a batch scan of its files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if like is None else like).rdd.getNumPartitions()
+    return rows.repartition(cores) if 0 < 2 * splits <= cores else rows
+
+
 def in_parallel(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run one Spark action per item at the same time, in the caller's job group."""
     items = list(items)
