@@ -1,5 +1,6 @@
 """Ready-made queries and jobs. Each takes a session and a data folder and returns a DataFrame.
 
-Jobs that store something also take ``work_dir``. Without it they use a new folder below
-``spark.checkpoint.dir``; called again with the same one, they carry on where they stopped.
+The data folder is only read. A job that stores something does so in a new workspace below
+``spark.checkpoint.dir`` and reports from what it stored. Where SQL can state a result, the folder
+``sql`` holds that statement, and the tests compare the two.
 """
