@@ -114,6 +114,15 @@ def as_text(value: str) -> str:
     return f"try_cast({value} AS string)"
 
 
+def float_text(value: str) -> str:
+    """A number with a fraction or exponent in its usual spelling: 1.0, 12345678.5, 1e+30."""
+    number = f"try_cast({value} AS double)"
+    is_moderate = f"{number} = 0 OR abs({number}) >= 1e-4 AND abs({number}) < 1e16"
+    plain = f"format_number({number}, '0.0{'#' * 20}')"
+    scientific = rf"replace(regexp_replace(string({number}), r'(\.0)?E', 'e+'), '+-', '-')"
+    return f"if({is_moderate}, {plain}, {scientific})"
+
+
 def as_string(value: str) -> str:
     return f"if({is_string(value)}, {as_text(value)}, NULL)"
 

@@ -133,6 +133,8 @@ def hot_keys(messages: DataFrame, share: float = 0.005) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(ordering_key, {tracked}) AS sketch"),
             F.expr("count(*) AS n"),
         )
+        # As one group rather than none, since combining no sketches at all is an error.
+        .groupBy(F.lit(True))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
             F.expr("sum(n) AS total_rows"),

@@ -51,8 +51,8 @@ def conform_only(messages: DataFrame, kinds: Sequence[EventKind]) -> DataFrame:
 
 
 def conform_lines(lines: DataFrame, kinds: Sequence[EventKind] = KINDS) -> DataFrame:
-    """``conform`` for stored text, with one message in each ``line``."""
-    return conform(lines.withColumn("data", F.col("line").cast("binary")), kinds)
+    """``conform`` for stored text, with a ``file_name`` and one message in each ``line``."""
+    return conform(lines.selectExpr("file_name", "binary(line) AS data"), kinds)
 
 
 def is_storable() -> Column:

@@ -26,7 +26,7 @@ class TimeSpans:
         per_day = rows.groupBy(F.to_date(time)).agg(
             F.min(F.unix_micros(time)).alias("first"), F.max(F.unix_micros(time)).alias("last")
         )
-        days = sorted((day.first, day.last) for day in per_day.collect())
+        days = sorted(per_day.select("first", "last").collect())
         widest = sorted(range(1, len(days)), key=lambda at: days[at - 1][1] - days[at][0])
         cuts = [0, *sorted(widest[: MAX_SPANS - 1]), len(days)] if days else []
         return cls(tuple((days[start][0], days[end - 1][1]) for start, end in zip(cuts, cuts[1:])))

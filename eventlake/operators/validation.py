@@ -116,11 +116,11 @@ def _type_name(value: str) -> str:
 
 
 def _as_written(path: str) -> str:
-    """A value for quoting in an error. The variant would sort its keys and print 1.0 as 1."""
-    text = J.TEXT
+    """A value for quoting in an error. It is read anew, as the variant would sort its keys."""
+    value, text = f"{SENT}.{path}", J.TEXT
     for key in path.split("."):
         text = f"from_json({text}, '{key} string').{key}"
-    return text
+    return f"if({_type_name(value)} = 'float', {J.float_text(value)}, {text})"
 
 
 def _names_where(conditions: dict[str, str]) -> str:

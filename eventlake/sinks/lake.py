@@ -27,7 +27,11 @@ LINEAGE = {
 }
 FOLDERS = f"output/{{{','.join(ROUTES)}}}"
 
-_FILE_NAME = rf"^output/({'|'.join(ROUTES)})/data-(\d{{8}}T\d{{4}})-(?:s([0-5]\d)-)?[^/]*\.jsonl\z"
+# A zone offset can carry the last hours of 9999 into the year after.
+_FILE_NAME = (
+    rf"^output/({'|'.join(ROUTES)})/data-"
+    r"(\d{4}|\+10000)(\d\d)(\d\d)T(\d\d)(\d\d)-(?:s([0-5]\d)-)?[^/]*\.jsonl\z"
+)
 
 
 def lake_line() -> Column:
@@ -41,17 +45,17 @@ def lake_line() -> Column:
 def file_name(start: Column, shard: Column) -> Column:
     """The file for the column ``route`` and the window that begins at ``start``."""
     minute = F.date_format(start, "yyyyMMdd'T'HHmm")
-    seconds = F.when(F.second(start) > 0, F.date_format(start, "'s'ss")).alias("seconds")
+    seconds = F.when(F.second(start) > 0, F.date_format(start, "'s'ss"))
     stem = F.concat_ws("-", F.lit("data"), minute, seconds, shard)
     return F.concat(F.lit("output/"), "route", F.lit("/"), stem, F.lit(".jsonl")).alias("file_name")
 
 
 def with_window(lines: DataFrame) -> DataFrame:
     """The lines of lake files, with the ``route`` and ``window_start`` that their names tell."""
-    route, minute, seconds = (F.regexp_extract("file_name", _FILE_NAME, n) for n in (1, 2, 3))
-    start = F.try_to_timestamp(F.concat(minute, F.lpad(seconds, 2, "0")), F.lit("yyyyMMdd'T'HHmmss"))
-    named = lines.withColumns({"route": route, "window_start": start})
-    return named.where(F.col("window_start").isNotNull())
+    route = F.regexp_extract("file_name", _FILE_NAME, 1)
+    start = F.rtrim(F.regexp_replace("file_name", _FILE_NAME, "$2-$3-$4 $5:$6:$7"), F.lit(":"))
+    named = lines.withColumns({"route": route, "window_start": start.try_cast("timestamp")})
+    return named.where("route != '' AND window_start IS NOT NULL")
 
 
 @dataclass(frozen=True)
