@@ -66,9 +66,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several actions. What a lost executor held is computed again."""
+    """Compute ``rows`` now and keep them. What a lost executor held is computed again.
+
+    Left to the first use, actions that start together would each compute them on other executors.
+    """
+    spark = rows.sparkSession
+    # Spark recognises a cached plan by the settings of the thread's session, and a new one has none.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 
