@@ -1,12 +1,13 @@
 """Merge the lake's many small files into few large ones per event type and finished day."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.times import instant
-from eventlake.session import materialise
+from eventlake.functions.times import in_utc, instant
+from eventlake.session import cached, materialise
 from eventlake.sinks.lake import FOLDERS, Lake, file_name, with_window
 from eventlake.sinks.loads import finish_swaps, swap_files
 from eventlake.sinks.text_files import write_text_files
@@ -32,27 +33,16 @@ def compact(
     they are, and so is a day whose small files are as few as they can be.
     """
     finish_swaps(lake.root, remove)
-    small = _with_day(lake.read()).where(is_closed(now) & (F.col("file_bytes") < target_bytes // 2))
-    files = materialise(file_census(small))
-    shards = F.ceil((F.col("n_bytes") + F.col("n_lines")) / target_bytes)
-    days = day_census(files).withColumn("shards", shards).where("shards < n_files")
-    old_files = files.join(days, DAY_KEY, "left_semi").select("file_name").toArrow()[0].to_pylist()
-
-    def write_and_verify(folder: Location) -> list[str]:
-        # The days are few, three rows per date at most, and an old file goes whole into one shard.
-        shard = F.expr(f"concat('day-{unique_name()}-', pmod(xxhash64(file_name), shards))")
-        merged = (
-            small.join(F.broadcast(days.select(*DAY_KEY, "shards")), DAY_KEY)
-            .select(file_name(F.to_timestamp("window_day"), shard), "window_start", "line")
-            .repartition("file_name")
-            .sortWithinPartitions("file_name", "window_start")
-        )
-        attempts = write_text_files(merged, folder)
-        _verify(lake, folder, attempts, expected=days)
-        return attempts
-
-    if old_files:
-        swap_files(lake.root, old_files, write_and_verify, remove)
+    today = in_utc(now).replace(hour=0, minute=0)
+    lines = lake.read(end=today).where(F.col("file_bytes") < target_bytes // 2)
+    # Opening the many files is the costly part, so it is done only once.
+    with cached(_with_day(lines).where(is_closed(now))) as small:
+        files = materialise(file_census(small))
+        shards = F.ceil((F.col("n_bytes") + F.col("n_lines")) / target_bytes)
+        days = day_census(files).withColumn("shards", shards).where("shards < n_files")
+        old_files = files.join(days, DAY_KEY, "left_semi").select("file_name").toArrow()[0]
+        if len(old_files):
+            swap_files(lake.root, old_files.to_pylist(), partial(_merge, small, days), remove)
     return days.drop("shards")
 
 
@@ -75,8 +65,22 @@ def _with_day(lines: DataFrame) -> DataFrame:
     return lines.withColumn("window_day", F.to_date("window_start"))
 
 
-def _verify(lake: Lake, folder: Location, attempts: list[str], expected: DataFrame) -> None:
-    staged = read_lines(lake.spark, folder, f"*/{FOLDERS}")
+def _merge(lines: DataFrame, days: DataFrame, folder: Location) -> list[str]:
+    # The days are few, three rows per date at most. An old file goes whole into one shard.
+    shard = F.expr(f"concat('day-{unique_name()}-', pmod(xxhash64(file_name), shards))")
+    merged = (
+        lines.join(F.broadcast(days.select(*DAY_KEY, "shards")), DAY_KEY)
+        .select(file_name(F.to_timestamp("window_day"), shard), "window_start", "line")
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", "window_start")
+    )
+    attempts = write_text_files(merged, folder)
+    _verify(folder, attempts, expected=days)
+    return attempts
+
+
+def _verify(folder: Location, attempts: list[str], expected: DataFrame) -> None:
+    staged = read_lines(expected.sparkSession, folder, f"*/{FOLDERS}")
     attempt, name = (F.split("file_name", "/", 2)[part] for part in (0, 1))
     written = with_window(staged.where(attempt.isin(attempts)).withColumn("file_name", name))
     content = [*DAY_KEY, "n_lines", "n_bytes", "checksum"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from eventlake.functions import json_values as J
-from eventlake.monitoring.drift import is_declared, sent_fields
+from eventlake.monitoring.drift import each_field, is_declared, sent_fields
 from eventlake.operators.conformance import conform_lines, is_storable, table_rows
 from eventlake.operators.ordering import top_rows
 from eventlake.operators.routing import is_valid, route_messages, table_name
@@ -115,8 +115,7 @@ def _unknown_fields(messages: DataFrame, kinds: Sequence[EventKind]) -> DataFram
     valid = route_messages(messages).where(is_valid())
     shapes = valid.groupBy(F.col("route").alias("event_type"), table_name(), sent_fields(type_of))
     return (
-        shapes.count()
-        .select("*", F.inline("fields"))
+        each_field(shapes.count())
         .where(~is_declared(kinds) & ~F.col("field").isin(*LINEAGE))
         .groupBy("event_type", *FIELD_KEY)
         .agg(

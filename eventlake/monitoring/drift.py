@@ -35,6 +35,12 @@ def sent_fields(type_of: Callable[[str], str] = J.json_type) -> Column:
     return F.expr(f"concat({', '.join(lists)}) AS fields")
 
 
+def each_field(shapes: DataFrame) -> DataFrame:
+    """A row for each of the ``fields``, which are never empty."""
+    # For the inner form, Spark would work out every message's fields twice more to see if they are.
+    return shapes.select("*", F.inline_outer("fields"))
+
+
 def is_declared(kinds: Sequence[EventKind] = KINDS, ignore_case: bool = False) -> Column:
     """Whether the table of ``event_type`` has ``field`` under ``parent``."""
     field, spell = ("lower(field)", str.lower) if ignore_case else ("field", str)
@@ -61,7 +67,7 @@ def schema_drift(messages: DataFrame, kinds: Sequence[EventKind] = KINDS) -> Dat
         F.max("publish_time").alias("last_seen"),
     )
     return (
-        shapes.select("*", F.inline("fields"))
+        each_field(shapes)
         .groupBy("event_type", "parent", "field", "json_type")
         .agg(
             F.sum("n").alias("n_messages"),

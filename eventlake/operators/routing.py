@@ -9,12 +9,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from eventlake.functions import json_values as J
 from eventlake.functions.times import parse_iso_time
 from eventlake.operators.validation import ENVELOPE, EVENT_TYPE, RULES_BY_STAGE, SENT, TIME
-from eventlake.schemas import ERROR_ROUTE, KINDS, ROUTES, TIME_FIELDS, EventKind
+from eventlake.schemas import ERROR_ROUTE, KINDS, ROUTES, TIME_FIELDS, EventKind, members
 from eventlake.session import configure
 
 FALLBACK = "fallback"
@@ -91,6 +91,27 @@ def may_be(*kinds: EventKind) -> Column:
     return F.expr(" OR ".join(f"contains({J.TEXT}, {J.quoted(text)})" for text in spellings))
 
 
+def has_known_keys_once() -> str:
+    """SQL that is true only if a routed one-line message has no unknown and no repeated key.
+
+    Every key ends in a quote and a colon. If the text has no more of those than known fields were
+    found, then there is no other.
+    """
+
+    def found_below(holder: str, data_type: DataType) -> str:
+        if isinstance(data_type, ArrayType):
+            each = found_below("element", data_type.elementType)
+            return f"coalesce(aggregate({holder}, 0, (n, element) -> n + {each}), 0)"
+        fields = {f"{holder}.{field.name}": field.dataType for field in data_type}
+        counts = [f"int({field} IS NOT NULL)" for field in fields]
+        counts += [found_below(field, inner) for field, inner in fields.items() if members(inner)]
+        return " + ".join(counts)
+
+    written = f"""octet_length(data) - octet_length(replace({J.TEXT}, '":', ':'))"""
+    spaced = f"contains({J.TEXT}, ' :') OR contains({J.TEXT}, '\\t:')"
+    return f"({written} = {found_below(SENT, _known_fields())} AND NOT ({spaced}))"
+
+
 def is_valid() -> Column:
     return F.col("route") != ERROR_ROUTE
 

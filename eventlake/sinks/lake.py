@@ -5,14 +5,15 @@ If a window doesn't start on a full minute, SHARD opens with the seconds, as in
 """
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions import json_values as J
-from eventlake.functions.times import MINUTE, iso_text, window_start
-from eventlake.operators.routing import is_valid
+from eventlake.functions.times import MINUTE, in_utc, iso_text, window_start
+from eventlake.operators.routing import computed_once, has_known_keys_once, is_valid
+from eventlake.operators.validation import SENT
 from eventlake.schemas import INGESTION_TIME, ROUTES
 from eventlake.sinks.loads import add_once
 from eventlake.sinks.text_files import write_text_files
@@ -35,11 +36,22 @@ _FILE_NAME = (
 
 
 def lake_line() -> Column:
-    """A routed, stamped event as one line: all that it was sent with, and its lineage."""
+    """A routed, stamped event as one line: its lineage, and all that it was sent with.
+
+    Most messages can be taken as they were written. One with line breaks, escapes, or fields that
+    may be repeated or be lineage itself is written anew, which costs as much as parsing it.
+    """
     fields = J.at(as_type="map<string, variant>")
-    sent = f"map_filter({fields}, (name, value) -> name NOT IN ({J.listed(LINEAGE)}))"
-    stamps = ", ".join(f"'{name}', cast({value} AS variant)" for name, value in LINEAGE.items())
-    return F.when(is_valid(), F.expr(f"to_json(map_concat({sent}, map({stamps})))")).alias("line")
+    rewritten = f"to_json(map_filter({fields}, (name, _) -> name NOT IN ({J.listed(LINEAGE)})))"
+    is_plain = [
+        f"startswith({J.TEXT}, '{{')",
+        *[f"NOT contains({J.TEXT}, {J.quoted(text)})" for text in ("\n", "\r", "\\u")],
+        f"{SENT}.{INGESTION_TIME} IS NULL",
+        has_known_keys_once(),
+    ]
+    members = f"substr(if({' AND '.join(is_plain)}, {J.TEXT}, {rewritten}), 2)"
+    stamps = ", ".join(f"""'"{name}":"', {value}, '",'""" for name, value in LINEAGE.items())
+    return F.when(is_valid(), F.expr(f"concat('{{', {stamps}, {members})")).alias("line")
 
 
 def file_name(start: Column, shard: Column) -> Column:
@@ -52,10 +64,12 @@ def file_name(start: Column, shard: Column) -> Column:
 
 def with_window(lines: DataFrame) -> DataFrame:
     """The lines of lake files, with the ``route`` and ``window_start`` that their names tell."""
-    route = F.regexp_extract("file_name", _FILE_NAME, 1)
-    start = F.rtrim(F.regexp_replace("file_name", _FILE_NAME, "$2-$3-$4 $5:$6:$7"), F.lit(":"))
-    named = lines.withColumns({"route": route, "window_start": start.try_cast("timestamp")})
-    return named.where("route != '' AND window_start IS NOT NULL")
+    route = F.split_part("file_name", F.lit("/"), F.lit(2))
+    # Any other name gives a time of empty parts.
+    start = F.regexp_replace("file_name", f"{_FILE_NAME}|(?s).+", "$2-$3-$4 $5:$6:$7")
+    start = F.rtrim(start, F.lit(":")).try_cast("timestamp")
+    named = computed_once(lines.withColumns({"route": route, "window_start": start}), "window_start")
+    return named.where("window_start IS NOT NULL")
 
 
 @dataclass(frozen=True)
@@ -82,8 +96,17 @@ class Lake:
         )
         add_once(self.root, load, lambda folder: write_text_files(lines, folder))
 
-    def read(self) -> DataFrame:
-        """file_name, line, route and window_start. Filters on all but the line skip whole files."""
+    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """Each line with its file, route and window_start.
+
+        ``start`` and ``end``, in whole minutes, bound the windows; no file of another is opened.
+        """
         for route in ROUTES:
             (self.root / "output" / route).create()
-        return with_window(read_lines(self.spark, self.root, FOLDERS))
+        lines = read_lines(self.spark, self.root, FOLDERS)
+        name = F.substring_index("file_name", "/", -1)
+        if start is not None:
+            lines = lines.where(name >= f"data-{in_utc(start):%Y%m%dT%H%M}")
+        if end is not None:
+            lines = lines.where(name < f"data-{in_utc(end):%Y%m%dT%H%M}")
+        return with_window(lines)

@@ -41,10 +41,9 @@ def read_lines(spark: SparkSession, root: Location, pattern: str) -> DataFrame:
     """
     prefix = urlsplit(root.uri).path.rstrip("/") + "/"
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    below_authority = F.regexp_replace(path, "^[^/]*(//[^/]*)?", "")
     lines = configure(spark).read.text((root / pattern).uri, lineSep="\n")
     return lines.select(
-        F.substr(below_authority, F.lit(len(prefix) + 1)).alias("file_name"),
+        F.substr(path, F.instr(path, prefix) + len(prefix)).alias("file_name"),
         F.col("_metadata.file_size").alias("file_bytes"),
         F.col("value").alias("line"),
     )

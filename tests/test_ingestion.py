@@ -12,24 +12,18 @@ from pyspark.sql import functions as F
 
 from eventlake.ingestion import drill, streams
 from eventlake.ingestion.backfill import backfill
-from eventlake.ingestion.delivery import Outputs
+from eventlake.ingestion.delivery import Outputs, stamp
 from eventlake.ingestion.reprocessing import reprocess, reprocessing_outcomes, unrecovered
+from eventlake.operators.routing import is_valid, route_messages
 from eventlake.schemas import ACTIVITY, ORDERS
+from eventlake.sinks.lake import LINEAGE, lake_line
 from eventlake.sinks.tables import DayTable
 from eventlake.sources.archives import Archive, EmptyArchive
+from eventlake.sources.exports import Exports
 from eventlake.sources.messages import stream_messages
 from eventlake.streaming.runner import Runner
-from tests.support import (
-    PUBLISHED,
-    action,
-    deliveries,
-    frame,
-    movement,
-    order,
-    utc,
-    values,
-)
 from tests.streams import Feed, forget_last_commit
+from tests.support import PUBLISHED, action, deliveries, frame, movement, order, utc, values
 
 ONE_OF_EACH = [order(), movement(), action(), action(timestamp="soon"), "{broken", b"\xff"]
 COUNTS_OF_ONE = {
@@ -107,6 +101,18 @@ def test_a_lake_line_holds_the_whole_message_and_its_lineage(feed, outputs, runn
     assert table == lake
 
 
+def test_every_lake_line_equals_its_message_and_repeats_no_key(spark, data_dir):
+    def once_each(members):
+        assert len(dict(members)) == len(members)
+        return dict(members)
+
+    events = route_messages(stamp(Exports(spark, data_dir).messages())).where(is_valid())
+    for data, line in events.select("data", lake_line()).collect():
+        record = json.loads(line, object_pairs_hook=once_each)
+        assert record == json.loads(data) | {name: record[name] for name in LINEAGE}
+        assert not re.search(r"[\r\n]|\\u(?!00[01])", line)
+
+
 def test_each_event_goes_to_its_own_window(feed, outputs, runner):
     sent = ["2026-04-01T10:00:44Z", "2026-04-01T10:00:45Z", "1969-12-31T23:59:59Z", "soon"]
     feed.add(deliveries([action(timestamp=time) for time in sent]))
@@ -115,6 +121,7 @@ def test_each_event_goes_to_its_own_window(feed, outputs, runner):
 
     starts = ["1969-12-31 23:59:15", "2026-04-01 10:00:00", "2026-04-01 10:00:45"]
     assert values(lake.read(), "window_start") == [*map(utc, starts), PUBLISHED]
+    assert lake.read(start=utc("2026-04-01 10:00"), end=PUBLISHED).count() == 2
 
 
 def test_dead_letters_are_json_and_keep_every_byte(feed, outputs, runner):
