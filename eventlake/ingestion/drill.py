@@ -39,9 +39,7 @@ def in_increments(messages: DataFrame, feed: Location, increments: int) -> DataF
     """Copy deliveries to ``feed``, and stream them from there in at least so many increments."""
     rows_per_file = max(1, ceil(messages.count() / increments))
     messages.write.option("maxRecordsPerFile", rows_per_file).parquet(feed.uri)
-    files = max(1, ceil(len(feed.children()) / increments))
-    if ceil(len(feed.children()) / files) < increments:
-        files = max(1, files - 1)
+    files = max(1, len(feed.children()) // increments)
     return stream_messages(messages.sparkSession, feed.uri, files_per_increment=files)
 
 

@@ -91,11 +91,11 @@ def load_tables(
     return runner.start(events, partial(deliver, sinks=warehouse.sinks(kinds, merge).values()))
 
 
-def divert_invalid(messages: DataFrame, dead_letters: DeadLetters, runner: Runner) -> StreamingQuery:
+def divert_invalid(messages: DataFrame, letters: DeadLetters, runner: Runner) -> StreamingQuery:
     """Publish only the dead letters."""
     explained = with_errors(route_messages(stamp(messages)))
     events = explained.select(*STAMPED_COLUMNS, "route", "error_type", "error_message", "data")
-    return runner.start(events, dead_letters.publish)
+    return runner.start(events, letters.publish)
 
 
 def archive_valid(messages: DataFrame, lake: Lake, runner: Runner) -> StreamingQuery:

@@ -90,7 +90,8 @@ def events_per_window(messages: DataFrame, size: timedelta = MINUTE) -> DataFram
     Event times lie years off in both directions, so on a stream no watermark closes a window.
     """
     start = window_start("event_time", size)
-    windows = _timed_events(messages).withColumns({"window_start": start, "window_end": start + size})
+    bounds = {"window_start": start, "window_end": start + size}
+    windows = _timed_events(messages).withColumns(bounds)
     return windows.groupBy("route", "window_start", "window_end").agg(
         F.expr("count(*) AS n_events"), F.expr("count_if(publish_time >= window_end) AS n_late")
     )

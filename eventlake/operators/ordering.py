@@ -24,8 +24,11 @@ def with_running_total(
     """Add the running total of ``amount`` per key, in the order of ``block`` and then ``order``.
 
     Rows are only ever sorted within their block. What precedes a block comes from the blocks'
-    totals, so a key of any size is shared among as many tasks as it has blocks.
+    totals, so a key of any size is shared among as many tasks as it has blocks. Keys and blocks
+    must not be null.
     """
+    # The join implies this. Stated for both its sides, it lets them share the shuffles of ``rows``.
+    rows = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in (*keys, block)))
     totals = rows.groupBy(*keys, block).agg(F.sum(amount).alias("_total"))
     opening = sum_so_far("_total", keys, [block]) - F.col("_total")
     openings = totals.select(*keys, block, opening.alias("_opening"))

@@ -31,7 +31,7 @@ class TimeSpans:
         cuts = [0, *sorted(widest[: MAX_SPANS - 1]), len(days)] if days else []
         return cls(tuple((days[start][0], days[end - 1][1]) for start, end in zip(cuts, cuts[1:])))
 
-    def widened(self, before: timedelta = timedelta(), after: timedelta = timedelta()) -> "TimeSpans":
+    def widened(self, before: timedelta, after: timedelta = timedelta()) -> "TimeSpans":
         return TimeSpans(tuple((a - micros(before), b + micros(after)) for a, b in self.bounds))
 
     def overlap(self, start: str, end: str, as_type: str = "timestamp") -> Column:

@@ -38,9 +38,10 @@ def stockout_spells(movements: DataFrame) -> DataFrame:
     """
     steps = (
         distinct_movements(movements)
-        .groupBy(*_SHELF, "timestamp")
-        .agg(F.sum("quantity_change").alias("change"), F.count("*").alias("n"))
         .withColumn("hour", window_start("timestamp", HOUR))
+        .repartition(*_SHELF, "hour")
+        .groupBy(*_SHELF, "hour", "timestamp")
+        .agg(F.sum("quantity_change").alias("change"), F.count("*").alias("n"))
     )
     steps = with_running_total(steps, _SHELF, "hour", "timestamp", "change", "balance")
     is_out, was_out = F.expr("balance < 0"), F.expr("balance - change < 0")
@@ -55,16 +56,19 @@ def stockout_spells(movements: DataFrame) -> DataFrame:
             F.sum(F.when(is_out, F.col("n"))).alias("n_movements"),
         )
     )
-    if_complete = F.when(F.col("ended_at").isNotNull(), F.col("started_at"))
-    loose_pieces = Window.partitionBy(*_SHELF, if_complete).orderBy("hour", "started_at")
+    # A piece with both ends is a whole spell, and so a group of its own.
+    own_group = F.when(F.col("ended_at").isNotNull(), F.col("started_at"))
+    in_order = Window.partitionBy(*_SHELF, "own_group").orderBy("hour", "started_at")
     return (
-        pieces.withColumn("started_at", F.max("started_at").over(loose_pieces))
-        .groupBy(*_SHELF, "started_at")
+        pieces.withColumn("own_group", own_group)
+        .withColumn("started_at", F.max("started_at").over(in_order))
+        .groupBy(*_SHELF, "own_group", "started_at")
         .agg(
             F.max("ended_at").alias("ended_at"),
             F.min("lowest_balance").alias("lowest_balance"),
             F.sum("n_movements").alias("n_movements"),
         )
+        .drop("own_group")
     )
 
 

@@ -71,7 +71,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     Left to the first use, actions that start together would each compute them on other executors.
     """
     spark = rows.sparkSession
-    # Spark recognises a cached plan by the settings of the thread's session, and a new one has none.
+    # Cached plans are matched under the settings of the thread's session. A new thread has none.
     spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     try:
         rows.persist().count()

@@ -30,12 +30,13 @@ class KeyedTable:
         self.spark = configure(spark)
         self.folder = folder
         self.small_bytes = small_bytes
+        self._version: int | None = None
         self._written: dict[str, Workspace] = {}
         self._last_use: dict[str, int] = {}
 
     def create(self, schema: StructType, key: Sequence[str], sort_by: Sequence[str] = ()) -> None:
         """Declare the table, unless it exists. Filters on ``sort_by`` can skip parts of files."""
-        if not (self.folder / _VERSIONS).children():
+        if not self._record(0).exists():
             layout = {"schema": schema.jsonValue(), "key": [*key], "sort_by": [*(sort_by or key)]}
             self._commit(layout | {"version": 0, "load": None, "parts": []})
 
@@ -84,15 +85,23 @@ class KeyedTable:
         self._commit(current | {"version": version, "load": load, "parts": [*parts, part.name]})
         return True
 
+    def _record(self, version: int) -> Location:
+        return self.folder / _VERSIONS / f"{version:012d}.json"
+
     def _current(self) -> dict:
-        versions = self.folder / _VERSIONS
-        names = versions.children()
-        if not names:
-            raise FileNotFoundError(f"no table has been created at {self.folder.uri}")
-        return (versions / names[-1]).read_json()
+        """The latest record. The long list of old ones is read only the first time."""
+        if self._version is None:
+            names = (self.folder / _VERSIONS).children()
+            if not names:
+                raise FileNotFoundError(f"no table has been created at {self.folder.uri}")
+            self._version = int(names[-1].removesuffix(".json"))
+        while self._record(self._version + 1).exists():
+            self._version += 1
+        return self._record(self._version).read_json()
 
     def _stored(self, current: dict) -> DataFrame:
-        schema = StructType.fromJson(current["schema"]).add(_VERSION, "long").add(DELETED, "boolean")
+        schema = StructType.fromJson(current["schema"])
+        schema = schema.add(_VERSION, "long").add(DELETED, "boolean")
         paths = [(self.folder / part).uri for part in current["parts"]]
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -102,7 +111,7 @@ class KeyedTable:
     def _commit(self, current: dict) -> None:
         """Make a version current, and discard what this run wrote and no recent version uses."""
         version = current["version"]
-        (self.folder / _VERSIONS / f"{version:012d}.json").write_json(current)
+        self._record(version).write_json(current)
         self._last_use |= {part: version for part in current["parts"] if part in self._written}
         for part, last_use in list(self._last_use.items()):
             if last_use <= version - _VERSIONS_KEPT_FOR_READERS:

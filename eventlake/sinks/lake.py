@@ -68,8 +68,8 @@ def with_window(lines: DataFrame) -> DataFrame:
     # Any other name gives a time of empty parts.
     start = F.regexp_replace("file_name", f"{_FILE_NAME}|(?s).+", "$2-$3-$4 $5:$6:$7")
     start = F.rtrim(start, F.lit(":")).try_cast("timestamp")
-    named = computed_once(lines.withColumns({"route": route, "window_start": start}), "window_start")
-    return named.where("window_start IS NOT NULL")
+    named = lines.withColumns({"route": route, "window_start": start})
+    return computed_once(named, "window_start").where("window_start IS NOT NULL")
 
 
 @dataclass(frozen=True)

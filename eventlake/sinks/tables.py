@@ -33,20 +33,24 @@ class DayTable:
 
     @property
     def schema(self) -> StructType:
-        """The declared schema, or the latest that ``evolve`` has stored."""
+        """The schema stored with the table, or the declared one before the table exists."""
         versions = (self.folder / _SCHEMAS).children()
         if not versions:
             return self.declared
         return StructType.fromJson((self.folder / _SCHEMAS / versions[-1]).read_json())
 
+    def create(self) -> None:
+        """Store the declared schema, unless the table exists."""
+        if not (self.folder / _SCHEMAS).children():
+            self._store_schema(self.declared)
+
     def evolve(self, schema: StructType) -> None:
         """Adopt a schema with more fields. No file changes: old rows read as null in them."""
         if schema != self.schema:
-            version = len((self.folder / _SCHEMAS).children()) + 1
-            (self.folder / _SCHEMAS / f"{version:06d}.json").write_json(schema.jsonValue())
+            self._store_schema(schema)
 
     def read(self) -> DataFrame:
-        """All rows with their day. A table that doesn't exist yet is created empty."""
+        """All rows with their day. A table that nothing was added to yet is empty."""
         return self._reader().load(self.folder.create().uri)
 
     def scan(
@@ -76,7 +80,8 @@ class DayTable:
         return {name.removeprefix(prefix): self.folder / name for name in names}
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add rows. Appending under the name of an earlier ``load`` adds nothing."""
+        """Add rows, creating the table if need be. A ``load`` that is repeated adds nothing."""
+        self.create()
         add_once(self.folder, load or unique_name(), lambda folder: self._write(rows, folder))
 
     def lacking(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -119,6 +124,10 @@ class DayTable:
             rows = change(self._reader().option("basePath", self.folder.uri).load(paths))
             swap_files(self.folder, old_files, lambda folder: self._write(rows, folder), remove)
 
+    def _store_schema(self, schema: StructType) -> None:
+        version = len((self.folder / _SCHEMAS).children()) + 1
+        (self.folder / _SCHEMAS / f"{version:06d}.json").write_json(schema.jsonValue())
+
     def _reader(self) -> DataFrameReader:
         schema = StructType([*self.schema, StructField(self.day_column, DateType())])
         return configure(self.spark).read.format(self.file_format).schema(schema)

@@ -48,11 +48,15 @@ class Warehouse:
 
     def import_tables(self, tables: Mapping[EventKind, DataFrame]) -> "Warehouse":
         """Take over existing tables with every row unchanged; importing again adds nothing."""
-        in_parallel(self.spark, lambda kind: self.table(kind).append(tables[kind], "import"), tables)
+
+        def store(kind: EventKind) -> None:
+            self.table(kind).append(tables[kind], "import")
+
+        in_parallel(self.spark, store, tables)
         return self
 
     def sinks(self, kinds: Sequence[EventKind] = KINDS, merge: bool = False) -> dict[str, Sink]:
-        """The tables and the quarantine. With ``merge``, a table takes only events that it lacks."""
+        """The tables and the quarantine. With ``merge``, a table takes only what it lacks."""
         store = self._merge if merge else self._append
         return {kind.table: partial(store, kind) for kind in kinds} | {"rejects": self.quarantine}
 

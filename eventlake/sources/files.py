@@ -20,8 +20,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_increment: int | None = None
 ) -> DataFrame:
-    """Follow a folder of Parquet files, or read one file, in increments of bounded size."""
-    reader = configure(spark).readStream.schema(schema)
+    """Follow the Parquet files below a folder, or read one file, in increments of bounded size."""
+    reader = configure(spark).readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
     else:

@@ -19,8 +19,11 @@ from eventlake.sinks.keyed import KeyedTable
 from eventlake.streaming.runner import Runner
 
 _CART = ["user_id", "carted_at"]
-_ORDER = "order_id string, order_date timestamp"
-_OUTCOME = f"user_id string, carted_at timestamp, {_ORDER}, abandoned boolean"
+_ORDER = ["order_date", "user_id", "order_id"]
+_ORDER_SCHEMA = "user_id string, order_id string, order_date timestamp"
+_OUTCOME_SCHEMA = (
+    "user_id string, carted_at timestamp, order_id string, order_date timestamp, abandoned boolean"
+)
 
 
 def track_conversions(
@@ -32,8 +35,8 @@ def track_conversions(
 ) -> StreamingQuery:
     """Keep one row per cart addition in ``outcomes``: its account's next order, or abandoned."""
     seen = KeyedTable(outcomes.spark, runner.checkpoint / "orders", outcomes.small_bytes)
-    seen.create(StructType.fromDDL(f"user_id string, {_ORDER}"), ["order_date", "user_id", "order_id"])
-    outcomes.create(StructType.fromDDL(_OUTCOME), _CART, ["carted_at"])
+    seen.create(StructType.fromDDL(_ORDER_SCHEMA), _ORDER)
+    outcomes.create(StructType.fromDDL(_OUTCOME_SCHEMA), _CART, ["carted_at"])
 
     def settle(rows: DataFrame, load: str) -> None:
         with cached(rows.distinct()) as new:

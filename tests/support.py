@@ -36,7 +36,8 @@ def _changed(fields, changes):
 
 
 def item(**changes):
-    return _changed({"product_id": "p1", "product_name": "Mug", "quantity": 2, "price": 4.5}, changes)
+    fields = {"product_id": "p1", "product_name": "Mug", "quantity": 2, "price": 4.5}
+    return _changed(fields, changes)
 
 
 def address(**changes):
@@ -90,8 +91,8 @@ def as_bytes(message):
 
 def deliveries(messages, first_id=0, published=PUBLISHED):
     return [
-        {"message_id": number, "publish_time": published, "producer": "shop", "data": as_bytes(sent)}
-        for number, sent in enumerate(messages, first_id)
+        {"message_id": n, "publish_time": published, "producer": "shop", "data": as_bytes(sent)}
+        for n, sent in enumerate(messages, first_id)
     ]
 
 

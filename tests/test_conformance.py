@@ -44,7 +44,7 @@ def test_whole_numbers_fit_in_any_spelling_and_stay_exact(spark):
 
 
 def test_quoted_decimals_are_numbers_and_strings_stay_unchanged(spark):
-    sent = order(order_id=" 17 ", total_amount="-12.50", items=[item(quantity="3.00", colour="red")])
+    sent = order(order_id=" 17 ", total_amount="-12.50", items=[item(quantity="3.00", size="XL")])
     (row,) = stored(spark, ORDERS, [sent])
     assert (row["order_id"], row["total_amount"]) == (" 17 ", -12.5)
     assert (row["items"], row["shipping_address"]) == ([item(quantity=3)], address())

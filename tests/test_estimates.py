@@ -42,12 +42,14 @@ def assert_near_ranks(row, delays):
 
 
 def test_active_users(spark, data_dir):
-    estimated, exact = reports.approx_active_users(spark, data_dir), stated(data_dir, "exact_active_users")
+    estimated = reports.approx_active_users(spark, data_dir)
+    exact = stated(data_dir, "exact_active_users")
     assert_close_counts(estimated, exact, ["activity_day"], ["users_1d", "users_7d", "users_30d"])
 
 
 def test_live_engagement(spark, data_dir):
-    estimated, exact = live.stream_user_engagement(spark, data_dir), stated(data_dir, "user_engagement")
+    estimated = live.stream_user_engagement(spark, data_dir)
+    exact = stated(data_dir, "user_engagement")
     assert_close_counts(estimated, exact, exact.column_names[:3], ["unique_users"])
 
 
@@ -89,6 +91,6 @@ def test_hot_keys_among_many_rare_ones(spark):
 def test_delay_percentiles_of_a_busy_hour(spark):
     sent = json.dumps(action(timestamp=PUBLISHED.isoformat())).encode()
     published = F.timestamp_micros(F.unix_micros(F.lit(PUBLISHED)) + F.col("id"))
-    messages = spark.range(60_000).select(published.alias("publish_time"), F.lit(sent).alias("data"))
+    messages = spark.range(60_000).withColumns({"publish_time": published, "data": F.lit(sent)})
     (row,) = records(publication_delays(messages))
     assert_near_ranks(row, range(60_000))

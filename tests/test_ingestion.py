@@ -141,7 +141,7 @@ def test_dead_letters_are_json_and_keep_every_byte(feed, outputs, runner):
 
 
 def test_a_restart_completes_a_half_written_increment(spark, workspace, outputs, runner):
-    sent = [order(order_id=f"o{n}") if m is ONE_OF_EACH[0] else m for n in range(3) for m in ONE_OF_EACH]
+    sent = [message for n in range(3) for message in (order(order_id=f"o{n}"), *ONE_OF_EACH[1:])]
     rows = frame(spark, "bus_messages", deliveries(sent)).coalesce(1)
     messages = drill.in_increments(rows, workspace / "feed", 3)
 
@@ -173,7 +173,7 @@ def test_a_running_stream_picks_up_new_files(feed, outputs, runner):
     assert values(outputs.warehouse.rejects.read(), "bad_field") == ["order_id", "order_id"]
 
 
-def test_redeliveries_are_recognised_across_increments_and_stops(feed, outputs, runner, monkeypatch):
+def test_redeliveries_are_recognised_even_across_a_stop(feed, outputs, runner, monkeypatch):
     append = DayTable.append
 
     def fail_on_receipts(table, rows, load=None):

@@ -49,12 +49,12 @@ def test_senseless_values_are_refused(argument):
 
 def test_dead_letters_and_progress_default_to_the_warehouse(spark, tmp_path):
     feed = Feed(spark, tmp_path, "bus_messages")
-    places = [f"--source={feed.path}", f"--lake={tmp_path}/a lake", f"--warehouse={tmp_path}/tables"]
+    places = [f"--source={feed.path}", f"--lake={tmp_path}/a lake", f"--warehouse={tmp_path}/store"]
     for _ in range(2):
         feed.add(deliveries([order(), "{made-up broken text"]))
         outputs = launch(spark, read_options([*places, "--drop_redeliveries"]))
 
-    assert outputs.dead_letters.folder.path == f"{tmp_path}/tables/dead_letters"
+    assert outputs.dead_letters.folder.path == f"{tmp_path}/store/dead_letters"
     stored = [outputs.warehouse.table(ORDERS), outputs.lake, outputs.dead_letters]
     assert [output.read().count() for output in stored] == [1, 1, 1]
 
@@ -73,7 +73,10 @@ def test_kafka_records_become_deliveries_and_dead_letters_records(spark):
         "key binary, value binary, partition int, offset long, timestamp timestamp,"
         "headers array<struct<key: string, value: binary>>"
     )
-    records = [(b"u1", b"{}", 0, 5, PUBLISHED, [("producer", b"web")]), (None, None, 1, 5, PUBLISHED, None)]
+    records = [
+        (b"u1", b"{}", 0, 5, PUBLISHED, [("producer", b"web")]),
+        (None, None, 1, 5, PUBLISHED, None),
+    ]
     messages = from_kafka_records(spark.createDataFrame(records, schema))
     assert values(messages, *MESSAGE_SCHEMA.names) == [
         (5, PUBLISHED, "u1", "web", b"{}"),

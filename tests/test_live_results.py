@@ -4,11 +4,14 @@ from functools import partial
 
 import pytest
 
+from eventlake.ingestion.streams import load_tables
 from eventlake.monitoring import alerts, feed
 from eventlake.plans.defaults import EXPORT_TIME
 from eventlake.schemas import ORDERS
 from eventlake.sinks.keyed import KeyedTable
+from eventlake.sinks.warehouse import Warehouse
 from eventlake.sources.exports import Exports
+from eventlake.sources.files import stream_parquet
 from eventlake.streaming.carts import track_conversions
 from eventlake.streaming.dashboards import track_daily_orders, track_engagement, track_low_stock
 from eventlake.streaming.order_state import track_orders
@@ -16,7 +19,17 @@ from eventlake.streaming.runner import Runner
 from eventlake.streaming.unique_events import IDENTITY, drop_resent, unique_events
 from eventlake.streaming.visits import track_visits
 from tests.streams import Feed, forget_last_commit
-from tests.support import action, assert_same_rows, movement, order, sql, stated, utc, values
+from tests.support import (
+    action,
+    assert_same_rows,
+    deliveries,
+    movement,
+    order,
+    sql,
+    stated,
+    utc,
+    values,
+)
 
 INCREMENTS = 3
 
@@ -112,3 +125,28 @@ def test_a_late_order_rescues_an_abandoned_cart(spark, tmp_path, result, runner)
         orders.add([order(order_id=time, order_date=utc(f"2026-03-02 {time}"))])
         track_conversions(activity.stream(), orders.stream(), result, runner).awaitTermination()
         assert values(result.read(), "order_id", "abandoned") == [(expected, expected is None)]
+
+
+def test_a_dashboard_follows_the_table_that_ingestion_fills(spark, tmp_path, workspace, result):
+    messages, warehouse = Feed(spark, tmp_path, "bus_messages"), Warehouse(spark, workspace / "w")
+    table = warehouse.table(ORDERS)
+    table.create()
+    rows = stream_parquet(spark, table.folder.uri, ORDERS.schema)
+    for day in ("2026-03-30", "2026-03-31"):
+        messages.add(deliveries([order(order_date=day), order(order_date="2026-03-30")]))
+        load_tables(messages.stream(), warehouse, Runner(workspace / "a")).awaitTermination()
+        track_daily_orders(rows, EXPORT_TIME, result, Runner(workspace / "b")).awaitTermination()
+    assert values(result.read(), "n_rows") == [1, 3]
+
+
+def test_a_watermark_lets_an_alert_forget_old_minutes_but_keep_their_rows(
+    spark, tmp_path, result, runner
+):
+    messages = Feed(spark, tmp_path, "bus_messages")
+    for hour, errors in (("10", 11), ("12", 10)):
+        messages.add(deliveries([""] * errors, published=utc(f"2026-04-01 {hour}:00")))
+    rates = alerts.error_rate(messages.stream().withWatermark("publish_time", "10 minutes"))
+    query = runner.keep_current(rates, result, ["window_start"])
+    query.awaitTermination()
+    assert values(result.read(), "n_errors", "breach") == [(10, False), (11, True)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1

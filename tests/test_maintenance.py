@@ -199,7 +199,8 @@ def test_tables_gain_fields_for_past_and_future_rows(spark, tmp_path, outputs, w
     evolution.fill_from_lake(warehouse, lines, workspace.remove)
     receive(order(order_id="then", gift="perhaps", items=[item(weight=2)]))
 
-    assert values(warehouse.table(ORDERS).read(), "order_id", "gift", "metadata", "items.weight") == [
+    orders = warehouse.table(ORDERS).read()
+    assert values(orders, "order_id", "gift", "metadata", "items.weight") == [
         ("o1", None, None, [None]),
         *[("rich", True, "[1]", [None, 0.5])] * 2,
         ("then", None, None, [2.0]),

@@ -134,8 +134,8 @@ def test_anomalies_are_departures_from_the_weekly_rhythm(spark):
     planted = {("error", now + 4 * HOUR): 40, ("order", now + 19 * HOUR): 24}
 
     def usual(route, hour):
-        by_day = {"error": 30, "order": 60}[route] if 8 <= hour.hour < 22 else 12 * (route == "order") + 1
-        return by_day * (2 if hour.weekday() == 5 else 1)
+        by_day, by_night = {"error": (30, 1), "order": (60, 13)}[route]
+        return (by_day if 8 <= hour.hour < 22 else by_night) * (2 if hour.weekday() == 5 else 1)
 
     rows = [
         (route, hour + timedelta(hours=n / count))
@@ -144,8 +144,8 @@ def test_anomalies_are_departures_from_the_weekly_rhythm(spark):
         for count in [planted.get((route, hour), usual(route, hour))]
         for n in range(count)
     ]
-    scored = score_hours(spark.createDataFrame(rows, "route string, time timestamp"), now, now + DAY)
-    flagged = scored.where("anomaly IS NOT NULL")
+    arrived = spark.createDataFrame(rows, "route string, time timestamp")
+    flagged = score_hours(arrived, now, now + DAY).where("anomaly IS NOT NULL")
     assert values(flagged, "route", "hour", "anomaly", "missed_by_fixed_alerts") == [
         ("error", now + 4 * HOUR, "spike", True),
         ("order", now + 19 * HOUR, "drop", True),
