@@ -1,9 +1,8 @@
 """What every ingestion job does with a set of messages, whether streamed or read from files."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +17,6 @@ from eventlake.sinks.lake import Lake, lake_line
 from eventlake.sinks.warehouse import Sink, Warehouse
 from eventlake.storage import Location
 
-T = TypeVar("T")
-
 STAMPED_COLUMNS = ("message_id", "publish_time", "origin", INGESTION_TIME)
 
 
@@ -69,16 +66,12 @@ def unstored_data() -> Column:
     return F.when(~is_storable(), F.col("data")).alias("data")
 
 
-def deliver(
-    events: DataFrame,
-    load: str,
-    sinks: Iterable[Sink],
-    last: Callable[[DataFrame, str], T] | None = None,
-) -> T | None:
+def deliver(events: DataFrame, load: str, sinks: Iterable[Sink], last: Sink | None = None) -> None:
     """Compute ``events`` once, hand them to all ``sinks`` at the same time, and then to ``last``.
 
     Each sink takes a named load only once, so a delivery that was cut short is simply repeated.
     """
     with cached(events):
         in_parallel(events.sparkSession, lambda sink: sink(events, load), sinks)
-        return last(events, load) if last else None
+        if last:
+            last(events, load)

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from eventlake.functions.times import epoch_micros
 from eventlake.ingestion.backfill import backfill
 from eventlake.ingestion.delivery import Outputs
-from eventlake.ingestion.streams import ingest, ingest_once, replay
+from eventlake.ingestion.streams import COUNTERS, ingest, ingest_once, replay
 from eventlake.session import build_session
 from eventlake.sinks.dead_letters import open_dead_letters
 from eventlake.sinks.lake import Lake
@@ -72,21 +74,11 @@ def launch(spark: SparkSession, options: argparse.Namespace) -> Outputs:
         Lake(spark, Location.of(spark, options.lake), options.window_size_seconds),
         open_dead_letters(spark, options.dead_letters or derived_letters),
     )
-    if options.is_backfill:
-        archive = Archive(spark, Location.of(spark, source), options.path_pattern)
-        log.info("backfill finished: %s", backfill(archive, outputs, options.clock))
-        return outputs
-
-    seek = options.replay_from
-    progress = warehouse / "_checkpoints" / (f"replay-{seek:%Y%m%dT%H%M%S%z}" if seek else "stream")
-    checkpoint = Location.of(spark, options.checkpoint) if options.checkpoint else progress
-    runner = Runner(checkpoint, options.trigger_seconds)
-    if seek:
-        query = replay(spark, source, outputs, runner, seek, datetime.now(timezone.utc))
-    else:
-        job = ingest_once if options.drop_redeliveries else ingest
-        query = job(stream_messages(spark, source), outputs, runner)
+    query = _start(spark, options, outputs)
     query.awaitTermination()
+    for progress in query.recentProgress:
+        counts = progress.observedMetrics.get(COUNTERS, "")
+        log.info("increment %d: %d messages %s", progress.batchId, progress.numInputRows, counts)
     return outputs
 
 
@@ -95,3 +87,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("eventlake").setLevel(logging.INFO)
     launch(build_session(), options)
+
+
+def _start(spark: SparkSession, options: argparse.Namespace, outputs: Outputs) -> StreamingQuery:
+    if options.is_backfill:
+        archive = Archive(spark, Location.of(spark, options.source), options.path_pattern)
+        return backfill(archive, outputs, options.clock)
+    seek = options.replay_from
+    usual = outputs.warehouse.checkpoint(f"replay-{epoch_micros(seek)}" if seek else "stream")
+    checkpoint = Location.of(spark, options.checkpoint) if options.checkpoint else usual
+    runner = Runner(checkpoint, options.trigger_seconds)
+    if seek:
+        return replay(spark, options.source, outputs, runner, seek, datetime.now(timezone.utc))
+    job = ingest_once if options.drop_redeliveries else ingest
+    return job(stream_messages(spark, options.source), outputs, runner)

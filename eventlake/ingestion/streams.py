@@ -30,14 +30,16 @@ STREAM_FEED = "stream"
 COUNTERS = "routes"
 
 
-def ingest(messages: DataFrame, outputs: Outputs, runner: Runner) -> StreamingQuery:
+def ingest(
+    messages: DataFrame, outputs: Outputs, runner: Runner, feed: str = STREAM_FEED
+) -> StreamingQuery:
     """Deliver every row to its table and the lake, or to the dead letters, and file a receipt.
 
     The counts per route appear as the observed metric ``routes`` in each progress report.
     """
     kinds = outputs.warehouse.kinds()
     events = prepare(stamp(messages), kinds).observe(COUNTERS, *route_counts())
-    sinks = [*outputs.sinks(kinds).values(), outputs.warehouse.receipts(STREAM_FEED).append]
+    sinks = [*outputs.sinks(kinds).values(), outputs.warehouse.receipts(feed).append]
     return runner.start(events, partial(deliver, sinks=sinks))
 
 

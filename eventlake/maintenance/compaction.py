@@ -24,17 +24,22 @@ def is_closed(now: datetime) -> Column:
 
 
 def compact(
-    lake: Lake, now: datetime, remove: Remove, target_bytes: int = TARGET_FILE_BYTES
+    lake: Lake,
+    now: datetime,
+    remove: Remove,
+    target_bytes: int = TARGET_FILE_BYTES,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Merge the small files of the days before today, and return the census of those it merged.
 
     No line is changed, added or dropped. The new files replace the old only after they have been
     read back and found to hold the same lines. Files of half the target size or more are left as
-    they are, and so is a day whose small files are as few as they can be.
+    they are, and so is a day whose small files are as few as they can be. ``since`` leaves
+    earlier days out, to work through a long backlog in several runs.
     """
     finish_swaps(lake.root, remove)
     today = in_utc(now).replace(hour=0, minute=0)
-    lines = lake.read(end=today).where(F.col("file_bytes") < target_bytes // 2)
+    lines = lake.read(since, today).where(F.col("file_bytes") < target_bytes // 2)
     # Opening the many files is the costly part, so it is done only once.
     with cached(_with_day(lines).where(is_closed(now))) as small:
         files = materialise(file_census(small))

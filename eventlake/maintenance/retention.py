@@ -17,10 +17,7 @@ def expired_partitions(
         raise ValueError("expiry_days must not be negative; 0 keeps partitions forever")
     if expiry_days == NEVER:
         return {}
-    first_kept = (in_utc(now).date() - timedelta(days=expiry_days)).isoformat()
-    # ISO dates sort as text, but for years beyond 9999, which start with a plus.
-    partitions = table.partitions().items()
-    return {day: folder for day, folder in partitions if day < first_kept and day[0] != "+"}
+    return table.partitions(before=in_utc(now).date() - timedelta(days=expiry_days))
 
 
 def expire(table: DayTable, now: datetime, remove: Remove, expiry_days: int = NEVER) -> list[str]:

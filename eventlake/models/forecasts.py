@@ -47,7 +47,7 @@ def forecast_sales(movements: DataFrame, cutoff: datetime, days: int = 7) -> Dat
         "product_id",
         F.date_add(F.to_date(instant(cutoff)), "ahead").alias("forecast_day"),
         "units_28d",
-        F.expr("level * factor AS forecast_units"),
+        F.expr("round(level * factor, 6) AS forecast_units"),
     )
 
 

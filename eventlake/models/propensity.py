@@ -54,7 +54,8 @@ def order_propensity(activity: DataFrame, orders: DataFrame, cutoff: datetime) -
     else:
         # With only one outcome there is nothing to tell users apart by.
         chance = F.lit((ordered + 1) / (cases + 2))
-    return present.select("user_id", "last_seen", "n_orders", chance.alias("probability"))
+    probability = F.round(chance, 6).alias("probability")
+    return present.select("user_id", "last_seen", "n_orders", probability)
 
 
 def _user_days(activity: DataFrame, orders: DataFrame, cutoff: datetime) -> DataFrame:

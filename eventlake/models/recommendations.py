@@ -1,8 +1,9 @@
 """Suggest products from what customers bought next to the ones that a customer has.
 
-The model is item-based nearest neighbours. Each customer's first purchases are read as a sequence,
-and products that stand close together in it vote for each other. Training and scoring are
-therefore linear in the purchases, whatever a single customer or product amounts to.
+The model is a set of association rules. Each customer's first purchases are read as a sequence, and
+products that stand close together in it vote for each other. A rule "A suggests B" holds if B has a
+minimum share of A's votes. Training and scoring are therefore linear in the purchases, whatever a
+single customer or product amounts to: a product that goes with everything suggests nothing.
 """
 
 from datetime import datetime
@@ -15,7 +16,7 @@ from eventlake.operators.ordering import top_rows, with_running_total
 from eventlake.session import materialise
 
 CONTEXT_WIDTH = 6
-NEIGHBOURS = 30
+MIN_CONFIDENCE = 0.02
 
 _PURCHASES_PER_SEQUENCE = 10_000
 _RANKING_BUCKETS = 64
@@ -25,7 +26,7 @@ _POPULARITY_WEIGHT = 1e-3
 def recommend(orders: DataFrame, cutoff: datetime, suggestions: int = 10) -> DataFrame:
     """The best products that each customer hasn't bought, learnt from orders before ``cutoff``.
 
-    Bestsellers fill up where neighbours are too few, so a list is short only if the catalogue is.
+    Bestsellers fill up where rules are too few, so a list is short only if the catalogue is.
     """
     purchases = materialise(
         orders.where(F.col("order_date") < instant(cutoff))
@@ -35,9 +36,9 @@ def recommend(orders: DataFrame, cutoff: datetime, suggestions: int = 10) -> Dat
         .agg(F.min("order_date").alias("first_bought"))
     )
     customers = purchases.groupBy("customer_id").agg(F.count("*").alias("n_bought"))
-    neighbours = _neighbours(purchases.join(customers, "customer_id"))
-    votes = purchases.join(neighbours, "product_id").selectExpr(
-        "customer_id", "neighbour AS product_id", "affinity AS score"
+    rules = _rules(purchases.join(customers, "customer_id"))
+    votes = purchases.join(rules, "product_id").selectExpr(
+        "customer_id", "neighbour AS product_id", "confidence AS score"
     )
     scores = (
         votes.unionByName(_bestsellers(purchases, customers, suggestions))
@@ -51,8 +52,8 @@ def recommend(orders: DataFrame, cutoff: datetime, suggestions: int = 10) -> Dat
     return best.select("customer_id", "rec_rank", "product_id", "score")
 
 
-def _neighbours(purchases: DataFrame) -> DataFrame:
-    """Each product's nearest neighbours, with their shares of its votes."""
+def _rules(purchases: DataFrame) -> DataFrame:
+    """The neighbours that each product suggests, with their share of its votes as confidence."""
     strand = F.expr(f"pmod(xxhash64(product_id), ceil(n_bought / {_PURCHASES_PER_SEQUENCE}))")
     sequence = Window.partitionBy("customer_id", strand).orderBy(
         "first_bought", F.xxhash64("customer_id", "product_id")
@@ -66,14 +67,15 @@ def _neighbours(purchases: DataFrame) -> DataFrame:
         .groupBy("product_id", "neighbour")
         .count()
     )
-    nearest = top_rows(votes, ["product_id"], [F.desc("count"), "neighbour"], NEIGHBOURS, "place")
-    affinity = F.col("count") / F.sum("count").over(Window.partitionBy("product_id"))
-    return nearest.select("product_id", "neighbour", affinity.alias("affinity"))
+    totals = votes.groupBy("product_id").agg(F.sum("count").alias("total"))
+    rules = votes.join(totals, "product_id").withColumn("confidence", F.expr("count / total"))
+    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
 
 
 def _bestsellers(purchases: DataFrame, customers: DataFrame, suggestions: int) -> DataFrame:
     """For each customer so many bestsellers that enough remain once their own are struck out."""
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    # Ranking tier by tier keeps the many products with equally few buyers out of a single task.
     tiers = buyers.selectExpr(
         "*", "1L AS one", f"struct(-buyers, pmod(hash(product_id), {_RANKING_BUCKETS})) AS tier"
     )

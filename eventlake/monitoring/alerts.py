@@ -125,6 +125,7 @@ def error_incidents(
     by_producer = materialise(_per_minute(errors, ["producer"], F.count("*").alias("n")))
     minutes = by_producer.groupBy("window_start").agg(F.sum("n").alias("n"))
     longest_step = f"{(MINUTE + quiet_time).total_seconds() - 1} seconds"
+    # From here on there is one row per breaching minute, whatever the volume.
     incidents = (
         minutes.where(F.col("n") > threshold)
         .groupBy(F.session_window("window_start", longest_step))

@@ -1,16 +1,18 @@
-"""The health of the stored tables: how late rows arrive, and the faults that they carry."""
+"""The health of the stored tables: whether and how late rows arrive, and the faults that they carry."""
 
 from collections.abc import Mapping
+from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.times import micros_between
+from eventlake.functions.times import HOUR, MINUTE, instant, micros, micros_between, window_start
 from eventlake.operators.ordering import exact_percentiles
 from eventlake.schemas import ACTIVITY, INGESTION_TIME, INVENTORY, ORDERS, EventKind, members
 
 TOTAL_TOLERANCE = 0.005
+LONGEST_SILENCE = HOUR
 
 
 def _any_null(holder: str, order_field: str) -> str:
@@ -80,3 +82,38 @@ def ingestion_latency(tables: Mapping[EventKind, DataFrame]) -> DataFrame:
     )
     figures = totals.join(exact_percentiles(rows, keys, "latency", percents), keys)
     return figures.select(*keys, "n_rows", "n_negative", *percents, "max_us")
+
+
+def stalls(
+    tables: Mapping[EventKind, DataFrame],
+    start: datetime,
+    now: datetime,
+    tolerated: timedelta = LONGEST_SILENCE,
+) -> DataFrame:
+    """The stretches since ``start``, longer than ``tolerated``, in which a table received no row.
+
+    This notices a failed job from its output, where the job's own counters have fallen silent too.
+    No such stretch fits into a slot of the tolerated length, so only each slot's first and last
+    stamp are put in order.
+    """
+
+    def stamps(kind: EventKind) -> DataFrame:
+        ends = F.explode(F.array(instant(start), instant(now)))
+        inside = F.col(INGESTION_TIME).between(instant(start), instant(now))
+        received = tables[kind].where(inside).select(F.col(INGESTION_TIME).alias("stamp"))
+        moments = received.union(received.sparkSession.range(0, 1, 1, 1).select(ends))
+        return moments.withColumn("table_name", F.lit(kind.table))
+
+    slots = (
+        reduce(DataFrame.unionByName, map(stamps, tables))
+        .groupBy("table_name", window_start("stamp", tolerated).alias("slot"))
+        .agg(F.min("stamp").alias("silent_until"), F.max("stamp").alias("last"))
+    )
+    previous = F.lag("last").over(Window.partitionBy("table_name").orderBy("slot"))
+    silence = micros_between("silent_from", "silent_until")
+    too_long = slots.withColumn("silent_from", previous).where(silence > micros(tolerated))
+    return too_long.select(
+        *("table_name", "silent_from", "silent_until"),
+        (silence / micros(MINUTE)).alias("silent_minutes"),
+        (F.col("silent_until") == instant(now)).alias("ongoing"),
+    )

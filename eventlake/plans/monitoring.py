@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlake.functions.times import WEEK
 from eventlake.monitoring import alerts, dead_letters, drift, feed, tables
 from eventlake.plans.defaults import DEAD_LETTERS_START, EXPORT_TIME, FEED_END
 from eventlake.sources.exports import Exports
@@ -26,6 +27,13 @@ def alert_dlq_backlog(
     return alerts.backlog(Exports(spark, data_dir).dead_letters(), start, end)
 
 
+def alert_stalled_ingestion(
+    spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME
+) -> DataFrame:
+    """The stretches of the last 7 days in which a table received nothing for over an hour."""
+    return tables.stalls(Exports(spark, data_dir).tables(), now - WEEK, now)
+
+
 def error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of a high error rate, with their size and the producer most at fault."""
     return alerts.error_incidents(Exports(spark, data_dir).messages())

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -73,11 +73,19 @@ class DayTable:
     def during(self, spans: TimeSpans) -> DataFrame:
         return self.read().where(spans.hold(self.day_column, "date") & spans.hold(self.time_field))
 
-    def partitions(self) -> dict[str, Location]:
-        """The folder of each stored day."""
+    def partitions(self, before: date | None = None) -> dict[str, Location]:
+        """The folder of each stored day, or of each day ``before`` a date."""
         prefix = f"{self.day_column}="
-        names = [name for name in self.folder.children() if name.startswith(prefix)]
-        return {name.removeprefix(prefix): self.folder / name for name in names}
+        days = [name[len(prefix) :] for name in self.folder.children() if name.startswith(prefix)]
+        if before is not None:
+            # ISO dates sort as text, but for years beyond 9999, which start with a plus.
+            days = [day for day in days if day < before.isoformat() and day[0] != "+"]
+        return {day: self.folder / f"{prefix}{day}" for day in days}
+
+    def data_files(self, partition: Location) -> dict[str, int]:
+        """The name and size of each file of rows in a partition."""
+        files = partition.files().items()
+        return {name: size for name, size in files if name.endswith(f".{self.file_format}")}
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows, creating the table if need be. A ``load`` that is repeated adds nothing."""

@@ -46,6 +46,10 @@ class Warehouse:
         folder, cluster_by = self.folder / "receipts" / feed, ("publish_time",)
         return DayTable(self.spark, folder, RECEIPT_SCHEMA, "publish_time", cluster_by=cluster_by)
 
+    def checkpoint(self, job: str) -> Location:
+        """Where a job that fills this warehouse saves its progress, unless told otherwise."""
+        return self.folder / "_checkpoints" / job
+
     def import_tables(self, tables: Mapping[EventKind, DataFrame]) -> "Warehouse":
         """Take over existing tables with every row unchanged; importing again adds nothing."""
 

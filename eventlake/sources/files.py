@@ -39,10 +39,20 @@ def read_lines(spark: SparkSession, root: Location, pattern: str) -> DataFrame:
 
     Names are relative to ``root``. Only a line feed ends a line; blank lines are kept.
     """
+    return _with_files(configure(spark).read.text((root / pattern).uri, lineSep="\n"), root)
+
+
+def stream_lines(spark: SparkSession, root: Location, pattern: str) -> DataFrame:
+    """``read_lines`` in increments of bounded size. No file is passed over for its age."""
+    limits = {"maxBytesPerTrigger": MAX_INCREMENT_BYTES, "maxFileAge": "36500d"}
+    reader = configure(spark).readStream.options(**limits)
+    return _with_files(reader.text((root / pattern).uri, lineSep="\n"), root)
+
+
+def _with_files(text: DataFrame, root: Location) -> DataFrame:
     prefix = urlsplit(root.uri).path.rstrip("/") + "/"
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    lines = configure(spark).read.text((root / pattern).uri, lineSep="\n")
-    return lines.select(
+    return text.select(
         F.substr(path, F.instr(path, prefix) + len(prefix)).alias("file_name"),
         F.col("_metadata.file_size").alias("file_bytes"),
         F.col("value").alias("line"),

@@ -1,6 +1,7 @@
 """The ingestion jobs end to end, with stops and restarts. The broken messages are made up."""
 
 import json
+import os
 import re
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
@@ -229,15 +230,24 @@ def test_a_backfill_shares_the_streams_outputs_and_doubles_nothing(
     streams.ingest(stream_messages(spark, feed.path), outputs, runner).awaitTermination()
 
     lines = [json.dumps(message) + "\r" for message in ONE_OF_EACH[:4]] + ["", "{a\rb"]
-    for name in ("data/a.json", "data/a.json.tmp", "data/old.json/b.json"):
-        file = Path((workspace / "archive" / name).path)
+    archive = Archive(spark, workspace / "archive", "data/*.json")
+
+    def add_old_file(name, modified):
+        file = Path((archive.root / name).path)
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes("\n".join(lines).encode())
+        os.utime(file, (modified.timestamp(), modified.timestamp()))
+
+    for name in ("data/a.json", "data/a.json.tmp", "data/old.json/b.json"):
+        add_old_file(name, utc("2026-02-01"))
     for _ in range(2):
-        routes = backfill(Archive(spark, workspace / "archive", "data/*.json"), outputs)
-        assert (routes["num_orders"], routes["num_errors"]) == (1, 2)
+        backfill(archive, outputs).awaitTermination()
         assert counts(outputs) == times(2)
 
+    add_old_file("data/found later.json", utc("2020-01-01"))
+    backfill(archive, outputs).awaitTermination()
+    assert counts(outputs) == times(3)
+
 
 def test_a_backfill_without_files_is_refused(spark, outputs, workspace):
     with pytest.raises(EmptyArchive):

@@ -13,6 +13,7 @@ from eventlake.maintenance.duplicates import deduplicate
 from eventlake.maintenance.merging import merge_archive, restore_from_lake
 from eventlake.maintenance.reconciliation import reconcile
 from eventlake.maintenance.retention import expire
+from eventlake.maintenance.small_files import compact_table
 from eventlake.maintenance.summaries import refresh_order_summary
 from eventlake.schemas import ACTIVITY, INVENTORY, KINDS, ORDERS
 from eventlake.sinks.keyed import KeyedTable
@@ -80,6 +81,16 @@ def test_deduplication_survives_a_stop_and_keeps_the_first_stamp(warehouse, work
         assert values(table.read(), "ingestion_timestamp") == [None, None, EARLY]
 
 
+def test_only_finished_days_with_small_files_are_merged(warehouse, workspace):
+    filled(warehouse, ACTIVITY, [action(timestamp=day) for day in (EARLY, LATE, NOW)])
+    table = filled(warehouse, ACTIVITY, [action(timestamp=day) for day in (LATE, NOW)])
+
+    assert compact_table(table, NOW, workspace.remove, small_bytes=10) == []
+    assert compact_table(table, NOW, workspace.remove) == ["2026-03-30"]
+    assert [len(table.data_files(day)) for day in table.partitions().values()] == [1, 1, 2]
+    assert values(table.read(), "timestamp") == [EARLY, LATE, LATE, NOW, NOW]
+
+
 def test_an_archive_is_merged_once(spark, warehouse):
     table = filled(warehouse, INVENTORY, [movement(timestamp=EARLY)] * 2)
     sent = [movement(timestamp="2026-03-01T01:00+01:00"), movement(), movement(product_id="p2")]
