@@ -14,10 +14,19 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 PARSED = "_parsed"
 TEXT = "cast(data AS string)"
 
+# Spark reads a variant's fields recursively. Much deeper ones overflow an executor's stack.
+MAX_DEPTH = 256
+_PARSER_MAX_DEPTH = 1000
+
 _PLAIN_DECIMAL = r"^-?\d+(\.\d+)?\z"
 _WHOLE_DECIMAL = r"^(-?\d+)(\.0+)?\z"
 _INTEGER_TYPE = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
 
+_SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE_PAIR = r"\\u[dD][89abAB]..\\u[dD][c-fC-F].."
+# The first group takes all that lies between one match and the next, escape by escape.
+_LONE_SURROGATE = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
+
 # JSON's types, by the first letters of the names that Spark gives them.
 _JSON_TYPES = {
     "STR": "string",
@@ -37,11 +46,17 @@ def parse_json(messages: DataFrame) -> DataFrame:
     Spark's parser stops after the first value and ignores whatever follows. So the text is parsed
     as the first element of a list whose second is the text's own hash. The hash is only found in
     its place if the text was exactly one value.
+
+    Half of an escaped surrogate pair has no UTF-8 form and becomes the replacement character.
+    An object nested deeper than ``MAX_DEPTH`` counts as malformed.
     """
-    sealed = f"try_parse_json(concat('[', {TEXT}, ',', xxhash64(data), ']'))"
+    mended = f"regexp_replace({TEXT}, {quoted(_LONE_SURROGATE)}, '$1\N{REPLACEMENT CHARACTER}')"
+    text = rf"if(contains({TEXT}, r'\u'), {mended}, {TEXT})"
+    sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64(data), ']'))"
     intact = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(data)"
+    readable = f"is_valid_utf8({TEXT}) AND NOT {_is_too_deep()}"
     return (
-        messages.withColumn("_sealed", F.expr(f"if(is_valid_utf8({TEXT}), {sealed}, NULL)"))
+        messages.withColumn("_sealed", F.expr(f"if({readable}, {sealed}, NULL)"))
         .withColumn(PARSED, F.expr(f"if({intact}, _sealed, NULL)"))
         .drop("_sealed")
     )
@@ -84,11 +99,7 @@ def outline(data_type: DataType) -> str:
 
 def json_type(value: str) -> str:
     """string, number, boolean, null, array or object; SQL null if the value is absent."""
-    return translated(_type_code(value), _JSON_TYPES)
-
-
-def is_string(value: str) -> str:
-    return f"(schema_of_variant({value}) = 'STRING')"
+    return translated(f"substr(schema_of_variant({value}), 1, 3)", _JSON_TYPES)
 
 
 def is_integer(value: str) -> str:
@@ -103,10 +114,8 @@ def is_missing(value: str) -> str:
 
 def is_filled(value: str) -> str:
     """Anything but absent, null, false, zero, or an empty string, list or object."""
-    return first_of(
-        [(is_missing(value), "false"), (is_string(value), f"{as_text(value)} != ''")],
-        f"{as_text(value)} NOT IN ('false', '0', '0.0', '-0.0', '[]', '{{}}')",
-    )
+    other = f"{as_text(value)} NOT IN ('false', '0', '0.0', '-0.0', '[]', '{{}}')"
+    return f"coalesce({as_string(value)} != '', {other}, false)"
 
 
 def as_text(value: str) -> str:
@@ -124,17 +133,19 @@ def float_text(value: str) -> str:
 
 
 def as_string(value: str) -> str:
-    return f"if({is_string(value)}, {as_text(value)}, NULL)"
+    """A string's characters; null for anything else, since only strings cast to bytes."""
+    return f"string(try_cast({value} AS binary))"
 
 
 def as_boolean(value: str) -> str:
+    """True or false; null for anything else, numbers and words included."""
     return f"if(schema_of_variant({value}) = 'BOOLEAN', try_cast({value} AS boolean), NULL)"
 
 
 def as_double(value: str) -> str:
     """A number, or a quoted plain decimal such as "-12.50"; null for anything else."""
-    is_number = f"{_type_code(value)} IN ('BIG', 'DEC', 'DOU')"
-    is_decimal = f"{as_text(value)} RLIKE {quoted(_PLAIN_DECIMAL)}"
+    is_number = f"{json_type(value)} = 'number'"
+    is_decimal = f"{as_string(value)} RLIKE {quoted(_PLAIN_DECIMAL)}"
     return f"if({is_number} OR {is_decimal}, try_cast({value} AS double), NULL)"
 
 
@@ -151,5 +162,17 @@ def as_long(value: str) -> str:
     )
 
 
-def _type_code(value: str) -> str:
-    return f"substr(schema_of_variant({value}), 1, 3)"
+def _is_too_deep() -> str:
+    """Whether the text is an object that nests deeper than ``MAX_DEPTH``.
+
+    Few texts have enough brackets to. Those are skimmed inside as many more as the parser's own
+    limit leaves room for.
+    """
+    room = _PARSER_MAX_DEPTH - MAX_DEPTH
+    suspicions = [
+        f"octet_length(data) > {2 * MAX_DEPTH}",
+        f"octet_length(data) - octet_length(replace(replace({TEXT}, '['), '{{')) > {MAX_DEPTH}",
+        rf"{TEXT} RLIKE r'^\s*\{{'",
+        f"json_array_length(concat(repeat('[', {room}), {TEXT}, repeat(']', {room}))) IS NULL",
+    ]
+    return f"({' AND '.join(suspicions)})"

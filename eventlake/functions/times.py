@@ -47,6 +47,7 @@ def epoch_micros(moment: datetime) -> int:
 
 
 def instant(moment: datetime) -> Column:
+    """``moment`` as a timestamp literal."""
     return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 

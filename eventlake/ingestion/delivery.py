@@ -22,6 +22,8 @@ STAMPED_COLUMNS = ("message_id", "publish_time", "origin", INGESTION_TIME)
 
 @dataclass(frozen=True)
 class Outputs:
+    """The three places that an ingestion writes to."""
+
     warehouse: Warehouse
     lake: Lake
     dead_letters: DeadLetters
@@ -36,6 +38,7 @@ class Outputs:
         )
 
     def sinks(self, kinds: Sequence[EventKind]) -> dict[str, Sink]:
+        """Every place that takes a share of prepared events, by name."""
         others = {"lake": self.lake.append, "dead_letters": self.dead_letters.publish}
         return self.warehouse.sinks(kinds) | others
 
@@ -63,6 +66,7 @@ def prepare(stamped: DataFrame, kinds: Sequence[EventKind]) -> DataFrame:
 
 
 def unstored_data() -> Column:
+    """The raw bytes of the messages that reach no table; null for the others."""
     return F.when(~is_storable(), F.col("data")).alias("data")
 
 

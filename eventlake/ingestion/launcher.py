@@ -41,6 +41,7 @@ def seconds(text: str) -> timedelta:
 
 
 def read_options(argv: Sequence[str] | None = None) -> argparse.Namespace:
+    """Parse the command line, and exit with a usage message if it is wrong."""
     parser = argparse.ArgumentParser(prog="eventlake", description=__doc__)
     on_off = {"type": switch, "nargs": "?", "const": True, "default": False, "metavar": "YES/NO"}
     moment = {"type": datetime.fromisoformat, "metavar": "TIME"}

@@ -20,6 +20,7 @@ DAY_KEY = ["route", "window_day"]
 
 
 def is_closed(now: datetime) -> Column:
+    """Whether ``window_day`` has ended by ``now``."""
     return F.col("window_day") < F.to_date(instant(now))
 
 
@@ -85,9 +86,10 @@ def _merge(lines: DataFrame, days: DataFrame, folder: Location) -> list[str]:
 
 
 def _verify(folder: Location, attempts: list[str], expected: DataFrame) -> None:
-    staged = read_lines(expected.sparkSession, folder, f"*/{FOLDERS}")
-    attempt, name = (F.split("file_name", "/", 2)[part] for part in (0, 1))
-    written = with_window(staged.where(attempt.isin(attempts)).withColumn("file_name", name))
+    places = [f"{attempt}/{route}" for attempt in attempts for route in FOLDERS]
+    filled = [place for place in places if (folder / place).exists()]
+    staged = read_lines(expected.sparkSession, folder, *filled)
+    written = with_window(staged.withColumn("file_name", F.substring_index("file_name", "/", -3)))
     content = [*DAY_KEY, "n_lines", "n_bytes", "checksum"]
     if not expected.join(day_census(file_census(written)), content, "left_anti").isEmpty():
         raise RuntimeError(f"the merged files in {folder.uri} differ from the lake's")

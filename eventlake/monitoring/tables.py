@@ -1,4 +1,4 @@
-"""The health of the stored tables: whether and how late rows arrive, and the faults that they carry."""
+"""The health of the stored tables: whether and how late rows arrive, and what faults they carry."""
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta

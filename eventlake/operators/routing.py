@@ -122,6 +122,7 @@ def per_kind(value_of: Callable[[EventKind], str]) -> Column:
 
 
 def table_name() -> Column:
+    """The warehouse table of each valid event."""
     return per_kind(lambda kind: J.quoted(kind.table)).alias("table_name")
 
 

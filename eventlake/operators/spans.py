@@ -44,4 +44,5 @@ class TimeSpans:
         return F.expr(" OR ".join(tests) or "false")
 
     def hold(self, time: str, as_type: str = "timestamp") -> Column:
+        """Whether the column ``time``, a timestamp or a date, lies in a span."""
         return self.overlap(time, time, as_type)

@@ -71,12 +71,15 @@ class Rule:
 def _envelope_rules() -> list[Rule]:
     unparsed = f"{J.PARSED} IS NULL"
     unknown = f"({EVENT_TYPE} IN ({J.listed(ROUTES)})) IS NOT TRUE"
+    # A list is recognised without being opened, since it may be of any depth.
+    own_type = f"if({J.at(as_type='array<struct<>>')} IS NULL, {_type_name(J.at())}, 'list')"
+    time_is_no_text = f"{TIME} IS NOT NULL AND {J.as_string(TIME)} IS NULL"
     return [
         Rule(f"{unparsed} AND NOT is_valid_utf8({J.TEXT})", INVALID_UTF8, (), "UnicodeDecodeError"),
         Rule(unparsed, MALFORMED_JSON, (), "JSONDecodeError"),
-        Rule(f"{SENT} IS NULL", NOT_AN_OBJECT, (_type_name(J.at()),), "AttributeError"),
+        Rule(f"{SENT} IS NULL", NOT_AN_OBJECT, (own_type,), "AttributeError"),
         Rule(f"{unknown} AND NOT {J.is_filled(f'{SENT}.event_type')}", NO_EVENT_TYPE),
-        Rule(f"NOT {J.is_string(TIME)}", TIME_NOT_TEXT, (_type_name(TIME),), "AttributeError"),
+        Rule(time_is_no_text, TIME_NOT_TEXT, (_type_name(TIME),), "AttributeError"),
         Rule(unknown, UNKNOWN_EVENT_TYPE, (_as_written("event_type"),)),
     ]
 

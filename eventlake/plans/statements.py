@@ -10,6 +10,7 @@ _FOLDER = files(__package__) / "sql"
 
 
 def names() -> list[str]:
+    """The statements that there are, building blocks included."""
     return sorted(file.name.removesuffix(".sql") for file in _FOLDER.iterdir())
 
 

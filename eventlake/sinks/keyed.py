@@ -42,6 +42,7 @@ class KeyedTable:
 
     @property
     def last_load(self) -> str | None:
+        """The name of the latest upsert; none before the first."""
         return self._current()["load"]
 
     def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ LINEAGE = {
     "_event_type": "route",
     "_processing_timestamp": iso_text("current_timestamp()"),
 }
-FOLDERS = f"output/{{{','.join(ROUTES)}}}"
+FOLDERS = tuple(f"output/{route}" for route in ROUTES)
 
 # A zone offset can carry the last hours of 9999 into the year after.
 _FILE_NAME = (
@@ -74,6 +74,8 @@ def with_window(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lake:
+    """The lake below ``root``. Its ``window`` applies to what is appended."""
+
     spark: SparkSession
     root: Location
     window: timedelta = MINUTE
@@ -101,9 +103,9 @@ class Lake:
 
         ``start`` and ``end``, in whole minutes, bound the windows; no file of another is opened.
         """
-        for route in ROUTES:
-            (self.root / "output" / route).create()
-        lines = read_lines(self.spark, self.root, FOLDERS)
+        for folder in FOLDERS:
+            (self.root / folder).create()
+        lines = read_lines(self.spark, self.root, *FOLDERS)
         name = F.substring_index("file_name", "/", -1)
         if start is not None:
             lines = lines.where(name >= f"data-{in_utc(start):%Y%m%dT%H%M}")

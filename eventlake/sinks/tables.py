@@ -71,6 +71,7 @@ class DayTable:
         return rows
 
     def during(self, spans: TimeSpans) -> DataFrame:
+        """The rows within ``spans``; other days, and where possible other files, are skipped."""
         return self.read().where(spans.hold(self.day_column, "date") & spans.hold(self.time_field))
 
     def partitions(self, before: date | None = None) -> dict[str, Location]:

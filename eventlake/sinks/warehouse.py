@@ -20,6 +20,8 @@ Sink = Callable[[DataFrame, str], None]
 
 @dataclass(frozen=True)
 class Warehouse:
+    """The tables below one folder, which any number of ingestion jobs may append to."""
+
     spark: SparkSession
     folder: Location
 
@@ -34,10 +36,12 @@ class Warehouse:
         return replace(kind, schema=self.table(kind).schema)
 
     def kinds(self) -> list[EventKind]:
+        """All kinds of event, with the schemas that their tables have now."""
         return [self.current(kind) for kind in KINDS]
 
     @property
     def rejects(self) -> DayTable:
+        """The quarantine, by day of ingestion."""
         folder, cluster_by = self.folder / "rejects", ("table_name", "bad_field")
         return DayTable(self.spark, folder, REJECT_SCHEMA, INGESTION_TIME, cluster_by=cluster_by)
 

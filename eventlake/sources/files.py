@@ -34,12 +34,13 @@ def stream_parquet(
     return reader.parquet(f"{folder}/{{{name}}}")
 
 
-def read_lines(spark: SparkSession, root: Location, pattern: str) -> DataFrame:
+def read_lines(spark: SparkSession, root: Location, *patterns: str) -> DataFrame:
     """Every ``line`` of the matching files below ``root``, with ``file_name`` and ``file_bytes``.
 
     Names are relative to ``root``. Only a line feed ends a line; blank lines are kept.
     """
-    return _with_files(configure(spark).read.text((root / pattern).uri, lineSep="\n"), root)
+    paths = [(root / pattern).uri for pattern in patterns]
+    return _with_files(configure(spark).read.text(paths, lineSep="\n"), root)
 
 
 def stream_lines(spark: SparkSession, root: Location, pattern: str) -> DataFrame:

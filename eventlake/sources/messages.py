@@ -43,6 +43,7 @@ def split_topic(address: str) -> tuple[str, str]:
 
 
 def kafka_options(address: str, since: datetime | None = None) -> dict[str, str]:
+    """Options that make Spark's Kafka source start at ``since``, or at the oldest record."""
     servers, topic = split_topic(address)
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "includeHeaders": "true"}
     if since is None:

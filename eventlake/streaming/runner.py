@@ -25,6 +25,7 @@ class Runner:
     every: timedelta | None = None
 
     def start(self, stream: DataFrame, handle: Handler, mode: str = "append") -> StreamingQuery:
+        """Call ``handle`` with the rows and the name of each increment of ``stream``."""
         job = self._job_name()
         writer = (
             stream.writeStream.outputMode(mode)
