@@ -46,8 +46,9 @@ def _count_meetings(lines: DataFrame, tile_size: int) -> DataFrame:
     visits = tiled.selectExpr(
         "order_id", "product_id AS product_a", "explode(sequence(0L, tiles - 1)) AS tile"
     )
+    # A broadcast would leave all tiles of a basket to the task that holds its products.
     return (
-        visits.join(partners.hint("shuffle_hash"), ["order_id", "tile"])
+        visits.join(partners.hint("merge"), ["order_id", "tile"])
         .select("product_a", F.explode("others").alias("product_b"))
         .where("product_a < product_b")
         .groupBy("product_a", "product_b")
