@@ -60,17 +60,23 @@ def _write_and_publish(
 
 
 def _publish(target: Location, folders: list[str]) -> None:
-    moves = [
-        (target / folder / name, name)
-        for folder in folders
-        for name in (target / folder).files()
-        if "/" in name or name[0] not in "._"
-    ]
-    for parent in {posixpath.dirname(name) for _, name in moves}:
-        (target / parent).create()
-    _for_each(lambda move: move[0].move_to(target / move[1]), moves)
-
-
-def _for_each(action: Callable, items: list) -> None:
+    """Move what is left in staged ``folders`` to the same places below ``target``."""
+    staged = [target / folder for folder in folders]
+    moves = {
+        folder / name: target / name
+        for folder, names in zip(staged, _for_each(Location.files, staged))
+        for name in names
+        if not _is_job_marker(name)
+    }
+    _for_each(target.filesystem.create_dir, {posixpath.dirname(to.path) for to in moves.values()})
+    _for_each(lambda file: file.move_to(moves[file]), moves)
+
+
+def _is_job_marker(name: str) -> bool:
+    return "/" not in name and name[0] in "._"
+
+
+def _for_each(action: Callable, items: Iterable) -> list:
+    """File operations mostly wait for the store, so many are under way at once."""
     with ThreadPoolExecutor(_FILE_THREADS) as pool:
-        list(pool.map(action, items))
+        return list(pool.map(action, items))
