@@ -15,6 +15,7 @@ from eventlake.maintenance.compaction import DAY_KEY, compact, day_census, file_
 from eventlake.maintenance.duplicates import deduplicate
 from eventlake.maintenance.reconciliation import reconcile
 from eventlake.maintenance.retention import expire
+from eventlake.maintenance.small_files import compact_table
 from eventlake.maintenance.summaries import refresh_order_summary
 from eventlake.plans import defaults
 from eventlake.schemas import INGESTION_TIME, KINDS, ORDERS, EventKind
@@ -153,6 +154,32 @@ def compact_lake(
     )
 
 
+def compact_warehouse_tables(
+    spark: SparkSession, data_dir: str, now: datetime = defaults.FEED_END
+) -> DataFrame:
+    """Append the feed to the tables, then merge the small files that it leaves in finished days.
+
+    Gives each partition's rows and files afterwards, and whether it was rewritten.
+    """
+    exports = Exports(spark, data_dir)
+    workspace, warehouse = _own_warehouse(exports)
+    runner = Runner(workspace / "checkpoint")
+    load_tables(exports.message_stream(), warehouse, runner).awaitTermination()
+
+    def compacted(kind: EventKind) -> DataFrame:
+        table, day = warehouse.table(kind), F.col(kind.day_column).alias("partition_day")
+        rewritten = compact_table(table, now, workspace.remove)
+        return (
+            table.read()
+            .select(F.lit(kind.table).alias("table_name"), day, "_metadata.file_name")
+            .groupBy("table_name", "partition_day")
+            .agg(F.count("*").alias("n_rows"), F.count_distinct("file_name").alias("n_files"))
+            .withColumn("rewritten", F.col("partition_day").cast("string").isin(rewritten))
+        )
+
+    return reduce(DataFrame.unionByName, in_parallel(spark, compacted, KINDS))
+
+
 def evolve_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add newly sent fields to the tables, fill past rows from the lake, then load the feed.
 

@@ -142,9 +142,12 @@ class DayTable:
         return configure(self.spark).read.format(self.file_format).schema(schema)
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
+        # A job that started before the table gained a column goes on without that column.
+        at_hand = {*self.declared.names, *rows.columns}
+        columns = [name for name in self.schema.names if name in at_hand]
         # Rebalancing joins small days and splits large ones, so no day or key overloads a task.
         (
-            rows.select(*self.schema.names, F.to_date(self.time_field).alias(self.day_column))
+            rows.select(*columns, F.to_date(self.time_field).alias(self.day_column))
             .hint("rebalance", self.day_column)
             .sortWithinPartitions(self.day_column, *self.cluster_by)
             .write.format(self.file_format)

@@ -1,13 +1,14 @@
 """Upkeep jobs: what they change, what they leave alone, and how they bear a stop."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventlake.ingestion.delivery import Outputs
-from eventlake.ingestion.streams import ingest
+from eventlake.ingestion.streams import ingest, load_tables
 from eventlake.maintenance import compaction, evolution
 from eventlake.maintenance.duplicates import deduplicate
 from eventlake.maintenance.merging import merge_archive, restore_from_lake
@@ -15,12 +16,24 @@ from eventlake.maintenance.reconciliation import reconcile
 from eventlake.maintenance.retention import expire
 from eventlake.maintenance.small_files import compact_table
 from eventlake.maintenance.summaries import refresh_order_summary
+from eventlake.plans import maintenance as plans
 from eventlake.schemas import ACTIVITY, INVENTORY, KINDS, ORDERS
 from eventlake.sinks.keyed import KeyedTable
 from eventlake.sources.archives import unpack
 from eventlake.streaming.runner import Runner
 from tests.streams import Feed
-from tests.support import action, deliveries, frame, item, movement, order, utc, values
+from tests.support import (
+    action,
+    assert_same_rows,
+    deliveries,
+    frame,
+    item,
+    movement,
+    order,
+    stated,
+    utc,
+    values,
+)
 
 NOW = utc("2026-03-31 18:00")
 EARLY, LATE = utc("2026-03-01"), utc("2026-03-30")
@@ -91,6 +104,14 @@ def test_only_finished_days_with_small_files_are_merged(warehouse, workspace):
     assert values(table.read(), "timestamp") == [EARLY, LATE, LATE, NOW, NOW]
 
 
+def test_compacting_the_warehouse_keeps_every_row(spark, data_dir):
+    partitions = plans.compact_warehouse_tables(spark, data_dir)
+    expected = stated(data_dir, "rows_after_the_feed")
+    assert_same_rows(partitions.select(expected.column_names), expected)
+    files_of_rewritten_days = set(values(partitions.where("rewritten"), "n_files"))
+    assert files_of_rewritten_days == ({1} if expected.num_rows else set())
+
+
 def test_an_archive_is_merged_once(spark, warehouse):
     table = filled(warehouse, INVENTORY, [movement(timestamp=EARLY)] * 2)
     sent = [movement(timestamp="2026-03-01T01:00+01:00"), movement(), movement(product_id="p2")]
@@ -222,3 +243,25 @@ def test_tables_gain_fields_for_past_and_future_rows(spark, tmp_path, outputs, w
     tables = {kind: warehouse.table(kind).read() for kind in KINDS}
     compared = reconcile(outputs.lake.read(), tables, since=utc("2000-01-01"))
     assert set(values(compared, "n_lake_only", "n_table_only")) == {(0, 0)}
+
+
+def test_a_running_ingestion_outlives_a_new_column(spark, tmp_path, warehouse, workspace):
+    feed, sent = Feed(spark, tmp_path, "bus_messages"), deliveries([order(gift=True)])
+    runner = Runner(workspace / "checkpoint", every=timedelta(milliseconds=100))
+    query = load_tables(feed.stream(), warehouse, runner, [ORDERS])
+    try:
+        proposals = evolution.propose_columns(frame(spark, "bus_messages", sent), KINDS, 1)
+        evolution.add_columns(warehouse, proposals)
+        feed.add(sent)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(warehouse.table(ORDERS).read(), "order_id", "gift") == [("o1", None)]
+
+
+def test_only_added_fields_are_filled(spark, data_dir, empty_shop):
+    fields = plans.evolve_table_schemas(spark, data_dir).collect()
+    for field in fields:
+        assert field.n_new_rows <= field.n_sightings
+        assert field.decision == "add" or field.n_past_rows == field.n_new_rows == 0
+    assert any(field.n_new_rows for field in fields) or data_dir == empty_shop
