@@ -20,12 +20,13 @@ class Aligned(NamedTuple):
     """Normalised texts. Sources are places in the original texts, laid end to end.
 
     ``sources`` has, for each byte of ``data``, the start of the characters that it came from.
-    ``source_ends`` has, for each text, where its last piece ends.
+    ``source_starts`` and ``source_ends`` bound each text, less any spaces trimmed from it.
     """
 
     data: np.ndarray
     bounds: np.ndarray
     sources: np.ndarray
+    source_starts: np.ndarray
     source_ends: np.ndarray
 
     def without(self, places: np.ndarray) -> "Aligned":
@@ -34,7 +35,7 @@ class Aligned(NamedTuple):
             return self
         data, sources = np.delete(self.data, places), np.delete(self.sources, places)
         bounds = self.bounds - np.searchsorted(places, self.bounds)
-        return Aligned(data, bounds, sources, self.source_ends)
+        return self._replace(data=data, bounds=bounds, sources=sources)
 
 
 class Normaliser:
@@ -53,11 +54,12 @@ class Normaliser:
     def __call__(self, texts: pa.Array) -> Aligned:
         text = self._rewritten(*arrays.bytes_of(texts))
         if self.squeeze_spaces:
-            text = _without_extra_spaces(text)
-        text = _marks_as_spaces(text)
-        if self.squeeze_spaces:
-            text = _without_final_spaces(text)
-        return _with_leading_space(text) if self.leading_space else text
+            text = _without_final_spaces(_marks_as_spaces(_without_extra_spaces(text)))
+            filled = np.diff(text.bounds) > 0
+        else:
+            text = _marks_as_spaces(text)
+            filled = text.source_starts < text.source_ends
+        return _with_leading_space(text, filled) if self.leading_space else text
 
     def _rewritten(self, data: np.ndarray, bounds: np.ndarray) -> Aligned:
         sources = np.arange(len(data), dtype=np.int32)
@@ -65,8 +67,8 @@ class Normaliser:
         for _ in range(3):
             sources[inner] = sources[inner - 1]
         starts, ends, targets = self._longest_prefixes(data, bounds)
-        if not len(starts):
-            return Aligned(data, bounds, sources, bounds[1:])
+        if not len(starts) and not self.squeeze_spaces:
+            return Aligned(data, bounds, sources, bounds[:-1], bounds[1:])
 
         zeros = np.flatnonzero(self.replacements == 0)
         firsts, sizes = np.arange(len(data)), np.ones(len(data), np.int64)
@@ -74,8 +76,14 @@ class Normaliser:
         sizes[starts] = zeros[np.searchsorted(zeros, targets)] - targets
         firsts[starts] = len(data) + targets
         rewritten = np.concatenate([data, self.replacements])[arrays.ranges(firsts, firsts + sizes)]
+
+        blank = np.append(data == _SPACE, False)
+        to_space = (sizes[starts] == 1) & (self.replacements[targets] == _SPACE)
+        blank[arrays.ranges(starts, ends)] = np.repeat(to_space, ends - starts)
+        others = np.flatnonzero(~blank)
+        openings = others[np.searchsorted(others, bounds)] if self.squeeze_spaces else bounds
         new_bounds = arrays.bounds_of(sizes)[bounds]
-        return Aligned(rewritten, new_bounds, np.repeat(sources, sizes), bounds[1:])
+        return Aligned(rewritten, new_bounds, np.repeat(sources, sizes), openings[:-1], bounds[1:])
 
     def _longest_prefixes(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Start, end and replacement of each rule that applies, reading from the left.
@@ -139,12 +147,10 @@ def _without_final_spaces(text: Aligned) -> Aligned:
     return text._replace(source_ends=source_ends).without(arrays.ranges(starts[final], ends[final]))
 
 
-def _with_leading_space(text: Aligned) -> Aligned:
-    filled = np.diff(text.bounds) > 0
+def _with_leading_space(text: Aligned, filled: np.ndarray) -> Aligned:
     firsts = text.bounds[:-1][filled]
-    return Aligned(
-        np.insert(text.data, firsts, _SPACE),
-        text.bounds + arrays.bounds_of(filled),
-        np.insert(text.sources, firsts, text.sources[firsts]),
-        text.source_ends,
+    return text._replace(
+        data=np.insert(text.data, firsts, _SPACE),
+        bounds=text.bounds + arrays.bounds_of(filled),
+        sources=np.insert(text.sources, firsts, text.source_starts[filled]),
     )
