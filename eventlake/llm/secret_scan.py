@@ -6,6 +6,7 @@ output. A generated secret adds about as many as its alphabet allows.
 """
 
 import re
+import string
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cached_property
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from eventlake.llm.blocks import Fields, text_of, with_fields
 from eventlake.storage import unique_name
 
-MIN_NOVELTY = 0.85
+MIN_NOVELTY = 0.95
 
 # Kinds of secret known by their form: the pattern, whose one group is the secret, and the fewest
 # characters that it has.
@@ -48,6 +49,9 @@ _CUE = re.compile(
 )
 _CUE_REACH = 32
 _CONTEXT = 256
+# Follows every input. Without the zeros a short one would be stored as it is, and its end never be
+# matched. Without the alphabet a candidate would also pay for new entries in the code table.
+_PADDING = bytes(64) + f"{string.ascii_letters}{string.digits}+/_-=".encode()[::-1]
 # Matches wherever any of the above can, at a fraction of the cost.
 _WORTH_READING = rf"(?i:{_CUE_WORDS})|{_CUE_MARKS}|AKIA|[0-9a-f]{{24}}"
 
@@ -78,7 +82,8 @@ def find_secrets(documents: DataFrame, *, min_novelty: float = MIN_NOVELTY) -> D
     The kinds are ``assign`` (the value given to a password, secret, token or API key), ``access``
     (an access key id), ``hex`` (24 or more such digits) and ``novel``. A novel string is none of
     those, stands in a sensitive place, and costs ``min_novelty`` or more of the bits that random
-    characters would. Spans are ordered by start, and on a tie by kind as listed.
+    characters would; its later copies count too. Spans are ordered by start, and on a tie by kind
+    as listed.
 
     A null or empty text has no secrets; a text of any length is read whole. Every row is scanned
     by itself and kept, with its other columns, but for one that is named like the result.
@@ -141,7 +146,7 @@ class _Scanner:
         cues = [cue.span() for cue in _CUE.finditer(text)]
         starts = [span.start for span in known]
         furthest = [0, *accumulate((span.end for span in known), max)]
-        last_end = None
+        last_end, reported = None, set()
         for candidate in _CANDIDATE.finditer(text) if cues else ():
             start, end = candidate.span()
             if furthest[bisect_left(starts, start + 1)] >= end:
@@ -150,8 +155,11 @@ class _Scanner:
             cued = earlier_cues and start - cues[earlier_cues - 1][1] <= _CUE_REACH
             # The lines of an armoured key follow one another, far from its heading.
             continued = last_end and start - last_end <= 2 and text[start - 1] == "\n"
-            if (cued or continued) and self.novelty(text, start, end) >= self.min_novelty:
+            if candidate[0] in reported or (
+                (cued or continued) and self.novelty(text, start, end) >= self.min_novelty
+            ):
                 last_end = end
+                reported.add(candidate[0])
                 yield Span("novel", start, end)
 
     def novelty(self, text: str, start: int, end: int) -> float:
@@ -160,10 +168,13 @@ class _Scanner:
         Its own copies are taken out of the surroundings, so that saying it twice doesn't hide it.
         """
         value = text[start:end]
-        around = text[max(start - _CONTEXT, 0) : end + _CONTEXT].replace(value, "") + "\n"
-        alone, both = (self.compressor.compress(part.encode()) for part in (around, around + value))
+        around = text[max(start - _CONTEXT, 0) : end + _CONTEXT].replace(value, "")
+        added = self.compressed_size(f"{around}\n{value}") - self.compressed_size(f"{around}\n")
         bits_each = 4 if re.fullmatch(r"[0-9A-Fa-f-]+", value) else 6
-        return 8 * (len(both) - len(alone)) / (bits_each * len(value))
+        return 8 * added / (bits_each * len(value))
+
+    def compressed_size(self, text: str) -> int:
+        return len(self.compressor.compress(text.encode() + _PADDING))
 
 
 def _known_forms(text: str) -> Iterator[Span]:
