@@ -54,7 +54,7 @@ class Discriminant:
 
 
 def fit_discriminant(
-    documents: DataFrame, labels: DataFrame, *, pooling: float = 0.2, shrinkage: float = 0.1
+    documents: DataFrame, labels: DataFrame, *, pooling: float = 0.5, shrinkage: float = 0.1
 ) -> Discriminant:
     """Learn from every document that ``labels`` gives a ``quality`` of 0 or 1.
 
