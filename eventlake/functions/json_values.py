@@ -11,21 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from eventlake.functions import json_limits as limits
+
 PARSED = "_parsed"
+ABRIDGED = "_abridged"
 TEXT = "cast(data AS string)"
 
-# Spark reads a variant's fields recursively. Much deeper ones overflow an executor's stack.
-MAX_DEPTH = 256
-_PARSER_MAX_DEPTH = 1000
+_LONG_STRINGS = "_long_strings"
+_SPELT = "_spelt"
+# Precedes a number's text in ``_SPELT``. No message holds its own hash.
+_NUMBER_MARK = "concat(xxhash64(data), '#')"
 
 _PLAIN_DECIMAL = r"^-?\d+(\.\d+)?\z"
 _WHOLE_DECIMAL = r"^(-?\d+)(\.0+)?\z"
-_INTEGER_TYPE = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
+# Of a number with an exponent or with very many digits, a variant may lose the value or the kind.
+_INEXACT_NUMBER = r"\d(?:\d{18}|[eE][-+]?\d++\s*+[,\]}])"
+_NEXT_NUMBER = rf'\G((?:{limits.STRING}|[^-\d"]++)*+)([-+.\deE]++)'
 
 _SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
-_SURROGATE_PAIR = r"\\u[dD][89abAB]..\\u[dD][c-fC-F].."
 # The first group takes all that lies between one match and the next, escape by escape.
-_LONE_SURROGATE = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
+_LONE_SURROGATE = rf"\G((?:[^\\]++|{limits.SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
 
 # JSON's types, by the first letters of the names that Spark gives them.
 _JSON_TYPES = {
@@ -47,19 +52,30 @@ def parse_json(messages: DataFrame) -> DataFrame:
     as the first element of a list whose second is the text's own hash. The hash is only found in
     its place if the text was exactly one value.
 
-    Half of an escaped surrogate pair has no UTF-8 form and becomes the replacement character.
-    An object nested deeper than ``MAX_DEPTH`` counts as malformed.
+    A text beyond the parser's limits is ``ABRIDGED`` first. One with numbers that a variant can't
+    hold is parsed again with those as strings, for jobs that ask for their ``spelling``.
     """
-    mended = f"regexp_replace({TEXT}, {quoted(_LONE_SURROGATE)}, '$1\N{REPLACEMENT CHARACTER}')"
-    text = rf"if(contains({TEXT}, r'\u'), {mended}, {TEXT})"
-    sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64(data), ']'))"
+    seal = "concat(',', xxhash64(data))"
+    short = f"if({ABRIDGED}, {limits.without_long_strings('_text')}, _text)"
+    flat = f"if({ABRIDGED}, {limits.flattened('_text', seal)}, concat(_text, {seal}))"
+    parsable = f"if({ABRIDGED}, {limits.without_long_numbers('_text')}, _text)"
     intact = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(data)"
-    readable = f"is_valid_utf8({TEXT}) AND NOT {_is_too_deep()}"
-    return (
-        messages.withColumn("_sealed", F.expr(f"if({readable}, {sealed}, NULL)"))
-        .withColumn(PARSED, F.expr(f"if({intact}, _sealed, NULL)"))
-        .drop("_sealed")
-    )
+    as_strings = f"""concat('$1"', {_NUMBER_MARK}, '$2"')"""
+    spelt = f"try_parse_json(regexp_replace(_text, {quoted(_NEXT_NUMBER)}, {as_strings}))"
+    steps = [
+        {"_text": f"if(is_valid_utf8({TEXT}), {_whole_characters()}, NULL)"},
+        {ABRIDGED: limits.exceeds_limits("_text")},
+        {"_text": short, _LONG_STRINGS: f"if({ABRIDGED}, {limits.long_strings('_text')}, NULL)"},
+        {"_text": f"concat('[', {flat}, ']')"},
+        {"_sealed": f"try_parse_json({parsable})"},
+        {
+            PARSED: f"if({intact}, _sealed, NULL)",
+            _SPELT: f"if(_text RLIKE {quoted(_INEXACT_NUMBER)} AND {intact}, {spelt}, NULL)",
+        },
+    ]
+    for step in steps:
+        messages = messages.withColumns({name: F.expr(value) for name, value in step.items()})
+    return messages.drop("_text", "_sealed")
 
 
 def quoted(text: str) -> str:
@@ -102,9 +118,19 @@ def json_type(value: str) -> str:
     return translated(f"substr(schema_of_variant({value}), 1, 3)", _JSON_TYPES)
 
 
-def is_integer(value: str) -> str:
-    """A number written without fraction or exponent. Beyond 64 bits these arrive as decimals."""
-    return f"(schema_of_variant({value}) RLIKE {quoted(_INTEGER_TYPE)})"
+def spelling(*steps: str) -> str:
+    """The text of the number that these parts of a path lead to, given as SQL like ``'.items'``.
+
+    It is null in messages whose variant holds all numbers exactly.
+    """
+    path = f"concat({', '.join([quoted('$[0]'), *steps])})"
+    return f"substring_index(try_variant_get({_SPELT}, {path}, 'string'), '#', -1)"
+
+
+def is_integer(value: str, spelt: str = "NULL") -> str:
+    """A number written without fraction or exponent. Beyond 64 bits only its spelling tells."""
+    is_long = rf"{json_type(value)} = 'number' AND {spelt} RLIKE r'^-?\d+\z'"
+    return f"(schema_of_variant({value}) = 'BIGINT' OR ({is_long}) IS TRUE)"
 
 
 def is_missing(value: str) -> str:
@@ -149,30 +175,72 @@ def as_double(value: str) -> str:
     return f"if({is_number} OR {is_decimal}, try_cast({value} AS double), NULL)"
 
 
-def as_long(value: str) -> str:
-    """Like ``as_double``, for whole numbers within 64 bits: 3.0 and 3e2 are, 1.5 is not."""
-    double, long = f"try_cast({value} AS double)", f"try_cast({value} AS bigint)"
-    digits = f"regexp_extract({as_text(value)}, {quoted(_WHOLE_DECIMAL)}, 1)"
-    return first_of(
+def as_long(value: str, spelt: str) -> str:
+    """Like ``as_double``, for whole numbers within 64 bits: 3.0 and 3e2 are, 1.5 is not.
+
+    What the variant holds as a double is worked out from its spelling instead.
+    """
+    plain = f"regexp_extract({as_text(value)}, {quoted(_WHOLE_DECIMAL)}, 1)"
+    digits = "trim(TRAILING '0' FROM replace(parts[0], '.'))"
+    exponent = "coalesce(try_cast(get(parts, 1) AS double), 0)"
+    zeros = f"{exponent} + length(substring_index(parts[0], '.', 1)) - length({digits})"
+    written_out = first_of(
         [
-            (f"schema_of_variant({value}) = 'BIGINT'", long),
-            (f"schema_of_variant({value}) != 'DOUBLE'", f"try_cast({digits} AS bigint)"),
-            (f"{double} = rint({double}) AND {double} < pow(2, 63)", long),
+            ("parts[0] NOT RLIKE '[1-9]'", "'0'"),
+            (f"abs({zeros} - 9) <= 9", f"concat({digits}, repeat('0', int({zeros})))"),
         ]
     )
+    exact = f"transform(array(split({spelt}, '[eE]')), parts -> {written_out})[0]"
+    return first_of(
+        [
+            (f"schema_of_variant({value}) = 'BIGINT'", f"try_cast({value} AS bigint)"),
+            (f"schema_of_variant({value}) = 'DOUBLE'", f"try_cast({exact} AS bigint)"),
+        ],
+        otherwise=f"try_cast({plain} AS bigint)",
+    )
 
 
-def _is_too_deep() -> str:
-    """Whether the text is an object that nests deeper than ``MAX_DEPTH``.
+def in_full(text: str) -> str:
+    """A string of the parsed message, or the long one that it stands in for."""
+    return f"if({ABRIDGED}, coalesce(try_element_at({_LONG_STRINGS}, {text}), {text}), {text})"
 
-    Few texts have enough brackets to. Those are skimmed inside as many more as the parser's own
-    limit leaves room for.
+
+def unless_abridged(text: str) -> str:
+    """Text or JSON taken from the parsed message; null if part of it was taken out."""
+    return f"if({ABRIDGED} AND contains({text}, '{limits.OMITTED}'), NULL, {text})"
+
+
+def rewritten(*keys: str, without: Iterable[str] = ()) -> str:
+    """The object that ``keys`` lead to as compact JSON: each key once, and numbers exact."""
+    path = "".join(f".{key}" for key in keys)
+    fields = f"try_variant_get(coalesce({_SPELT}, {PARSED}), '$[0]{path}', 'map<string, variant>')"
+    if without:
+        fields = f"map_filter({fields}, (name, _) -> name NOT IN ({listed(without)}))"
+    marked = f"""concat('"', {_NUMBER_MARK}, '([^"]*)"')"""
+    json = f"to_json({fields})"
+    return f"if({_SPELT} IS NULL, {json}, regexp_replace({json}, {marked}, '$1'))"
+
+
+def on_one_line() -> str:
+    """A valid message as it was written, but for line breaks and needless escapes."""
+    stretches = r"(?:\\u....){1,1000000}+(?:\\u[dD][c-fC-F]..)?|(?:[^\\]++|\\[^u])++"
+    bare = rf"translate({_whole_characters()}, '\r\n', '')"
+    json = """to_json(from_json(concat('["', part, '"]'), 'array<string>'))"""
+    plain = rf"if(startswith(part, r'\u'), regexp_extract({json}, r'(?s)^..(.*)..\z', 1), part)"
+    parts = f"regexp_extract_all({bare}, r'{stretches}', 0)"
+    return f"array_join(transform({parts}, part -> {plain}), '')"
+
+
+def with_members(json_object: str, *members: str) -> str:
+    """The text of an object with those ``members``, or lists of them, added that aren't null.
+
+    Each member starts with its comma. Being the last, it wins over any of the same key.
     """
-    room = _PARSER_MAX_DEPTH - MAX_DEPTH
-    suspicions = [
-        f"octet_length(data) > {2 * MAX_DEPTH}",
-        f"octet_length(data) - octet_length(replace(replace({TEXT}, '['), '{{')) > {MAX_DEPTH}",
-        rf"{TEXT} RLIKE r'^\s*\{{'",
-        f"json_array_length(concat(repeat('[', {room}), {TEXT}, repeat(']', {room}))) IS NULL",
-    ]
-    return f"({' AND '.join(suspicions)})"
+    unclosed = rf"regexp_replace({json_object}, r'\}}\s*\z', '')"
+    return f"concat({unclosed}, concat_ws('', {', '.join(members)}), '}}')"
+
+
+def _whole_characters() -> str:
+    """The text, with the replacement character for each escaped half of a surrogate pair."""
+    mended = f"regexp_replace({TEXT}, {quoted(_LONE_SURROGATE)}, '$1\N{REPLACEMENT CHARACTER}')"
+    return rf"if(contains({TEXT}, r'\u'), {mended}, {TEXT})"

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from eventlake.functions import json_values as J
 from eventlake.functions.times import parse_iso_time
@@ -17,8 +17,7 @@ from eventlake.operators.validation import SENT
 from eventlake.schemas import INGESTION_TIME, KINDS, EventKind, is_lenient, members
 
 _SCALAR_READERS = {
-    "string": J.as_string,
-    "bigint": J.as_long,
+    "string": lambda value: J.in_full(J.as_string(value)),
     "double": J.as_double,
     "boolean": J.as_boolean,
     "timestamp": lambda value: parse_iso_time(J.as_text(value)),
@@ -88,21 +87,27 @@ def identity_columns() -> list[Column]:
     ]
 
 
-def typed(sent: str, data_type: DataType, lenient: bool = False) -> str:
+def typed(sent: str, data_type: DataType, *steps: str, lenient: bool = False) -> str:
     """SQL that converts a value in outline to ``data_type``. Whatever doesn't fit becomes null.
 
-    A ``lenient`` string takes values of every type, as their JSON.
+    ``steps`` is SQL for the parts of the value's path in the message. A ``lenient`` string takes
+    values of every type, as their JSON.
     """
+
+    def member(field: StructField) -> str:
+        value, step = f"{sent}.`{field.name}`", J.quoted(f".{field.name}")
+        return typed(value, field.dataType, *steps, step, lenient=is_lenient(field))
+
     if isinstance(data_type, ArrayType):
-        return f"transform({sent}, element -> {typed('element', data_type.elementType)})"
+        element = typed("element", data_type.elementType, *steps, "'['", "n", "']'")
+        return f"transform({sent}, (element, n) -> {element})"
     if isinstance(data_type, StructType):
-        fields = [
-            f"'{field.name}', {typed(f'{sent}.`{field.name}`', field.dataType, is_lenient(field))}"
-            for field in data_type
-        ]
+        fields = [f"'{field.name}', {member(field)}" for field in data_type]
         return f"if({sent} IS NULL, NULL, named_struct({', '.join(fields)}))"
+    if isinstance(data_type, LongType):
+        return J.as_long(sent, J.spelling(*steps))
     if lenient and isinstance(data_type, StringType):
-        return J.as_text(sent)
+        return J.unless_abridged(J.in_full(J.as_text(sent)))
     return _SCALAR_READERS[data_type.simpleString()](sent)
 
 

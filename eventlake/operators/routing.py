@@ -13,14 +13,22 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from eventlake.functions import json_values as J
 from eventlake.functions.times import parse_iso_time
-from eventlake.operators.validation import ENVELOPE, EVENT_TYPE, RULES_BY_STAGE, SENT, TIME
+from eventlake.operators.validation import (
+    ENVELOPE,
+    EVENT_TYPE,
+    RULES_BY_STAGE,
+    SENT,
+    TIME,
+    TIME_FIELD,
+)
 from eventlake.schemas import ERROR_ROUTE, KINDS, ROUTES, TIME_FIELDS, EventKind, members
 from eventlake.session import configure
 
 FALLBACK = "fallback"
+# One counter per route, in their order, and one for the events that were dated by the clock.
+COUNTER_NAMES = ("num_orders", "num_inventory", "num_activity", "num_errors", "num_time_fallbacks")
 
 _RULES = [(stage, rule) for stage, rules in RULES_BY_STAGE.items() for rule in rules]
-_COUNTERS = ("num_orders", "num_inventory", "num_activity", "num_errors")
 
 
 def route_messages(messages: DataFrame) -> DataFrame:
@@ -30,12 +38,12 @@ def route_messages(messages: DataFrame) -> DataFrame:
     """
     configure(messages.sparkSession)
     time_field = J.first_of((J.is_filled(f"{SENT}.{name}"), f"'{name}'") for name in TIME_FIELDS)
-    time = J.first_of((f"_time_field = '{name}'", f"{SENT}.{name}") for name in TIME_FIELDS)
+    time = J.first_of((f"{TIME_FIELD} = '{name}'", f"{SENT}.{name}") for name in TIME_FIELDS)
     event_type = J.as_text(f"{SENT}.event_type")
     checked = (
         J.parse_json(messages)
         .selectExpr("*", f"{J.at(as_type=J.outline(_known_fields()))} AS {SENT}")
-        .selectExpr("*", f"{event_type} AS {EVENT_TYPE}", f"{time_field} AS _time_field")
+        .selectExpr("*", f"{event_type} AS {EVENT_TYPE}", f"{time_field} AS {TIME_FIELD}")
         .selectExpr("*", f"{time} AS {TIME}")
         .selectExpr("*", f"{_first_broken_rule()} AS _rule")
     )
@@ -54,7 +62,7 @@ def with_event_time(routed: DataFrame, clock: Column | str = "publish_time") ->
     return routed.withColumn("_read_time", read_time).withColumns(
         {
             "event_time": F.when(is_valid(), F.coalesce("_read_time", clock)),
-            "time_source": F.when(was_read, F.col("_time_field")).when(is_valid(), FALLBACK),
+            "time_source": F.when(was_read, F.col(TIME_FIELD)).when(is_valid(), FALLBACK),
         }
     )
 
@@ -128,12 +136,9 @@ def table_name() -> Column:
 
 def route_counts() -> list[Column]:
     """The ingestion's counters, as aggregates over routed messages with event times."""
-    counters = [
-        f"count_if(route = '{route}') AS {name}"
-        for name, route in zip(_COUNTERS, (*ROUTES, ERROR_ROUTE))
-    ]
-    counters.append(f"count_if(time_source = '{FALLBACK}') AS num_time_fallbacks")
-    return [F.expr(counter) for counter in counters]
+    tests = [f"route = '{route}'" for route in (*ROUTES, ERROR_ROUTE)]
+    tests.append(f"time_source = '{FALLBACK}'")
+    return [F.expr(f"count_if({test}) AS {name}") for test, name in zip(tests, COUNTER_NAMES)]
 
 
 def _first_broken_rule() -> str:

@@ -1,7 +1,7 @@
 """The rules that a message must pass, in the order in which they are checked.
 
 Rules are SQL over the columns that routing prepares: ``SENT``, the message in the outline of the
-table schemas, ``EVENT_TYPE``, its type as text, and ``TIME``, the value of its chosen time field.
+table schemas, ``EVENT_TYPE``, its type as text, and ``TIME``, the value of its ``TIME_FIELD``.
 """
 
 from dataclasses import dataclass
@@ -24,6 +24,7 @@ from eventlake.schemas import (
 SENT = "_sent"
 EVENT_TYPE = "_event_type"
 TIME = "_time"
+TIME_FIELD = "_time_field"
 ENVELOPE = "envelope"
 
 # The wording of dead letters, which their consumers match on.
@@ -74,12 +75,13 @@ def _envelope_rules() -> list[Rule]:
     # A list is recognised without being opened, since it may be of any depth.
     own_type = f"if({J.at(as_type='array<struct<>>')} IS NULL, {_type_name(J.at())}, 'list')"
     time_is_no_text = f"{TIME} IS NOT NULL AND {J.as_string(TIME)} IS NULL"
+    time_type = _type_name(TIME, "'.'", TIME_FIELD)
     return [
         Rule(f"{unparsed} AND NOT is_valid_utf8({J.TEXT})", INVALID_UTF8, (), "UnicodeDecodeError"),
         Rule(unparsed, MALFORMED_JSON, (), "JSONDecodeError"),
         Rule(f"{SENT} IS NULL", NOT_AN_OBJECT, (own_type,), "AttributeError"),
         Rule(f"{unknown} AND NOT {J.is_filled(f'{SENT}.event_type')}", NO_EVENT_TYPE),
-        Rule(time_is_no_text, TIME_NOT_TEXT, (_type_name(TIME),), "AttributeError"),
+        Rule(time_is_no_text, TIME_NOT_TEXT, (time_type,), "AttributeError"),
         Rule(unknown, UNKNOWN_EVENT_TYPE, (_as_written("event_type"),)),
     ]
 
@@ -99,10 +101,11 @@ def _order_rules() -> list[Rule]:
 def _inventory_rules() -> list[Rule]:
     quantity = f"{SENT}.quantity_change"
     not_numeric = f"{J.json_type(quantity)} NOT IN ('number', 'boolean')"
+    own_type = J.translated(J.json_type(quantity), TYPE_NAMES)
     return [
         _required_fields("Inventory", INVENTORY),
         *_one_of("reason", INVENTORY_REASONS, INVALID_REASON),
-        Rule(not_numeric, QUANTITY_NOT_NUMERIC, (_type_name(quantity),)),
+        Rule(not_numeric, QUANTITY_NOT_NUMERIC, (own_type,)),
     ]
 
 
@@ -114,8 +117,10 @@ def _activity_rules() -> list[Rule]:
     ]
 
 
-def _type_name(value: str) -> str:
-    return f"if({J.is_integer(value)}, 'int', {J.translated(J.json_type(value), TYPE_NAMES)})"
+def _type_name(value: str, *steps: str) -> str:
+    """The name of a value's type. ``steps`` is SQL for the parts of its path in the message."""
+    is_integer = J.is_integer(value, J.spelling(*steps))
+    return f"if({is_integer}, 'int', {J.translated(J.json_type(value), TYPE_NAMES)})"
 
 
 def _as_written(path: str) -> str:
@@ -123,7 +128,14 @@ def _as_written(path: str) -> str:
     value, text = f"{SENT}.{path}", J.TEXT
     for key in path.split("."):
         text = f"from_json({text}, '{key} string').{key}"
-    return f"if({_type_name(value)} = 'float', {J.float_text(value)}, {text})"
+    step = J.quoted(f".{path}")
+    by_type = [
+        ("'float'", J.float_text(value)),
+        ("'int'", f"coalesce({text}, {J.spelling(step)}, {J.as_text(value)})"),
+    ]
+    whens = " ".join(f"WHEN {name} THEN {written}" for name, written in by_type)
+    other = f"coalesce({text}, {J.in_full(J.as_text(value))})"
+    return f"CASE {_type_name(value, step)} {whens} ELSE {other} END"
 
 
 def _names_where(conditions: dict[str, str]) -> str:
@@ -160,8 +172,9 @@ def _one_of(
     nested = f"{J.json_type(value)} IN ('array', 'object')"
     checked = J.is_filled(value) if may_be_empty else "true"
     details = (_as_written(path), J.quoted(", ".join(sorted(choices))))
+    own_type = J.translated(J.json_type(value), TYPE_NAMES)
     return [
-        Rule(f"{nested} AND {checked}", CHOICE_IS_NESTED, (_type_name(value),), "TypeError"),
+        Rule(f"{nested} AND {checked}", CHOICE_IS_NESTED, (own_type,), "TypeError"),
         Rule(f"{unlisted} AND {checked}", wording, details),
     ]
 
@@ -173,8 +186,9 @@ def _complete_items() -> list[Rule]:
     lacks = f"transform({SENT}.items, item -> {_names_where(_absent_keys('item', 'items'))})"
     item = f"get({J.at('items', as_type='array<variant>')}, {index})"
     scalar = f"{J.json_type(item)} IN ('number', 'boolean', 'null')"
+    own_type = _type_name(item, "'.items['", index, "']'")
     return [
-        Rule(f"{any_incomplete} AND {scalar}", ITEM_IS_SCALAR, (_type_name(item),), "TypeError"),
+        Rule(f"{any_incomplete} AND {scalar}", ITEM_IS_SCALAR, (own_type,), "TypeError"),
         Rule(any_incomplete, ITEM_MISSING_FIELDS, (index, f"get({lacks}, {index})")),
     ]
 

@@ -1,19 +1,56 @@
 """Messages at the limits of JSON must not stop a job. All of them are made up for the test."""
 
 import json
+from decimal import Decimal
 
 import pytest
 
-from eventlake.functions.json_values import MAX_DEPTH
+from eventlake.functions.json_limits import MAX_DEPTH
+from eventlake.operators.conformance import conform
+from eventlake.operators.routing import route_messages, with_errors
 from eventlake.plans import ingestion, monitoring
-from tests.support import PUBLISHED, action, deliveries, item, movement, order, write_data_folder
+from eventlake.sinks.lake import LINEAGE
+from tests.support import (
+    PUBLISHED,
+    action,
+    deliveries,
+    frame,
+    item,
+    movement,
+    order,
+    values,
+    write_data_folder,
+)
 
 
 def nested(depth):
     return '{"a":' * depth + "1" + "}" * depth
 
 
-TOO_DEEP = [nested(MAX_DEPTH), nested(995), "[" * 995 + "]" * 995, nested(5000)]
+def placed(place, value):
+    return json.dumps(place).replace('"?"', value)
+
+
+def exactly(text):
+    """The JSON value, with numbers as decimals."""
+    return json.loads(text, parse_float=Decimal, parse_int=Decimal, parse_constant=pytest.fail)
+
+
+def outcomes(spark, step, messages, column):
+    rows = step(frame(spark, "bus_messages", deliveries(messages)))
+    return [outcome for _, outcome in values(rows, "message_id", column)]
+
+
+BEYOND_THE_PARSER = [
+    nested(MAX_DEPTH),
+    nested(995),
+    "[" * 995 + "]" * 995,
+    nested(5000),
+    "[" + " " * 60_000 + nested(300) + "]",
+    "1" * 1001,
+    "-0." + "0" * 1500 + "1e+1501",
+    json.dumps({"k" * 60_000: "é\n"}, indent=1),
+]
 EXTREMES = [
     "1e999",
     "-1e-999",
@@ -43,9 +80,7 @@ PLACES = [
     movement(quantity_change="?"),
     ["?"],
 ]
-MESSAGES = [
-    json.dumps(place).replace('"?"', value) for place in PLACES for value in EXTREMES + TOO_DEEP
-]
+MESSAGES = [placed(place, value) for place in PLACES for value in EXTREMES + BEYOND_THE_PARSER]
 
 
 @pytest.fixture(scope="module")
@@ -58,10 +93,10 @@ def hostile(tmp_path_factory):
     return write_data_folder(folder, bus_messages=deliveries(MESSAGES), dead_letters=letters)
 
 
-def test_each_is_routed_and_only_depth_counts_against_an_unknown_field(spark, hostile):
+def test_each_is_routed_and_no_value_counts_against_an_unknown_field(spark, hostile):
     routes = dict(ingestion.ingest_stream(spark, hostile).collect())
     assert len(routes) == len(MESSAGES)
-    expected = ["user_activity"] * len(EXTREMES) + ["error"] * len(TOO_DEEP)
+    expected = ["user_activity"] * len(EXTREMES + BEYOND_THE_PARSER)
     assert [routes[number] for number in range(len(expected))] == expected
 
 
@@ -76,8 +111,8 @@ def test_only_what_has_no_other_form_is_respelt_in_the_lake(spark, tmp_path):
     message = json.dumps(action(extra="?")).replace('"?"', sent)
     folder = write_data_folder(tmp_path, bus_messages=deliveries([message]))
     line = ingestion.write_event_lake(spark, folder).first().line
-    expected = ["😀", r"\ud800", "\N{REPLACEMENT CHARACTER}" * 2 + "!", "-Infinity"]
-    assert json.loads(line, parse_constant=pytest.fail)["extra"] == expected
+    expected = ["😀", r"\ud800", "\N{REPLACEMENT CHARACTER}" * 2 + "!", Decimal("-1e999")]
+    assert exactly(line)["extra"] == expected
 
 
 def test_each_can_be_reprocessed(spark, hostile):
@@ -86,3 +121,71 @@ def test_each_can_be_reprocessed(spark, hostile):
 
 def test_their_fields_can_be_listed(spark, hostile):
     assert monitoring.schema_drift(spark, hostile).where("field = 'extra'").count() > 0
+
+
+def test_lake_lines_equal_their_messages_to_the_last_digit(spark, tmp_path):
+    sent = [value for value in EXTREMES + BEYOND_THE_PARSER if r"\ud80" not in value]
+    sent += ["12345678901234567890123456789012345678901", '["1e5,", 1e5, {"a": 1, "a": 2E-7}]']
+    messages = [placed(action(user_id=f"{n:02d}", extra="?"), text) for n, text in enumerate(sent)]
+    folder = write_data_folder(tmp_path, bus_messages=deliveries(messages))
+    lines = values(ingestion.write_event_lake(spark, folder), "event_id", "line", "field_names")
+    for (_, line, names), message in zip(lines, messages, strict=True):
+        record = exactly(line)
+        assert record == exactly(message) | {name: record[name] for name in LINEAGE}
+        assert names == sorted(record) and r"\u00e9" not in line
+
+
+def test_deep_nesting_is_valid_exactly_if_it_is_standard_json(spark):
+    cores = ['{"a": [1, "]}\\"", {}], "b": null}', "[]", '""', "[1,]", "[1 2]", "1[2]", "[1}", "[["]
+    cores += ['{"a" 1}', "{[]: 1}", "['a']", "[01]", '["\t"]', "[]]", "[],[]", '["a]', "[NaN]"]
+    inner = [nested(depth).replace("1", core) for core in cores for depth in (254, 255, 256, 1500)]
+    messages = [placed(action(extra="?"), value) for value in [*inner, "0" + "1" * 1001]]
+    messages += [messages[3] + tail for tail in (" \n", ",1", "]", "{}")] + [f"[{messages[3]}]"]
+
+    def error_type(text):
+        try:
+            value = json.loads(text, parse_constant=int)
+        except ValueError:
+            return "JSONDecodeError"
+        return None if isinstance(value, dict) else "AttributeError"
+
+    found = outcomes(spark, lambda rows: with_errors(route_messages(rows)), messages, "error_type")
+    assert found == list(map(error_type, messages))
+
+
+def test_a_string_beyond_the_parser_reaches_its_table_or_its_dead_letter_whole(spark, tmp_path):
+    long = 'ab"😀\n' * 1000 + "x" * 21_000_000
+    sent = [json.dumps(action(user_agent=long)), json.dumps(action(user_agent=long))[:-1]]
+    folder = write_data_folder(tmp_path, bus_messages=deliveries([*sent, b"\xff" * 16_000_000]))
+    assert values(ingestion.load_user_activity(spark, folder), "user_agent") == [long]
+    letters = ingestion.publish_dead_letters(spark, folder)
+    assert values(letters, "message_id", "error_type", "raw_value") == [
+        (1, "JSONDecodeError", sent[1].encode()),
+        (2, "UnicodeDecodeError", b"\xff" * 16_000_000),
+    ]
+
+
+def test_whole_numbers_are_told_from_their_text(spark):
+    spellings = ["9007199254740993e0", "1e-400", "0e999999999999", "-0.0e1", "1.50E+1", "15e-1"]
+    spellings += ["-9.223372036854775808e18", "9.223372036854775808e18", "1e400", "120000e-3"]
+    spellings += ["3." + "0" * 50, "3." + "0" * 50 + "1", "0." + "0" * 1200 + "7e1202", "1" * 40]
+
+    def whole(text):
+        number = Decimal(text)
+        fits = -(2**63) <= number < 2**63 and number == number.to_integral_value()
+        return int(number) if fits else None
+
+    expected = list(map(whole, spellings))
+    moves = [placed(movement(quantity_change="?"), text) for text in spellings]
+    orders = [placed(order(items=[item(), item(quantity="?")]), text) for text in spellings]
+    assert outcomes(spark, conform, moves, "inventory.quantity_change") == expected
+    assert outcomes(spark, conform, orders, "order.items.quantity") == [[2, n] for n in expected]
+
+
+@pytest.mark.parametrize("place", ["?", action(timestamp="?"), order(items=[item(), "?"])])
+def test_int_and_float_are_told_by_their_spelling(spark, place):
+    names = {"1" * 40: "int", "1" + "0" * 19: "int", "1" + "0" * 19 + ".0": "float", "1e3": "float"}
+    names |= {"7" * 1200: "int", "7" * 1200 + ".5": "float", "2.0": "float", "2": "int"}
+    messages = [placed(place, text) for text in names]
+    found = outcomes(spark, lambda rows: with_errors(conform(rows)), messages, "error_message")
+    assert [message.split("'")[1] for message in found] == list(names.values())
