@@ -1,5 +1,6 @@
 """Text helpers whose results don't depend on a locale."""
 
+import posixpath
 import re
 import string
 
@@ -29,8 +30,11 @@ def digest(payload: Column | str) -> Column:
     return F.unhex(F.sha2(payload, 256))
 
 
-def matches_path(path: Column | str, pattern: str) -> Column:
-    """Whether ``path`` matches a pattern in which ``*`` and ``?`` never stand for a slash."""
+def path_regex(pattern: str) -> str:
+    """The regular expression for a pattern in which ``*`` and ``?`` never stand for a slash."""
     wildcards = {"*": "[^/]*", "?": "[^/]"}
-    expression = "".join(wildcards.get(char) or re.escape(char) for char in pattern)
-    return F.regexp_like(path, F.lit(rf"^{expression}\z"))
+    return "".join(wildcards.get(char) or re.escape(char) for char in posixpath.normpath(pattern))
+
+
+def matches_path(path: Column | str, pattern: str) -> Column:
+    return F.regexp_like(path, F.lit(rf"^{path_regex(pattern)}\z"))

@@ -11,18 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlake.functions.times import epoch_micros
 from eventlake.ingestion.backfill import backfill
 from eventlake.ingestion.delivery import Outputs
-from eventlake.ingestion.streams import COUNTERS, ingest, ingest_once, replay
+from eventlake.ingestion.streams import ingest, ingest_once, replay
 from eventlake.session import build_session
 from eventlake.sinks.dead_letters import open_dead_letters
 from eventlake.sinks.lake import Lake
 from eventlake.sinks.warehouse import Warehouse
 from eventlake.sources.archives import Archive
-from eventlake.sources.messages import is_topic, stream_messages
+from eventlake.sources.messages import Increments, is_topic, stream_messages
 from eventlake.storage import Location
 from eventlake.streaming.runner import Runner
 
-log = logging.getLogger(__name__)
-
 # The spellings that switch an option on and off, in any case.
 YES = ("yes", "true", "t", "y", "1")
 NO = ("no", "false", "f", "n", "0")
@@ -34,10 +32,14 @@ def switch(text: str) -> bool:
     return text.lower() in YES
 
 
-def seconds(text: str) -> timedelta:
+def positive(text: str) -> int:
     if int(text) <= 0:
-        raise argparse.ArgumentTypeError("expected a positive number of seconds")
-    return timedelta(seconds=int(text))
+        raise argparse.ArgumentTypeError("expected a positive number")
+    return int(text)
+
+
+def seconds(text: str) -> timedelta:
+    return timedelta(seconds=positive(text))
 
 
 def read_options(argv: Sequence[str] | None = None) -> argparse.Namespace:
@@ -53,6 +55,10 @@ def read_options(argv: Sequence[str] | None = None) -> argparse.Namespace:
     add("--dead_letters", help="folder or topic (default: WAREHOUSE/dead_letters, or TOPIC-dlq)")
     add("--window_size_seconds", type=seconds, default="60", help="of lake files (default: 60)")
 
+    add = parser.add_argument_group("the most that one increment takes").add_argument
+    add("--increment_bytes", type=positive, default=Increments.file_bytes, help="from files")
+    add("--increment_messages", type=positive, default=Increments.messages, help="from a topic")
+
     add = parser.add_argument_group("backfill").add_argument
     add("--is_backfill", **on_off, help="read text files below the source, then end")
     add("--path_pattern", default="data/*.json", help="the files to take (default: %(default)s)")
@@ -75,11 +81,7 @@ def launch(spark: SparkSession, options: argparse.Namespace) -> Outputs:
         Lake(spark, Location.of(spark, options.lake), options.window_size_seconds),
         open_dead_letters(spark, options.dead_letters or derived_letters),
     )
-    query = _start(spark, options, outputs)
-    query.awaitTermination()
-    for progress in query.recentProgress:
-        counts = progress.observedMetrics.get(COUNTERS, "")
-        log.info("increment %d: %d messages %s", progress.batchId, progress.numInputRows, counts)
+    _start(spark, options, outputs).awaitTermination()
     return outputs
 
 
@@ -92,13 +94,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _start(spark: SparkSession, options: argparse.Namespace, outputs: Outputs) -> StreamingQuery:
     if options.is_backfill:
-        archive = Archive(spark, Location.of(spark, options.source), options.path_pattern)
+        root = Location.of(spark, options.source)
+        archive = Archive(spark, root, options.path_pattern, options.increment_bytes)
         return backfill(archive, outputs, options.clock)
     seek = options.replay_from
     usual = outputs.warehouse.checkpoint(f"replay-{epoch_micros(seek)}" if seek else "stream")
     checkpoint = Location.of(spark, options.checkpoint) if options.checkpoint else usual
     runner = Runner(checkpoint, options.trigger_seconds)
+    increments = Increments(options.increment_bytes, options.increment_messages)
     if seek:
-        return replay(spark, options.source, outputs, runner, seek, datetime.now(timezone.utc))
+        now = datetime.now(timezone.utc)
+        return replay(spark, options.source, outputs, runner, seek, now, increments=increments)
     job = ingest_once if options.drop_redeliveries else ingest
-    return job(stream_messages(spark, options.source), outputs, runner)
+    return job(stream_messages(spark, options.source, increments=increments), outputs, runner)

@@ -23,7 +23,7 @@ from eventlake.session import cached
 from eventlake.sinks.dead_letters import DeadLetters
 from eventlake.sinks.lake import Lake, lake_line
 from eventlake.sinks.warehouse import Warehouse
-from eventlake.sources.messages import stream_messages
+from eventlake.sources.messages import Increments, stream_messages
 from eventlake.streaming.runner import Runner
 
 STREAM_FEED = "stream"
@@ -35,12 +35,13 @@ def ingest(
 ) -> StreamingQuery:
     """Deliver every row to its table and the lake, or to the dead letters, and file a receipt.
 
-    The counts per route appear as the observed metric ``routes`` in each progress report.
+    Each increment's counts per route are logged and stored in the warehouse's counters. They also
+    appear as the observed metric ``routes`` in its progress report.
     """
-    kinds = outputs.warehouse.kinds()
+    warehouse, kinds = outputs.warehouse, outputs.warehouse.kinds()
     events = prepare(stamp(messages), kinds).observe(COUNTERS, *route_counts())
-    sinks = [*outputs.sinks(kinds).values(), outputs.warehouse.receipts(feed).append]
-    return runner.start(events, partial(deliver, sinks=sinks))
+    accounts = warehouse.receipts(feed).append, warehouse.counters(feed).record
+    return runner.start(events, partial(deliver, sinks=[*outputs.sinks(kinds).values(), *accounts]))
 
 
 def ingest_once(messages: DataFrame, outputs: Outputs, runner: Runner) -> StreamingQuery:
@@ -50,11 +51,12 @@ def ingest_once(messages: DataFrame, outputs: Outputs, runner: Runner) -> Stream
     times are read: there is no limit on how late it may come, and no state that grows.
     """
     kinds, receipts = outputs.warehouse.kinds(), outputs.warehouse.receipts(STREAM_FEED)
+    sinks = [*outputs.sinks(kinds).values(), outputs.warehouse.counters(STREAM_FEED).record]
 
     def deliver_unseen(rows: DataFrame, load: str) -> None:
         with cached(rows.dropDuplicates(["message_id"])) as distinct:
             events = prepare(receipts.lacking(distinct, ["message_id"]), kinds)
-            deliver(events, load, outputs.sinks(kinds).values(), last=receipts.append)
+            deliver(events, load, sinks, last=receipts.append)
 
     return runner.start(stamp(messages), deliver_unseen)
 
@@ -67,11 +69,12 @@ def replay(
     seek: datetime,
     now: datetime,
     retention: timedelta = timedelta(days=RETENTION_DAYS),
+    increments: Increments = Increments(),
 ) -> StreamingQuery:
     """Ingest the retained messages published from ``seek`` on that ``outputs`` haven't received."""
     if in_utc(seek) < in_utc(now) - retention:
         raise ValueError(f"cannot replay from {seek}: messages are retained for only {retention}")
-    return ingest_once(stream_messages(spark, source, since=seek), outputs, runner)
+    return ingest_once(stream_messages(spark, source, seek, increments=increments), outputs, runner)
 
 
 def load_tables(

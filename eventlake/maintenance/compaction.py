@@ -3,21 +3,26 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import in_utc, instant
+from eventlake.operators.ordering import sum_so_far
 from eventlake.session import cached, materialise
-from eventlake.sinks.lake import FOLDERS, Lake, file_name, with_window
+from eventlake.sinks.lake import Lake, file_name, with_own_window, with_window
 from eventlake.sinks.loads import finish_swaps, swap_files
 from eventlake.sinks.text_files import write_text_files
-from eventlake.sources.files import read_lines
+from eventlake.sources.lines import index_name, read_lines
 from eventlake.storage import Location, Remove, unique_name
 
 TARGET_FILE_BYTES = 256 << 20
+GROUP_FILES = 20_000
+GROUP_BYTES = 64 << 30
 
 DAY_KEY = ["route", "window_day"]
 
+_CONTENT = ["n_lines", "n_bytes", "checksum"]
+
 
 def is_closed(now: datetime) -> Column:
     """Whether ``window_day`` has ended by ``now``."""
@@ -30,40 +35,45 @@ def compact(
     remove: Remove,
     target_bytes: int = TARGET_FILE_BYTES,
     since: datetime | None = None,
+    group_files: int = GROUP_FILES,
 ) -> DataFrame:
-    """Merge the small files of the days before today, and return the census of those it merged.
+    """Merge the small files of the days before today, and count those files and their lines.
+
+    No line is changed, added or dropped, and each keeps its window. Files of half the target size
+    or more are left as they are, and so is a day whose small files are as few as they can be.
+    ``since`` spares the listing of earlier days.
 
-    No line is changed, added or dropped. The new files replace the old only after they have been
-    read back and found to hold the same lines. Files of half the target size or more are left as
-    they are, and so is a day whose small files are as few as they can be. ``since`` leaves
-    earlier days out, to work through a long backlog in several runs.
+    A backlog is worked off in groups of about ``group_files`` files, each a swap of its own, so a
+    stop costs one group at most. The new files replace the old only after they have been read back
+    and found to hold the same lines.
     """
-    finish_swaps(lake.root, remove)
-    today = in_utc(now).replace(hour=0, minute=0)
-    lines = lake.read(since, today).where(F.col("file_bytes") < target_bytes // 2)
-    # Opening the many files is the costly part, so it is done only once.
-    with cached(_with_day(lines).where(is_closed(now))) as small:
-        files = materialise(file_census(small))
-        shards = F.ceil((F.col("n_bytes") + F.col("n_lines")) / target_bytes)
-        days = day_census(files).withColumn("shards", shards).where("shards < n_files")
-        old_files = files.join(days, DAY_KEY, "left_semi").select("file_name").toArrow()[0]
-        if len(old_files):
-            swap_files(lake.root, old_files.to_pylist(), partial(_merge, small, days), remove)
-    return days.drop("shards")
-
-
-def file_census(lines: DataFrame) -> DataFrame:
-    """Per lake file: its lines, their bytes, and a checksum that doesn't depend on their order."""
-    return _with_day(lines).groupBy(*DAY_KEY, "file_name").agg(
+    spark, merged = lake.spark, []
+    finish_swaps(spark, lake.root, remove)
+    today = in_utc(now).replace(hour=0, minute=0, second=0, microsecond=0)
+    small = _with_day(lake.files(since, today)).where(F.col("file_bytes") < target_bytes // 2)
+    grouped = materialise(_in_groups(materialise(small), target_bytes, group_files))
+    for (group,) in sorted(grouped.select("group").distinct().collect()):
+        files = grouped.where(F.col("group") == group)
+        names = files.select("file_name", "indexed").collect()
+        old = [name for name, _ in names] + [index_name(name) for name, indexed in names if indexed]
+        # Opening the many files is the costly part, so it is done only once.
+        with cached(with_own_window(read_lines(files, lake.root))) as lines:
+            expected = day_census(lines).collect()
+            swap_files(spark, lake.root, old, partial(_merge, lines, expected), remove)
+        merged += [row[:4] for row in expected]
+    counts = spark.createDataFrame(merged, "route string, window_day date, files long, lines long")
+    totals = [F.sum(name).alias(f"n_{name}") for name in ("files", "lines")]
+    return counts.groupBy(*DAY_KEY).agg(*totals)
+
+
+def day_census(lines: DataFrame) -> DataFrame:
+    """Per route and day: files, lines, bytes, and a checksum of lines and windows in any order."""
+    files = _with_day(lines).groupBy(*DAY_KEY, "file_name").agg(
         F.expr("count(*) AS n_lines"),
         F.expr("sum(octet_length(line)) AS n_bytes"),
-        F.expr("sum(cast(xxhash64(line) AS decimal(20))) AS checksum"),
+        F.expr("sum(cast(xxhash64(line, window_start) AS decimal(20))) AS checksum"),
     )
-
-
-def day_census(files: DataFrame) -> DataFrame:
-    """A file census added up per route and day."""
-    sums = [F.sum(name).alias(name) for name in ("n_lines", "n_bytes", "checksum")]
+    sums = [F.sum(name).alias(name) for name in _CONTENT]
     return files.groupBy(*DAY_KEY).agg(F.count("*").alias("n_files"), *sums)
 
 
@@ -71,25 +81,51 @@ def _with_day(lines: DataFrame) -> DataFrame:
     return lines.withColumn("window_day", F.to_date("window_start"))
 
 
-def _merge(lines: DataFrame, days: DataFrame, folder: Location) -> list[str]:
-    # The days are few, three rows per date at most. An old file goes whole into one shard.
-    shard = F.expr(f"concat('day-{unique_name()}-', pmod(xxhash64(file_name), shards))")
+def _in_groups(files: DataFrame, target_bytes: int, group_files: int) -> DataFrame:
+    """Give each file the ``shard`` of its day that it is merged into, and that shard's ``group``.
+
+    A shard takes consecutive windows. One that would get a single file is left out.
+    """
+    weight = F.greatest(F.col("file_bytes"), F.lit(target_bytes / group_files))
+    before = sum_so_far(weight, DAY_KEY, ["window_start", "file_name"]) - weight
+    total = F.sum(weight).over(Window.partitionBy(*DAY_KEY))
+    sharded = files.withColumn("shard", F.floor(before / total * F.ceil(total / target_bytes)))
+    load = F.greatest(F.count("*") / group_files, F.sum("file_bytes") / GROUP_BYTES)
+    shards = sharded.groupBy(*DAY_KEY, "shard").agg(load.alias("load"), F.count("*").alias("n"))
+    # One row per merged file to be; a month's worth is put in order.
+    month = F.trunc("window_day", "month")
+    in_order = Window.partitionBy(month).orderBy("window_day", "route", "shard")
+    number = F.floor(F.sum("load").over(in_order) - F.col("load"))
+    group = F.format_string("%s-%06d", month.cast("string"), number).alias("group")
+    groups = shards.where("n > 1").select(*DAY_KEY, "shard", group)
+    return sharded.join(groups, [*DAY_KEY, "shard"])
+
+
+def _merge(lines: DataFrame, expected: list, folder: Location) -> list[str]:
+    shard = F.concat(F.lit(f"day-{unique_name()}-"), "shard")
     merged = (
-        lines.join(F.broadcast(days.select(*DAY_KEY, "shards")), DAY_KEY)
-        .select(file_name(F.to_timestamp("window_day"), shard), "window_start", "line")
+        lines.select(file_name(F.to_timestamp("window_day"), shard), "window_start", "line")
         .repartition("file_name")
         .sortWithinPartitions("file_name", "window_start")
     )
-    attempts = write_text_files(merged, folder)
-    _verify(folder, attempts, expected=days)
+    attempts = write_text_files(merged, folder, label=F.unix_micros("window_start"))
+    if _content(day_census(_read_back(lines, folder, attempts)).collect()) != _content(expected):
+        raise RuntimeError(f"the merged files in {folder.uri} differ from the lake's")
     return attempts
 
 
-def _verify(folder: Location, attempts: list[str], expected: DataFrame) -> None:
-    places = [f"{attempt}/{route}" for attempt in attempts for route in FOLDERS]
-    filled = [place for place in places if (folder / place).exists()]
-    staged = read_lines(expected.sparkSession, folder, *filled)
-    written = with_window(staged.withColumn("file_name", F.substring_index("file_name", "/", -3)))
-    content = [*DAY_KEY, "n_lines", "n_bytes", "checksum"]
-    if not expected.join(day_census(file_census(written)), content, "left_anti").isEmpty():
-        raise RuntimeError(f"the merged files in {folder.uri} differ from the lake's")
+def _read_back(lines: DataFrame, folder: Location, attempts: list[str]) -> DataFrame:
+    files = [
+        (f"{attempt}/{name}", size, True)
+        for attempt in attempts
+        for name, size in (folder / attempt).files().items()
+        if name.endswith(".jsonl")
+    ]
+    listed = lines.sparkSession.createDataFrame(files, ["file_name", "file_bytes", "indexed"])
+    staged = read_lines(listed, folder)
+    in_lake = F.regexp_replace("file_name", "^[^/]*/", "")
+    return with_own_window(with_window(staged.withColumn("file_name", in_lake)))
+
+
+def _content(census: list) -> set[tuple]:
+    return {tuple(row[name] for name in (*DAY_KEY, *_CONTENT)) for row in census}

@@ -16,6 +16,16 @@ def without_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*content).agg(F.min(INGESTION_TIME).alias(INGESTION_TIME))
 
 
-def deduplicate(table: DayTable, remove: Remove, days: Sequence[str] | None = None) -> None:
-    """Rewrite a table without its copies. They share their day, so ``days`` can be done alone."""
-    table.rewrite(without_copies, remove, days)
+def deduplicate(table: DayTable, remove: Remove, days: Sequence[str] | None = None) -> list[str]:
+    """Rewrite, of some or all days, only those that hold copies, and return them.
+
+    Copies share their day and time. They are looked for by those and a hash, not by whole rows.
+    """
+    table.finish_rewrites(remove)
+    day = F.col(table.day_column).cast("string").alias("day")
+    rows = table.read() if days is None else table.read().where(day.isin(list(days)))
+    content = F.struct(*(name for name in table.schema.names if name != INGESTION_TIME))
+    alike = rows.groupBy(day, table.time_field, F.xxhash64(F.to_json(content))).count()
+    doubled = sorted(row.day for row in alike.where("count > 1").select("day").distinct().collect())
+    table.rewrite(without_copies, remove, doubled)
+    return doubled

@@ -21,8 +21,9 @@ def expired_partitions(
 
 
 def expire(table: DayTable, now: datetime, remove: Remove, expiry_days: int = NEVER) -> list[str]:
-    """Remove the expired partitions whole, touch no other, and return the days removed."""
+    """Remove the expired partitions whole, also from the journal, and return those days."""
     expired = expired_partitions(table, now, expiry_days)
-    for folder in expired.values():
+    journalled = expired_partitions(table.journal, now, expiry_days)
+    for folder in (*journalled.values(), *expired.values()):
         remove(folder)
     return list(expired)

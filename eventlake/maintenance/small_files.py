@@ -12,12 +12,15 @@ SMALL_FILE_BYTES = 8 << 20
 def compact_table(
     table: DayTable, now: datetime, remove: Remove, small_bytes: int = SMALL_FILE_BYTES
 ) -> list[str]:
-    """Rewrite the days before today that hold several, on average small, files; return those days.
+    """Merge the small files of each day before today that has several; return those days.
 
-    Their rows stay as they are, but are clustered afresh across all the increments of the day.
+    Their rows stay as they are, but are clustered afresh. Larger files aren't touched.
     """
-    closed = table.partitions(before=in_utc(now).date())
-    sizes = {day: table.data_files(folder).values() for day, folder in closed.items()}
-    days = [day for day, own in sizes.items() if len(own) > 1 and sum(own) < small_bytes * len(own)]
-    table.rewrite(lambda rows: rows, remove, days)
+    table.finish_rewrites(remove)
+    days = [
+        day
+        for day, folder in table.partitions(before=in_utc(now).date()).items()
+        if sum(size < small_bytes for size in table.data_files(folder).values()) > 1
+    ]
+    table.rewrite(lambda rows: rows, remove, days, smaller_than=small_bytes)
     return days

@@ -11,7 +11,7 @@ from eventlake.functions.text import matches_path
 from eventlake.functions.times import instant
 from eventlake.ingestion.streams import load_tables
 from eventlake.maintenance import evolution, merging
-from eventlake.maintenance.compaction import DAY_KEY, compact, day_census, file_census, is_closed
+from eventlake.maintenance.compaction import DAY_KEY, compact, day_census, is_closed
 from eventlake.maintenance.duplicates import deduplicate
 from eventlake.maintenance.reconciliation import reconcile
 from eventlake.maintenance.retention import expire
@@ -139,13 +139,13 @@ def compact_lake(
     spark: SparkSession, data_dir: str, now: datetime = defaults.EXPORT_TIME
 ) -> DataFrame:
     """Merge the lake's files of finished days; give each day's files before and after."""
-    packed, workspace = Exports(spark, data_dir).lake_lines(), Workspace.shared(spark)
+    lines, workspace = Exports(spark, data_dir).lake_lines(), Workspace.shared(spark)
+    packed = with_window(lines.where(matches_path("file_name", "output/*/*")))
     lake = Lake(spark, workspace / "lake")
     unpack(packed, lake.root)
     compact(lake, now, workspace.remove)
 
-    before = day_census(file_census(with_window(packed)))
-    after = day_census(file_census(lake.read()))
+    before, after = day_census(packed), day_census(lake.read())
     return (
         before.select(*DAY_KEY, F.col("n_files").alias("n_files_before"))
         .join(after.withColumnRenamed("n_files", "n_files_after"), DAY_KEY)

@@ -1,7 +1,9 @@
 """The lake: every valid event with all its fields, as JSON Lines by event type and fixed window.
 
-A file is named ``output/TYPE/data-YYYYMMDDThhmm-SHARD.jsonl`` after the UTC start of its window.
-If a window doesn't start on a full minute, SHARD opens with the seconds, as in ``s30-``.
+A file is named ``output/TYPE/YYYY-MM-DD/data-YYYYMMDDThhmm-SHARD.jsonl`` after the UTC start of its
+window. If a window doesn't start on a full minute, SHARD opens with the seconds, as in ``s30-``.
+A merged file is named for midnight, and has an index of its lines' windows. Files that lie directly
+in ``output/TYPE``, as other writers leave them, are read as well.
 """
 
 from dataclasses import dataclass
@@ -11,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions import json_values as J
-from eventlake.functions.times import MINUTE, in_utc, iso_text, window_start
+from eventlake.functions.times import MINUTE, in_utc, instant, iso_text, window_start
 from eventlake.operators.routing import computed_once, has_known_keys_once, is_valid
 from eventlake.operators.validation import SENT
 from eventlake.schemas import INGESTION_TIME, ROUTES
+from eventlake.session import configure
 from eventlake.sinks.loads import add_once
 from eventlake.sinks.text_files import write_text_files
-from eventlake.sources.files import read_lines
+from eventlake.sources.lines import list_files, read_lines
 from eventlake.storage import Location
 
 # The fields that the lake sets in every line, and the SQL for their values.
@@ -30,7 +33,7 @@ FOLDERS = tuple(f"output/{route}" for route in ROUTES)
 
 # A zone offset can carry the last hours of 9999 into the year after.
 _FILE_NAME = (
-    rf"^output/({'|'.join(ROUTES)})/data-"
+    rf"^output/({'|'.join(ROUTES)})/(?:\+?\d+-\d\d-\d\d/)?data-"
     r"(\d{4}|\+10000)(\d\d)(\d\d)T(\d\d)(\d\d)-(?:s([0-5]\d)-)?[^/]*\.jsonl\z"
 )
 
@@ -39,19 +42,19 @@ def lake_line() -> Column:
     """A routed, stamped event as one line: its lineage, and all that it was sent with.
 
     Most messages can be taken as they were written. One with line breaks, escapes, or fields that
-    may be repeated or be lineage itself is written anew, which costs as much as parsing it.
+    may be repeated or be lineage itself is written anew, which costs as much as parsing it. One
+    that could be parsed only abridged keeps its text, and so any repeated key.
     """
-    fields = J.at(as_type="map<string, variant>")
-    rewritten = f"to_json(map_filter({fields}, (name, _) -> name NOT IN ({J.listed(LINEAGE)})))"
     is_plain = [
         f"startswith({J.TEXT}, '{{')",
         *[f"NOT contains({J.TEXT}, {J.quoted(text)})" for text in ("\n", "\r", "\\u")],
         f"{SENT}.{INGESTION_TIME} IS NULL",
         has_known_keys_once(),
     ]
-    members = f"substr(if({' AND '.join(is_plain)}, {J.TEXT}, {rewritten}), 2)"
-    stamps = ", ".join(f"""'"{name}":"', {value}, '",'""" for name, value in LINEAGE.items())
-    return F.when(is_valid(), F.expr(f"concat('{{', {stamps}, {members})")).alias("line")
+    forms = [(J.ABRIDGED, J.on_one_line()), (" AND ".join(is_plain), J.TEXT)]
+    sent = J.first_of(forms, otherwise=J.rewritten(without=LINEAGE))
+    stamps = [f"""concat(',"{name}":"', {value}, '"')""" for name, value in LINEAGE.items()]
+    return F.when(is_valid(), F.expr(J.with_members(sent, *stamps))).alias("line")
 
 
 def file_name(start: Column, shard: Column) -> Column:
@@ -59,11 +62,12 @@ def file_name(start: Column, shard: Column) -> Column:
     minute = F.date_format(start, "yyyyMMdd'T'HHmm")
     seconds = F.when(F.second(start) > 0, F.date_format(start, "'s'ss"))
     stem = F.concat_ws("-", F.lit("data"), minute, seconds, shard)
-    return F.concat(F.lit("output/"), "route", F.lit("/"), stem, F.lit(".jsonl")).alias("file_name")
+    path = F.concat_ws("/", F.lit("output"), "route", F.date_format(start, "yyyy-MM-dd"), stem)
+    return F.concat(path, F.lit(".jsonl")).alias("file_name")
 
 
 def with_window(lines: DataFrame) -> DataFrame:
-    """The lines of lake files, with the ``route`` and ``window_start`` that their names tell."""
+    """Lake files, or their lines, with the ``route`` and ``window_start`` that names tell."""
     route = F.split_part("file_name", F.lit("/"), F.lit(2))
     # Any other name gives a time of empty parts.
     start = F.regexp_replace("file_name", f"{_FILE_NAME}|(?s).+", "$2-$3-$4 $5:$6:$7")
@@ -72,6 +76,12 @@ def with_window(lines: DataFrame) -> DataFrame:
     return computed_once(named, "window_start").where("window_start IS NOT NULL")
 
 
+def with_own_window(lines: DataFrame) -> DataFrame:
+    """Lines as read from lake files, with the window that an index gives in place of the name's."""
+    own = F.coalesce(F.timestamp_micros("label"), "window_start")
+    return lines.withColumn("window_start", own).drop("label")
+
+
 @dataclass(frozen=True)
 class Lake:
     """The lake below ``root``. Its ``window`` applies to what is appended."""
@@ -96,19 +106,30 @@ class Lake:
             .sortWithinPartitions("start", "route")
             .select(file_name(F.col("start"), shard), "line")
         )
-        add_once(self.root, load, lambda folder: write_text_files(lines, folder))
+        add_once(self.spark, self.root, load, lambda folder: write_text_files(lines, folder))
 
-    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """Each line with its file, route and window_start.
-
-        ``start`` and ``end``, in whole minutes, bound the windows; no file of another is opened.
-        """
+    def files(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The files that may hold a window from ``start`` up to ``end``. No other day is listed."""
+        folders = list(FOLDERS)
         for folder in FOLDERS:
-            (self.root / folder).create()
-        lines = read_lines(self.spark, self.root, *FOLDERS)
-        name = F.substring_index("file_name", "/", -1)
+            days = (self.root / folder).folders()
+            folders += [f"{folder}/{day}" for day in days if _may_hold(day, start, end)]
+        files = with_window(list_files(configure(self.spark), self.root, folders))
         if start is not None:
-            lines = lines.where(name >= f"data-{in_utc(start):%Y%m%dT%H%M}")
-        if end is not None:
-            lines = lines.where(name < f"data-{in_utc(end):%Y%m%dT%H%M}")
-        return with_window(lines)
+            merged_that_day = F.col("indexed") & (F.to_date("window_start") == in_utc(start).date())
+            files = files.where((F.col("window_start") >= instant(start)) | merged_that_day)
+        return files if end is None else files.where(F.col("window_start") < instant(end))
+
+    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """Each line with its file, route and window_start, which ``start`` and ``end`` bound."""
+        lines = with_own_window(read_lines(self.files(start, end), self.root))
+        if start is not None:
+            lines = lines.where(F.col("window_start") >= instant(start))
+        return lines if end is None else lines.where(F.col("window_start") < instant(end))
+
+
+def _may_hold(day: str, start: datetime | None, end: datetime | None) -> bool:
+    # ISO dates sort as text, but for the longer ones of years beyond 9999.
+    first, last = (bound and in_utc(bound).date().isoformat() for bound in (start, end))
+    is_late = len(day) > len("YYYY-MM-DD")
+    return (not first or is_late or day >= first) and (not last or not is_late and day <= last)

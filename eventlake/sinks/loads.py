@@ -1,14 +1,20 @@
 """Add files to a folder exactly once, however often a job is stopped and started again.
 
-A load is first written out of sight. A small record then seals it, and only after that are its
-files moved into place. A repeated load finds the record and just finishes the moving. Streams and
-batch jobs can share a folder this way, which Spark's own streaming file sink doesn't allow.
+A load is first written out of sight. A small record then seals it, and only after that do the
+executors move its files into place. A repeated load finds the record and just finishes the moving.
+Streams and batch jobs can share a folder this way, which Spark's streaming file sink doesn't allow.
 """
 
 import posixpath
-from collections.abc import Callable, Iterable
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from eventlake.shipping import ship_library
+from eventlake.sources.files import JOURNAL
 from eventlake.storage import Location, Remove, Workspace, unique_name
 
 # Fills the given folder. If only some of its subfolders count, it returns their names.
@@ -16,67 +22,111 @@ Write = Callable[[Location], list[str] | None]
 
 _STAGING, _LOADS, _SWAPS = "_staging", "_loads", "_swaps"
 _FILE_THREADS = 32
+_CORES_PER_PUBLISHER = 8
+
 
+def add_once(spark: SparkSession, target: Location, load: str, write: Write) -> None:
+    """Add the files that ``write`` makes to ``target``, unless ``load`` has added them before.
 
-def add_once(target: Location, load: str, write: Write) -> None:
-    """Add the files that ``write`` makes to ``target``, unless ``load`` has added them before."""
+    If the target has a journal, that gets a copy of each.
+    """
     record = target / _LOADS / f"{load}.json"
-    if record.exists():
-        _publish(target, record.read_json()["folders"])
-    else:
-        _write_and_publish(target, record, write)
+    journal = target / JOURNAL if (target / JOURNAL).exists() else None
+    staging = None if record.exists() else _write_and_seal(target, record, write)
+    _publish(spark, target, record.read_json()["folders"], journal)
+    if staging:
+        staging.discard()
 
 
-def swap_files(target: Location, old_files: list[str], write: Write, remove: Remove) -> None:
+def swap_files(
+    spark: SparkSession, target: Location, old_files: list[str], write: Write, remove: Remove
+) -> None:
     """Replace ``old_files``, which are relative to ``target``, by the files that ``write`` makes.
 
     The old files go only when all new ones are in place, so a stop loses nothing.
     """
-    _write_and_publish(target, target / _SWAPS / f"{unique_name()}.json", write, old_files)
-    finish_swaps(target, remove)
+    staging = _write_and_seal(target, target / _SWAPS / f"{unique_name()}.json", write, old_files)
+    finish_swaps(spark, target, remove)
+    staging.discard()
 
 
-def finish_swaps(target: Location, remove: Remove) -> None:
+def finish_swaps(spark: SparkSession, target: Location, remove: Remove) -> None:
     """Complete every sealed swap. Until then, a stopped one shows old and new files together."""
     names = set((target / _SWAPS).children())
     for name in sorted(names):
         if name.endswith(".json") and f"{name}.done" not in names:
             swap = (target / _SWAPS / name).read_json()
-            _publish(target, swap["folders"])
-            _for_each(remove, [target / old for old in swap["replaces"]])
+            _publish(spark, target, swap["folders"])
+            _for_each(target, remove, [target / old for old in swap["replaces"]])
             (target / _SWAPS / f"{name}.done").write_json({})
 
 
-def _write_and_publish(
+def _write_and_seal(
     target: Location, record: Location, write: Write, replaces: Iterable[str] = ()
-) -> None:
+) -> Workspace:
     staging = Workspace(target / _STAGING)
     subfolders = write(staging.root)
     base = f"{_STAGING}/{staging.name}"
     folders = [base] if subfolders is None else [f"{base}/{name}" for name in subfolders]
     record.write_json({"folders": folders, "replaces": list(replaces)})
-    _publish(target, folders)
-    staging.discard()
+    return staging
+
+
+def _publish(
+    spark: SparkSession, target: Location, folders: list[str], journal: Location | None = None
+) -> None:
+    """Move what is left in staged ``folders`` to the same places below ``target``.
+
+    Where the folders are few for the cluster, several tasks share one by the files' names.
+    """
+    if not folders:
+        return
+    cores = spark.sparkContext.defaultParallelism
+    shares = max(1, cores // (_CORES_PER_PUBLISHER * len(folders)))
+
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for folder, share in (divmod(number, shares) for number in batch[0].to_pylist()):
+                staged = target / folders[folder]
+                names = [name for name in staged.files() if not _is_job_marker(name)]
+                own = [name for name in names if zlib.crc32(name.encode()) % shares == share]
+                _move_files(staged, own, target, journal)
+            yield batch
+
+    ship_library(spark)
+    count = shares * len(folders)
+    spark.range(0, count, 1, min(count, cores)).mapInArrow(publish, "id long").collect()
+
+
+def _move_files(
+    staged: Location, names: list[str], target: Location, journal: Location | None
+) -> None:
+    def move(name: str) -> None:
+        if journal and not _is_hidden(name):
+            draft = journal / f".{unique_name()}"
+            staged.filesystem.copy_file((staged / name).path, draft.path)
+            draft.move_to(journal / name)
+        (staged / name).move_to(target / name)
+
+    parents = {posixpath.dirname(name) for name in names}
+    roots = [target, journal] if journal else [target]
+    _for_each(target, Location.create, [root / parent for root in roots for parent in parents])
+    # Indexes and checksums are in place before the files that they describe.
+    for hidden in (True, False):
+        _for_each(target, move, [name for name in names if _is_hidden(name) == hidden])
 
 
-def _publish(target: Location, folders: list[str]) -> None:
-    """Move what is left in staged ``folders`` to the same places below ``target``."""
-    staged = [target / folder for folder in folders]
-    moves = {
-        folder / name: target / name
-        for folder, names in zip(staged, _for_each(Location.files, staged))
-        for name in names
-        if not _is_job_marker(name)
-    }
-    _for_each(target.filesystem.create_dir, {posixpath.dirname(to.path) for to in moves.values()})
-    _for_each(lambda file: file.move_to(moves[file]), moves)
+def _is_hidden(name: str) -> bool:
+    return posixpath.basename(name)[0] in "._"
 
 
 def _is_job_marker(name: str) -> bool:
-    return "/" not in name and name[0] in "._"
+    return "/" not in name and _is_hidden(name)
 
 
-def _for_each(action: Callable, items: Iterable) -> list:
-    """File operations mostly wait for the store, so many are under way at once."""
+def _for_each(store: Location, action: Callable, items: Iterable) -> list:
+    """File operations on a remote store mostly wait for it, so many are under way at once."""
+    if store.filesystem.type_name == "local":
+        return list(map(action, items))
     with ThreadPoolExecutor(_FILE_THREADS) as pool:
         return list(pool.map(action, items))

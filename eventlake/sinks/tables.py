@@ -1,8 +1,10 @@
 """Append-only tables, partitioned by UTC day and sorted by their lookup columns."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
+from functools import partial
+from math import inf
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +14,24 @@ from eventlake.functions.times import instant
 from eventlake.operators.spans import TimeSpans
 from eventlake.session import cached, configure
 from eventlake.sinks.loads import add_once, finish_swaps, swap_files
+from eventlake.sources.files import JOURNAL, stream_parquet
 from eventlake.storage import Location, Remove, unique_name
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 
+# A rewrite takes whole days until it has this many files, and then swaps those.
+FILES_PER_SWAP = 2000
+
 _SCHEMAS = "_schemas"
 
 
 @dataclass(frozen=True)
 class DayTable:
-    """A folder of ``DAY_COLUMN=YYYY-MM-DD`` partitions that any Parquet or JSON reader can open."""
+    """A folder of ``DAY_COLUMN=YYYY-MM-DD`` partitions that any Parquet or JSON reader can open.
+
+    A table that is ``followed`` also keeps a journal: a copy of each file as it was appended, which
+    no rewrite touches. Streams read that, and so get every row once.
+    """
 
     spark: SparkSession
     folder: Location
@@ -30,6 +40,12 @@ class DayTable:
     day_column: str = "day"
     cluster_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    followed: bool = False
+
+    @property
+    def journal(self) -> "DayTable":
+        """The appended files by day. Days that no stream needs any more can be expired early."""
+        return replace(self, folder=self.folder / JOURNAL, followed=False)
 
     @property
     def schema(self) -> StructType:
@@ -42,6 +58,8 @@ class DayTable:
     def create(self) -> None:
         """Store the declared schema, unless the table exists."""
         if not (self.folder / _SCHEMAS).children():
+            if self.followed:
+                self.journal.folder.create()
             self._store_schema(self.declared)
 
     def evolve(self, schema: StructType) -> None:
@@ -53,6 +71,13 @@ class DayTable:
         """All rows with their day. A table that nothing was added to yet is empty."""
         return self._reader().load(self.folder.create().uri)
 
+    def follow(self) -> DataFrame:
+        """A stream of the rows as they were appended."""
+        self.create()
+        if not self.journal.folder.exists():
+            raise ValueError(f"{self.folder.uri} was created without a journal")
+        return stream_parquet(self.spark, self.folder.uri, self.schema)
+
     def scan(
         self, start: datetime | None = None, end: datetime | None = None, strict: bool = True
     ) -> DataFrame:
@@ -91,7 +116,7 @@ class DayTable:
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows, creating the table if need be. A ``load`` that is repeated adds nothing."""
         self.create()
-        add_once(self.folder, load or unique_name(), lambda folder: self._write(rows, folder))
+        add_once(self.spark, self.folder, load or unique_name(), partial(self._write, rows))
 
     def lacking(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose ``key`` the table doesn't hold. Rows with equal keys have equal times.
@@ -116,22 +141,37 @@ class DayTable:
         change: Callable[[DataFrame], DataFrame],
         remove: Remove,
         days: Sequence[str] | None = None,
+        smaller_than: float = inf,
     ) -> None:
-        """Replace the rows of some or all days by ``change`` of them. A stop loses nothing.
+        """Replace the rows of some or all days, or of their smaller files, by ``change`` of them.
 
+        Days are done in groups, each a swap of its own, so a stop loses no row and little work.
         Files that another job appends in the meantime are neither read nor removed.
         """
-        finish_swaps(self.folder, remove)
-        old_files = [
-            f"{self.day_column}={day}/{name}"
-            for day, partition in self.partitions().items()
-            if days is None or day in days
-            for name in partition.files()
-        ]
-        paths = [(self.folder / old).uri for old in old_files if old.endswith(self.file_format)]
-        if paths:
+        self.finish_rewrites(remove)
+        for old_files in self._file_groups(days, smaller_than):
+            paths = [(self.folder / old).uri for old in old_files if old.endswith(self.file_format)]
             rows = change(self._reader().option("basePath", self.folder.uri).load(paths))
-            swap_files(self.folder, old_files, lambda folder: self._write(rows, folder), remove)
+            swap_files(self.spark, self.folder, old_files, partial(self._write, rows), remove)
+
+    def finish_rewrites(self, remove: Remove) -> None:
+        """Complete a rewrite that was stopped."""
+        finish_swaps(self.spark, self.folder, remove)
+
+    def _file_groups(self, days: Sequence[str] | None, smaller_than: float) -> Iterator[list[str]]:
+        group = []
+        for day, partition in self.partitions().items():
+            if days is None or day in days:
+                sizes = partition.files()
+                for name, size in sizes.items():
+                    if name.endswith(f".{self.file_format}") and size < smaller_than:
+                        with_checksum = sizes.keys() & {name, f".{name}.crc"}
+                        group += [f"{self.day_column}={day}/{own}" for own in with_checksum]
+            if len(group) >= FILES_PER_SWAP:
+                yield group
+                group = []
+        if group:
+            yield group
 
     def _store_schema(self, schema: StructType) -> None:
         version = len((self.folder / _SCHEMAS).children()) + 1

@@ -1,43 +1,62 @@
 """Write text files under chosen names, which Spark's text writer has no option for."""
 
 import posixpath
-from codecs import BOM_UTF8
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from eventlake.shipping import ship_library
+from eventlake.sources.lines import index_name
 from eventlake.storage import Location
 
-_BUFFER_BYTES = 1 << 16
 
-
-def write_text_files(lines: DataFrame, folder: Location) -> list[str]:
+def write_text_files(lines: DataFrame, folder: Location, label: Column | None = None) -> list[str]:
     """Write each ``line`` to its ``file_name``; a file's lines must be adjacent in one partition.
 
+    With a whole-number ``label``, each file gets an index of the places where that changes.
+
     Every task attempt fills a subfolder of its own. The names of those that succeeded are
     returned, so what a lost or speculative attempt left behind never counts.
     """
-    filesystem, root = folder.filesystem, folder.path
+    indexed = label is not None
 
-    def write(batches):
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         attempt = f"task-{TaskContext.get().taskAttemptId()}"
-        columns = ([c.to_numpy(zero_copy_only=False) for c in batch.columns] for batch in batches)
-        rows = (row for names, texts in columns for row in zip(names, texts))
-        parents = set()
-        for name, file_rows in groupby(rows, itemgetter(0)):
-            path = f"{root}/{attempt}/{name}"
-            if (parent := posixpath.dirname(path)) not in parents:
-                filesystem.create_dir(parent)
+        own, parents = folder / attempt, set()
+        for name, stretches in groupby(_stretches(batches), itemgetter(0)):
+            if (parent := posixpath.dirname(name)) not in parents:
+                (own / parent).create()
                 parents.add(parent)
-            with filesystem.open_output_stream(path, buffer_size=_BUFFER_BYTES) as file:
-                for position, (_, text) in enumerate(file_rows):
-                    # Readers drop a byte-order mark at the start of a file. Give them a spare one.
-                    file.write(BOM_UTF8 + text if position == 0 and text[:3] == BOM_UTF8 else text)
+            index = []
+            with own.filesystem.open_output_stream((own / name).path) as file:
+                for _, own_label, data in stretches:
+                    index.append((file.tell(), own_label))
+                    file.write(data)
+            if indexed:
+                (own / index_name(name)).write_json(index)
         if parents:
             yield pa.record_batch({"attempt": [attempt]})
 
-    texts = lines.selectExpr("file_name", r"binary(concat(line, '\n')) AS text")
+    ship_library(lines.sparkSession)
+    text = F.expr(r"binary(concat(line, '\n')) AS text")
+    texts = lines.select("file_name", (label if indexed else F.lit(0)).alias("label"), text)
     return [row.attempt for row in texts.mapInArrow(write, "attempt string").collect()]
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Buffer]]:
+    """The lines that share a file and a label, as one slice of the batch's own buffer."""
+    for names, labels, texts in (batch.columns for batch in batches if len(batch)):
+        texts = texts.cast(pa.large_binary())
+        _, offsets, data = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, offset=8 * texts.offset)
+        changes = pc.or_(*(pc.not_equal(column[1:], column[:-1]) for column in (names, labels)))
+        firsts = np.append(0, np.flatnonzero(changes) + 1)
+        slices = (data[a:b] for a, b in pairwise([*bounds[firsts].tolist(), int(bounds[-1])]))
+        yield from zip(names.take(firsts).to_pylist(), labels.take(firsts).to_pylist(), slices)

@@ -11,6 +11,7 @@ from eventlake.operators.conformance import is_unfit, table_rows
 from eventlake.operators.routing import table_name
 from eventlake.schemas import INGESTION_TIME, KINDS, RECEIPT_SCHEMA, REJECT_SCHEMA, EventKind
 from eventlake.session import in_parallel
+from eventlake.sinks.counters import Counters
 from eventlake.sinks.tables import DayTable
 from eventlake.storage import Location
 
@@ -27,9 +28,8 @@ class Warehouse:
 
     def table(self, kind: EventKind) -> DayTable:
         folder = self.folder / kind.table
-        return DayTable(
-            self.spark, folder, kind.schema, kind.time_field, kind.day_column, kind.cluster_by
-        )
+        layout = kind.time_field, kind.day_column, kind.cluster_by
+        return DayTable(self.spark, folder, kind.schema, *layout, followed=True)
 
     def current(self, kind: EventKind) -> EventKind:
         """``kind`` with the columns that its table has gained."""
@@ -50,6 +50,10 @@ class Warehouse:
         folder, cluster_by = self.folder / "receipts" / feed, ("publish_time",)
         return DayTable(self.spark, folder, RECEIPT_SCHEMA, "publish_time", cluster_by=cluster_by)
 
+    def counters(self, feed: str) -> Counters:
+        """How many messages of each increment of ``feed`` took each route."""
+        return Counters(self.spark, self.folder / "counters" / feed)
+
     def checkpoint(self, job: str) -> Location:
         """Where a job that fills this warehouse saves its progress, unless told otherwise."""
         return self.folder / "_checkpoints" / job

@@ -1,60 +1,48 @@
-"""Parquet files as tables and as streams, and text files as lines."""
+"""Parquet files as tables and as streams."""
 
 import posixpath
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from eventlake.session import configure
 from eventlake.storage import Location
 
-MAX_INCREMENT_BYTES = 64 << 30
+INCREMENT_BYTES = 64 << 30
+# The subfolder in which a table keeps its files as they were appended.
+JOURNAL = "_journal"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return configure(spark).read.schema(schema).parquet(path)
 
 
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark passes over those a week old."""
+    return configure(spark).readStream.schema(schema).option("maxFileAge", "3650000d")
+
+
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_increment: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_increment: int | None = None,
+    increment_bytes: int = INCREMENT_BYTES,
 ) -> DataFrame:
-    """Follow the Parquet files below a folder, or read one file, in increments of bounded size."""
-    reader = configure(spark).readStream.schema(schema).option("recursiveFileLookup", True)
+    """Follow the Parquet files below a folder, or read one file, in increments of bounded size.
+
+    A table with a journal is followed by that, so that rewritten rows don't come a second time.
+    """
+    reader = file_stream(spark, schema).option("recursiveFileLookup", True)
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
     else:
-        reader = reader.option("maxBytesPerTrigger", MAX_INCREMENT_BYTES)
+        reader = reader.option("maxBytesPerTrigger", increment_bytes)
     source = Location.of(spark, path)
     if not source.is_file():
-        return reader.parquet(source.uri)
+        journal = source / JOURNAL
+        return reader.parquet(journal.uri if journal.exists() else source.uri)
     # The file source takes folders and patterns only, so a single file is named by a pattern.
     folder, name = posixpath.split(source.uri)
     return reader.parquet(f"{folder}/{{{name}}}")
-
-
-def read_lines(spark: SparkSession, root: Location, *patterns: str) -> DataFrame:
-    """Every ``line`` of the matching files below ``root``, with ``file_name`` and ``file_bytes``.
-
-    Names are relative to ``root``. Only a line feed ends a line; blank lines are kept.
-    """
-    paths = [(root / pattern).uri for pattern in patterns]
-    return _with_files(configure(spark).read.text(paths, lineSep="\n"), root)
-
-
-def stream_lines(spark: SparkSession, root: Location, pattern: str) -> DataFrame:
-    """``read_lines`` in increments of bounded size. No file is passed over for its age."""
-    limits = {"maxBytesPerTrigger": MAX_INCREMENT_BYTES, "maxFileAge": "36500d"}
-    reader = configure(spark).readStream.options(**limits)
-    return _with_files(reader.text((root / pattern).uri, lineSep="\n"), root)
-
-
-def _with_files(text: DataFrame, root: Location) -> DataFrame:
-    prefix = urlsplit(root.uri).path.rstrip("/") + "/"
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return text.select(
-        F.substr(path, F.instr(path, prefix) + len(prefix)).alias("file_name"),
-        F.col("_metadata.file_size").alias("file_bytes"),
-        F.col("value").alias("line"),
-    )

@@ -1,5 +1,6 @@
 """The message feed: a folder of Parquet deliveries, or a Kafka topic."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,25 +9,41 @@ from pyspark.sql import functions as F
 from eventlake.functions.times import epoch_micros, instant
 from eventlake.schemas import MESSAGE_SCHEMA
 from eventlake.session import configure, spread
-from eventlake.sources.files import read_parquet, stream_parquet
+from eventlake.sources.files import INCREMENT_BYTES, read_parquet, stream_parquet
+from eventlake.storage import Location
+
+INCREMENT_MESSAGES = 50_000_000
 
 _KAFKA_SCHEME = "kafka://"
 _OFFSET_BITS = 48
 
 
+@dataclass(frozen=True)
+class Increments:
+    """The most that a job takes, and has to hold, at once: from files, and from a topic."""
+
+    file_bytes: int = INCREMENT_BYTES
+    messages: int = INCREMENT_MESSAGES
+
+
 def stream_messages(
     spark: SparkSession,
     source: str,
     since: datetime | None = None,
     files_per_increment: int | None = None,
+    increments: Increments = Increments(),
 ) -> DataFrame:
     """Deliveries from a path or from ``kafka://SERVERS/TOPIC``, published at or after ``since``."""
     if is_topic(source):
+        options = kafka_options(source, since, increments.messages)
         reader = configure(spark).readStream.format("kafka")
-        messages = from_kafka_records(reader.options(**kafka_options(source, since)).load())
+        messages = from_kafka_records(reader.options(**options).load())
     else:
-        messages = stream_parquet(spark, source, MESSAGE_SCHEMA, files_per_increment)
-        messages = spread(messages, like=read_parquet(spark, source, MESSAGE_SCHEMA))
+        limits = files_per_increment, increments.file_bytes
+        messages = stream_parquet(spark, source, MESSAGE_SCHEMA, *limits)
+        # A folder may grow to any size, so only a single file is ever dealt out by a shuffle.
+        if Location.of(spark, source).is_file():
+            messages = spread(messages, like=read_parquet(spark, source, MESSAGE_SCHEMA))
     return messages.where(F.col("publish_time") >= instant(since)) if since else messages
 
 
@@ -42,10 +59,13 @@ def split_topic(address: str) -> tuple[str, str]:
     return servers, topic
 
 
-def kafka_options(address: str, since: datetime | None = None) -> dict[str, str]:
+def kafka_options(
+    address: str, since: datetime | None = None, per_increment: int = INCREMENT_MESSAGES
+) -> dict[str, str]:
     """Options that make Spark's Kafka source start at ``since``, or at the oldest record."""
     servers, topic = split_topic(address)
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "includeHeaders": "true"}
+    options["maxOffsetsPerTrigger"] = str(per_increment)
     if since is None:
         return options | {"startingOffsets": "earliest"}
     return options | {

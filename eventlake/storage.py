@@ -50,14 +50,16 @@ class Location:
 
     def children(self) -> list[str]:
         """The sorted names directly in this folder, but for those that Spark regards as hidden."""
-        found = self.filesystem.get_file_info(fs.FileSelector(self.path, allow_not_found=True))
-        return sorted(info.base_name for info in found if info.base_name[0] not in "._")
+        return sorted(info.base_name for info in self._list() if info.base_name[0] not in "._")
 
-    def files(self) -> dict[str, int]:
-        """The relative path and the size of every file below this folder."""
-        selector = fs.FileSelector(self.path, allow_not_found=True, recursive=True)
-        found = self.filesystem.get_file_info(selector)
-        return {info.path[len(self.path) + 1 :]: info.size for info in found if info.is_file}
+    def folders(self) -> list[str]:
+        """The sorted names of all folders directly in this one."""
+        return sorted(info.base_name for info in self._list() if info.type == fs.FileType.Directory)
+
+    def files(self, recursive: bool = True) -> dict[str, int]:
+        """The relative path and the size of every file below, or directly in, this folder."""
+        prefix = len(self.path.rstrip("/")) + 1
+        return {info.path[prefix:]: info.size for info in self._list(recursive) if info.is_file}
 
     def move_to(self, target: "Location") -> None:
         self.filesystem.move(self.path, target.path)
@@ -75,6 +77,10 @@ class Location:
             target.write(json.dumps(content).encode())
         self.filesystem.move(draft, self.path)
 
+    def _list(self, recursive: bool = False) -> list[fs.FileInfo]:
+        selector = fs.FileSelector(self.path.rstrip("/"), allow_not_found=True, recursive=recursive)
+        return self.filesystem.get_file_info(selector)
+
 
 Remove = Callable[[Location], None]
 

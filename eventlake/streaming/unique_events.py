@@ -18,7 +18,8 @@ _IDENTITY_SCHEMA = "route string, event_id string, detail string, event_time tim
 def unique_events(spark: SparkSession, folder: Location) -> DayTable:
     """Whole messages with their event's identity. The folder is a feed that other jobs can read."""
     schema = StructType([*MESSAGE_SCHEMA, *StructType.fromDDL(_IDENTITY_SCHEMA)])
-    return DayTable(spark, folder, schema, "event_time", "event_day", cluster_by=("event_time",))
+    layout = "event_time", "event_day", ("event_time",)
+    return DayTable(spark, folder, schema, *layout, followed=True)
 
 
 def drop_resent(messages: DataFrame, passed: DayTable, runner: Runner) -> StreamingQuery:

@@ -21,7 +21,7 @@ from eventlake.sinks.lake import LINEAGE, lake_line
 from eventlake.sinks.tables import DayTable
 from eventlake.sources.archives import Archive, EmptyArchive
 from eventlake.sources.exports import Exports
-from eventlake.sources.messages import stream_messages
+from eventlake.sources.messages import Increments, stream_messages
 from eventlake.streaming.runner import Runner
 from tests.streams import Feed, forget_last_commit
 from tests.support import PUBLISHED, action, deliveries, frame, movement, order, utc, values
@@ -90,8 +90,8 @@ def test_a_lake_line_holds_the_whole_message_and_its_lineage(feed, outputs, runn
     feed.add(deliveries(['{"status": "overruled",' + json.dumps(sent, indent=2)[1:]]))
     streams.ingest(feed.stream(), outputs, runner).awaitTermination()
 
-    (file,) = Path(outputs.lake.root.path).glob("output/*/*")
-    assert re.fullmatch(r"order/data-20260401T1000-.+\.jsonl", f"{file.parent.name}/{file.name}")
+    (file,) = Path(outputs.lake.root.path).glob("output/*/*/*")
+    assert file.match("order/2026-04-01/data-20260401T1000-?*.jsonl")
     (line,) = file.read_text(encoding="utf-8").splitlines()
     record = json.loads(line)
     stamps = {name: record[name] for name in ("ingestion_timestamp", "_processing_timestamp")}
@@ -283,3 +283,49 @@ def test_dead_letters_are_repaired_once_and_the_rest_kept(spark, tmp_path, outpu
     reprocess(letters.stream(), outputs, runner, close_the_brace).awaitTermination()
     outcomes = values(reprocessing_outcomes(warehouse), "letter_id", "recovered")
     assert outcomes == list(enumerate([True, True, False, True, False]))
+
+
+def test_a_late_file_is_ingested_however_old_it_is(spark, feed, outputs, runner):
+    for number, age in enumerate((timedelta(), timedelta(days=400))):
+        feed.add(deliveries(ONE_OF_EACH))
+        modified = (datetime.now() - age).timestamp()
+        os.utime(max(feed.folder.iterdir()), (modified, modified))
+        streams.ingest(stream_messages(spark, feed.path), outputs, runner).awaitTermination()
+        assert counts(outputs) == times(number + 1)
+
+
+def test_a_backlog_is_taken_in_increments_of_the_chosen_size(spark, feed, outputs, runner):
+    for _ in range(3):
+        feed.add(deliveries(ONE_OF_EACH))
+    messages = stream_messages(spark, feed.path, increments=Increments(file_bytes=1))
+    query = streams.divert_invalid(messages, outputs.dead_letters, runner)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [6, 6, 6]
+
+
+def test_a_large_archive_file_is_spread_over_increments(spark, outputs, workspace):
+    line = json.dumps(order()) + "\n"
+    Path((workspace / "archive").create().path, "a.json").write_text(line * 10)
+    archive = Archive(spark, workspace / "archive", "*.json", increment_bytes=6 * len(line) + 1)
+    backfill(archive, outputs).awaitTermination()
+    assert values(outputs.warehouse.counters("backfill").read(), "num_orders") == [3, 7]
+
+
+@pytest.mark.parametrize("mode", ["every delivery", "once", "replay"])
+def test_counters_can_be_read_while_a_job_runs(spark, feed, outputs, runner, caplog, mode):
+    runner = replace(runner, every=timedelta(milliseconds=100))
+    feed.add(deliveries(ONE_OF_EACH) * 2)
+    caplog.set_level("INFO", "eventlake")
+    if mode == "replay":
+        query = streams.replay(spark, feed.path, outputs, runner, PUBLISHED, PUBLISHED)
+    else:
+        job = streams.ingest_once if mode == "once" else streams.ingest
+        query = job(feed.stream(), outputs, runner)
+    try:
+        query.processAllAvailable()
+        counters = outputs.warehouse.counters(streams.STREAM_FEED).read()
+        expected = (2, 4) if mode == "every delivery" else (1, 2)
+        assert values(counters, "num_orders", "num_errors") == [expected]
+        assert query.isActive and "num_time_fallbacks" in caplog.text
+    finally:
+        query.stop()

@@ -85,3 +85,23 @@ def test_kafka_records_become_deliveries_and_dead_letters_records(spark):
     published = as_records(letters_of(with_errors(route_messages(stamp(messages)))))
     letter = json.loads(dict(values(published, "key", "value"))[b"5"])
     assert (letter["error_type"], letter["raw_data"]) == ("ValueError", "{}")
+
+
+def test_increments_from_a_topic_are_bounded():
+    assert int(kafka_options("kafka://a:9092/events")["maxOffsetsPerTrigger"]) > 0
+    chosen = options("--increment_messages=500").increment_messages
+    assert kafka_options("kafka://a:9092/events", None, chosen)["maxOffsetsPerTrigger"] == "500"
+
+
+@pytest.mark.parametrize("pattern", ["data/*.json", "./d?ta//*.json"])
+def test_a_backfill_takes_every_matching_file_byte_for_byte(spark, tmp_path, pattern):
+    line = json.dumps(order())
+    files = {"a b+%.json": line, "_b.json": line, ".c.json": line, "mark.json": f"\ufeff{line}"}
+    (tmp_path / "in/data").mkdir(parents=True)
+    for name, text in (files | {"other.JSON": line}).items():
+        (tmp_path / "in/data" / name).write_text(text, encoding="utf-8")
+    places = [f"--source={tmp_path}/in", f"--lake={tmp_path}/lake", f"--warehouse={tmp_path}/store"]
+    outputs = launch(spark, read_options([*places, "--is_backfill", f"--path_pattern={pattern}"]))
+    assert values(outputs.warehouse.receipts("backfill").read(), "origin", "route") == [
+        (f"data/{name}", "error" if name == "mark.json" else "order") for name in sorted(files)
+    ]
