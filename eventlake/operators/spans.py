@@ -1,5 +1,6 @@
 """Find out when new rows lie in time, so that only those parts of a large table are read."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -26,7 +27,11 @@ class TimeSpans:
         per_day = rows.groupBy(F.to_date(time)).agg(
             F.min(F.unix_micros(time)).alias("first"), F.max(F.unix_micros(time)).alias("last")
         )
-        days = sorted(per_day.select("first", "last").collect())
+        return cls.over(sorted(per_day.select("first", "last").collect()))
+
+    @classmethod
+    def over(cls, days: Sequence[tuple[int, int]]) -> "TimeSpans":
+        """Spans that hold ordered, separate intervals and leave out the widest gaps."""
         widest = sorted(range(1, len(days)), key=lambda at: days[at - 1][1] - days[at][0])
         cuts = [0, *sorted(widest[: MAX_SPANS - 1]), len(days)] if days else []
         return cls(tuple((days[start][0], days[end - 1][1]) for start, end in zip(cuts, cuts[1:])))

@@ -2,8 +2,9 @@
 
 Every upsert writes a new Parquet folder and then a record that names the current folders, so
 readers always see a whole version, and a stop at any point changes nothing. A small table is
-written out in full each time. A large one takes only the changed rows, and folds them in once they
-have piled up, so an increment costs about as much as it changes.
+written out in full each time. A large one takes only the changed rows, as a new part. A part is
+folded together with all newer ones only once those have grown to its own size. So the bulk of a
+table keeps its files, parts stay few, and a row is rewritten once for each doubling of the table.
 """
 
 from collections.abc import Sequence
@@ -19,7 +20,6 @@ DELETED = "_deleted"
 
 _VERSION = "_version"
 _VERSIONS = "_versions"
-_MAX_PARTS = 16
 _VERSIONS_KEPT_FOR_READERS = 10
 
 
@@ -58,7 +58,7 @@ class KeyedTable:
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
         if len(current["parts"]) > 1:
-            rows = _newest(rows, current["key"])
+            rows = _newest(rows, current["key"]).where(~F.col(DELETED))
         return rows.drop(_VERSION, DELETED)
 
     def upsert(self, changes: DataFrame, load: str) -> bool:
@@ -76,10 +76,14 @@ class KeyedTable:
             F.lit(version).cast("bigint").alias(_VERSION),
             deleted.alias(DELETED),
         )
+        kept = self._parts_to_keep(parts)
+        parts, folded = parts[:kept], parts[kept:]
+        if folded:
+            rows = rows.unionByName(self._stored(current | {"parts": folded}))
+            rows = _newest(rows, current["key"])
         if not parts:
+            # A deletion is remembered for as long as an older part may hold its key.
             rows = rows.where(~F.col(DELETED))
-        elif len(parts) >= _MAX_PARTS or self._bytes(parts) < self.small_bytes:
-            rows, parts = _newest(rows.unionByName(self._stored(current)), current["key"]), []
         part = Workspace(self.folder)
         rows.sortWithinPartitions(*current["sort_by"]).write.parquet(part.root.uri)
         self._written[part.name] = part
@@ -106,8 +110,13 @@ class KeyedTable:
         paths = [(self.folder / part).uri for part in current["parts"]]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _bytes(self, parts: list[str]) -> int:
-        return sum(sum((self.folder / part).files().values()) for part in parts)
+    def _parts_to_keep(self, parts: list[str]) -> int:
+        """How many of the oldest parts are each larger than all that came after them."""
+        sizes = [sum((self.folder / part).files().values()) for part in parts]
+        if sum(sizes) < self.small_bytes:
+            return 0
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        return next(outgrown, len(parts))
 
     def _commit(self, current: dict) -> None:
         """Make a version current, and discard what this run wrote and no recent version uses."""
@@ -122,4 +131,4 @@ class KeyedTable:
 
 def _newest(rows: DataFrame, key: list[str]) -> DataFrame:
     newest = rows.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), _VERSION).alias("row"))
-    return newest.select("row.*").where(~F.col(DELETED))
+    return newest.select("row.*")

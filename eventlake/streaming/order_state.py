@@ -1,6 +1,9 @@
 """Each order's current state, from status events that arrive late, repeated or out of order."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +15,7 @@ from eventlake.streaming.runner import Runner
 
 _STATE = ("order_id", "status", "customer_id", "order_date", "total_amount", "arrived_at")
 _TIE_BREAKS = ("arrived_at", "total_amount", "order_date", "customer_id", "status")
+_ID_RANGES = 64
 
 
 def furthest(states: DataFrame) -> DataFrame:
@@ -24,6 +28,18 @@ def furthest(states: DataFrame) -> DataFrame:
     return winners.select("order_id", "best.*").select(*_STATE)
 
 
+def id_ranges(states: DataFrame) -> Column:
+    """A filter that scans take, and that holds for the id of every one of these orders.
+
+    Ids tend to rise with time. A range for each day of ordering therefore lets the scan of the
+    state, which is sorted by id, skip most of it, even when some events are for very old orders.
+    """
+    day = F.pmod(F.unix_date(F.to_date("order_date")), F.lit(_ID_RANGES))
+    ranges = states.groupBy(day).agg(F.min("order_id"), F.max("order_id")).collect()
+    tests = [F.col("order_id").between(first, last) for _, first, last in ranges]
+    return reduce(or_, tests, F.lit(False))
+
+
 def track_orders(
     history: DataFrame, messages: DataFrame, state: KeyedTable, runner: Runner
 ) -> StreamingQuery:
@@ -31,7 +47,7 @@ def track_orders(
 
     def upsert(rows: DataFrame, load: str) -> None:
         with cached(furthest(rows)) as arrived:
-            known = state.read(among=arrived.select("order_id"))
+            known = state.read(id_ranges(arrived), among=arrived.select("order_id"))
             state.upsert(furthest(arrived.unionByName(known)), load)
 
     past = _states(history)

@@ -4,8 +4,13 @@ import re
 
 import pytest
 
+from eventlake.maintenance.summaries import rows_of_touched_days
 from eventlake.plans import maintenance, monitoring, reports, validation
+from eventlake.plans.defaults import LAST_REFRESH
+from eventlake.schemas import ORDERS
 from eventlake.session import spread
+from eventlake.sources.exports import Exports
+from eventlake.streaming.order_state import id_ranges
 
 
 @pytest.fixture
@@ -33,7 +38,8 @@ def plan_of(spark, shop, capsys):
 )
 def test_a_message_is_parsed_once_and_in_the_jvm(plan_of, query):
     plan = plan_of(query)
-    assert plan.count("parseJson") == 1
+    # Only a message with a number that a variant can't hold is read again, for its spelling.
+    assert plan.count("parseJson") - len(re.findall(r"parseJson\(regexp_replace\(_text", plan)) == 1
     assert "Python" not in plan
 
 
@@ -77,3 +83,18 @@ def test_only_a_scan_with_few_splits_is_dealt_out(spark):
     wide = spark.range(0, 100, 1, cores)
     assert spread(wide) is wide
     assert spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores
+
+
+def test_a_refresh_pushes_the_touched_days_to_the_scan(spark, shop, plan_of):
+    touched = rows_of_touched_days(Exports(spark, shop).table(ORDERS), ORDERS, LAST_REFRESH)
+    pushed = re.search("PushedFilters: .*", plan_of(lambda *_: touched))[0]
+    assert "GreaterThanOrEqual(order_date," in pushed
+
+
+def test_an_increment_pushes_its_order_ids_to_the_scan_of_the_state(spark, shop, plan_of):
+    orders = Exports(spark, shop).table(ORDERS)
+    arrived = orders.where("to_date(order_date) IN ('2026-02-03', '2026-03-30')")
+    near = orders.where(id_ranges(arrived))
+    pushed = re.search("PushedFilters: .*", plan_of(lambda *_: near))[0]
+    assert "LessThanOrEqual(order_id," in pushed
+    assert arrived.exceptAll(near).isEmpty() and near.count() < orders.count() / 4
