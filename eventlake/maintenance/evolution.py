@@ -14,7 +14,6 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 from eventlake.functions import json_values as J
 from eventlake.monitoring.drift import each_field, is_declared, sent_fields
 from eventlake.operators.conformance import conform_lines, is_storable, table_rows
-from eventlake.operators.ordering import top_rows
 from eventlake.operators.routing import is_valid, route_messages, table_name
 from eventlake.schemas import INGESTION_TIME, ROUTES, EventKind, is_lenient, lenient_field, members
 from eventlake.session import cached, in_parallel, materialise
@@ -22,12 +21,12 @@ from eventlake.sinks.lake import LINEAGE
 from eventlake.sinks.warehouse import Warehouse
 from eventlake.storage import Remove
 
-MIN_SIGHTINGS = 3
-MAX_COLUMNS_PER_RUN = 100
+# So many new fields mean that a producer uses data as keys, which no schema should follow.
+ABSURD_COLUMNS = 10_000
 
 FIELD_KEY = ["table_name", "parent", "field"]
 
-_USABLE_NAME = r"^[A-Za-z][A-Za-z0-9_]{0,127}\z"
+_USABLE_NAME = r"^[A-Za-z][A-Za-z0-9_]*\z"
 _NARROWEST_TYPE = """
     CASE WHEN types = array('boolean') THEN 'boolean'
          WHEN types = array('integer') THEN 'bigint'
@@ -36,29 +35,29 @@ _NARROWEST_TYPE = """
 
 
 def propose_columns(
-    messages: DataFrame, kinds: Sequence[EventKind], min_sightings: int = MIN_SIGHTINGS
+    messages: DataFrame, kinds: Sequence[EventKind], min_sightings: int = 1
 ) -> DataFrame:
     """One row per field that valid messages carry and their table lacks, with a ``decision``.
 
     ``add`` comes with the narrowest ``data_type`` that holds all values seen; lists, objects and
     mixed types are kept as text. The others are ``unusable_name``, ``name_clash`` (columns ignore
-    case), ``always_null``, ``too_rare``, and ``deferred`` for what exceeds one run's limit.
+    case), ``always_null``, and ``too_rare`` if more than one sighting is asked for.
     """
     unknown = _unknown_fields(messages, kinds)
     judged = materialise(unknown.withColumn("objection", _objection(kinds, min_sightings)))
-    eligible, most_seen = judged.where("objection IS NULL"), [F.desc("n_sightings"), *FIELD_KEY]
-    chosen = top_rows(eligible, ["table_name"], most_seen, MAX_COLUMNS_PER_RUN, "place")
-    return judged.join(chosen.select(*FIELD_KEY, "place"), FIELD_KEY, "left").selectExpr(
+    return judged.selectExpr(
         *FIELD_KEY,
         "n_sightings",
-        "coalesce(objection, if(place IS NULL, 'deferred', 'add')) AS decision",
-        f"if(place IS NULL, NULL, {_NARROWEST_TYPE}) AS data_type",
+        "coalesce(objection, 'add') AS decision",
+        f"if(objection IS NULL, {_NARROWEST_TYPE}, NULL) AS data_type",
     )
 
 
-def add_columns(warehouse: Warehouse, proposals: DataFrame) -> None:
-    """Add the proposed columns. Ingestion jobs fill them from their next start on."""
-    additions = sorted(proposals.where("decision = 'add'").collect())
+def add_columns(warehouse: Warehouse, proposals: DataFrame, absurd: int = ABSURD_COLUMNS) -> None:
+    """Add all proposed columns, or raise and add none. Jobs fill them from their next start on."""
+    additions = sorted(proposals.where("decision = 'add'").take(absurd))
+    if len(additions) == absurd:
+        raise ValueError(f"{absurd} or more new columns are proposed; choose among them")
     for kind in warehouse.kinds():
         own = [addition for addition in additions if addition.table_name == kind.table]
         warehouse.table(kind).evolve(reduce(_with_field, own, kind.schema))

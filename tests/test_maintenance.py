@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.ingestion.delivery import Outputs
-from eventlake.ingestion.streams import ingest, load_tables
+from eventlake.ingestion.streams import archive_valid, ingest, load_tables
 from eventlake.maintenance import compaction, evolution
 from eventlake.maintenance.duplicates import deduplicate
 from eventlake.maintenance.merging import merge_archive, restore_from_lake
@@ -18,6 +18,7 @@ from eventlake.maintenance.small_files import compact_table
 from eventlake.maintenance.summaries import refresh_order_summary
 from eventlake.plans import maintenance as plans
 from eventlake.schemas import ACTIVITY, INVENTORY, KINDS, ORDERS
+from eventlake.sinks import tables
 from eventlake.sinks.keyed import KeyedTable
 from eventlake.sources.archives import unpack
 from eventlake.streaming.runner import Runner
@@ -79,6 +80,7 @@ def test_expiry_removes_only_old_days(warehouse, workspace):
     assert expire(table, NOW, workspace.remove, 2) == days[:2]
     assert expire(table, NOW, workspace.remove, 2) == []
     assert {day: folder.files() for day, folder in table.partitions().items()} == kept
+    assert list(table.journal.partitions()) == days[2:]
 
 
 def test_deduplication_survives_a_stop_and_keeps_the_first_stamp(warehouse, workspace):
@@ -165,7 +167,7 @@ def lake(spark, outputs):
 
 def lake_files(lake):
     root = Path(lake.root.path)
-    return {str(file.relative_to(root)) for file in root.glob("output/*/*")}
+    return {str(file.relative_to(root)) for file in root.glob("output/**/[!.]*.*")}
 
 
 @pytest.mark.parametrize(("target_bytes", "merged_files"), [(1 << 20, 1), (300, 3)])
@@ -193,8 +195,8 @@ def test_a_stopped_compaction_is_finished_by_the_next(lake, workspace):
 def test_a_faulty_merge_replaces_nothing(lake, workspace, monkeypatch):
     write = compaction.write_text_files
 
-    def write_altered(lines, folder):
-        return write(lines.withColumn("line", F.translate("line", "a", "b")), folder)
+    def write_altered(lines, folder, label):
+        return write(lines.withColumn("line", F.translate("line", "a", "b")), folder, label)
 
     monkeypatch.setattr(compaction, "write_text_files", write_altered)
     with pytest.raises(RuntimeError, match="differ"):
@@ -240,8 +242,8 @@ def test_tables_gain_fields_for_past_and_future_rows(spark, tmp_path, outputs, w
     assert values(warehouse.table(ACTIVITY).read(), "metadata.build") == [7, 7]
     assert "add" not in values(evolution.propose_columns(sent, warehouse.kinds(), 2), "decision")
 
-    tables = {kind: warehouse.table(kind).read() for kind in KINDS}
-    compared = reconcile(outputs.lake.read(), tables, since=utc("2000-01-01"))
+    stored = {kind: warehouse.table(kind).read() for kind in KINDS}
+    compared = reconcile(outputs.lake.read(), stored, since=utc("2000-01-01"))
     assert set(values(compared, "n_lake_only", "n_table_only")) == {(0, 0)}
 
 
@@ -265,3 +267,81 @@ def test_only_added_fields_are_filled(spark, data_dir, empty_shop):
         assert field.n_new_rows <= field.n_sightings
         assert field.decision == "add" or field.n_past_rows == field.n_new_rows == 0
     assert any(field.n_new_rows for field in fields) or data_dir == empty_shop
+
+
+def test_only_days_with_copies_are_rewritten_and_each_group_by_itself(
+    warehouse, workspace, monkeypatch
+):
+    monkeypatch.setattr(tables, "FILES_PER_SWAP", 1)
+    table = filled(warehouse, ACTIVITY, [action(timestamp=day) for day in (EARLY, LATE) * 2])
+    filled(warehouse, ACTIVITY, [action(timestamp=NOW), action(timestamp=NOW, user_id="u2")])
+    clean = table.partitions()["2026-03-31"].files()
+
+    with pytest.raises(OSError, match="stopped"):
+        deduplicate(table, stop)
+    assert deduplicate(table, workspace.remove) == ["2026-03-30"]
+    assert values(table.read(), "timestamp") == [EARLY, LATE, NOW, NOW]
+    assert table.partitions()["2026-03-31"].files() == clean
+
+    files = table.folder.files()
+    assert deduplicate(table, workspace.remove) == []
+    assert table.folder.files() == files
+
+
+def test_small_files_beside_a_large_one_are_merged_without_it(warehouse, workspace):
+    many = [action(timestamp=LATE, user_agent=str(3**n)) for n in range(1000)]
+    table = filled(warehouse, ACTIVITY, many)
+    (day,) = table.partitions().values()
+    large = table.data_files(day)
+    for _ in range(3):
+        filled(warehouse, ACTIVITY, [action(timestamp=LATE)])
+
+    assert compact_table(table, NOW, workspace.remove, small_bytes=10_000) == ["2026-03-30"]
+    assert large.items() < table.data_files(day).items() and len(table.data_files(day)) == 2
+    assert table.read().count() == 1003
+
+
+def test_lines_keep_their_windows_through_repeated_compaction(spark, tmp_path, outputs, workspace):
+    lake, feed = outputs.lake, Feed(spark, tmp_path, "bus_messages")
+    times = [f"2026-03-30T{hour:02d}:{hour}:30Z" for hour in range(10, 16)] + ["2026-03-29", "soon"]
+
+    def content():
+        whole, part = lake.read(), lake.read(utc("2026-03-30 10:30"), utc("2026-03-30 13:00"))
+        return [values(lines, "window_start", "line") for lines in (whole, part)]
+
+    for deliveries_so_far in (1, 2):
+        sent = [action(timestamp=time) for time in times]
+        feed.add(deliveries(sent, published=utc("2026-03-30 12:34:56")))
+        archive_valid(feed.stream(), lake, Runner(workspace / "checkpoint")).awaitTermination()
+        before = content()
+        assert len(before[1]) == 3 * deliveries_so_far
+        compaction.compact(lake, NOW, workspace.remove)
+        assert len(lake_files(lake)) == 2
+        assert content() == before
+
+
+def test_a_bounded_read_of_the_lake_lists_no_other_day(spark, outputs):
+    name = "output/order/{}/data-20260330T1000-0.jsonl"
+    files = {name.format("2026-03-30"): ["listed"], name.format("2026-03-29"): ["misfiled"]}
+    unpack(packed(spark, files), outputs.lake.root)
+    assert values(outputs.lake.read(start=LATE), "line") == ["listed"]
+
+
+def test_a_backlog_is_compacted_in_swaps_of_bounded_size(lake, workspace):
+    before = values(lake.read(), "window_start", "line")
+    merged = compaction.compact(lake, NOW, workspace.remove, group_files=8)
+    swaps = [lake.root / "_swaps" / name for name in (lake.root / "_swaps").children()]
+    sizes = [len(swap.read_json()["replaces"]) for swap in swaps if swap.path.endswith(".json")]
+    assert max(sizes) < 2 * 8 and values(merged, "n_files") == [sum(sizes)] == [20]
+    assert values(lake.read(), "window_start", "line") == before
+
+
+def test_every_usable_field_is_added_or_none(spark, warehouse):
+    fields = {f"field{n}": n for n in range(129)} | {"long" * 50: "x"}
+    sent = frame(spark, "bus_messages", deliveries([movement(**fields)]))
+    proposals = evolution.propose_columns(sent, KINDS)
+    with pytest.raises(ValueError, match="new columns"):
+        evolution.add_columns(warehouse, proposals, absurd=100)
+    assert warehouse.table(INVENTORY).schema == INVENTORY.schema
+    evolution.add_columns(warehouse, proposals)
+    assert set(warehouse.table(INVENTORY).schema.names) == {*INVENTORY.schema.names, *fields}
