@@ -5,20 +5,26 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.times import DAY, in_utc, instant
+from eventlake.functions.times import DAY, instant
 from eventlake.schemas import ACTIVITY, INVENTORY, KINDS, ORDERS
 from eventlake.sinks.warehouse import Warehouse
 
 ORDERS_HORIZON = 30 * DAY
 STOCK_HORIZON = 7 * DAY
 ENGAGEMENT_HORIZON = 7 * DAY
+COUNTED_STATUSES = ("pending", "shipped", "delivered")
 
-_COUNTED_STATUSES = ("pending", "shipped", "delivered")
+# A fixed moment, or an expression that is worked out anew whenever the result is read.
+Now = datetime | Column
 
 
-def recent(rows: DataFrame, time: str, now: datetime, horizon: timedelta) -> DataFrame:
+def horizon_start(now: Now, horizon: timedelta) -> Column:
+    return (now if isinstance(now, Column) else instant(now)) - horizon
+
+
+def recent(rows: DataFrame, time: str, now: Now, horizon: timedelta) -> DataFrame:
     """The rows from ``horizon`` before ``now`` on. There is no upper bound: future dates count."""
-    return rows.where(F.col(time) >= instant(now) - horizon)
+    return rows.where(F.col(time) >= horizon_start(now, horizon))
 
 
 def order_day() -> Column:
@@ -30,7 +36,7 @@ def order_totals() -> list[Column]:
     return [
         F.sum("total_amount").alias("total_revenue"),
         F.avg("total_amount").alias("avg_order_value"),
-        *[F.expr(f"count_if(status = '{s}') AS {s}_orders") for s in _COUNTED_STATUSES],
+        *[F.expr(f"count_if(status = '{s}') AS {s}_orders") for s in COUNTED_STATUSES],
     ]
 
 
@@ -44,35 +50,36 @@ def daily_order_figures(orders: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def daily_order_summary(orders: DataFrame, now: datetime) -> DataFrame:
+def daily_order_summary(orders: DataFrame, now: Now) -> DataFrame:
     """The daily order figures of the last 30 days, newest first."""
     figures = daily_order_figures(recent(orders, "order_date", now, ORDERS_HORIZON))
     return figures.orderBy(F.desc("order_day"))
 
 
-def stock_changes(movements: DataFrame, now: datetime) -> DataFrame:
+def stock_totals() -> list[Column]:
+    return [
+        F.sum("quantity_change").alias("net_quantity_change"),
+        F.count("*").alias("transaction_count"),
+        F.max("timestamp").alias("last_update"),
+    ]
+
+
+def stock_changes(movements: DataFrame, now: Now) -> DataFrame:
     """The net change of each product's stock at each warehouse over the last 7 days."""
-    return (
-        recent(movements, "timestamp", now, STOCK_HORIZON)
-        .groupBy("product_id", "warehouse_id")
-        .agg(
-            F.sum("quantity_change").alias("net_quantity_change"),
-            F.count("*").alias("transaction_count"),
-            F.max("timestamp").alias("last_update"),
-        )
-    )
+    lately = recent(movements, "timestamp", now, STOCK_HORIZON)
+    return lately.groupBy("product_id", "warehouse_id").agg(*stock_totals())
 
 
 def stock_fell() -> Column:
     return F.col("net_quantity_change") < 0
 
 
-def low_stock(movements: DataFrame, now: datetime) -> DataFrame:
+def low_stock(movements: DataFrame, now: Now) -> DataFrame:
     """Where stock fell over the last 7 days, steepest fall first."""
     return stock_changes(movements, now).where(stock_fell()).orderBy("net_quantity_change")
 
 
-def engagement_figures(activity: DataFrame, now: datetime, users: Column) -> DataFrame:
+def engagement_figures(activity: DataFrame, now: Now, users: Column) -> DataFrame:
     """Events and the aggregate ``users`` per day, activity and platform of the last 7 days."""
     day, platform = F.to_date("timestamp"), F.col("metadata.platform")
     return (
@@ -82,14 +89,19 @@ def engagement_figures(activity: DataFrame, now: datetime, users: Column) -> Dat
     )
 
 
-def engagement(activity: DataFrame, now: datetime) -> DataFrame:
+def engagement(activity: DataFrame, now: Now) -> DataFrame:
     """The engagement figures with exact user counts; newest day first, then most events."""
     figures = engagement_figures(activity, now, F.count_distinct("user_id"))
     return figures.orderBy(F.desc("activity_day"), F.desc("total_events"))
 
 
-def register_views(warehouse: Warehouse, now: datetime) -> None:
-    """Offer the tables and the dashboards, as they are at this moment, to ``spark.sql``."""
+def register_views(warehouse: Warehouse, now: Now | None = None) -> None:
+    """Offer the tables and the dashboards to ``spark.sql``.
+
+    Without ``now`` the dashboards roll: each query counts back from its own time. As with any table
+    of files, ``REFRESH TABLE`` makes a view see those that were added since.
+    """
+    now = F.current_timestamp() if now is None else now
     for kind in KINDS:
         warehouse.table(kind).read().createOrReplaceTempView(kind.table)
     for view, report, kind, horizon in (
@@ -97,5 +109,6 @@ def register_views(warehouse: Warehouse, now: datetime) -> None:
         ("v_inventory_low_stock", low_stock, INVENTORY, STOCK_HORIZON),
         ("v_user_engagement", engagement, ACTIVITY, ENGAGEMENT_HORIZON),
     ):
-        rows = warehouse.table(kind).scan(start=in_utc(now) - horizon)
+        first_day = F.to_date(horizon_start(now, horizon))
+        rows = warehouse.table(kind).read().where(F.col(kind.day_column) >= first_day)
         report(rows, now).createOrReplaceTempView(view)

@@ -1,7 +1,7 @@
-"""The dashboards, kept current while rows are appended to the tables.
+"""The dashboards as of a fixed moment, kept current while rows are appended to the tables.
 
 Rows arrive days late and are dated years ahead, so no watermark is set and none is dropped. The
-state holds one small entry per row of the result.
+state holds one small entry per row of the result. For a horizon that moves, see ``rolling``.
 """
 
 from datetime import datetime

@@ -4,14 +4,19 @@ from functools import partial
 
 import pytest
 
+from eventlake.functions.times import DAY
 from eventlake.ingestion.streams import load_tables
+from eventlake.maintenance.duplicates import deduplicate
+from eventlake.maintenance.small_files import compact_table
 from eventlake.monitoring import alerts, feed
 from eventlake.plans.defaults import EXPORT_TIME
-from eventlake.schemas import ORDERS
+from eventlake.reports import dashboards
+from eventlake.schemas import KINDS, ORDERS
 from eventlake.sinks.keyed import KeyedTable
 from eventlake.sinks.warehouse import Warehouse
 from eventlake.sources.exports import Exports
 from eventlake.sources.files import stream_parquet
+from eventlake.streaming import rolling
 from eventlake.streaming.carts import track_conversions
 from eventlake.streaming.dashboards import track_daily_orders, track_engagement, track_low_stock
 from eventlake.streaming.order_state import track_orders
@@ -23,6 +28,7 @@ from tests.support import (
     action,
     assert_same_rows,
     deliveries,
+    frame,
     movement,
     order,
     sql,
@@ -44,6 +50,11 @@ def as_of_export(job):
 
 JOBS = {
     "route_counters": (figures_of(alerts.route_counters, "window_start"), "bus_messages"),
+    "alert_error_rate": (figures_of(alerts.error_rate, "window_start"), "bus_messages"),
+    "alert_insert_errors": (
+        figures_of(alerts.insert_errors, "window_start", "table_name"),
+        "bus_messages",
+    ),
     "stream_events_per_window": (
         figures_of(feed.events_per_window, "route", "window_start"),
         "bus_messages",
@@ -150,3 +161,52 @@ def test_a_watermark_lets_an_alert_forget_old_minutes_but_keep_their_rows(
     query.awaitTermination()
     assert values(result.read(), "n_errors", "breach") == [(10, False), (11, True)]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_delay_percentiles_in_increments(spark, run_in_increments, result, awkward_shop):
+    job = figures_of(feed.publication_delays, "route", "publish_hour")
+    at_once = feed.publication_delays(Exports(spark, awkward_shop).messages())
+    assert_same_rows(run_in_increments(job, result, "bus_messages"), at_once)
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_daily_orders", "stream_low_stock", "user_engagement", "stream_user_sessions"]
+)
+def test_a_follower_gets_each_row_once_whatever_is_rewritten(
+    spark, workspace, result, runner, awkward_shop, name
+):
+    job, export = JOBS[name]
+    (kind,) = (kind for kind in KINDS if kind.export == export)
+    table = Warehouse(spark, workspace / "warehouse").table(kind)
+    rows = sql(awkward_shop, f"FROM {export}").to_pylist()
+
+    table.append(frame(spark, export, rows[::2]))
+    job(table.follow(), result, runner).awaitTermination()
+    table.append(frame(spark, export, rows[1::2]))
+    assert compact_table(table, EXPORT_TIME, workspace.remove)
+    assert deduplicate(table, workspace.remove)
+    job(table.follow(), result, runner).awaitTermination()
+    assert_same_rows(result.read(), stated(awkward_shop, name))
+
+
+@pytest.mark.parametrize(
+    ("figures", "report"),
+    [
+        (rolling.DAILY_ORDERS, dashboards.daily_order_summary),
+        (rolling.LOW_STOCK, dashboards.low_stock),
+        (rolling.ENGAGEMENT, dashboards.engagement),
+    ],
+)
+def test_rows_leave_a_rolling_dashboard_as_its_clock_advances(
+    spark, run_in_increments, workspace, awkward_shop, figures, report
+):
+    now, sizes = EXPORT_TIME, []
+    board = rolling.RollingDashboard(spark, workspace / "board", figures, clock=lambda: now)
+    run_in_increments(lambda rows, _, runner: board.track(rows, runner), board, figures.kind.export)
+    stored = Exports(spark, awkward_shop).table(figures.kind)
+    for now in (EXPORT_TIME, EXPORT_TIME + 2.5 * DAY, EXPORT_TIME + 40 * DAY):
+        shown, expected = board.read(), report(stored, now)
+        common = [name for name in expected.columns if name in shown.columns]
+        assert_same_rows(shown.select(common), expected.select(common))
+        sizes.append(shown.count())
+    assert sizes[0] > sizes[-1]

@@ -1,9 +1,12 @@
 """Loads, day tables, keyed tables, and the limits on what may be deleted."""
 
+import gzip
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from eventlake.plans.defaults import EXPORT_TIME
 from eventlake.reports.dashboards import register_views
@@ -12,6 +15,7 @@ from eventlake.sinks.keyed import DELETED, KeyedTable
 from eventlake.sinks.loads import add_once
 from eventlake.sinks.warehouse import Warehouse
 from eventlake.sources.exports import Exports
+from eventlake.sources.lines import list_files, read_lines
 from eventlake.storage import Location
 from tests.support import assert_same_rows, stated, utc, values
 
@@ -24,35 +28,30 @@ def writing(*names):
     return write
 
 
-def test_a_load_that_failed_while_writing_leaves_nothing_visible(workspace):
+def test_a_load_that_failed_while_writing_leaves_nothing_visible(spark, workspace):
     def fail(folder):
         writing("half")(folder)
         raise OSError("stopped")
 
     with pytest.raises(OSError, match="stopped"):
-        add_once(workspace.root, "load", fail)
+        add_once(spark, workspace.root, "load", fail)
     assert workspace.root.children() == []
-    add_once(workspace.root, "load", writing("whole"))
+    add_once(spark, workspace.root, "load", writing("whole"))
     assert workspace.root.children() == ["whole"]
 
 
-def test_a_load_that_failed_while_publishing_is_finished_not_redone(workspace, monkeypatch):
-    move = Location.move_to
-
-    def fail_on_b(source, target):
-        if target.path.endswith("/b"):
-            raise OSError("stopped")
-        move(source, target)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Location, "move_to", fail_on_b)
-        add_once(workspace.root, "load", writing("a", "b"))
-    add_once(workspace.root, "load", writing("other"))
+def test_a_load_that_failed_while_publishing_is_finished_not_redone(spark, workspace):
+    in_the_way = workspace / "b"
+    (in_the_way / "file").write_json({})
+    with pytest.raises(PythonException, match="renaming"):
+        add_once(spark, workspace.root, "load", writing("a", "b"))
+    workspace.remove(in_the_way)
+    add_once(spark, workspace.root, "load", writing("other"))
     assert workspace.root.children() == ["a", "b"]
 
 
-def test_only_the_task_attempts_that_succeeded_are_published(workspace):
-    add_once(workspace.root, "load", lambda f: writing("lost/a", "kept/b")(f) or ["kept"])
+def test_only_the_task_attempts_that_succeeded_are_published(spark, workspace):
+    add_once(spark, workspace.root, "load", lambda f: writing("lost/a", "kept/b")(f) or ["kept"])
     assert workspace.root.children() == ["b"]
 
 
@@ -123,3 +122,39 @@ def test_a_keyed_table_follows_a_dictionary(spark, workspace, small_bytes):
             stored = values(KeyedTable(spark, workspace.root).read(), "key", "value")
             assert stored == sorted(pair for pair in expected.items() if pair[1] is not None)
     assert len(workspace.root.children()) <= 12
+
+
+def test_the_bulk_of_a_keyed_table_keeps_its_files_through_many_increments(spark, workspace):
+    table, bulk = KeyedTable(spark, workspace.root, small_bytes=0), spark.range(100_000)
+    table.create(bulk.schema, ["id"])
+    table.upsert(bulk, "bulk")
+    files = set(table.read().inputFiles())
+    for step in range(20):
+        table.upsert(spark.sql(f"SELECT {step}L AS id, true AS {DELETED}"), f"load{step}")
+    assert files < set(table.read().inputFiles())
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 6
+    assert tuple(table.read().agg(F.min("id"), F.count("*")).first()) == (20, 100_000 - 20)
+
+
+def test_rows_leave_a_view_as_its_clock_advances(spark, warehouse):
+    clock = F.expr("timestamp(reflect('java.lang.System', 'getProperty', 'test.clock'))")
+    register_views(warehouse, clock)
+
+    def first_day_at(time):
+        spark._jvm.System.setProperty("test.clock", time)
+        return str(spark.sql("SELECT min(activity_day) FROM v_user_engagement").first()[0])
+
+    assert [first_day_at("2026-04-01"), first_day_at("2026-04-05")] == ["2026-03-25", "2026-03-29"]
+
+
+@pytest.mark.parametrize("split_bytes", [1, 2, 7, 1000])
+def test_text_files_are_read_byte_for_byte_wherever_they_are_split(spark, tmp_path, split_bytes):
+    lines = [b"\xef\xbb\xbfmark", b"", b"", b"a\rb\r", b"\xff", b"a longer line", b"last"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/_unended").write_bytes(b"\n".join(lines))
+    (tmp_path / "in/.ended").write_bytes(b"\n".join(lines) + b"\n")
+    (tmp_path / "in/packed.gz").write_bytes(gzip.compress(b"\n".join(lines)))
+    (tmp_path / "in/empty").write_bytes(b"")
+    root = Location.of(spark, tmp_path)
+    found = read_lines(list_files(spark, root, ["in", "absent"]), root, split_bytes)
+    assert values(found, F.col("line").cast("binary")) == sorted(lines * 3)
