@@ -26,6 +26,7 @@ from eventlake.session import materialise
 
 # When the alerts fire.
 MAX_ERRORS_PER_MINUTE = 10
+MAX_FAILED_INSERTS = 0
 MIN_ORDERS_PER_WINDOW = 1
 THROUGHPUT_WINDOW = 5 * MINUTE
 MAX_BACKLOG = 100
@@ -45,12 +46,12 @@ def error_rate(messages: DataFrame, threshold: int = MAX_ERRORS_PER_MINUTE) -> D
     return minutes.withColumn("breach", F.col("n_errors") > threshold)
 
 
-def insert_errors(messages: DataFrame) -> DataFrame:
-    """Per minute and table: the valid events, those that don't fit, and whether there are any."""
+def insert_errors(messages: DataFrame, threshold: int = MAX_FAILED_INSERTS) -> DataFrame:
+    """Per minute and table: the valid events, those that don't fit, and if those are too many."""
     inserts = conform(messages).where(is_valid()).withColumn("table_name", table_name())
     counts = F.count("*").alias("n_inserts"), F.count_if(is_unfit()).alias("n_failed")
     minutes = _per_minute(inserts, ["table_name"], *counts)
-    return minutes.withColumn("breach", F.col("n_failed") > 0)
+    return minutes.withColumn("breach", F.col("n_failed") > threshold)
 
 
 def low_throughput(

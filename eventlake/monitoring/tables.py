@@ -7,9 +7,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.times import HOUR, MINUTE, instant, micros, micros_between, window_start
+from eventlake.functions.times import (
+    HOUR,
+    MINUTE,
+    epoch_micros,
+    instant,
+    micros,
+    micros_between,
+    window_start,
+)
 from eventlake.operators.ordering import exact_percentiles
 from eventlake.schemas import ACTIVITY, INGESTION_TIME, INVENTORY, ORDERS, EventKind, members
+from eventlake.session import materialise
 
 TOTAL_TOLERANCE = 0.005
 LONGEST_SILENCE = HOUR
@@ -86,30 +95,35 @@ def ingestion_latency(tables: Mapping[EventKind, DataFrame]) -> DataFrame:
 
 def stalls(
     tables: Mapping[EventKind, DataFrame],
-    start: datetime,
     now: datetime,
+    start: datetime | None = None,
     tolerated: timedelta = LONGEST_SILENCE,
 ) -> DataFrame:
-    """The stretches since ``start``, longer than ``tolerated``, in which a table received no row.
+    """The stretches longer than ``tolerated`` in which a table received no row.
 
-    This notices a failed job from its output, where the job's own counters have fallen silent too.
-    No such stretch fits into a slot of the tolerated length, so only each slot's first and last
-    stamp are put in order.
+    Each table is watched from ``start``, or else from its first stamp; one without any has been
+    silent since the first stamp of another. This notices a failed job from its output, where the
+    job's own counters have fallen silent too. No such stretch fits into a slot of the tolerated
+    length, so only each slot's first and last stamp are put in order.
     """
-
-    def stamps(kind: EventKind) -> DataFrame:
-        ends = F.explode(F.array(instant(start), instant(now)))
-        inside = F.col(INGESTION_TIME).between(instant(start), instant(now))
-        received = tables[kind].where(inside).select(F.col(INGESTION_TIME).alias("stamp"))
-        moments = received.union(received.sparkSession.range(0, 1, 1, 1).select(ends))
-        return moments.withColumn("table_name", F.lit(kind.table))
-
-    slots = (
-        reduce(DataFrame.unionByName, map(stamps, tables))
-        .groupBy("table_name", window_start("stamp", tolerated).alias("slot"))
-        .agg(F.min("stamp").alias("silent_until"), F.max("stamp").alias("last"))
+    stamps = [
+        rows.select(F.lit(kind.table).alias("table_name"), F.col(INGESTION_TIME).alias("stamp"))
+        for kind, rows in tables.items()
+    ]
+    received = reduce(DataFrame.unionByName, stamps).where(F.col("stamp") <= instant(now))
+    if start is not None:
+        received = received.where(F.col("stamp") >= instant(start))
+    busy = received.groupBy("table_name", window_start("stamp", tolerated).alias("slot")).agg(
+        F.min("stamp").alias("silent_until"), F.max("stamp").alias("last")
     )
-    previous = F.lag("last").over(Window.partitionBy("table_name").orderBy("slot"))
+    busy = materialise(busy.drop("slot"))
+    firsts = dict(busy.groupBy("table_name").agg(F.min(F.unix_micros("silent_until"))).collect())
+    opening = epoch_micros(start) if start else min(firsts.values(), default=epoch_micros(now))
+    edges = [(kind.table, epoch_micros(now)) for kind in tables]
+    edges += [(kind.table, opening) for kind in tables if start or kind.table not in firsts]
+    moments = busy.sparkSession.createDataFrame(edges, "table_name string, at long")
+    slots = busy.union(moments.select("table_name", *[F.timestamp_micros("at")] * 2))
+    previous = F.lag("last").over(Window.partitionBy("table_name").orderBy("silent_until", "last"))
     silence = micros_between("silent_from", "silent_until")
     too_long = slots.withColumn("silent_from", previous).where(silence > micros(tolerated))
     return too_long.select(

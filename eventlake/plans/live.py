@@ -26,14 +26,20 @@ def route_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _live_figures(spark, data_dir, alerts.route_counters, "window_start")
 
 
-def alert_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each minute's invalid messages, and whether they are more than 10."""
-    return _live_figures(spark, data_dir, alerts.error_rate, "window_start")
+def alert_error_rate(
+    spark: SparkSession, data_dir: str, threshold: int = alerts.MAX_ERRORS_PER_MINUTE
+) -> DataFrame:
+    """Each minute's invalid messages, and whether they are more than ``threshold``."""
+    figures = partial(alerts.error_rate, threshold=threshold)
+    return _live_figures(spark, data_dir, figures, "window_start")
 
 
-def alert_insert_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each minute's inserts per table, and whether a valid event could not be stored."""
-    return _live_figures(spark, data_dir, alerts.insert_errors, "window_start", "table_name")
+def alert_insert_errors(
+    spark: SparkSession, data_dir: str, threshold: int = alerts.MAX_FAILED_INSERTS
+) -> DataFrame:
+    """Each minute's inserts per table, and whether more than ``threshold`` could not be stored."""
+    figures = partial(alerts.insert_errors, threshold=threshold)
+    return _live_figures(spark, data_dir, figures, "window_start", "table_name")
 
 
 def stream_events_per_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,23 @@
 """Alerts and diagnostics that look back over the feed, the dead letters and the tables."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.functions.times import WEEK
 from eventlake.monitoring import alerts, dead_letters, drift, feed, tables
 from eventlake.plans.defaults import DEAD_LETTERS_START, EXPORT_TIME, FEED_END
 from eventlake.sources.exports import Exports
 
 
 def alert_low_throughput(
-    spark: SparkSession, data_dir: str, start: datetime = EXPORT_TIME, end: datetime = FEED_END
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = EXPORT_TIME,
+    end: datetime = FEED_END,
+    threshold: int = alerts.MIN_ORDERS_PER_WINDOW,
 ) -> DataFrame:
-    """Every five-minute window of the period, and whether it passed without a valid order."""
-    return alerts.low_throughput(Exports(spark, data_dir).messages(), start, end)
+    """Every five-minute window of the period, and whether it had too few valid orders."""
+    return alerts.low_throughput(Exports(spark, data_dir).messages(), start, end, threshold)
 
 
 def alert_dlq_backlog(
@@ -22,21 +25,30 @@ def alert_dlq_backlog(
     data_dir: str,
     start: datetime = DEAD_LETTERS_START,
     end: datetime = EXPORT_TIME,
+    threshold: int = alerts.MAX_BACKLOG,
+    held_minutes: int = alerts.BACKLOG_MINUTES,
 ) -> DataFrame:
-    """Every minute's dead-letter backlog, and whether it has been above 100 for five minutes."""
-    return alerts.backlog(Exports(spark, data_dir).dead_letters(), start, end)
+    """Every minute's dead-letter backlog, and whether it has been too high for too long."""
+    letters = Exports(spark, data_dir).dead_letters()
+    return alerts.backlog(letters, start, end, threshold, held_minutes)
 
 
 def alert_stalled_ingestion(
-    spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = EXPORT_TIME,
+    start: datetime | None = None,
+    tolerated: timedelta = tables.LONGEST_SILENCE,
 ) -> DataFrame:
-    """The stretches of the last 7 days in which a table received nothing for over an hour."""
-    return tables.stalls(Exports(spark, data_dir).tables(), now - WEEK, now)
+    """Every stretch, ever or since ``start``, in which a table received nothing for too long."""
+    return tables.stalls(Exports(spark, data_dir).tables(), now, start, tolerated)
 
 
-def error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_incidents(
+    spark: SparkSession, data_dir: str, threshold: int = alerts.MAX_ERRORS_PER_MINUTE
+) -> DataFrame:
     """Spells of a high error rate, with their size and the producer most at fault."""
-    return alerts.error_incidents(Exports(spark, data_dir).messages())
+    return alerts.error_incidents(Exports(spark, data_dir).messages(), threshold)
 
 
 def dlq_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

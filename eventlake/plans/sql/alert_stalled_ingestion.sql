@@ -1,11 +1,14 @@
-WITH moments AS (
+WITH stamps AS (
   SELECT table_name, ingestion_timestamp AS moment FROM ${warehouse_rows}
-  WHERE ingestion_timestamp >= TIMESTAMPTZ '2026-03-24 18:00:00+00'
-    AND ingestion_timestamp < TIMESTAMPTZ '2026-03-31 18:00:00+00'
+  WHERE ingestion_timestamp <= TIMESTAMPTZ '2026-03-31 18:00:00+00'
+), names AS (
+  SELECT unnest(['orders', 'inventory_logs', 'user_activity']) AS table_name
+), moments AS (
+  FROM stamps
   UNION
-  SELECT table_name,
-    unnest([TIMESTAMPTZ '2026-03-24 18:00:00+00', TIMESTAMPTZ '2026-03-31 18:00:00+00'])
-  FROM unnest(['orders', 'inventory_logs', 'user_activity']) AS names(table_name)
+  SELECT table_name, TIMESTAMPTZ '2026-03-31 18:00:00+00' FROM names
+  UNION
+  SELECT table_name, (SELECT min(moment) FROM stamps) FROM names ANTI JOIN stamps USING (table_name)
 )
 SELECT table_name, lag(moment) OVER (PARTITION BY table_name ORDER BY moment) AS silent_from,
   moment AS silent_until, (epoch_us(moment) - epoch_us(silent_from)) / 6e7 AS silent_minutes,
