@@ -5,19 +5,23 @@ the morning, or an evening with half the usual orders.
 """
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.times import HOUR, MINUTE, WEEK, in_utc, instant, window_start
-from eventlake.monitoring.alerts import MAX_ERRORS_PER_MINUTE, THROUGHPUT_WINDOW, windows_between
+from eventlake.functions.times import DAY, HOUR, MINUTE, instant, window_start
+from eventlake.monitoring.alerts import MAX_ERRORS_PER_MINUTE, THROUGHPUT_WINDOW
 from eventlake.operators.routing import route_messages
 from eventlake.schemas import ERROR_ROUTE, INGESTION_TIME, ORDERS, ROUTES, EventKind
+from eventlake.session import materialise
 
-HISTORY = 8 * WEEK
 ANOMALY_SCORE = 3.5
+# A lesser departure is an anomaly too once it has lasted: when the scores of so many hours, each
+# limited to twice this, average more than this.
+LASTING_HOURS = 12
+LASTING_SCORE = 1.25
 
 
 def arrivals(
@@ -35,53 +39,59 @@ def arrivals(
     return past.unionByName(live.selectExpr("route", "publish_time AS time"))
 
 
-def score_hours(
-    arrived: DataFrame, now: datetime, end: datetime, history: timedelta = HISTORY
-) -> DataFrame:
-    """Score every route's hours up to ``end``, silent ones too, by the rhythm before ``now``.
+def score_hours(arrived: DataFrame, now: datetime, end: datetime) -> DataFrame:
+    """Score every route's hours up to ``end``, silent ones too, by all the history before ``now``.
+
+    An hour's expected count is the product of two medians, of its hour of the day and its weekday.
+    Medians keep past incidents out of what counts as normal, and so does leaving out the days on
+    which a route was silent. Nothing from the hour of ``now`` on is learnt from.
 
-    An hour's expected count is the product of three medians: of its hour of the day, its weekday,
-    and ``level``, that of the past or of the time since ``now`` as a whole. Medians keep incidents
-    out of what counts as normal, and a lasting change of volume shows in ``level`` rather than in
-    every hour. The ``score`` is the departure in robust standard deviations of the counts' square
-    roots, whose spread is the same at night as by day.
+    The ``score`` is the departure in robust standard deviations of the counts' square roots, whose
+    spread is the same at night as by day. ``level`` is the last 24 hours' events over those
+    expected, and ``lasting`` tells that the departure has gone on for hours.
     """
-    hours = _hourly(arrived, in_utc(now) - history, end)
-    is_past, root = F.col("hour") < instant(now), F.sqrt(F.col("n_events") + 3 / 8)
-    first_hour = F.expr("min(if(n_events > 0, hour, NULL))").over(Window.partitionBy("route"))
+    root, score = F.sqrt(F.col("n_events") + 3 / 8), F.col("score")
+    is_past = F.col("hour") < window_start(instant(now), HOUR)
+    that_day = Window.partitionBy("route", F.to_date("hour"))
+    teaches = is_past & (F.sum(F.when(is_past, F.col("n_events"))).over(that_day) > 0)
 
-    def typical(value: Column, by: Column) -> Column:
-        return F.coalesce(F.median(value).over(Window.partitionBy("route", by)), F.lit(1.0))
+    def typical(value: Column, default: float, *by: Column) -> Column:
+        taught = F.when(F.col("teaches"), value)
+        return F.coalesce(F.median(taught).over(Window.partitionBy("route", *by)), F.lit(default))
 
+    def of_late(value: Column | str, hours: int) -> Column:
+        in_order = Window.partitionBy("route").orderBy("hour")
+        return F.sum(value).over(in_order.rowsBetween(1 - hours, 0))
+
+    limited = F.signum(score) * F.least(F.abs(score), F.lit(2 * LASTING_SCORE))
+    drift = of_late(limited, LASTING_HOURS) / LASTING_HOURS
+    lasting = (F.signum(score) * drift > LASTING_SCORE) & (F.abs(score) > LASTING_SCORE / 2)
+    level = F.try_divide(*(of_late(name, DAY // HOUR) for name in ("n_events", "expected_events")))
     # A route has one row per hour, so these windows stay small at any volume.
     scored = (
-        hours.withColumn("first_hour", first_hour)
-        .where(~is_past | (F.col("hour") >= F.col("first_hour")))
-        .withColumn("usual", typical(F.when(is_past, root), F.hour("hour")))
-        .withColumn("weekday", typical(F.when(is_past, root / F.col("usual")), F.weekday("hour")))
-        .withColumn("scale", typical(root / F.expr("usual * weekday"), is_past))
-        .withColumn("departure", 2 * (root - F.expr("usual * weekday * scale")))
-        .withColumn("spread", F.greatest(1.4826 * typical(F.abs("departure"), is_past), F.lit(1.0)))
+        _hourly(arrived, now, end)
+        .withColumn("teaches", teaches)
+        .withColumn("usual", typical(root, (3 / 8) ** 0.5, F.hour("hour")))
+        .withColumn("usual", F.col("usual") * typical(root / F.col("usual"), 1, F.weekday("hour")))
+        .withColumn("expected_events", F.expr("greatest(round(usual * usual - 3 / 8, 9), 0)"))
+        .withColumn("departure", 2 * (root - F.col("usual")))
+        .withColumn("spread", F.greatest(1.4826 * typical(F.abs("departure"), 0), F.lit(1.0)))
         .withColumn("score", F.expr("departure / spread"))
+        .withColumns({"level": level, "lasting": lasting})
     )
-    anomaly = f"if(abs(score) > {ANOMALY_SCORE}, if(score > 0, 'spike', 'drop'), NULL)"
+    unusual = f"(abs(score) > {ANOMALY_SCORE} OR lasting)"
     return scored.selectExpr(
-        "route",
-        "hour",
-        "n_events",
-        "greatest(pow(usual * weekday * scale, 2) - 3 / 8, 0) AS expected_events",
-        "pow(scale, 2) AS level",
-        "score",
-        f"{anomaly} AS anomaly",
-        f"abs(score) > {ANOMALY_SCORE} AND NOT fixed_alert AS missed_by_fixed_alerts",
+        *("route", "hour", "n_events", "expected_events", "level", "score", "lasting"),
+        f"if({unusual}, if(score > 0, 'spike', 'drop'), NULL) AS anomaly",
+        f"{unusual} AND NOT fixed_alert AS missed_by_fixed_alerts",
     )
 
 
-def _hourly(arrived: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Per route and hour: its events, and whether a fixed alert would have fired."""
-    watched = arrived.where((F.col("time") >= instant(start)) & (F.col("time") < instant(end)))
-    counts = (
-        watched.groupBy("route", window_start("time", MINUTE).alias("minute"))
+def _hourly(arrived: DataFrame, now: datetime, end: datetime) -> DataFrame:
+    """Each route's hours from its first, or from ``now``: their events, and any fixed alert."""
+    counts = materialise(
+        arrived.where(F.col("time") < instant(end))
+        .groupBy("route", window_start("time", MINUTE).alias("minute"))
         .count()
         .groupBy("route", window_start("minute", HOUR).alias("hour"))
         .agg(
@@ -90,9 +100,16 @@ def _hourly(arrived: DataFrame, start: datetime, end: datetime) -> DataFrame:
             F.size(F.collect_set(window_start("minute", THROUGHPUT_WINDOW))).alias("busy_windows"),
         )
     )
-    every_hour = windows_between(arrived.sparkSession, start, end, HOUR).select(
-        window_start("window_start", HOUR).alias("hour"),
-        F.explode(F.lit([*ROUTES, ERROR_ROUTE])).alias("route"),
+    at_the_latest = arrived.sparkSession.range(0, 1, 1, 1).select(
+        F.explode(F.lit([*ROUTES, ERROR_ROUTE])), window_start(instant(now), HOUR)
+    )
+    onward = F.sequence(F.least(F.min("hour"), instant(end)), instant(end), F.lit(HOUR))
+    every_hour = (
+        counts.select("route", "hour")
+        .union(at_the_latest)
+        .groupBy("route")
+        .agg(F.explode(onward).alias("hour"))
+        .where(F.col("hour") < instant(end))
     )
     too_many_errors = f"route = '{ERROR_ROUTE}' AND peak > {MAX_ERRORS_PER_MINUTE}"
     too_few_orders = f"route = '{ORDERS.route}' AND busy_windows < {HOUR // THROUGHPUT_WINDOW}"

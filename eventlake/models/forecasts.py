@@ -5,17 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.times import DAY, instant
+from eventlake.functions.times import instant
 from eventlake.reports.stock import distinct_movements
 from eventlake.session import materialise
 
 LARGEST_PLAUSIBLE_SALE = 500
-HISTORY_DAYS = 56
 ACTIVE_DAYS = 28
 HALF_LIFE_DAYS = 21
 
-# Sales above this quantile of sizes are rare bulk orders; they count as if they had that size.
-_BULK_QUANTILE = 0.995
 # A weekday's factor is drawn towards 1 as if by this many units of average sales.
 _WEEKDAY_PRIOR_UNITS = 50
 
@@ -24,22 +21,20 @@ def forecast_sales(movements: DataFrame, cutoff: datetime, days: int = 7) -> Dat
     """Expected units per day from ``cutoff``, a midnight, for the products sold lately."""
     time, units = F.col("timestamp"), -F.col("quantity_change")
     plausible = F.col("quantity_change").between(-LARGEST_PLAUSIBLE_SALE, -1)
-    in_history = (time >= instant(cutoff) - HISTORY_DAYS * DAY) & (time < instant(cutoff))
+    sold = movements.where((F.col("reason") == "sale") & plausible & (time < instant(cutoff)))
     sales = materialise(
-        distinct_movements(movements.where((F.col("reason") == "sale") & plausible & in_history))
-        .groupBy("product_id", F.datediff(instant(cutoff), time).alias("age"), units.alias("size"))
-        .count()
+        distinct_movements(sold)
+        .groupBy("product_id", F.datediff(instant(cutoff), time).alias("age"))
+        .agg(F.sum(units).alias("units"))
     )
-    bulk_size = sales.agg(F.percentile("size", _BULK_QUANTILE, F.col("count"))).first()[0]
-    usual_units = F.least("size", F.lit(bulk_size)) * F.col("count")
-    by_age = dict(sales.groupBy("age").agg(F.sum(usual_units)).collect())
+    by_age = dict(sales.groupBy("age").sum("units").collect())
 
     ages = range(1, max(by_age, default=0) + 1)
     factors = _weekday_factors({age: by_age.get(age, 0.0) for age in ages})
     exposure = sum(0.5 ** (age / HALF_LIFE_DAYS) * factors[-age % 7] for age in ages) or 1.0
     products = sales.groupBy("product_id").agg(
-        F.expr(f"sum(if(age <= {ACTIVE_DAYS}, size * count, 0)) AS units_28d"),
-        (F.sum(usual_units * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)) / exposure).alias("level"),
+        F.expr(f"sum(if(age <= {ACTIVE_DAYS}, units, 0)) AS units_28d"),
+        (F.expr(f"sum(units * pow(0.5, age / {HALF_LIFE_DAYS}))") / exposure).alias("level"),
     )
     ahead = F.posexplode(F.lit([factors[day % 7] for day in range(days)])).alias("ahead", "factor")
     product_days = products.where("units_28d > 0").select("*", ahead)

@@ -1,7 +1,7 @@
 """Each user's chance of ordering in the coming week, by logistic regression.
 
-The model is trained by stepping back in time: it sees users as they were one and two weeks before
-the cutoff, and learns who ordered in the week that followed.
+The model is trained by stepping back in time: it sees users as they were in each of some weeks
+before the cutoff, and learns who ordered in the week that followed.
 """
 
 from datetime import datetime
@@ -25,16 +25,26 @@ _FEATURES = (
     "sum(if(day BETWEEN 0 AND 34, carts, 0))",
     "sum(if(day BETWEEN 0 AND 6, orders, 0))",
     "sum(if(day BETWEEN 0 AND 34, orders, 0))",
-    "least(min(if(events > 0 AND day >= 0, day, NULL)), 35)",
-    "least(min(if(orders > 0 AND day >= 0, day, NULL)), 35)",
+    "count_if(events > 0 AND day >= 0)",
+    "sum(if(day >= 0, carts, 0))",
+    "sum(if(day >= 0, orders, 0))",
+    "max(if(day >= 0, day, 0))",
+    "min(if(events > 0 AND day >= 0, day, NULL))",
+    "coalesce(min(if(orders > 0 AND day >= 0, day, NULL)), max(if(day >= 0, day + 1, 0)))",
 )
 
 
-def order_propensity(activity: DataFrame, orders: DataFrame, cutoff: datetime) -> DataFrame:
-    """One row per user seen before ``cutoff``: last activity, orders so far, and probability."""
+def order_propensity(
+    activity: DataFrame, orders: DataFrame, cutoff: datetime, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
+    """One row per user seen before ``cutoff``: last activity, orders so far, and probability.
+
+    Features cover a user's whole history. ``training_weeks`` bounds only the labelled examples, of
+    which there is one per user and week.
+    """
     snapshots = materialise(
         _user_days(activity, orders, cutoff)
-        .withColumn("weeks_back", F.explode(F.lit(list(range(TRAINING_WEEKS + 1)))))
+        .withColumn("weeks_back", F.explode(F.lit(list(range(training_weeks + 1)))))
         .withColumn("day", F.expr("age - 7 * weeks_back"))
         .groupBy("user_id", "weeks_back")
         .agg(

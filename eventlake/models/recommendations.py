@@ -1,24 +1,24 @@
-"""Suggest products from what customers bought next to the ones that a customer has.
+"""Suggest products from what else the buyers of a customer's products have bought.
 
-The model is a set of association rules. Each customer's first purchases are read as a sequence, and
-products that stand close together in it vote for each other. A rule "A suggests B" holds if B has a
-minimum share of A's votes. Training and scoring are therefore linear in the purchases, whatever a
-single customer or product amounts to: a product that goes with everything suggests nothing.
+The model counts exactly how many customers bought each two products. Every shared buyer beyond the
+first is evidence, weighed against how common the two products are anyway. A customer's products
+then vote for their neighbours. The work grows with the pairs that have two or more buyers.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import instant
+from eventlake.operators.baskets import recurring_pairs
 from eventlake.operators.ordering import top_rows, with_running_total
 from eventlake.session import materialise
 
-CONTEXT_WIDTH = 6
-MIN_CONFIDENCE = 0.02
-
-_PURCHASES_PER_SEQUENCE = 10_000
+# Added to each product's buyers, so that a coincidence between two rare ones counts for little.
+_PRIOR_BUYERS = 50
+# Every customer asks for the first places of the bestseller list, so those are broadcast.
+_COMMON_PLACES = 10_000
 _RANKING_BUCKETS = 64
 _POPULARITY_WEIGHT = 1e-3
 
@@ -30,15 +30,13 @@ def recommend(orders: DataFrame, cutoff: datetime, suggestions: int = 10) -> Dat
     """
     purchases = materialise(
         orders.where(F.col("order_date") < instant(cutoff))
-        .select("customer_id", "order_date", F.explode("items.product_id").alias("product_id"))
+        .select("customer_id", F.explode("items.product_id").alias("product_id"))
         .where("product_id IS NOT NULL")
-        .groupBy("customer_id", "product_id")
-        .agg(F.min("order_date").alias("first_bought"))
+        .distinct()
     )
     customers = purchases.groupBy("customer_id").agg(F.count("*").alias("n_bought"))
-    rules = _rules(purchases.join(customers, "customer_id"))
-    votes = purchases.join(rules, "product_id").selectExpr(
-        "customer_id", "neighbour AS product_id", "confidence AS score"
+    votes = purchases.join(_neighbours(purchases), "product_id").selectExpr(
+        "customer_id", "neighbour AS product_id", "affinity AS score"
     )
     scores = (
         votes.unionByName(_bestsellers(purchases, customers, suggestions))
@@ -52,24 +50,13 @@ def recommend(orders: DataFrame, cutoff: datetime, suggestions: int = 10) -> Dat
     return best.select("customer_id", "rec_rank", "product_id", "score")
 
 
-def _rules(purchases: DataFrame) -> DataFrame:
-    """The neighbours that each product suggests, with their share of its votes as confidence."""
-    strand = F.expr(f"pmod(xxhash64(product_id), ceil(n_bought / {_PURCHASES_PER_SEQUENCE}))")
-    sequence = Window.partitionBy("customer_id", strand).orderBy(
-        "first_bought", F.xxhash64("customer_id", "product_id")
-    )
-    following = [F.lead("product_id", n).over(sequence) for n in range(1, CONTEXT_WIDTH + 1)]
-    votes = (
-        purchases.select("product_id", F.array(*following).alias("following"))
-        .select("product_id", F.explode("following").alias("other"))
-        .where("other IS NOT NULL")
-        .selectExpr("stack(2, product_id, other, other, product_id) AS (product_id, neighbour)")
-        .groupBy("product_id", "neighbour")
-        .count()
+def _neighbours(purchases: DataFrame) -> DataFrame:
+    """Each product's neighbours, with the damped cosine of their sets of buyers as ``affinity``."""
+    pairs = recurring_pairs(purchases.selectExpr("customer_id AS order_id", "product_id"))
+    return pairs.selectExpr(
+        "stack(2, product_a, product_b, product_b, product_a) AS (product_id, neighbour)",
+        f"(n_both - 1) / sqrt(n_a + {_PRIOR_BUYERS}) / sqrt(n_b + {_PRIOR_BUYERS}) AS affinity",
     )
-    totals = votes.groupBy("product_id").agg(F.sum("count").alias("total"))
-    rules = votes.join(totals, "product_id").withColumn("confidence", F.expr("count / total"))
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
 
 
 def _bestsellers(purchases: DataFrame, customers: DataFrame, suggestions: int) -> DataFrame:
@@ -80,7 +67,10 @@ def _bestsellers(purchases: DataFrame, customers: DataFrame, suggestions: int) -
         "*", "1L AS one", f"struct(-buyers, pmod(hash(product_id), {_RANKING_BUCKETS})) AS tier"
     )
     ranked = with_running_total(tiers, [], "tier", "product_id", "one", "place")
+    ranked = materialise(ranked.select("place", "product_id", "buyers"))
     places = f"explode(sequence(1L, n_bought + {suggestions})) AS place"
+    asked, is_common = customers.selectExpr("customer_id", places), F.col("place") <= _COMMON_PLACES
+    common = asked.join(F.broadcast(ranked.where(is_common)), "place")
+    offers = common.union(asked.where(~is_common).join(ranked, "place"))
     score = _POPULARITY_WEIGHT * F.expr("buyers / (buyers + 1)")
-    offers = customers.selectExpr("customer_id", places).join(ranked, "place")
     return offers.select("customer_id", "product_id", score.alias("score"))

@@ -25,11 +25,14 @@ def forecast_product_sales(
 
 
 def predict_next_order(
-    spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = FORECAST_CUTOFF,
+    training_weeks: int = propensity.TRAINING_WEEKS,
 ) -> DataFrame:
     """Each known user's chance of ordering in the week from ``cutoff``."""
-    exports = Exports(spark, data_dir)
-    return propensity.order_propensity(exports.table(ACTIVITY), exports.table(ORDERS), cutoff)
+    activity, orders = map(Exports(spark, data_dir).table, (ACTIVITY, ORDERS))
+    return propensity.order_propensity(activity, orders, cutoff, training_weeks)
 
 
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,19 @@ from eventlake.plans.defaults import FORECAST_CUTOFF, RECOMMENDATION_CUTOFF
 from eventlake.plans.statements import statement
 from eventlake.schemas import ACTIVITY, INVENTORY, ORDERS
 from eventlake.sources.exports import Exports
-from tests.support import assert_same_rows, records, sql, stated, utc, values
+from tests.support import (
+    action,
+    assert_same_rows,
+    frame,
+    item,
+    movement,
+    order,
+    records,
+    sql,
+    stated,
+    utc,
+    values,
+)
 
 
 def baskets(data_dir, relation):
@@ -129,27 +141,98 @@ def test_rows_after_the_cutoff_have_no_influence(spark, shop, model, kinds):
     assert_same_rows(model(*whole, FORECAST_CUTOFF), model(*past, FORECAST_CUTOFF))
 
 
-def test_anomalies_are_departures_from_the_weekly_rhythm(spark):
-    now = utc("2026-03-28")
-    planted = {("error", now + 4 * HOUR): 40, ("order", now + 19 * HOUR): 24}
+NOW = utc("2026-03-28")
+
+
+def usual_count(route, hour):
+    by_day, by_night = {"error": (30, 1), "order": (60, 13), "inventory": (9, 6)}[route]
+    return (by_day if 8 <= hour.hour < 22 else by_night) * (2 if hour.weekday() == 5 else 1)
 
-    def usual(route, hour):
-        by_day, by_night = {"error": (30, 1), "order": (60, 13)}[route]
-        return (by_day if 8 <= hour.hour < 22 else by_night) * (2 if hour.weekday() == 5 else 1)
 
+def scored_traffic(spark, count_of, days=21):
     rows = [
         (route, hour + timedelta(hours=n / count))
-        for route in ("error", "order")
-        for hour in (now + number * HOUR for number in range(-21 * 24, 24))
-        for count in [planted.get((route, hour), usual(route, hour))]
+        for route in ("error", "order", "inventory")
+        for hour in (NOW + number * HOUR for number in range(-days * 24, 24))
+        for count in [count_of(route, hour)]
         for n in range(count)
     ]
-    arrived = spark.createDataFrame(rows, "route string, time timestamp")
-    flagged = score_hours(arrived, now, now + DAY).where("anomaly IS NOT NULL")
+    return score_hours(spark.createDataFrame(rows, "route string, time timestamp"), NOW, NOW + DAY)
+
+
+def test_anomalies_are_departures_from_the_weekly_rhythm(spark):
+    planted = {("error", NOW + 4 * HOUR): 40, ("order", NOW + 19 * HOUR): 24}
+    scored = scored_traffic(spark, lambda *key: planted.get(key, usual_count(*key)))
+    flagged = scored.where("anomaly IS NOT NULL")
     assert values(flagged, "route", "hour", "anomaly", "missed_by_fixed_alerts") == [
-        ("error", now + 4 * HOUR, "spike", True),
-        ("order", now + 19 * HOUR, "drop", True),
+        ("error", NOW + 4 * HOUR, "spike", True),
+        ("order", NOW + 19 * HOUR, "drop", True),
+    ]
+
+
+def changed_by(factors):
+    def count_of(route, hour):
+        return int(usual_count(route, hour) * (factors.get(route, 1) if hour >= NOW else 1))
+
+    return count_of
+
+
+def test_an_incident_that_lasts_all_day_is_flagged_and_not_learnt(spark):
+    scored = scored_traffic(spark, changed_by({"error": 30, "order": 1 / 8, "inventory": 0}))
+    flagged = Counter(values(scored.where("anomaly IS NOT NULL"), "route", "anomaly"))
+    assert flagged == {("error", "spike"): 24, ("order", "drop"): 24, ("inventory", "drop"): 24}
+    expectation = ("route", "hour", "expected_events")
+    assert values(scored, *expectation) == values(scored_traffic(spark, usual_count), *expectation)
+
+
+def test_a_slight_shift_is_flagged_once_it_has_lasted(spark):
+    flagged = scored_traffic(spark, changed_by({"order": 0.8})).where("anomaly IS NOT NULL")
+    assert set(values(flagged, "route", "anomaly", "lasting")) == {("order", "drop", True)}
+    assert all(abs(score) < 3.5 for score in values(flagged, "score"))
+
+
+def test_traffic_is_learnt_from_all_history(spark):
+    scored = scored_traffic(spark, lambda _, hour: 1 + (hour < NOW - 60 * DAY), days=140)
+    today = scored.where((F.col("hour") >= NOW) & (F.col("route") == "order"))
+    assert set(values(today, "expected_events")) == {2}
+
+
+def test_old_and_large_sales_count_in_the_forecast(spark):
+    def forecast(*sales):
+        rows = [
+            movement(inventory_id=f"m{n}", quantity_change=-units, timestamp=FORECAST_CUTOFF - ago)
+            for n, (ago, units) in enumerate([(DAY, 1)] * 300 + [*sales])
+        ]
+        days = forecast_sales(frame(spark, "inventory_logs", rows), FORECAST_CUTOFF)
+        return sum(values(days, "forecast_units"))
+
+    assert forecast((71 * DAY, 2)) > forecast((71 * DAY, 1))
+    assert forecast((DAY, 500)) > forecast((DAY, 400))
+
+
+def test_history_of_any_age_counts_in_the_propensity(spark):
+    users = [f"u{n}" for n in range(40)]
+    activity = [action(user_id=user, timestamp=FORECAST_CUTOFF - 300 * DAY) for user in users]
+    placed = [(user, 200) for user in users[:20]] + [(user, 3) for user in users[1:20]]
+    orders = [
+        order(order_id=f"{user}-{age}", customer_id=user, order_date=FORECAST_CUTOFF - age * DAY)
+        for user, age in placed
+    ]
+    tables = frame(spark, "user_activity", activity), frame(spark, "order_events", orders)
+    scored = order_propensity(*tables, FORECAST_CUTOFF, training_weeks=1)
+    chances = dict(values(scored, "user_id", "probability"))
+    assert chances["u0"] > 0.5 > chances["u39"]
+
+
+def test_products_bought_together_suggest_each_other_however_large_the_basket(spark):
+    basket = [f"p{n:02d}" for n in range(60)]
+    bought = {"a": basket, "b": basket, "c": basket[:1]} | {f"x{n}": ["other"] for n in range(9)}
+    rows = [
+        order(customer_id=customer, order_date=NOW, items=[item(product_id=p) for p in products])
+        for customer, products in bought.items()
     ]
+    suggested = recommend(frame(spark, "order_events", rows), NOW + DAY, suggestions=59)
+    assert values(suggested.where("customer_id = 'c'"), "product_id") == basket[1:]
 
 
 def test_every_hour_of_the_feed_is_scored(spark, data_dir):
