@@ -9,6 +9,12 @@ from tests.awkward_shop import awkward_tables
 from tests.support import write_data_folder
 
 
+def given_data(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -32,12 +38,12 @@ def workspace(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def shop():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return given_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
