@@ -27,7 +27,6 @@ from eventlake.operators.components import least_connected
 from eventlake.session import broadcast_if_small, materialise
 from eventlake.storage import unique_name
 
-BAND_REGISTERS = 8
 TILE_SHINGLES = 1 << 18
 # What a node adds to a tile besides its shingles, which bounds the nodes in a tile as well.
 _NODE_WEIGHT = 256
@@ -37,7 +36,7 @@ _COLUMNS_PER_PRODUCT = 4096
 def near_duplicate_classes(
     documents: DataFrame,
     *,
-    threshold: float = 0.85,
+    threshold: float = 0.8,
     shingle_words: int = 5,
     miss_rate: float = 3e-6,
     tile_shingles: int = TILE_SHINGLES,
@@ -59,18 +58,18 @@ def near_duplicate_classes(
     if not 0.5 <= threshold < 1:
         raise ValueError("threshold must be at least 0.5 and below 1")
     least = Fraction(str(threshold)).limit_denominator(10_000)
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**BAND_REGISTERS)))
+    bands, per_band = _banding(threshold, miss_rate)
     texts = documents.select("doc_id", text_of().alias("text"), _digest().alias("digest"))
-    sketcher = partial(_sketches, width=shingle_words, size=bands * BAND_REGISTERS)
+    sketcher = partial(_sketches, width=shingle_words, size=bands * per_band)
     rows = with_fields(texts, [F.col("text")], sketcher, "n_shingles long, registers binary")
     rows = materialise(rows.drop("text"))
     by_text = rows.where("n_shingles > 0").groupBy("digest", "n_shingles", "registers")
     nodes = by_text.agg(F.min("doc_id").alias("doc_id"))
     nodes = materialise(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    followers = _followers(nodes, bands)
+    followers = _followers(nodes, bands, per_band)
     sets = _shingle_sets(texts, nodes, followers, shingle_words)
-    likely = _likely_pairs(followers, nodes, threshold, bands * BAND_REGISTERS)
+    likely = _likely_pairs(followers, nodes, threshold, bands * per_band)
     by_leaders = least_connected(_confirmed(likely, sets, least))
     contenders = _contenders(_unsettled(followers, by_leaders), sets, least)
     by_tiles = least_connected(_tile_links(contenders, sets, least, tile_shingles))
@@ -104,6 +103,15 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     return single.union(repeated.dropDuplicates(identity)).drop(digest)
 
 
+def _banding(threshold: float, miss_rate: float) -> tuple[int, int]:
+    """The bands, and the registers in each, so that a pair at the threshold shares one in four.
+
+    With fewer than six registers, unrelated texts would share bands by chance.
+    """
+    per_band = min(max(int(math.log(1 / 4, threshold)), 6), 8)
+    return math.ceil(math.log(miss_rate, 1 - threshold**per_band)), per_band
+
+
 def _digest() -> Column:
     return F.unhex(F.substring(F.sha2(text_of(), 256), 1, 32))
 
@@ -135,13 +143,13 @@ def _sketches(texts: pa.Array, width: int, size: int) -> Fields:
     return {"n_shingles": np.diff(bounds), "registers": packed}
 
 
-def _followers(nodes: DataFrame, bands: int) -> DataFrame:
+def _followers(nodes: DataFrame, bands: int, per_band: int) -> DataFrame:
     """Each ``bucket``'s ``leader`` with every other ``node`` in it.
 
     The leader is the node with the most company over all its buckets. In a group of edited copies
     that is the one nearest the original, which links to the most others.
     """
-    parts = [F.substring("registers", 1 + n * BAND_REGISTERS, BAND_REGISTERS) for n in range(bands)]
+    parts = [F.substring("registers", 1 + n * per_band, per_band) for n in range(bands)]
     keys = F.array(*(F.xxhash64(F.lit(n), part) for n, part in enumerate(parts)))
     entries = nodes.select("node", F.explode(keys).alias("bucket"))
     members = entries.join(entries.groupBy("bucket").count().where("count > 1"), "bucket")

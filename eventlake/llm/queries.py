@@ -50,7 +50,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates: five-word shingles, similarity 0.85 or more."""
-    return near_duplicate_classes(_documents(spark, data_dir)).drop("digest")
+    return near_duplicate_classes(_documents(spark, data_dir), threshold=0.85).drop("digest")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,8 +76,8 @@ def test_no_link_is_lost_in_crowds_chains_and_templates(spark, percent, tile_shi
 
 def test_one_whole_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     numbered = [f"w{n}" for n in range(300)]
-    at_threshold = [(1, " ".join(numbered[:104])), (2, " ".join(numbered[:89]))]
-    just_below = [(3, " ".join(numbered[150:254])), (4, " ".join(numbered[150:234]))]
+    at_threshold = [(1, " ".join(numbered[:104])), (2, " ".join(numbered[:84]))]
+    just_below = [(3, " ".join(numbered[150:254])), (4, " ".join(numbered[150:233]))]
     repeated = [(5, prose(5, 30)), (5, prose(5, 30)), (None, prose(5, 30))]
     alone = [(None, prose(6, 30)), (7, None), (8, None), (9, "")]
     documents = frame(spark, "documents", at_threshold + just_below + repeated + alone)
