@@ -29,7 +29,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each class of near duplicates, and one of any repeated rows.
+    """Keep the least id of each class of near duplicates at 0.8, and one of any repeated rows.
 
     A null id stays only if its class has no other. Wordless texts are nobody's duplicates.
     """
