@@ -17,6 +17,7 @@ PARSED = "_parsed"
 ABRIDGED = "_abridged"
 TEXT = "cast(data AS string)"
 
+_JSON = "_json"
 _LONG_STRINGS = "_long_strings"
 _SPELT = "_spelt"
 # Precedes a number's text in ``_SPELT``. No message holds its own hash.
@@ -25,7 +26,7 @@ _NUMBER_MARK = "concat(xxhash64(data), '#')"
 _PLAIN_DECIMAL = r"^-?\d+(\.\d+)?\z"
 _WHOLE_DECIMAL = r"^(-?\d+)(\.0+)?\z"
 # Of a number with an exponent or with very many digits, a variant may lose the value or the kind.
-_INEXACT_NUMBER = r"\d(?:\d{18}|[eE][-+]?\d++\s*+[,\]}])"
+_INEXACT_NUMBER = r"[:,\[]\s*+-?+\d(?:\d{18}|\d*+(?:\.\d{19}|\.?+\d*+[eE]))"
 _NEXT_NUMBER = rf'\G((?:{limits.STRING}|[^-\d"]++)*+)([-+.\deE]++)'
 
 _SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
@@ -52,30 +53,27 @@ def parse_json(messages: DataFrame) -> DataFrame:
     as the first element of a list whose second is the text's own hash. The hash is only found in
     its place if the text was exactly one value.
 
-    A text beyond the parser's limits is ``ABRIDGED`` first. One with numbers that a variant can't
-    hold is parsed again with those as strings, for jobs that ask for their ``spelling``.
+    A text beyond the parser's limits is ``ABRIDGED`` first.
     """
     seal = "concat(',', xxhash64(data))"
     short = f"if({ABRIDGED}, {limits.without_long_strings('_text')}, _text)"
-    flat = f"if({ABRIDGED}, {limits.flattened('_text', seal)}, concat(_text, {seal}))"
-    parsable = f"if({ABRIDGED}, {limits.without_long_numbers('_text')}, _text)"
+    long_strings = f"if({ABRIDGED}, {limits.long_strings('_text')}, NULL)"
+    flat = f"if({ABRIDGED}, {limits.flattened('_short', seal)}, concat(_short, {seal}))"
+    parsable = f"if({ABRIDGED}, {limits.without_long_numbers(_JSON)}, {_JSON})"
     intact = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(data)"
-    as_strings = f"""concat('$1"', {_NUMBER_MARK}, '$2"')"""
-    spelt = f"try_parse_json(regexp_replace(_text, {quoted(_NEXT_NUMBER)}, {as_strings}))"
-    steps = [
-        {"_text": f"if(is_valid_utf8({TEXT}), {_whole_characters()}, NULL)"},
-        {ABRIDGED: limits.exceeds_limits("_text")},
-        {"_text": short, _LONG_STRINGS: f"if({ABRIDGED}, {limits.long_strings('_text')}, NULL)"},
-        {"_text": f"concat('[', {flat}, ']')"},
-        {"_sealed": f"try_parse_json({parsable})"},
-        {
-            PARSED: f"if({intact}, _sealed, NULL)",
-            _SPELT: f"if(_text RLIKE {quoted(_INEXACT_NUMBER)} AND {intact}, {spelt}, NULL)",
-        },
-    ]
-    for step in steps:
-        messages = messages.withColumns({name: F.expr(value) for name, value in step.items()})
-    return messages.drop("_text", "_sealed")
+    return (
+        messages.selectExpr("*", f"if(is_valid_utf8({TEXT}), {_whole_characters()}, NULL) AS _text")
+        .selectExpr("*", f"{limits.exceeds_limits('_text')} AS {ABRIDGED}")
+        .selectExpr("*", f"{short} AS _short", f"{long_strings} AS {_LONG_STRINGS}")
+        .selectExpr("* EXCEPT (_text, _short)", f"concat('[', {flat}, ']') AS {_JSON}")
+        .selectExpr("*", f"try_parse_json({parsable}) AS _sealed")
+        .selectExpr("* EXCEPT (_sealed)", f"if({intact}, _sealed, NULL) AS {PARSED}")
+    )
+
+
+def with_spellings(parsed: DataFrame, needed: str) -> DataFrame:
+    """Prepare ``spelling`` for the messages in which it is ``needed``."""
+    return parsed.withColumn(_SPELT, F.expr(f"if({needed}, {_with_numbers_as_text()}, NULL)"))
 
 
 def quoted(text: str) -> str:
@@ -202,7 +200,7 @@ def as_long(value: str, spelt: str) -> str:
 
 def in_full(text: str) -> str:
     """A string of the parsed message, or the long one that it stands in for."""
-    return f"if({ABRIDGED}, coalesce(try_element_at({_LONG_STRINGS}, {text}), {text}), {text})"
+    return f"coalesce(try_element_at({_LONG_STRINGS}, {text}), {text})"
 
 
 def unless_abridged(text: str) -> str:
@@ -213,12 +211,16 @@ def unless_abridged(text: str) -> str:
 def rewritten(*keys: str, without: Iterable[str] = ()) -> str:
     """The object that ``keys`` lead to as compact JSON: each key once, and numbers exact."""
     path = "".join(f".{key}" for key in keys)
-    fields = f"try_variant_get(coalesce({_SPELT}, {PARSED}), '$[0]{path}', 'map<string, variant>')"
-    if without:
-        fields = f"map_filter({fields}, (name, _) -> name NOT IN ({listed(without)}))"
+
+    def as_json(message: str) -> str:
+        fields = f"try_variant_get({message}, '$[0]{path}', 'map<string, variant>')"
+        if without:
+            fields = f"map_filter({fields}, (name, _) -> name NOT IN ({listed(without)}))"
+        return f"to_json({fields})"
+
     marked = f"""concat('"', {_NUMBER_MARK}, '([^"]*)"')"""
-    json = f"to_json({fields})"
-    return f"if({_SPELT} IS NULL, {json}, regexp_replace({json}, {marked}, '$1'))"
+    exact = f"regexp_replace({as_json(_with_numbers_as_text())}, {marked}, '$1')"
+    return f"coalesce({exact}, {as_json(PARSED)})"
 
 
 def on_one_line() -> str:
@@ -240,7 +242,14 @@ def with_members(json_object: str, *members: str) -> str:
     return f"concat({unclosed}, concat_ws('', {', '.join(members)}), '}}')"
 
 
+def _with_numbers_as_text() -> str:
+    """The message parsed again, with marked strings for numbers; null if none needs that."""
+    as_strings = f"""concat('$1"', {_NUMBER_MARK}, '$2"')"""
+    parsed = f"try_parse_json(regexp_replace({_JSON}, {quoted(_NEXT_NUMBER)}, {as_strings}))"
+    return f"if({PARSED} IS NOT NULL AND {_JSON} RLIKE {quoted(_INEXACT_NUMBER)}, {parsed}, NULL)"
+
+
 def _whole_characters() -> str:
     """The text, with the replacement character for each escaped half of a surrogate pair."""
     mended = f"regexp_replace({TEXT}, {quoted(_LONE_SURROGATE)}, '$1\N{REPLACEMENT CHARACTER}')"
-    return rf"if(contains({TEXT}, r'\u'), {mended}, {TEXT})"
+    return rf"if({TEXT} RLIKE r'\\u[dD]', {mended}, {TEXT})"

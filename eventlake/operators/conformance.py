@@ -31,13 +31,15 @@ def conform(messages: DataFrame, kinds: Sequence[EventKind] = KINDS) -> DataFram
     row, and ``bad_field``, the first field of a valid event that doesn't fit. ``kinds`` carries the
     schemas of tables that have gained columns.
     """
-    events, rows = route_messages(messages), []
+    events, rows, inexact = route_messages(messages), [], []
     for kind in kinds:
         sent = SENT
         if kind not in KINDS:
             sent = f"{SENT}_{kind.route}"
             events = events.selectExpr("*", _for(kind, J.at(as_type=J.outline(kind.schema)), sent))
         rows.append(_for(kind, typed(sent, kind.schema), kind.route))
+        inexact.append((f"route = '{kind.route}'", _has_double_for_long(sent, kind.schema)))
+    events = J.with_spellings(events, J.first_of(inexact))
     bad_field = J.first_of((f"route = '{kind.route}'", _first_unfit(kind)) for kind in kinds)
     events = events.selectExpr("*", *rows).selectExpr("*", f"{bad_field} AS bad_field")
     return computed_once(events, "bad_field")
@@ -111,6 +113,17 @@ def typed(sent: str, data_type: DataType, *steps: str, lenient: bool = False) ->
     return _SCALAR_READERS[data_type.simpleString()](sent)
 
 
+def _has_double_for_long(sent: str, data_type: DataType) -> str:
+    """Whether a value in outline holds a double in a place for a whole number."""
+    if isinstance(data_type, LongType):
+        return f"schema_of_variant({sent}) = 'DOUBLE'"
+    if isinstance(data_type, ArrayType):
+        return f"exists({sent}, item -> {_has_double_for_long('item', data_type.elementType)})"
+    tests = [_has_double_for_long(f"{sent}.`{f.name}`", f.dataType) for f in members(data_type)]
+    tests = [(test, "true") for test in tests if test != "false"]
+    return J.first_of(tests) if tests else "false"
+
+
 def _for(kind: EventKind, value: str, name: str) -> str:
     return f"if(route = '{kind.route}', {value}, NULL) AS `{name}`"
 

@@ -73,7 +73,7 @@ def with_errors(routed: DataFrame) -> DataFrame:
     The stage is ``envelope``, or the event type whose own rules the message broke.
     """
     messages = [(f"_rule = {number}", rule.message) for number, (_, rule) in enumerate(_RULES)]
-    return routed.selectExpr(
+    return J.with_spellings(routed, "_rule IS NOT NULL").selectExpr(
         "*",
         f"get(array({J.listed(stage for stage, _ in _RULES)}), _rule) AS error_stage",
         f"get(array({J.listed(rule.error_type for _, rule in _RULES)}), _rule) AS error_type",
@@ -100,10 +100,10 @@ def may_be(*kinds: EventKind) -> Column:
 
 
 def has_known_keys_once() -> str:
-    """SQL that is true only if a routed one-line message has no unknown and no repeated key.
+    """SQL that is true only if a routed message has no unknown and no repeated key.
 
-    Every key ends in a quote and a colon. If the text has no more of those than known fields were
-    found, then there is no other.
+    It is for texts without white space before any colon. There every key ends in a quote and a
+    colon, and if those are no more than known fields were found, then there is no other.
     """
 
     def found_below(holder: str, data_type: DataType) -> str:
@@ -116,8 +116,7 @@ def has_known_keys_once() -> str:
         return " + ".join(counts)
 
     written = f"""octet_length(data) - octet_length(replace({J.TEXT}, '":', ':'))"""
-    spaced = f"contains({J.TEXT}, ' :') OR contains({J.TEXT}, '\\t:')"
-    return f"({written} = {found_below(SENT, _known_fields())} AND NOT ({spaced}))"
+    return f"({written} = {found_below(SENT, _known_fields())})"
 
 
 def is_valid() -> Column:

@@ -31,6 +31,9 @@ LINEAGE = {
 }
 FOLDERS = tuple(f"output/{route}" for route in ROUTES)
 
+# An object on one line, with no escape by code and no white space before a colon.
+_PLAINLY_WRITTEN = r"^\{(?:[^\r\n\\:]++|(?<![ \t]):|\\[^u])*+\z"
+
 # A zone offset can carry the last hours of 9999 into the year after.
 _FILE_NAME = (
     rf"^output/({'|'.join(ROUTES)})/(?:\+?\d+-\d\d-\d\d/)?data-"
@@ -46,15 +49,16 @@ def lake_line() -> Column:
     that could be parsed only abridged keeps its text, and so any repeated key.
     """
     is_plain = [
-        f"startswith({J.TEXT}, '{{')",
-        *[f"NOT contains({J.TEXT}, {J.quoted(text)})" for text in ("\n", "\r", "\\u")],
+        f"{J.TEXT} RLIKE r'{_PLAINLY_WRITTEN}'",
         f"{SENT}.{INGESTION_TIME} IS NULL",
         has_known_keys_once(),
     ]
-    forms = [(J.ABRIDGED, J.on_one_line()), (" AND ".join(is_plain), J.TEXT)]
-    sent = J.first_of(forms, otherwise=J.rewritten(without=LINEAGE))
-    stamps = [f"""concat(',"{name}":"', {value}, '"')""" for name, value in LINEAGE.items()]
-    return F.when(is_valid(), F.expr(J.with_members(sent, *stamps))).alias("line")
+    sent = f"if({' AND '.join(is_plain)}, {J.TEXT}, {J.rewritten(without=LINEAGE)})"
+    members = [f"""concat('"{name}":"', {value}, '"')""" for name, value in LINEAGE.items()]
+    stamps = f"concat_ws(',', {', '.join(members)})"
+    overruled = J.with_members(J.on_one_line(), f"concat(',', {stamps})")
+    line = f"if({J.ABRIDGED}, {overruled}, concat('{{', {stamps}, ',', substr({sent}, 2)))"
+    return F.when(is_valid(), F.expr(line)).alias("line")
 
 
 def file_name(start: Column, shard: Column) -> Column:

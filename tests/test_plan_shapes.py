@@ -39,7 +39,7 @@ def plan_of(spark, shop, capsys):
 def test_a_message_is_parsed_once_and_in_the_jvm(plan_of, query):
     plan = plan_of(query)
     # Only a message with a number that a variant can't hold is read again, for its spelling.
-    assert plan.count("parseJson") - len(re.findall(r"parseJson\(regexp_replace\(_text", plan)) == 1
+    assert plan.count("parseJson") - len(re.findall(r"parseJson\(regexp_replace\(_json", plan)) == 1
     assert "Python" not in plan
 
 
