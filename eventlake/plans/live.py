@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.monitoring import alerts, feed
-from eventlake.plans.defaults import EXPORT_TIME
+from eventlake.plans.defaults import EXPORT_TIME, FEED_END
 from eventlake.schemas import ACTIVITY, INVENTORY, ORDERS
 from eventlake.sinks.keyed import KeyedTable
 from eventlake.sources.exports import Exports
@@ -16,6 +16,7 @@ from eventlake.storage import Workspace
 from eventlake.streaming.carts import track_conversions
 from eventlake.streaming.dashboards import track_daily_orders, track_engagement, track_low_stock
 from eventlake.streaming.order_state import track_orders
+from eventlake.streaming.rolling import LOW_STOCK, RollingDashboard
 from eventlake.streaming.runner import Runner
 from eventlake.streaming.unique_events import IDENTITY, drop_resent, unique_events
 from eventlake.streaming.visits import track_visits
@@ -66,6 +67,15 @@ def stream_low_stock(spark: SparkSession, data_dir: str, now: datetime = EXPORT_
     return _caught_up(spark, partial(track_low_stock, movements, now))
 
 
+def rolling_low_stock(spark: SparkSession, data_dir: str, now: datetime = FEED_END) -> DataFrame:
+    """The low-stock list as it stands at any ``now``, with older movements aged out of it."""
+    workspace = Workspace.shared(spark)
+    board = RollingDashboard(spark, workspace / "minutes", LOW_STOCK, clock=lambda: now)
+    movements = Exports(spark, data_dir).table_stream(INVENTORY)
+    board.track(movements, Runner(workspace / "checkpoint")).awaitTermination()
+    return board.read()
+
+
 def stream_user_engagement(
     spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME
 ) -> DataFrame:
