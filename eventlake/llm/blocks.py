@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from eventlake.session import materialise
 from eventlake.shipping import ship_library
 from eventlake.storage import unique_name
 
@@ -72,3 +73,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str)
     renamed = {key: f"{key}_{unique_name()}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by their ``key``, of which one may hold most of the rows.
+
+    The aggregate is stored first. Computed within the join's own stage, it would keep Spark from
+    splitting a hot key among tasks.
+    """
+    return rows.join(materialise(totals), key, how)

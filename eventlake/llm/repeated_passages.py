@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm import arrays
-from eventlake.llm.blocks import Fields, join_null_safe, text_of, with_fields
+from eventlake.llm.blocks import Fields, join_null_safe, join_totals, text_of, with_fields
 from eventlake.llm.chunking import SHORTEST_PASSAGE, Chunks
 from eventlake.session import materialise
 
@@ -42,7 +42,7 @@ def remove_repeated_passages(documents: DataFrame, *, min_words: int = 50) -> Da
     shared = _shared_chunks(texts, min_words)
     is_first = F.col("doc_id").eqNullSafe(F.col("first_id"))
     edges = _run_edges(shared.where(~is_first))
-    originals = shared.where(is_first).join(edges.select("digest").distinct(), "digest")
+    originals = join_totals(shared.where(is_first), edges.select("digest").distinct(), "digest")
 
     edge = F.struct("place", "opens", "closes", "before", "onward")
     known = edges.join(_surroundings(texts, originals, min_words), "digest")
@@ -72,7 +72,7 @@ def _shared_chunks(texts: DataFrame, min_words: int) -> DataFrame:
         F.expr("min(doc_id) != max(doc_id) OR any(doc_id IS NULL) AS several"),
     )
     repeated = owners.where("several AND first_id IS NOT NULL").drop("several")
-    return materialise(chunks.join(repeated, "digest"))
+    return materialise(join_totals(chunks, repeated, "digest"))
 
 
 def _run_edges(repeats: DataFrame) -> DataFrame:
