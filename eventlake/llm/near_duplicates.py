@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm import arrays, set_sketch
-from eventlake.llm.blocks import Fields, join_null_safe, text_of, with_fields
+from eventlake.llm.blocks import Fields, join_null_safe, join_totals, text_of, with_fields
 from eventlake.llm.words import Words
 from eventlake.operators.components import least_connected
 from eventlake.session import broadcast_if_small, materialise
@@ -75,9 +75,9 @@ def near_duplicate_classes(
     by_tiles = least_connected(_tile_links(contenders, sets, least, tile_shingles))
 
     classes = _with_root(nodes.select("digest", "doc_id", "node"), by_leaders, "node", "class")
-    classes = _with_root(classes, by_tiles, "class", "class")
+    classes = materialise(_with_root(classes, by_tiles, "class", "class"))
     names = classes.groupBy("class").agg(F.min("doc_id").alias("least_id"))
-    named = rows.join(classes.drop("doc_id").join(names, "class"), "digest", "left")
+    named = rows.join(join_totals(classes.drop("doc_id"), names, "class"), "digest", "left")
     return named.selectExpr(
         "doc_id",
         "n_shingles",
@@ -152,11 +152,12 @@ def _followers(nodes: DataFrame, bands: int, per_band: int) -> DataFrame:
     parts = [F.substring("registers", 1 + n * per_band, per_band) for n in range(bands)]
     keys = F.array(*(F.xxhash64(F.lit(n), part) for n, part in enumerate(parts)))
     entries = nodes.select("node", F.explode(keys).alias("bucket"))
-    members = entries.join(entries.groupBy("bucket").count().where("count > 1"), "bucket")
+    members = join_totals(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket")
     company = F.sum("count").over(Window.partitionBy("node")).alias("company")
     members = materialise(members.select("bucket", "node", company))
     leaders = members.groupBy("bucket").agg(F.expr("max_by(node, (company, node)) AS leader"))
-    return materialise(members.join(leaders, "bucket").where("node != leader").drop("company"))
+    led = join_totals(members.drop("company"), leaders, "bucket")
+    return materialise(led.where("node != leader"))
 
 
 def _shingle_sets(
@@ -217,7 +218,7 @@ def _unsettled(followers: DataFrame, roots: DataFrame) -> DataFrame:
     """
     classed = _with_root(followers, roots, "node", "class")
     by_bucket = classed.groupBy("bucket").agg(F.expr("min(class) != max(class) AS mixed"))
-    mixed = classed.join(by_bucket.where("mixed"), "bucket", "left_semi")
+    mixed = join_totals(classed, by_bucket.where("mixed"), "bucket", "left_semi")
     homes = _with_root(mixed, roots, "leader", "home")
     return materialise(homes.select("home", "node", "class").distinct())
 
@@ -231,13 +232,13 @@ def _contenders(unsettled: DataFrame, sets: DataFrame, least: Fraction) -> DataF
     own = own.withColumn("size", _size("shingles"))
     postings = own.select("node", "class", "size", F.explode("shingles").alias("shingle"))
     by_shingle = postings.groupBy("shingle").agg(F.expr("min(class) != max(class) AS mixed"))
-    common = postings.join(by_shingle.where("mixed"), "shingle", "left_semi")
+    common = join_totals(postings, by_shingle.where("mixed"), "shingle", "left_semi")
     counted = common.groupBy("node", "size").agg(F.count("*").alias("shared"))
     shared, size = F.col("shared"), F.col("size")
     able = materialise(unsettled.join(counted.where(_reaches(shared, size, shared, least)), "node"))
     smallest = able.groupBy("home").agg(F.min("size").alias("smallest"))
-    able = able.join(smallest, "home").where(_reaches(shared, size, F.col("smallest"), least))
-    return able.select("home", "node", "class", "size")
+    has_chance = _reaches(shared, size, F.col("smallest"), least)
+    return join_totals(able, smallest, "home").where(has_chance).drop("shared", "smallest")
 
 
 def _tile_links(contenders: DataFrame, sets: DataFrame, least: Fraction, weight: int) -> DataFrame:
@@ -252,7 +253,7 @@ def _tile_links(contenders: DataFrame, sets: DataFrame, least: Fraction, weight:
     )
     tile = "if(class = home, -1 - pmod(hash(node), own_tiles), pmod(hash(node), guest_tiles))"
     others = "explode(sequence(if(class = home, 0, -own_tiles), guest_tiles - 1))"
-    tiled = contenders.join(tiles.where("guest_tiles > 0"), "home").join(sets, "node")
+    tiled = join_totals(contenders, tiles.where("guest_tiles > 0"), "home").join(sets, "node")
     dealt = tiled.selectExpr("home", "class", "shingles", f"{tile} AS tile", f"{others} AS other")
     dealt = dealt.selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
 
