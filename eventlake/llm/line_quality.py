@@ -47,6 +47,7 @@ def weak_line_labels(
     everywhere = everywhere.select("variant", F.xxhash64("line").alias("line"))
     sightings = everywhere.join(broadcast_if_small(lines.select("line").distinct()), "line")
     counted = sightings.groupBy("line").agg(F.count_distinct("variant").alias("n_texts"))
+    counted = broadcast_if_small(counted)
 
     again = F.row_number().over(Window.partitionBy("doc_id", "line").orderBy("number")) > 1
     is_boilerplate = (F.col("quality") == 0) | again | (F.col("n_texts") >= min_texts)
