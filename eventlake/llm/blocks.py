@@ -10,20 +10,27 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from eventlake.session import materialise
+from eventlake.session import configure, materialise
 from eventlake.shipping import ship_library
 from eventlake.storage import unique_name
 
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 6 << 20
 
 Fields = Mapping[str, Any]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let tasks import this package, and have their rows sent in batches of a few blocks."""
+    ship_library(configure(spark))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def text_of(column: str = "text") -> Column:
     """A column as the operators read it: null is empty, and bytes that aren't UTF-8 are U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
@@ -50,7 +57,7 @@ def with_fields(
     The first input holds the texts. Other columns stay in the JVM, and one that has the name of a
     field is replaced. Nothing is shuffled.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     outputs = list(to_arrow_schema(schema))
 

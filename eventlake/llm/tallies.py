@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm import arrays
-from eventlake.llm.blocks import Fields, in_blocks, with_fields
+from eventlake.llm.blocks import Fields, in_blocks, prepare_workers, with_fields
 from eventlake.session import materialise
-from eventlake.shipping import ship_library
 
 HOT_KEYS = 1 << 18
 _ROWS_PER_MERGE = 1 << 20
@@ -46,7 +45,7 @@ def count_keys(texts: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
         if pending:
             yield from _merged(pending).to_batches()
 
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     schema = f"key {key_type}, seen long, trained long"
     partial = texts.select("text", "trains").mapInArrow(count, schema)
     totals = [F.sum(name).alias(name) for name in ("seen", "trained")]
