@@ -82,10 +82,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str)
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
     """Join rows with an aggregate by their ``key``, of which one may hold most of the rows.
 
     The aggregate is stored first. Computed within the join's own stage, it would keep Spark from
     splitting a hot key among tasks.
     """
-    return rows.join(materialise(totals), key, how)
+    return rows.join(materialise(totals), key)

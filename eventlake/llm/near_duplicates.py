@@ -5,7 +5,8 @@
 3. Each node meets only its bucket's leader: the sketches estimate their similarity, and the full
    shingle sets confirm it. This joins a group of copies of any size in linear work.
 4. Buckets that still hold several classes are settled exactly. Nodes with too many shingles of
-   their own can't link to another class, and drop out. The others meet in tiles of bounded size.
+   their own can't link to another class, and drop out. The others meet only those that share one
+   of their rarest shingles, in tiles of bounded size.
 
 No bucket is capped, and none is gathered in one task or expanded into its pairs.
 """
@@ -72,7 +73,8 @@ def near_duplicate_classes(
     likely = _likely_pairs(followers, nodes, threshold, bands * per_band)
     by_leaders = least_connected(_confirmed(likely, sets, least))
     contenders = _contenders(_unsettled(followers, by_leaders), sets, least)
-    by_tiles = least_connected(_tile_links(contenders, sets, least, tile_shingles))
+    crowds = _crowds(contenders, least, tile_shingles)
+    by_tiles = least_connected(_tile_links(crowds, sets, least))
 
     classes = _with_root(nodes.select("digest", "doc_id", "node"), by_leaders, "node", "class")
     classes = materialise(_with_root(classes, by_tiles, "class", "class"))
@@ -214,11 +216,10 @@ def _with_root(rows: DataFrame, roots: DataFrame, column: str, name: str) -> Dat
 def _unsettled(followers: DataFrame, roots: DataFrame) -> DataFrame:
     """Each ``node``, with its ``class``, of buckets whose followers lie in several classes.
 
-    Buckets led from one class form one ``home``, so that a crowd isn't settled once per band.
+    Buckets led from one class form one ``home``, so that they aren't settled once per band.
     """
     classed = _with_root(followers, roots, "node", "class")
-    by_bucket = classed.groupBy("bucket").agg(F.expr("min(class) != max(class) AS mixed"))
-    mixed = join_totals(classed, by_bucket.where("mixed"), "bucket", "left_semi")
+    mixed = join_totals(classed, _in_several_classes(classed, "bucket"), "bucket")
     homes = _with_root(mixed, roots, "leader", "home")
     return materialise(homes.select("home", "node", "class").distinct())
 
@@ -226,35 +227,63 @@ def _unsettled(followers: DataFrame, roots: DataFrame) -> DataFrame:
 def _contenders(unsettled: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """The unsettled nodes that have enough shingles in common with other classes to link to one.
 
-    This is what disposes of the many documents that only share a passage or a template.
+    This is what disposes of the many documents that only share a passage or a template. Adds each
+    node's ``size``, how many shingles are ``shared``, and as many of the ``rarest`` as can matter.
     """
     own = sets.join(unsettled.select("node", "class").distinct(), "node")
     own = own.withColumn("size", _size("shingles"))
     postings = own.select("node", "class", "size", F.explode("shingles").alias("shingle"))
-    by_shingle = postings.groupBy("shingle").agg(F.expr("min(class) != max(class) AS mixed"))
-    common = join_totals(postings, by_shingle.where("mixed"), "shingle", "left_semi")
-    counted = common.groupBy("node", "size").agg(F.count("*").alias("shared"))
-    shared, size = F.col("shared"), F.col("size")
-    able = materialise(unsettled.join(counted.where(_reaches(shared, size, shared, least)), "node"))
-    smallest = able.groupBy("home").agg(F.min("size").alias("smallest"))
-    has_chance = _reaches(shared, size, F.col("smallest"), least)
-    return join_totals(able, smallest, "home").where(has_chance).drop("shared", "smallest")
+    holders = _in_several_classes(postings, "shingle", F.count("*").alias("holders"))
+    by_node = join_totals(postings, holders, "shingle").groupBy("node", "size")
+    counted = by_node.agg(
+        F.count("*").alias("shared"),
+        F.expr("sort_array(collect_list((holders, shingle))).shingle AS rarest"),
+    )
+    needed = f"ceil(size * {least.numerator} / {least.denominator})"
+    return materialise(unsettled.join(_with_prefix(counted, needed), "node"))
+
+
+def _in_several_classes(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
+    totals = rows.groupBy(key).agg(F.expr("min(class) != max(class) AS mixed"), *figures)
+    return totals.where("mixed").drop("mixed")
+
+
+def _with_prefix(nodes: DataFrame, needed: str) -> DataFrame:
+    """Cut ``rarest`` to the shingles that can be the rarest in an overlap of ``needed``."""
+    rarest = F.expr(f"slice(rarest, 1, int(shared - {needed} + 1))")
+    return nodes.where(f"shared >= {needed}").withColumn("rarest", rarest)
+
+
+def _crowds(contenders: DataFrame, least: Fraction, tile_shingles: int) -> DataFrame:
+    """Put nodes, with the ``load`` of each on a tile, into crowds so that all links lie within one.
+
+    A home that fits a tile is one crowd. A larger one has a crowd for each of its nodes' rarest
+    shingles (Chaudhuri, Ganti and Kaushik, 2006), of which those with the same members are one.
+    """
+    load = F.least((F.col("size") + _NODE_WEIGHT) / tile_shingles, F.lit(1.0))
+    nodes = contenders.withColumn("load", load)
+    figures = F.min("size").alias("smallest"), (F.sum("load") <= 1).alias("fits")
+    nodes = join_totals(nodes, _in_several_classes(nodes, "home", *figures), "home")
+    needed = f"ceil((size + smallest) * {least.numerator} / {least.numerator + least.denominator})"
+    keys = "explode(transform(if(fits, array(0L), rarest), shingle -> xxhash64(home, shingle)))"
+    entries = _with_prefix(nodes, needed).selectExpr("home", "node", "class", "load", f"{keys} key")
+    crowds = _in_several_classes(entries, "key", F.expr("bit_xor(xxhash64(home, node)) AS crowd"))
+    return materialise(join_totals(entries, crowds, "key").drop("key").distinct())
 
 
-def _tile_links(contenders: DataFrame, sets: DataFrame, least: Fraction, weight: int) -> DataFrame:
-    """Links between classes. Tiles of a home's guests meet each other and those of its own class.
+def _tile_links(crowds: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """Links between classes. Tiles of a crowd's guests meet each other and those of the home class.
 
-    Tiles of the own class have negative numbers and never meet each other, however many they are.
+    Tiles of the home class have negative numbers and never meet each other, however many they are.
     """
-    load = f"(size + {_NODE_WEIGHT}) / {weight}"
-    tiles = contenders.groupBy("home").agg(
-        F.expr(f"ceil(sum(if(class != home, {load}, 0))) AS guest_tiles"),
-        F.expr(f"ceil(sum(if(class = home, {load}, 0))) AS own_tiles"),
+    tiles = crowds.groupBy("crowd").agg(
+        F.expr("ceil(sum(if(class != home, load, 0))) AS guest_tiles"),
+        F.expr("ceil(sum(if(class = home, load, 0))) AS own_tiles"),
     )
     tile = "if(class = home, -1 - pmod(hash(node), own_tiles), pmod(hash(node), guest_tiles))"
     others = "explode(sequence(if(class = home, 0, -own_tiles), guest_tiles - 1))"
-    tiled = join_totals(contenders, tiles.where("guest_tiles > 0"), "home").join(sets, "node")
-    dealt = tiled.selectExpr("home", "class", "shingles", f"{tile} AS tile", f"{others} AS other")
+    tiled = join_totals(crowds, tiles, "crowd").join(sets, "node")
+    dealt = tiled.selectExpr("crowd", "class", "shingles", f"{tile} AS tile", f"{others} AS other")
     dealt = dealt.selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
 
     def meet(nodes: pa.Table) -> pa.Table:
@@ -264,7 +293,7 @@ def _tile_links(contenders: DataFrame, sets: DataFrame, least: Fraction, weight:
         a, b = np.nonzero(_reaches(shared, left_sizes[:, None], right_sizes, least))
         return _spanning_links(left["class"].to_numpy()[a], right["class"].to_numpy()[b])
 
-    return dealt.groupBy("home", "low", "high").applyInArrow(meet, "a long, b long")
+    return dealt.groupBy("crowd", "low", "high").applyInArrow(meet, "a long, b long")
 
 
 def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> tuple[np.ndarray, ...]:

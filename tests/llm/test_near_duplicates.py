@@ -57,7 +57,7 @@ def test_classes_equal_brute_force(spark, corpus_dir):
     assert found == classes_by_brute_force(read_rows(corpus_dir, "documents"))
 
 
-@pytest.mark.parametrize("percent, tile_shingles", [(85, 1 << 18), (80, 8000)])
+@pytest.mark.parametrize("percent, tile_shingles", [(85, 1 << 18), (85, 1000), (80, 8000)])
 def test_no_link_is_lost_in_crowds_chains_and_templates(spark, percent, tile_shingles):
     draw = random.Random(percent)
     original, template = invented_words("crowd", 120), invented_words("template", 100)
