@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -112,8 +113,8 @@ def write_data_folder(folder, **rows):
 
 def sql(data_dir, query):
     with duckdb.connect() as database:
-        for table in TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return pa.table(database.sql(query))
 
 
