@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Mapping
 from heapq import heapify, heappop, heappush
+from itertools import islice
 from typing import Any
 
 # Tokenising works on larger blocks than usual, since each distinct segment costs a lookup.
 MERGE_BLOCK_BYTES = 2 << 20
 
-_REMEMBERED_SEGMENTS = 600_000
+_REMEMBERED_SEGMENTS = 340_000
 _LONGEST_REMEMBERED = 32
 
 
@@ -38,7 +39,10 @@ def merge(text: str, ranks: Mapping[str, int]) -> tuple[int, list[int]]:
 
 
 class SegmentMemo(dict):
-    """Results by segment, computed on demand. It holds short ones, and starts anew when full."""
+    """Results by segment, computed on demand; only those of short segments are held.
+
+    When full it keeps the half that it met first, among which the frequent ones are.
+    """
 
     def __init__(self, compute: Callable[[str], Any]):
         self.compute = compute
@@ -47,6 +51,8 @@ class SegmentMemo(dict):
         result = self.compute(segment)
         if len(segment) <= _LONGEST_REMEMBERED:
             if len(self) >= _REMEMBERED_SEGMENTS:
+                kept = list(islice(self.items(), len(self) // 2))
                 self.clear()
+                self.update(kept)
             self[segment] = result
         return result

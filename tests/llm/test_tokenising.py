@@ -3,7 +3,7 @@ import random
 import pytest
 import sentencepiece
 
-from eventlake.llm import queries
+from eventlake.llm import byte_pairs, queries
 from eventlake.llm.byte_pairs import merge
 from eventlake.llm.piece_encoding import decode_ids, encode_texts
 from eventlake.llm.piece_model import read_model
@@ -96,6 +96,13 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_on_a_tie():
     assert merge("abcd", {"ab": 2, "cd": 1, "abcd": 3})[0] == 3
 
 
+def test_the_memo_of_segments_stays_bounded_and_right(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "_REMEMBERED_SEGMENTS", 10)
+    memo, segments = byte_pairs.SegmentMemo(len), ["x" * size for size in range(50)] * 2
+    assert [memo[segment] for segment in segments] == list(map(len, segments))
+    assert len(memo) <= 10
+
+
 def test_other_kinds_of_model_are_refused(tmp_path):
     (tmp_path / "unigram.model").write_bytes(with_field(read_model(), 2, bytes([3 << 3, 1])))
     with pytest.raises(ValueError, match="byte-pair"):
