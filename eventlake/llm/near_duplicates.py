@@ -4,9 +4,7 @@
 2. Nodes whose registers agree throughout a band share a bucket.
 3. Each node meets only its bucket's leader: the sketches estimate their similarity, and the full
    shingle sets confirm it. This joins a group of copies of any size in linear work.
-4. Buckets that still hold several classes are settled exactly. Nodes with too many shingles of
-   their own can't link to another class, and drop out. The others meet only those that share one
-   of their rarest shingles, in tiles of bounded size.
+4. Buckets that still hold several classes are settled by ``exact_links``.
 
 No bucket is capped, and none is gathered in one task or expanded into its pairs.
 """
@@ -23,16 +21,18 @@ from pyspark.sql import functions as F
 
 from eventlake.llm import arrays, set_sketch
 from eventlake.llm.blocks import Fields, join_null_safe, join_totals, text_of, with_fields
+from eventlake.llm.exact_links import (
+    TILE_SHINGLES,
+    in_several_classes,
+    links_between_classes,
+    reaches,
+    set_size,
+)
 from eventlake.llm.words import Words
 from eventlake.operators.components import least_connected
 from eventlake.session import broadcast_if_small, materialise
 from eventlake.storage import unique_name
 
-TILE_SHINGLES = 1 << 18
-# What a node adds to a tile besides its shingles, which bounds the nodes in a tile as well.
-_NODE_WEIGHT = 256
-_COLUMNS_PER_PRODUCT = 4096
-
 
 def near_duplicate_classes(
     documents: DataFrame,
@@ -72,9 +72,8 @@ def near_duplicate_classes(
     sets = _shingle_sets(texts, nodes, followers, shingle_words)
     likely = _likely_pairs(followers, nodes, threshold, bands * per_band)
     by_leaders = least_connected(_confirmed(likely, sets, least))
-    contenders = _contenders(_unsettled(followers, by_leaders), sets, least)
-    crowds = _crowds(contenders, least, tile_shingles)
-    by_tiles = least_connected(_tile_links(crowds, sets, least))
+    unsettled = _unsettled(followers, by_leaders)
+    by_tiles = least_connected(links_between_classes(unsettled, sets, least, tile_shingles))
 
     classes = _with_root(nodes.select("digest", "doc_id", "node"), by_leaders, "node", "class")
     classes = materialise(_with_root(classes, by_tiles, "class", "class"))
@@ -118,15 +117,6 @@ def _digest() -> Column:
     return F.unhex(F.substring(F.sha2(text_of(), 256), 1, 32))
 
 
-def _reaches(shared, size, other_size, least: Fraction):
-    """Whether sets of two sizes are similar enough with so much in common; in whole numbers."""
-    return shared * (least.denominator + least.numerator) >= (size + other_size) * least.numerator
-
-
-def _size(shingles: Column | str) -> Column:
-    return F.size(shingles).cast("long")
-
-
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 64-bit shingle hashes of each text, and their bounds."""
     words = Words(texts, lower=True)
@@ -203,8 +193,8 @@ def _likely_pairs(followers: DataFrame, nodes: DataFrame, threshold: float, size
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    shared = _size(F.array_intersect("a_shingles", "b_shingles"))
-    enough = _reaches(shared, _size("a_shingles"), _size("b_shingles"), least)
+    shared = set_size(F.array_intersect("a_shingles", "b_shingles"))
+    enough = reaches(shared, set_size("a_shingles"), set_size("b_shingles"), least)
     return _with_both(pairs, sets, "shingles").where(enough).select("a", "b")
 
 
@@ -219,109 +209,6 @@ def _unsettled(followers: DataFrame, roots: DataFrame) -> DataFrame:
     Buckets led from one class form one ``home``, so that they aren't settled once per band.
     """
     classed = _with_root(followers, roots, "node", "class")
-    mixed = join_totals(classed, _in_several_classes(classed, "bucket"), "bucket")
+    mixed = join_totals(classed, in_several_classes(classed, "bucket"), "bucket")
     homes = _with_root(mixed, roots, "leader", "home")
     return materialise(homes.select("home", "node", "class").distinct())
-
-
-def _contenders(unsettled: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The unsettled nodes that have enough shingles in common with other classes to link to one.
-
-    This is what disposes of the many documents that only share a passage or a template. Adds each
-    node's ``size``, how many shingles are ``shared``, and as many of the ``rarest`` as can matter.
-    """
-    own = sets.join(unsettled.select("node", "class").distinct(), "node")
-    own = own.withColumn("size", _size("shingles"))
-    postings = own.select("node", "class", "size", F.explode("shingles").alias("shingle"))
-    holders = _in_several_classes(postings, "shingle", F.count("*").alias("holders"))
-    by_node = join_totals(postings, holders, "shingle").groupBy("node", "size")
-    counted = by_node.agg(
-        F.count("*").alias("shared"),
-        F.expr("sort_array(collect_list((holders, shingle))).shingle AS rarest"),
-    )
-    needed = f"ceil(size * {least.numerator} / {least.denominator})"
-    return materialise(unsettled.join(_with_prefix(counted, needed), "node"))
-
-
-def _in_several_classes(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
-    totals = rows.groupBy(key).agg(F.expr("min(class) != max(class) AS mixed"), *figures)
-    return totals.where("mixed").drop("mixed")
-
-
-def _with_prefix(nodes: DataFrame, needed: str) -> DataFrame:
-    """Cut ``rarest`` to the shingles that can be the rarest in an overlap of ``needed``."""
-    rarest = F.expr(f"slice(rarest, 1, int(shared - {needed} + 1))")
-    return nodes.where(f"shared >= {needed}").withColumn("rarest", rarest)
-
-
-def _crowds(contenders: DataFrame, least: Fraction, tile_shingles: int) -> DataFrame:
-    """Put nodes, with the ``load`` of each on a tile, into crowds so that all links lie within one.
-
-    A home that fits a tile is one crowd. A larger one has a crowd for each of its nodes' rarest
-    shingles (Chaudhuri, Ganti and Kaushik, 2006), of which those with the same members are one.
-    """
-    load = F.least((F.col("size") + _NODE_WEIGHT) / tile_shingles, F.lit(1.0))
-    nodes = contenders.withColumn("load", load)
-    figures = F.min("size").alias("smallest"), (F.sum("load") <= 1).alias("fits")
-    nodes = join_totals(nodes, _in_several_classes(nodes, "home", *figures), "home")
-    needed = f"ceil((size + smallest) * {least.numerator} / {least.numerator + least.denominator})"
-    keys = "explode(transform(if(fits, array(0L), rarest), shingle -> xxhash64(home, shingle)))"
-    entries = _with_prefix(nodes, needed).selectExpr("home", "node", "class", "load", f"{keys} key")
-    crowds = _in_several_classes(entries, "key", F.expr("bit_xor(xxhash64(home, node)) AS crowd"))
-    return materialise(join_totals(entries, crowds, "key").drop("key").distinct())
-
-
-def _tile_links(crowds: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """Links between classes. Tiles of a crowd's guests meet each other and those of the home class.
-
-    Tiles of the home class have negative numbers and never meet each other, however many they are.
-    """
-    tiles = crowds.groupBy("crowd").agg(
-        F.expr("ceil(sum(if(class != home, load, 0))) AS guest_tiles"),
-        F.expr("ceil(sum(if(class = home, load, 0))) AS own_tiles"),
-    )
-    tile = "if(class = home, -1 - pmod(hash(node), own_tiles), pmod(hash(node), guest_tiles))"
-    others = "explode(sequence(if(class = home, 0, -own_tiles), guest_tiles - 1))"
-    tiled = join_totals(crowds, tiles, "crowd").join(sets, "node")
-    dealt = tiled.selectExpr("crowd", "class", "shingles", f"{tile} AS tile", f"{others} AS other")
-    dealt = dealt.selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
-
-    def meet(nodes: pa.Table) -> pa.Table:
-        tile_of = nodes["tile"].to_numpy()
-        left, right = (nodes.filter(tile_of == nodes[side].to_numpy()) for side in ("low", "high"))
-        shared, left_sizes, right_sizes = _overlaps(left["shingles"], right["shingles"])
-        a, b = np.nonzero(_reaches(shared, left_sizes[:, None], right_sizes, least))
-        return _spanning_links(left["class"].to_numpy()[a], right["class"].to_numpy()[b])
-
-    return dealt.groupBy("crowd", "low", "high").applyInArrow(meet, "a long, b long")
-
-
-def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
-    """The size of every intersection, as a product of incidence matrices, and those of the sets."""
-    sides = [side.combine_chunks() for side in (left, right)]
-    sizes = [side.value_lengths().to_numpy().astype(np.int64) for side in sides]
-    shingles = [side.flatten().to_numpy() for side in sides]
-    owners = [arrays.rows_of(arrays.bounds_of(counts)) for counts in sizes]
-    common = np.intersect1d(*map(arrays.distinct, shingles), assume_unique=True)
-    shared = np.zeros((len(left), len(right)), np.int64)
-    for start in range(0, len(common), _COLUMNS_PER_PRODUCT):
-        columns = common[start : start + _COLUMNS_PER_PRODUCT]
-        matrices = [np.zeros((len(side), len(columns)), np.float32) for side in sides]
-        for matrix, values, rows in zip(matrices, shingles, owners):
-            near = np.flatnonzero((values >= columns[0]) & (values <= columns[-1]))
-            places = np.searchsorted(columns, values[near])
-            present = columns[places] == values[near]
-            matrix[rows[near[present]], places[present]] = 1
-        shared += (matrices[0] @ matrices[1].T).astype(np.int64)
-    return shared, *sizes
-
-
-def _spanning_links(a: np.ndarray, b: np.ndarray) -> pa.Table:
-    """At most one link per class, connecting the same classes as the links given."""
-    classes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    far_ends = np.roll(ends, len(a))
-    roots = np.arange(len(classes))
-    while (roots[ends] != roots[far_ends]).any():
-        np.minimum.at(roots, ends, roots[far_ends])
-        roots = roots[roots]
-    return pa.table({"a": classes, "b": classes[roots]})
