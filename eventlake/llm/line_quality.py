@@ -18,6 +18,8 @@ from eventlake.session import broadcast_if_small, materialise
 
 _REPEAT_WIDTH = 8
 _SEQUENCE_LINES = 32
+# A line of so many words is a paragraph. If one recurs, it is copied content and not boilerplate.
+_PARAGRAPH_WORDS = 20
 _FEATURES = 14
 _ENDS_SENTENCE = byte_class(rb"[.?!\"]")
 
@@ -28,8 +30,8 @@ def weak_line_labels(
     """Examples for ``fit_line_model``, where only whole documents have a ``quality`` of 0 or 1.
 
     Takes ``max_documents`` labelled documents, chosen by a hash of their id. A line of theirs is
-    boilerplate if its document is bad, if it repeats an earlier line, or if ``min_texts`` different
-    texts in the whole corpus have it.
+    boilerplate if its document is bad, if it repeats an earlier line, or if it is short and
+    ``min_texts`` different texts in the whole corpus have it.
 
     Labels with a null are ignored, and of conflicting ones the lower counts. Of rows with one id,
     the least text is taken.
@@ -42,17 +44,20 @@ def weak_line_labels(
     sample = materialise(sample.agg(F.min("text").alias("text")))
 
     split = F.posexplode(F.split("text", "\n")).alias("number", "line")
-    lines = sample.select("doc_id", "quality", split).withColumn("line", F.xxhash64("line"))
+    is_short = F.regexp_count("line", F.lit(r"\S+")) < _PARAGRAPH_WORDS
+    lines = sample.select("doc_id", "quality", split)
+    lines = lines.withColumns({"is_short": is_short, "line": F.xxhash64("line")})
     everywhere = texts.withColumn("variant", F.xxhash64("text")).select("variant", split)
     everywhere = everywhere.select("variant", F.xxhash64("line").alias("line"))
-    sightings = everywhere.join(broadcast_if_small(lines.select("line").distinct()), "line")
+    short_lines = lines.where("is_short").select("line").distinct()
+    sightings = everywhere.join(broadcast_if_small(short_lines), "line")
     counted = sightings.groupBy("line").agg(F.count_distinct("variant").alias("n_texts"))
     counted = broadcast_if_small(counted)
 
     again = F.row_number().over(Window.partitionBy("doc_id", "line").orderBy("number")) > 1
     is_boilerplate = (F.col("quality") == 0) | again | (F.col("n_texts") >= min_texts)
     number = F.when(is_boilerplate, F.col("number"))
-    marked = lines.join(counted, "line").withColumn("number", number)
+    marked = lines.join(counted, "line", "left").withColumn("number", number)
     numbers = marked.groupBy("doc_id").agg(F.collect_list("number").alias("boilerplate_lines"))
     return sample.join(numbers, "doc_id").select("text", "boilerplate_lines")
 
@@ -134,7 +139,7 @@ class _Lines:
         self.is_copy = np.ones(len(filled), bool)
         self.is_copy[np.unique(self.rows << 32 | codes[filled], return_index=True)[1]] = False
 
-        places = np.arange(len(filled))
+        places, is_short = np.arange(len(filled)), self.n_words < _PARAGRAPH_WORDS
         telling = ("upper", "digit", "symbol", "stop", "other")
         self.features = np.column_stack(
             [
@@ -144,10 +149,10 @@ class _Lines:
                 *(np.sqrt(kinds[name] / self.word_chars) for name in telling),
                 self.n_repeat_words / self.n_words,
                 self.is_copy,
-                self.n_words < 16,
+                is_short,
                 _ENDS_SENTENCE[words.data[words.ends[word_bounds[filled + 1] - 1] - 1]],
-                places == self.bounds[self.rows],
-                places == self.bounds[self.rows + 1] - 1,
+                is_short & (places == self.bounds[self.rows]),
+                is_short & (places == self.bounds[self.rows + 1] - 1),
             ]
         )
 

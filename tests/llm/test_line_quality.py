@@ -51,7 +51,7 @@ def test_good_documents_are_kept_and_bad_ones_rejected(spark, large_shop):
     quality = dict(read_rows(large_shop, "labels"))
     judged = result(queries.line_quality(spark, large_shop), "doc_id", "base_failed", "kept")
     cases = Counter((quality.get(n), kept) for n, failed, kept in judged if not failed)
-    assert cases[1, False] < 0.01 * cases[1, True]
+    assert cases[1, False] < 0.005 * cases[1, True]
     assert cases[0, True] < 0.05 * cases[0, False]
 
 
@@ -71,8 +71,8 @@ def test_without_examples_every_line_is_content(spark):
 
 
 def test_weak_labels_mark_bad_documents_copies_and_lines_common_in_the_corpus(spark):
-    texts = ["footer\nown\nown\ncopied", f"{junk(0, 5)}\nmore"]
-    texts += [f"footer\n{n}" for n in range(4)] + ["copied"] * 9
+    texts = [f"footer\nown\nown\ncopied\n{prose(1, 30)}", f"{junk(0, 5)}\nmore"]
+    texts += [f"footer\n{prose(1, 30)}\n{n}" for n in range(4)] + ["copied"] * 9
     labels = frame(spark, "labels", [(0, 1), (1, 1), (1, 0), (2, None), (None, 1)])
     examples = weak_line_labels(frame(spark, "documents", list(enumerate(texts))), labels)
     found = {text: sorted(numbers) for text, numbers in result(examples, "*")}
