@@ -29,6 +29,11 @@ def is_closed(now: datetime) -> Column:
     return F.col("window_day") < F.to_date(instant(now))
 
 
+def is_small(target_bytes: int) -> Column:
+    """Whether a file of ``file_bytes`` is worth merging."""
+    return F.col("file_bytes") < target_bytes // 2
+
+
 def compact(
     lake: Lake,
     now: datetime,
@@ -50,7 +55,7 @@ def compact(
     spark, merged = lake.spark, []
     finish_swaps(spark, lake.root, remove)
     today = in_utc(now).replace(hour=0, minute=0, second=0, microsecond=0)
-    small = _with_day(lake.files(since, today)).where(F.col("file_bytes") < target_bytes // 2)
+    small = _with_day(lake.files(since, today)).where(is_small(target_bytes))
     grouped = materialise(_in_groups(materialise(small), target_bytes, group_files))
     for (group,) in sorted(grouped.select("group").distinct().collect()):
         files = grouped.where(F.col("group") == group)

@@ -11,7 +11,14 @@ from eventlake.functions.text import matches_path
 from eventlake.functions.times import instant
 from eventlake.ingestion.streams import load_tables
 from eventlake.maintenance import evolution, merging
-from eventlake.maintenance.compaction import DAY_KEY, compact, day_census, is_closed
+from eventlake.maintenance.compaction import (
+    DAY_KEY,
+    TARGET_FILE_BYTES,
+    compact,
+    day_census,
+    is_closed,
+    is_small,
+)
 from eventlake.maintenance.duplicates import deduplicate
 from eventlake.maintenance.reconciliation import reconcile
 from eventlake.maintenance.retention import expire
@@ -19,7 +26,7 @@ from eventlake.maintenance.small_files import compact_table
 from eventlake.maintenance.summaries import refresh_order_summary
 from eventlake.plans import defaults
 from eventlake.schemas import INGESTION_TIME, KINDS, ORDERS, EventKind
-from eventlake.session import in_parallel
+from eventlake.session import broadcast_if_small, in_parallel
 from eventlake.sinks.dead_letters import DeadLetterFolder
 from eventlake.sinks.keyed import KeyedTable
 from eventlake.sinks.lake import Lake, with_window
@@ -136,16 +143,26 @@ def refresh_daily_summary(
 
 
 def compact_lake(
-    spark: SparkSession, data_dir: str, now: datetime = defaults.EXPORT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = defaults.EXPORT_TIME,
+    target_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Merge the lake's files of finished days; give each day's files before and after."""
+    """Merge the lake's files of finished days; give each day's files before and after.
+
+    A file too large to be merged isn't copied, which would take a single task, but only counted.
+    """
     lines, workspace = Exports(spark, data_dir).lake_lines(), Workspace.shared(spark)
     packed = with_window(lines.where(matches_path("file_name", "output/*/*")))
+    sizes = packed.groupBy("file_name").agg(F.expr("sum(octet_length(line) + 1) AS file_bytes"))
+    large = broadcast_if_small(sizes.where(~is_small(target_bytes)))
     lake = Lake(spark, workspace / "lake")
-    unpack(packed, lake.root)
-    compact(lake, now, workspace.remove)
+    unpack(packed.join(large, "file_name", "left_anti"), lake.root)
+    compact(lake, now, workspace.remove, target_bytes)
 
-    before, after = day_census(packed), day_census(lake.read())
+    untouched = packed.join(large, "file_name", "left_semi")
+    before = day_census(packed)
+    after = day_census(lake.read().unionByName(untouched, allowMissingColumns=True))
     return (
         before.select(*DAY_KEY, F.col("n_files").alias("n_files_before"))
         .join(after.withColumnRenamed("n_files", "n_files_after"), DAY_KEY)

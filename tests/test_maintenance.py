@@ -345,3 +345,11 @@ def test_every_usable_field_is_added_or_none(spark, warehouse):
     assert warehouse.table(INVENTORY).schema == INVENTORY.schema
     evolution.add_columns(warehouse, proposals)
     assert set(warehouse.table(INVENTORY).schema.names) == {*INVENTORY.schema.names, *fields}
+
+
+def test_files_too_large_to_merge_are_still_counted(spark, shop):
+    days = plans.compact_lake(spark, shop, target_bytes=2000)
+    assert_same_rows(days.drop("n_files_after"), stated(shop, "lake_days"))
+    closed = values(days.where("closed"), "n_files_after", "n_files_before")
+    assert all(after <= before for after, before in closed)
+    assert any(1 < after < before for after, before in closed)
