@@ -3,12 +3,15 @@
 import io
 import threading
 import zipfile
+from contextlib import closing
 from importlib import resources
 from importlib.resources.abc import Traversable
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-from eventlake.storage import Workspace
+from eventlake.session import shared_folder
+from eventlake.storage import unique_name
 
 _ARCHIVE = "eventlake.zip"
 _LOCK = threading.Lock()
@@ -23,10 +26,17 @@ def ship_library(spark: SparkSession) -> None:
         packed = io.BytesIO()
         with zipfile.ZipFile(packed, "w") as archive:
             _pack(archive, resources.files("eventlake"), "eventlake")
-        target = Workspace.shared(spark).root.create() / _ARCHIVE
-        with target.filesystem.open_output_stream(target.path) as file:
-            file.write(packed.getvalue())
-        context.addPyFile(target.uri)
+        path = f"{shared_folder(spark)}/eventlake/{unique_name()}/{_ARCHIVE}"
+        context.addPyFile(_store(context, path, packed.getvalue()))
+
+
+def _store(context: SparkContext, path: str, content: bytes) -> str:
+    """Write a file to any store that Spark reaches, and return its URI."""
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(context._jsc.hadoopConfiguration())
+    with closing(store.create(target)) as file:
+        file.write(content)
+    return store.makeQualified(target).toUri().toString()
 
 
 def _pack(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
