@@ -5,9 +5,6 @@ from heapq import heapify, heappop, heappush
 from itertools import islice
 from typing import Any
 
-# Tokenising works on larger blocks than usual, since each distinct segment costs a lookup.
-MERGE_BLOCK_BYTES = 2 << 20
-
 _REMEMBERED_SEGMENTS = 340_000
 _LONGEST_REMEMBERED = 32
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm import arrays
 from eventlake.llm.blocks import Fields, text_of, with_fields
-from eventlake.llm.byte_pairs import MERGE_BLOCK_BYTES, SegmentMemo, merge
+from eventlake.llm.byte_pairs import SegmentMemo, merge
 from eventlake.llm.piece_model import PieceModel, read_model
 from eventlake.shipping import ship_library
 
@@ -38,7 +38,7 @@ def encode_texts(
         return {"ids": ids, "offsets": offsets, "decoded": round_trip and codec.decode(ids)}
 
     fields = "ids array<int>, offsets array<int>" + (", decoded string" if round_trip else "")
-    return with_fields(documents, [text_of()], encode, fields, MERGE_BLOCK_BYTES)
+    return with_fields(documents, [text_of()], encode, fields)
 
 
 def decode_ids(rows: DataFrame, model_path: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from eventlake.llm import arrays
 from eventlake.llm.blocks import Fields, text_of, with_fields
-from eventlake.llm.byte_pairs import MERGE_BLOCK_BYTES, SegmentMemo, merge
+from eventlake.llm.byte_pairs import SegmentMemo, merge
 from eventlake.llm.piece_model import PieceModel, read_model
 
 
@@ -20,14 +20,8 @@ def count_tokens(documents: DataFrame, model_path: str | None = None) -> DataFra
     length is read whole. Every row is counted by itself and kept, with its other columns, but for
     those that are named like a result.
     """
-    model = read_model(model_path)
-    return with_fields(
-        documents,
-        [text_of()],
-        lambda texts: _counter(model)(texts),
-        "n_bytes long, n_tokens long",
-        MERGE_BLOCK_BYTES,
-    )
+    model, fields = read_model(model_path), "n_bytes long, n_tokens long"
+    return with_fields(documents, [text_of()], lambda texts: _counter(model)(texts), fields)
 
 
 class _Counter:
