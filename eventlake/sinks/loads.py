@@ -21,6 +21,12 @@ from eventlake.storage import Location, Remove, Workspace, unique_name
 Write = Callable[[Location], list[str] | None]
 
 _STAGING, _LOADS, _SWAPS = "_staging", "_loads", "_swaps"
+# The subfolder in which a store keeps what was withdrawn from it.
+WITHDRAWN = "_withdrawn"
+# The subfolders that hold none of a store's own content.
+BOOKKEEPING = (_STAGING, _LOADS, _SWAPS, WITHDRAWN)
+
+_JOB_MARKERS = ("_SUCCESS", "._SUCCESS.crc")
 _FILE_THREADS = 32
 _CORES_PER_PUBLISHER = 8
 
@@ -39,36 +45,46 @@ def add_once(spark: SparkSession, target: Location, load: str, write: Write) ->
 
 
 def swap_files(
-    spark: SparkSession, target: Location, old_files: list[str], write: Write, remove: Remove
+    spark: SparkSession,
+    target: Location,
+    old_files: list[str],
+    write: Write,
+    remove: Remove,
+    same_names: bool = False,
 ) -> None:
     """Replace ``old_files``, which are relative to ``target``, by the files that ``write`` makes.
 
-    The old files go only when all new ones are in place, so a stop loses nothing.
+    The old files go only when all new ones are in place, so a stop loses nothing. If the new ones
+    take the ``same_names``, the old go as soon as the new are sealed.
     """
-    staging = _write_and_seal(target, target / _SWAPS / f"{unique_name()}.json", write, old_files)
+    record = target / _SWAPS / f"{unique_name()}.json"
+    staging = _write_and_seal(target, record, write, replaces=old_files, same_names=same_names)
     finish_swaps(spark, target, remove)
     staging.discard()
 
 
 def finish_swaps(spark: SparkSession, target: Location, remove: Remove) -> None:
-    """Complete every sealed swap. Until then, a stopped one shows old and new files together."""
+    """Complete every sealed swap. Until then, a stopped one may show both versions, or neither."""
     names = set((target / _SWAPS).children())
     for name in sorted(names):
         if name.endswith(".json") and f"{name}.done" not in names:
             swap = (target / _SWAPS / name).read_json()
+            old_files = [target / old for old in swap["replaces"]]
+            if swap.get("same_names") and f"{name}.cleared" not in names:
+                _for_each(target, remove, old_files)
+                (target / _SWAPS / f"{name}.cleared").write_json({})
             _publish(spark, target, swap["folders"])
-            _for_each(target, remove, [target / old for old in swap["replaces"]])
+            if not swap.get("same_names"):
+                _for_each(target, remove, old_files)
             (target / _SWAPS / f"{name}.done").write_json({})
 
 
-def _write_and_seal(
-    target: Location, record: Location, write: Write, replaces: Iterable[str] = ()
-) -> Workspace:
+def _write_and_seal(target: Location, record: Location, write: Write, **terms: object) -> Workspace:
     staging = Workspace(target / _STAGING)
     subfolders = write(staging.root)
     base = f"{_STAGING}/{staging.name}"
     folders = [base] if subfolders is None else [f"{base}/{name}" for name in subfolders]
-    record.write_json({"folders": folders, "replaces": list(replaces)})
+    record.write_json({"folders": folders, **terms})
     return staging
 
 
@@ -121,7 +137,7 @@ def _is_hidden(name: str) -> bool:
 
 
 def _is_job_marker(name: str) -> bool:
-    return "/" not in name and _is_hidden(name)
+    return posixpath.basename(name) in _JOB_MARKERS or "/" not in name and _is_hidden(name)
 
 
 def _for_each(store: Location, action: Callable, items: Iterable) -> list:

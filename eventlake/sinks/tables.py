@@ -5,15 +5,16 @@ from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from functools import partial
 from math import inf
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from eventlake.functions.times import instant
 from eventlake.operators.spans import TimeSpans
 from eventlake.session import cached, configure
-from eventlake.sinks.loads import add_once, finish_swaps, swap_files
+from eventlake.sinks.loads import WITHDRAWN, add_once, finish_swaps, swap_files
 from eventlake.sources.files import JOURNAL, stream_parquet
 from eventlake.storage import Location, Remove, unique_name
 
@@ -23,6 +24,7 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH
 FILES_PER_SWAP = 2000
 
 _SCHEMAS = "_schemas"
+_FILE = "_file"
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,12 @@ class DayTable:
     @property
     def journal(self) -> "DayTable":
         """The appended files by day. Days that no stream needs any more can be expired early."""
-        return replace(self, folder=self.folder / JOURNAL, followed=False)
+        return replace(self, folder=self.folder / JOURNAL, declared=self.schema, followed=False)
+
+    @property
+    def withdrawn(self) -> "DayTable":
+        """The quarantine of the rows that ``withdraw`` took out."""
+        return replace(self, folder=self.folder / WITHDRAWN, declared=self.schema, followed=False)
 
     @property
     def schema(self) -> StructType:
@@ -71,6 +78,19 @@ class DayTable:
         """All rows with their day. A table that nothing was added to yet is empty."""
         return self._reader().load(self.folder.create().uri)
 
+    def read_refreshable(self) -> DataFrame:
+        """Like ``read``, for a view that is refreshed as the table grows.
+
+        Spark settles on a view's partition columns by the folders that it first finds. A table
+        without any day therefore gets one with an empty file.
+        """
+        if not self.partitions():
+            self.create()
+            nothing = self.spark.createDataFrame([], self.schema).coalesce(1)
+            first_day = self.folder / f"{self.day_column}=1970-01-01"
+            nothing.write.format(self.file_format).mode("append").save(first_day.uri)
+        return self.read()
+
     def follow(self) -> DataFrame:
         """A stream of the rows as they were appended."""
         self.create()
@@ -108,6 +128,11 @@ class DayTable:
             days = [day for day in days if day < before.isoformat() and day[0] != "+"]
         return {day: self.folder / f"{prefix}{day}" for day in days}
 
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The days that some of the table's rows lie in, as ``partitions`` spells them."""
+        days = rows.select(F.col(self.day_column).cast("string")).distinct()
+        return sorted(day for (day,) in days.collect())
+
     def data_files(self, partition: Location) -> dict[str, int]:
         """The name and size of each file of rows in a partition."""
         files = partition.files().items()
@@ -150,10 +175,33 @@ class DayTable:
         """
         self.finish_rewrites(remove)
         for old_files in self._file_groups(days, smaller_than):
-            paths = [(self.folder / old).uri for old in old_files if old.endswith(self.file_format)]
-            rows = change(self._reader().option("basePath", self.folder.uri).load(paths))
+            rows = change(self._rows_of(old_files))
             swap_files(self.spark, self.folder, old_files, partial(self._write, rows), remove)
 
+    def rewrite_each_file(
+        self, change: Callable[[DataFrame], DataFrame], remove: Remove, days: Sequence[str]
+    ) -> None:
+        """Like ``rewrite``, but each row stays in a file of the same name.
+
+        ``change`` may drop rows and alter values, but must keep all columns and each row's day.
+        """
+        self.finish_rewrites(remove)
+        for old_files in self._file_groups(days, inf):
+            rows = self._rows_of(old_files).withColumn(_FILE, F.col("_metadata.file_name"))
+            write = partial(self._write_named, change(rows))
+            swap_files(self.spark, self.folder, old_files, write, remove, same_names=True)
+
+    def withdraw(self, condition: Column, remove: Remove, days: Sequence[str]) -> None:
+        """Move the rows of ``days`` for which ``condition`` is true to ``withdrawn``."""
+
+        def write(rows: DataFrame, folder: Location) -> None:
+            self._write(rows.where(~condition.eqNullSafe(True)), folder)
+            self._write(rows.where(condition), folder / WITHDRAWN)
+
+        self.finish_rewrites(remove)
+        for old in self._file_groups(days, inf):
+            swap_files(self.spark, self.folder, old, partial(write, self._rows_of(old)), remove)
+
     def finish_rewrites(self, remove: Remove) -> None:
         """Complete a rewrite that was stopped."""
         finish_swaps(self.spark, self.folder, remove)
@@ -173,6 +221,10 @@ class DayTable:
         if group:
             yield group
 
+    def _rows_of(self, files: Sequence[str]) -> DataFrame:
+        paths = [(self.folder / name).uri for name in files if name.endswith(self.file_format)]
+        return self._reader().option("basePath", self.folder.uri).load(paths)
+
     def _store_schema(self, schema: StructType) -> None:
         version = len((self.folder / _SCHEMAS).children()) + 1
         (self.folder / _SCHEMAS / f"{version:06d}.json").write_json(schema.jsonValue())
@@ -186,12 +238,24 @@ class DayTable:
         at_hand = {*self.declared.names, *rows.columns}
         columns = [name for name in self.schema.names if name in at_hand]
         # Rebalancing joins small days and splits large ones, so no day or key overloads a task.
+        dated = rows.select(*columns, F.to_date(self.time_field).alias(self.day_column))
+        self._save(dated.hint("rebalance", self.day_column), folder, self.day_column)
+
+    def _write_named(self, rows: DataFrame, folder: Location) -> list[str]:
+        """Spark can name only folders, so each file is written into one of its own and moved."""
+        written, named = folder / "written", folder / "named"
+        self._save(rows.repartition(self.day_column, _FILE), written, self.day_column, _FILE)
+        for part in self.data_files(written):
+            day, file, _ = part.split("/")
+            name = unquote(file.removeprefix(f"{_FILE}="))
+            (written / part).move_to((named / day).create() / name)
+        return ["named"]
+
+    def _save(self, rows: DataFrame, folder: Location, *partition_by: str) -> None:
         (
-            rows.select(*columns, F.to_date(self.time_field).alias(self.day_column))
-            .hint("rebalance", self.day_column)
-            .sortWithinPartitions(self.day_column, *self.cluster_by)
+            rows.sortWithinPartitions(*partition_by, *self.cluster_by)
             .write.format(self.file_format)
             .options(**(JSON_OPTIONS if self.file_format == "json" else {}))
-            .partitionBy(self.day_column)
+            .partitionBy(*partition_by)
             .save(folder.uri)
         )

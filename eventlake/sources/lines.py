@@ -34,6 +34,28 @@ def index_name(file_name: str) -> str:
     return posixpath.join(folder, f".{name}.index")
 
 
+def list_folders(spark: SparkSession, root: Location, skip: Sequence[str] = ()) -> list[str]:
+    """``root`` as the empty name and every folder below it, but for ``skip`` and what they hold.
+
+    The executors list one level at a time, so that only the names of folders are gathered.
+    """
+
+    def subfolders(parents: list[str]) -> list[str]:
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for parent in (parents[number] for batch in batches for number in batch[0].to_pylist()):
+                if names := (root / parent).folders():
+                    yield pa.record_batch({"name": [posixpath.join(parent, n) for n in names]})
+
+        found = _numbers(spark, len(parents)).mapInArrow(listed, "name string").collect()
+        return [name for (name,) in found if name not in skip]
+
+    folders, level = [], [""]
+    while level:
+        folders += level
+        level = subfolders(level)
+    return folders
+
+
 def list_files(spark: SparkSession, root: Location, folders: Sequence[str]) -> DataFrame:
     """The files directly in folders below ``root``, listed by the executors.
 
@@ -43,25 +65,28 @@ def list_files(spark: SparkSession, root: Location, folders: Sequence[str]) -> D
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in (folders[number] for batch in batches for number in batch[0].to_pylist()):
             if sizes := (root / folder).files(recursive=False):
-                names = [f"{folder}/{name}" for name in sizes]
+                names = [posixpath.join(folder, name) for name in sizes]
                 indexed = [index_name(name) in sizes for name in sizes]
                 yield pa.record_batch(
                     {"file_name": names, "file_bytes": [*sizes.values()], "indexed": indexed}
                 )
 
-    ship_library(spark)
-    tasks = max(1, min(len(folders), spark.sparkContext.defaultParallelism))
-    numbers = spark.range(0, len(folders), 1, tasks)
+    numbers = _numbers(spark, len(folders))
     return numbers.mapInArrow(listed, "file_name string, file_bytes long, indexed boolean")
 
 
-def read_lines(files: DataFrame, root: Location, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Each listed file's row once per ``line``, with the ``label`` that its index gives that."""
+def read_lines(
+    files: DataFrame, root: Location, split_bytes: int = SPLIT_BYTES, positions: bool = False
+) -> DataFrame:
+    """Each listed file's row once per ``line``, with the ``label`` that its index gives that.
+
+    With ``positions``, each line also has the ``position`` of its first byte in the file.
+    """
     files = materialise(files)
     count, size = files.selectExpr("count(*)", "coalesce(sum(file_bytes), 0)").first()
     starts = F.expr(f"explode(sequence(0, greatest(file_bytes - 1, 0), {split_bytes}))")
     splits = files.withColumn("start", starts).withColumn("end", F.col("start") + split_bytes)
-    return read_splits(splits, root, tasks_for(files.sparkSession, count, size))
+    return read_splits(splits, root, tasks_for(files.sparkSession, count, size), positions)
 
 
 def tasks_for(spark: SparkSession, files: int, size: int) -> int:
@@ -70,7 +95,9 @@ def tasks_for(spark: SparkSession, files: int, size: int) -> int:
     return max(needed, spark.sparkContext.defaultParallelism)
 
 
-def read_splits(splits: DataFrame, root: Location, tasks: int) -> DataFrame:
+def read_splits(
+    splits: DataFrame, root: Location, tasks: int, positions: bool = False
+) -> DataFrame:
     """Like ``read_lines``, for the lines that begin from byte ``start`` up to ``end`` of a file.
 
     ``splits`` may be a stream. A compressed file is read whole with its first split.
@@ -87,9 +114,16 @@ def read_splits(splits: DataFrame, root: Location, tasks: int) -> DataFrame:
             yield from _as_lines(batch, pieces)
 
     ship_library(splits.sparkSession)
-    schema = StructType([*splits.schema, *StructType.fromDDL("label long, line binary")])
-    lines = splits.repartition(tasks).mapInArrow(read, schema)
-    return lines.withColumn("line", F.col("line").cast("string")).drop("start", "end", "indexed")
+    added = StructType.fromDDL("position long, label long, line binary")
+    lines = splits.repartition(tasks).mapInArrow(read, StructType([*splits.schema, *added]))
+    lines = lines.withColumn("line", F.col("line").cast("string")).drop("start", "end", "indexed")
+    return lines if positions else lines.drop("position")
+
+
+def _numbers(spark: SparkSession, count: int) -> DataFrame:
+    """The numbers below ``count``, dealt out to tasks that can call this library."""
+    ship_library(spark)
+    return spark.range(0, count, 1, max(1, min(count, spark.sparkContext.defaultParallelism)))
 
 
 class _Piece(NamedTuple):
@@ -130,14 +164,15 @@ def _as_lines(splits: pa.RecordBatch, pieces: list[_Piece]) -> Iterator[pa.Recor
 
     firsts = np.searchsorted(bounds, np.cumsum([0, *(len(piece.data) for piece in pieces)]))
     owners = np.repeat([piece.split for piece in pieces], np.diff(firsts))
+    shifts = np.array([piece.position for piece in pieces], np.int64) - bounds[firsts[:-1]]
+    positions = bounds[:-1] + np.repeat(shifts, np.diff(firsts))
     labels = np.ma.masked_all(len(lines), np.int64)
     for piece, first, end in zip(pieces, firsts, firsts[1:]):
         if piece.index:
             starts, values = np.array(piece.index).T
-            positions = bounds[first:end] - bounds[first] + piece.position
-            labels[first:end] = values[np.searchsorted(starts, positions, side="right") - 1]
+            labels[first:end] = values[np.searchsorted(starts, positions[first:end], "right") - 1]
     # A file's own columns are repeated for each line, so very short lines go in several batches.
     for first in range(0, len(lines), 1 << 16):
         part = slice(first, first + (1 << 16))
-        rows = splits.take(owners[part]).append_column("label", pa.array(labels[part]))
-        yield rows.append_column("line", lines[part])
+        rows = splits.take(owners[part]).append_column("position", pa.array(positions[part]))
+        yield rows.append_column("label", pa.array(labels[part])).append_column("line", lines[part])
