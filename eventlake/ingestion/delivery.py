@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from eventlake.operators.conformance import conform, is_storable
 from eventlake.operators.routing import with_errors, with_event_time
 from eventlake.schemas import INGESTION_TIME, ROUTES, EventKind
 from eventlake.session import cached, in_parallel
+from eventlake.sinks.counters import Counters, RunMode
 from eventlake.sinks.dead_letters import DeadLetterFolder, DeadLetters
 from eventlake.sinks.lake import Lake, lake_line
 from eventlake.sinks.warehouse import Sink, Warehouse
@@ -22,11 +24,12 @@ STAMPED_COLUMNS = ("message_id", "publish_time", "origin", INGESTION_TIME)
 
 @dataclass(frozen=True)
 class Outputs:
-    """The three places that an ingestion writes to."""
+    """The three places that an ingestion writes to, and any ledger that it shares with others."""
 
     warehouse: Warehouse
     lake: Lake
     dead_letters: DeadLetters
+    ledger: Counters | None = None
 
     @classmethod
     def below(cls, spark: SparkSession, root: Location, window: timedelta = MINUTE) -> "Outputs":
@@ -42,6 +45,10 @@ class Outputs:
         others = {"lake": self.lake.append, "dead_letters": self.dead_letters.publish}
         return self.warehouse.sinks(kinds) | others
 
+    def counter(self, feed: str, mode: RunMode) -> Sink:
+        """Counts a run's increments in the ledger, or else in the warehouse under ``feed``."""
+        return partial((self.ledger or self.warehouse.counters(feed)).record, mode=mode)
+
 
 def stamp(messages: DataFrame, now: Column | None = None) -> DataFrame:
     """Give deliveries the one ``ingestion_timestamp`` that all outputs will share.

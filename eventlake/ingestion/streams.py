@@ -20,6 +20,7 @@ from eventlake.operators.conformance import conform_only
 from eventlake.operators.routing import route_counts, route_messages, with_errors, with_event_time
 from eventlake.schemas import KINDS, RETENTION_DAYS, EventKind
 from eventlake.session import cached
+from eventlake.sinks.counters import RunMode
 from eventlake.sinks.dead_letters import DeadLetters
 from eventlake.sinks.lake import Lake, lake_line
 from eventlake.sinks.warehouse import Warehouse
@@ -31,7 +32,11 @@ COUNTERS = "routes"
 
 
 def ingest(
-    messages: DataFrame, outputs: Outputs, runner: Runner, feed: str = STREAM_FEED
+    messages: DataFrame,
+    outputs: Outputs,
+    runner: Runner,
+    feed: str = STREAM_FEED,
+    mode: RunMode = RunMode.STREAM,
 ) -> StreamingQuery:
     """Deliver every row to its table and the lake, or to the dead letters, and file a receipt.
 
@@ -40,18 +45,20 @@ def ingest(
     """
     warehouse, kinds = outputs.warehouse, outputs.warehouse.kinds()
     events = prepare(stamp(messages), kinds).observe(COUNTERS, *route_counts())
-    accounts = warehouse.receipts(feed).append, warehouse.counters(feed).record
+    accounts = warehouse.receipts(feed).append, outputs.counter(feed, mode)
     return runner.start(events, partial(deliver, sinks=[*outputs.sinks(kinds).values(), *accounts]))
 
 
-def ingest_once(messages: DataFrame, outputs: Outputs, runner: Runner) -> StreamingQuery:
+def ingest_once(
+    messages: DataFrame, outputs: Outputs, runner: Runner, mode: RunMode = RunMode.EXACTLY_ONCE
+) -> StreamingQuery:
     """Like ``ingest``, but a message_id that has been delivered before is passed over.
 
     The receipts are the memory. A redelivery keeps its publish_time, so only the receipts of those
     times are read: there is no limit on how late it may come, and no state that grows.
     """
     kinds, receipts = outputs.warehouse.kinds(), outputs.warehouse.receipts(STREAM_FEED)
-    sinks = [*outputs.sinks(kinds).values(), outputs.warehouse.counters(STREAM_FEED).record]
+    sinks = [*outputs.sinks(kinds).values(), outputs.counter(STREAM_FEED, mode)]
 
     def deliver_unseen(rows: DataFrame, load: str) -> None:
         with cached(rows.dropDuplicates(["message_id"])) as distinct:
@@ -74,7 +81,8 @@ def replay(
     """Ingest the retained messages published from ``seek`` on that ``outputs`` haven't received."""
     if in_utc(seek) < in_utc(now) - retention:
         raise ValueError(f"cannot replay from {seek}: messages are retained for only {retention}")
-    return ingest_once(stream_messages(spark, source, seek, increments=increments), outputs, runner)
+    retained = stream_messages(spark, source, seek, increments=increments)
+    return ingest_once(retained, outputs, runner, RunMode.REPLAY)
 
 
 def load_tables(

@@ -1,34 +1,56 @@
-"""An ingestion's counters per increment, which can be read while it runs."""
+"""A ledger of ingestion runs: their counters per increment, which can be read while they run."""
 
 import logging
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from enum import StrEnum, auto
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventlake.operators.conformance import is_storable, is_unfit
 from eventlake.operators.routing import COUNTER_NAMES, route_counts
 from eventlake.storage import Location
 
 log = logging.getLogger(__name__)
 
+FIGURES = ("n_read", *COUNTER_NAMES, "n_stored", "n_unfit")
+
+
+class RunMode(StrEnum):
+    STREAM = auto()
+    EXACTLY_ONCE = auto()
+    BACKFILL = auto()
+    REPLAY = auto()
+    REPROCESS = auto()
+
 
 @dataclass(frozen=True)
 class Counters:
-    """A folder with one small JSON file per increment."""
+    """A folder with one small JSON file per increment. Any number of runs may share it."""
 
     spark: SparkSession
     folder: Location
 
-    def record(self, events: DataFrame, load: str) -> None:
+    def record(self, events: DataFrame, load: str, mode: RunMode = RunMode.STREAM) -> None:
         """Store and log the counts of prepared events. A ``load`` that is repeated counts once."""
         file = self.folder / f"{load}.json"
         if not file.exists():
-            counts = events.agg(*route_counts()).first().asDict()
+            outcomes = F.count_if(is_storable()), F.count_if(is_unfit())
+            figures = events.agg(F.count("*"), *route_counts(), *outcomes).first()
+            counts = dict(zip(FIGURES, figures))
             now = datetime.now(timezone.utc).isoformat(timespec="milliseconds")
-            file.write_json({"load": load, "counted_at": now, **counts})
-            log.info("increment %s: %s", load, counts)
+            file.write_json({"run_mode": mode, "load": load, "counted_at": now, **counts})
+            log.info("%s increment %s: %s", mode, load, counts)
 
     def read(self) -> DataFrame:
-        counts = ", ".join(f"{name} long" for name in COUNTER_NAMES)
-        schema = f"load string, counted_at timestamp, {counts}"
+        counts = ", ".join(f"{name} long" for name in FIGURES)
+        schema = f"run_mode string, load string, counted_at timestamp, {counts}"
         return self.spark.read.json(self.folder.create().uri, schema, mode="FAILFAST")
+
+    def totals(self) -> DataFrame:
+        """The figures so far of each mode; all zero for one that has taken no message."""
+        modes = F.explode(F.lit([mode.value for mode in RunMode])).alias("run_mode")
+        rows = self.read().unionByName(self.spark.range(1).select(modes), allowMissingColumns=True)
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in FIGURES]
+        return rows.groupBy("run_mode").agg(*sums)
