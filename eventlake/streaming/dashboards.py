@@ -4,7 +4,9 @@ Rows arrive days late and are dated years ahead, so no watermark is set and none
 state holds one small entry per row of the result. For a horizon that moves, see ``rolling``.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.sketches import distinct_sketch
 from eventlake.reports import dashboards
+from eventlake.schemas import KINDS, EventKind
 from eventlake.sinks.keyed import DELETED, KeyedTable
+from eventlake.sinks.warehouse import Warehouse
 from eventlake.streaming.runner import Runner
 
 
@@ -41,3 +45,19 @@ def track_engagement(
     users = F.hll_sketch_estimate(distinct_sketch("user_id"))
     figures = dashboards.engagement_figures(activity, now, users)
     return runner.keep_current(figures, result, ["activity_day", "activity_type", "platform"])
+
+
+def rows_per_day(tables: Mapping[EventKind, DataFrame]) -> DataFrame:
+    """The ``n_rows`` of each table and day of event time, for stored rows and streams alike."""
+    days = [
+        rows.selectExpr(f"'{kind.table}' AS table_name", f"date({kind.time_field}) AS event_day")
+        for kind, rows in tables.items()
+    ]
+    rows = reduce(DataFrame.unionByName, days)
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
+
+
+def track_row_counts(warehouse: Warehouse, result: KeyedTable, runner: Runner) -> StreamingQuery:
+    """Count every row that was ever appended to a table, once. No upkeep changes these counts."""
+    counts = rows_per_day({kind: warehouse.table(kind).follow() for kind in KINDS})
+    return runner.keep_current(counts, result, ["table_name", "event_day"])
