@@ -65,10 +65,9 @@ def low_throughput(
     published = F.col("publish_time")
     watched = messages.where((published >= instant(start)) & (published < instant(end)))
     orders = route_messages(watched.where(may_be(ORDERS))).where(F.col("route") == ORDERS.route)
-    number = F.expr(f"(unix_micros(publish_time) - {epoch_micros(start)}) div {micros(size)}")
     return (
         windows_between(messages.sparkSession, start, end, size)
-        .join(orders.groupBy(number.alias("number")).count(), "number", "left")
+        .join(orders.groupBy(window_number(start, end, size)).count(), "number", "left")
         .selectExpr("window_start", "coalesce(count, 0) AS n_orders")
         .withColumn("breach", F.col("n_orders") < threshold)
     )
@@ -160,6 +159,14 @@ def windows_between(
     return spark.range(count).selectExpr("id AS number", window_start)
 
 
+def window_number(start: datetime, end: datetime, size: timedelta) -> Column:
+    """The ``number`` of the window in which a message was published; null outside the period."""
+    published = F.col("publish_time")
+    number = F.expr(f"(unix_micros(publish_time) - {epoch_micros(start)}) div {micros(size)}")
+    watched = (published >= instant(start)) & (published < instant(end))
+    return F.when(watched, number).alias("number")
+
+
 def _per_minute(rows: DataFrame, keys: list[str], *figures: Column) -> DataFrame:
     minutes = rows.groupBy(F.window("publish_time", "1 minute"), *keys).agg(*figures)
     return minutes.select(F.col("window.start").alias("window_start"), "*").drop("window")
