@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import DAY, instant
-from eventlake.schemas import ACTIVITY, INVENTORY, KINDS, ORDERS
+from eventlake.schemas import ACTIVITY, INVENTORY, ORDERS
 from eventlake.sinks.warehouse import Warehouse
 
 ORDERS_HORIZON = 30 * DAY
@@ -95,20 +95,32 @@ def engagement(activity: DataFrame, now: Now) -> DataFrame:
     return figures.orderBy(F.desc("activity_day"), F.desc("total_events"))
 
 
-def register_views(warehouse: Warehouse, now: Now | None = None) -> None:
-    """Offer the tables and the dashboards to ``spark.sql``.
+# Each dashboard's report, the events that it shows, and how far back it looks.
+DASHBOARDS = {
+    "orders_daily_summary": (daily_order_summary, ORDERS, ORDERS_HORIZON),
+    "inventory_low_stock": (low_stock, INVENTORY, STOCK_HORIZON),
+    "user_engagement": (engagement, ACTIVITY, ENGAGEMENT_HORIZON),
+}
+
+
+def view_name(dashboard: str, prefix: str = "") -> str:
+    return f"{prefix}v_{dashboard}"
+
+
+def register_views(
+    warehouse: Warehouse, now: Now | None = None, prefix: str = ""
+) -> dict[str, list[str]]:
+    """Offer the tables and the dashboards to ``spark.sql``; return the views of each table.
 
     Without ``now`` the dashboards roll: each query counts back from its own time. As with any table
     of files, ``REFRESH TABLE`` makes a view see those that were added since.
     """
-    now = F.current_timestamp() if now is None else now
-    for kind in KINDS:
-        warehouse.table(kind).read().createOrReplaceTempView(kind.table)
-    for view, report, kind, horizon in (
-        ("v_orders_daily_summary", daily_order_summary, ORDERS, ORDERS_HORIZON),
-        ("v_inventory_low_stock", low_stock, INVENTORY, STOCK_HORIZON),
-        ("v_user_engagement", engagement, ACTIVITY, ENGAGEMENT_HORIZON),
-    ):
-        first_day = F.to_date(horizon_start(now, horizon))
-        rows = warehouse.table(kind).read().where(F.col(kind.day_column) >= first_day)
-        report(rows, now).createOrReplaceTempView(view)
+    now, names = F.current_timestamp() if now is None else now, {}
+    for dashboard, (report, kind, horizon) in DASHBOARDS.items():
+        rows = warehouse.table(kind).read_refreshable()
+        lately = rows.where(F.col(kind.day_column) >= F.to_date(horizon_start(now, horizon)))
+        views = {prefix + kind.table: rows, view_name(dashboard, prefix): report(lately, now)}
+        for name, view in views.items():
+            view.createOrReplaceTempView(name)
+        names[kind.table] = list(views)
+    return names
