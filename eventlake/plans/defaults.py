@@ -18,6 +18,13 @@ REPLAY_FROM = _utc("2026-04-01 06:30")
 LAST_REFRESH = _utc("2026-03-30 00:00")
 SCAN_START = _utc("2026-03-10 06:00")
 SCAN_END = _utc("2026-03-17 06:00")
+UPKEEP_TIME = _utc("2026-04-01 03:00")
+FAULT_START = _utc("2026-03-27 09:30")
+FAULT_END = _utc("2026-03-28 02:00")
+DORMANT_BEFORE = _utc("2026-03-01 00:00")
+WINDOWS_START = _utc("2026-03-26 10:17")
+WINDOWS_END = _utc("2026-03-31 13:00")
+DASHBOARD_READINGS = (_utc("2026-03-24 06:30"), EXPORT_TIME, _utc("2026-04-05 09:15"))
 
 # Models learn only from what happened before these.
 RECOMMENDATION_CUTOFF = _utc("2026-03-17 00:00")

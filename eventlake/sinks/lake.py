@@ -6,6 +6,7 @@ A merged file is named for midnight, and has an index of its lines' windows. Fil
 in ``output/TYPE``, as other writers leave them, are read as well.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 from eventlake.functions import json_values as J
 from eventlake.functions.times import MINUTE, in_utc, instant, iso_text, window_start
-from eventlake.operators.routing import computed_once, has_known_keys_once, is_valid
+from eventlake.operators.routing import computed_once, has_known_keys_once, is_valid, per_kind
 from eventlake.operators.validation import SENT
-from eventlake.schemas import INGESTION_TIME, ROUTES
+from eventlake.schemas import INGESTION_TIME, KINDS, ROUTES, EventKind
 from eventlake.session import configure
 from eventlake.sinks.loads import add_once
 from eventlake.sinks.text_files import write_text_files
@@ -86,6 +87,24 @@ def with_own_window(lines: DataFrame) -> DataFrame:
     return lines.withColumn("window_start", own).drop("label")
 
 
+def in_day_folders(packed: DataFrame) -> DataFrame:
+    """Rename the files of another writer's one-minute lake to this layout; leave out any others."""
+    minute, shard = window_start("window_start", MINUTE), F.md5("file_name")
+    return with_window(packed).select(file_name(minute, shard), "line_no", "line")
+
+
+def with_extra_fields(lines: DataFrame, kinds: Sequence[EventKind] = KINDS) -> DataFrame:
+    """Add ``extra_fields``: a line's sorted keys that are neither lineage nor in its route's table.
+
+    It is null if the line isn't exactly one JSON object.
+    """
+    keys = f"map_keys({J.at(as_type='map<string, binary>')})"
+    sent = F.expr(f"transform({keys}, name -> {J.in_full('name')})")
+    known = per_kind(lambda kind: f"array({J.listed([*kind.schema.names, *LINEAGE])})")
+    extra = F.sort_array(F.array_except(sent, known)).alias("extra_fields")
+    return J.parse_json(lines.selectExpr("*", "binary(line) AS data")).select(*lines.columns, extra)
+
+
 @dataclass(frozen=True)
 class Lake:
     """The lake below ``root``. Its ``window`` applies to what is appended."""

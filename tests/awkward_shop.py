@@ -24,6 +24,12 @@ EDGES = [
     )
 ]
 FEED_EDGES = [utc("2026-03-31 18:00"), utc("2026-04-01 06:30"), utc("2026-04-01 18:00")]
+FAULT_EDGES = [utc("2026-03-27 09:30"), utc("2026-03-28 02:00"), utc("2026-03-24 06:30")]
+# Accounts that were last seen before, or just at, the moment that makes one dormant.
+LEAVERS = {
+    **dict.fromkeys(["gone", "gone2", "Gone ", "göne", "it's", "web"], utc("2026-02-28 23:59:59")),
+    "only just": utc("2026-03-01 00:00"),
+}
 
 ODD_TIMES = [
     *("2026-04-01", "2026-04-01 10:30", "2026-04-01T10:30Z", "2026-04-01T10:30-18:00"),
@@ -48,12 +54,15 @@ def awkward_tables(seed):
         "user_activity": shop.stored(shop.action, 900),
     }
     known = [row for rows in stored.values() for row in rows]
-    return stored | {
+    tables = stored | {
         "bus_messages": shop.feed(known, 2500),
         "dead_letters": shop.dead_letters(known, 900),
         "archive_lines": shop.files(ARCHIVE_FILES, known),
         "lake_lines": shop.files(LAKE_FILES, known),
     }
+    for table, rows in shop.of_leavers().items():
+        tables[table] = tables[table] + rows
+    return tables
 
 
 ARCHIVE_FILES = [
@@ -72,6 +81,11 @@ LAKE_FILES = [
     *("output/order/data-20260330T2400-0.jsonl", "output/order/data-20260330T0000-a/b.jsonl"),
     *("output/error/data-20260330T0000-0.jsonl", "output/order/data-20260330T0000-0.jsonl.tmp"),
 ]
+LEAVERS_FILES = [
+    *(f"output/order/data-20260326T{minute}-s30-0.jsonl" for minute in ("1016", "1017")),
+    *(f"output/inventory/data-20260331T{minute}-0.jsonl" for minute in ("1259", "1300")),
+    *("_loads/a.json", "output/.a.crc", "output/a%v1.jsonl", "top"),
+]
 
 
 class _Shop:
@@ -96,6 +110,23 @@ class _Shop:
         ]
         return self.with_copies(stamped)
 
+    def of_leavers(self):
+        """Rows, lines and letters of the accounts that left, loaded around a faulty release."""
+        orders, actions = [], []
+        for account, seen in [*LEAVERS.items()] * 4:
+            stamp = {"ingestion_timestamp": self.near(FAULT_EDGES)}
+            orders.append(self.order() | stamp | {"customer_id": account, "order_date": seen})
+            actions.append(self.action() | stamp | {"user_id": account, "timestamp": seen})
+        known = orders + actions
+        letters = self.dead_letters(known, 60)
+        return {
+            "order_events": orders,
+            "user_activity": actions,
+            "dead_letters": [row | {"letter_id": -1 - row["letter_id"]} for row in letters],
+            "archive_lines": self.files(["data/left.json", "/data/left.json", "data/"], known),
+            "lake_lines": self.files(LEAVERS_FILES, known),
+        }
+
     def order(self):
         def line():
             return item(
