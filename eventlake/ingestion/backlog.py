@@ -28,12 +28,16 @@ _POLL_SECONDS = 1
 
 @dataclass(frozen=True)
 class Backlog:
-    """What waits in a Parquet feed or a topic. Progress and reports are kept in ``folder``."""
+    """All in a Parquet feed or a topic that no drain with its progress in ``folder`` has taken."""
 
     spark: SparkSession
     source: str
     folder: Location
 
+    @property
+    def runner(self) -> Runner:
+        return Runner(self.folder / "draining")
+
     def drain(self, outputs: Outputs, limits: Increments = Increments()) -> None:
         """Deliver all that waits, at most ``limits.messages`` rows at a time, and then end.
 
@@ -43,7 +47,7 @@ class Backlog:
         if limits.messages <= 0:
             raise ValueError("an increment must be allowed at least one message")
         drain = self._drain_topic if is_topic(self.source) else self._drain_files
-        drain(outputs, limits, Runner(self.folder / "checkpoint"))
+        drain(outputs, limits, self.runner)
 
     def reports(self) -> DataFrame:
         """What still waited after each increment. A broker doesn't tell ``oldest_waiting``."""

@@ -10,9 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.times import epoch_micros
 from eventlake.ingestion.backfill import backfill
+from eventlake.ingestion.backlog import Backlog
 from eventlake.ingestion.delivery import Outputs
 from eventlake.ingestion.streams import ingest, ingest_once, replay
 from eventlake.session import build_session
+from eventlake.sinks.counters import Counters
 from eventlake.sinks.dead_letters import open_dead_letters
 from eventlake.sinks.lake import Lake
 from eventlake.sinks.warehouse import Warehouse
@@ -53,11 +55,17 @@ def read_options(argv: Sequence[str] | None = None) -> argparse.Namespace:
     add("--lake", required=True, help="folder of the JSON Lines lake")
     add("--warehouse", required=True, help="folder of the typed tables")
     add("--dead_letters", help="folder or topic (default: WAREHOUSE/dead_letters, or TOPIC-dlq)")
+    add("--ledger", help="folder of counters shared by runs (default: WAREHOUSE/counters/FEED)")
     add("--window_size_seconds", type=seconds, default="60", help="of lake files (default: 60)")
 
     add = parser.add_argument_group("the most that one increment takes").add_argument
     add("--increment_bytes", type=positive, default=Increments.file_bytes, help="from files")
-    add("--increment_messages", type=positive, default=Increments.messages, help="from a topic")
+    add(
+        "--increment_messages",
+        type=positive,
+        default=Increments.messages,
+        help="from a topic, and with --drain from files too",
+    )
 
     add = parser.add_argument_group("backfill").add_argument
     add("--is_backfill", **on_off, help="read text files below the source, then end")
@@ -68,8 +76,13 @@ def read_options(argv: Sequence[str] | None = None) -> argparse.Namespace:
     add("--checkpoint", help="folder of the saved progress (default: below the warehouse)")
     add("--trigger_seconds", type=seconds, help="keep running (default: end when caught up)")
     add("--drop_redeliveries", **on_off, help="deliver each message_id only once")
+    add("--drain", **on_off, help="work off a backlog, reporting what still waits, then end")
     add("--replay_from", **moment, help="deliver what is missing from this publish time on")
-    return parser.parse_args(argv)
+    options = parser.parse_args(argv)
+    for other in ("is_backfill", "trigger_seconds", "drop_redeliveries", "replay_from"):
+        if options.drain and getattr(options, other):
+            parser.error(f"--drain does not go with --{other}")
+    return options
 
 
 def launch(spark: SparkSession, options: argparse.Namespace) -> Outputs:
@@ -80,8 +93,16 @@ def launch(spark: SparkSession, options: argparse.Namespace) -> Outputs:
         Warehouse(spark, warehouse),
         Lake(spark, Location.of(spark, options.lake), options.window_size_seconds),
         open_dead_letters(spark, options.dead_letters or derived_letters),
+        Counters(spark, Location.of(spark, options.ledger)) if options.ledger else None,
     )
-    _start(spark, options, outputs).awaitTermination()
+    backlog = Backlog(spark, source, _checkpoint(options, outputs))
+    other_mode = Runner(backlog.folder) if options.drain else backlog.runner
+    if other_mode.has_started and not options.is_backfill:
+        raise ValueError(f"switching --drain on or off would repeat all of {backlog.folder.uri}")
+    if options.drain:
+        backlog.drain(outputs, _limits(options))
+    else:
+        _start(spark, options, outputs).awaitTermination()
     return outputs
 
 
@@ -97,13 +118,21 @@ def _start(spark: SparkSession, options: argparse.Namespace, outputs: Outputs) -
         root = Location.of(spark, options.source)
         archive = Archive(spark, root, options.path_pattern, options.increment_bytes)
         return backfill(archive, outputs, options.clock)
-    seek = options.replay_from
-    usual = outputs.warehouse.checkpoint(f"replay-{epoch_micros(seek)}" if seek else "stream")
-    checkpoint = Location.of(spark, options.checkpoint) if options.checkpoint else usual
-    runner = Runner(checkpoint, options.trigger_seconds)
-    increments = Increments(options.increment_bytes, options.increment_messages)
+    seek, increments = options.replay_from, _limits(options)
+    runner = Runner(_checkpoint(options, outputs), options.trigger_seconds)
     if seek:
         now = datetime.now(timezone.utc)
         return replay(spark, options.source, outputs, runner, seek, now, increments=increments)
     job = ingest_once if options.drop_redeliveries else ingest
     return job(stream_messages(spark, options.source, increments=increments), outputs, runner)
+
+
+def _checkpoint(options: argparse.Namespace, outputs: Outputs) -> Location:
+    if options.checkpoint:
+        return Location.of(outputs.warehouse.spark, options.checkpoint)
+    seek = options.replay_from
+    return outputs.warehouse.checkpoint(f"replay-{epoch_micros(seek)}" if seek else "stream")
+
+
+def _limits(options: argparse.Namespace) -> Increments:
+    return Increments(options.increment_bytes, options.increment_messages)

@@ -13,6 +13,8 @@ from eventlake.storage import Location, unique_name
 # Processes the rows of one increment. After a stop it is called again with the same rows and name.
 Handler = Callable[[DataFrame, str], object]
 
+_JOB = "job.json"
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -24,6 +26,11 @@ class Runner:
     checkpoint: Location
     every: timedelta | None = None
 
+    @property
+    def has_started(self) -> bool:
+        """Whether any job has saved its progress here."""
+        return (self.checkpoint / _JOB).exists()
+
     def start(self, stream: DataFrame, handle: Handler, mode: str = "append") -> StreamingQuery:
         """Call ``handle`` with the rows and the name of each increment of ``stream``."""
         job = self._job_name()
@@ -51,7 +58,7 @@ class Runner:
 
     def _job_name(self) -> str:
         """Sets this job's increments apart from those of others that write to the same place."""
-        record = self.checkpoint / "job.json"
+        record = self.checkpoint / _JOB
         if not record.exists():
             record.write_json({"name": unique_name()})
         return record.read_json()["name"]

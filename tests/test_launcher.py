@@ -9,6 +9,7 @@ from eventlake.ingestion.delivery import stamp
 from eventlake.ingestion.launcher import launch, read_options
 from eventlake.operators.routing import route_messages, with_errors
 from eventlake.schemas import MESSAGE_SCHEMA, ORDERS
+from eventlake.sinks.counters import Counters
 from eventlake.sinks.dead_letters import DeadLetterTopic, as_records, letters_of, open_dead_letters
 from eventlake.sources.messages import from_kafka_records, kafka_options
 from tests.streams import Feed
@@ -59,6 +60,23 @@ def test_dead_letters_and_progress_default_to_the_warehouse(spark, tmp_path):
     assert [output.read().count() for output in stored] == [1, 1, 1]
 
 
+def test_a_drain_reports_to_a_ledger_and_shares_no_progress_with_a_stream(
+    spark, tmp_path, workspace
+):
+    feed, ledger = Feed(spark, tmp_path, "bus_messages"), Counters(spark, workspace / "ledger")
+    places = [f"--source={feed.path}", f"--lake={tmp_path}/lake", f"--warehouse={tmp_path}/store"]
+    drain = [*places, "--drain", "--increment_messages=2", f"--ledger={ledger.folder.uri}"]
+    for count in (3, 1):
+        feed.add(deliveries([order()] * count))
+        launch(spark, read_options(drain))
+
+    assert [n_read for _, n_read in values(ledger.read(), "load", "n_read")] == [2, 1, 1]
+    with pytest.raises(ValueError, match="--drain"):
+        launch(spark, read_options(places))
+    with pytest.raises(SystemExit):
+        options("--drain", "--drop_redeliveries")
+
+
 def test_topic_addresses(spark):
     chosen = kafka_options("kafka://a:9092,b:9092/events", since=PUBLISHED)
     assert (chosen["kafka.bootstrap.servers"], chosen["subscribe"]) == ("a:9092,b:9092", "events")

@@ -119,8 +119,8 @@ def test_the_ledger_counts_a_letter_once_across_redeliveries_and_stops(
         queue.add([letter(1, json.dumps(order(status="Pending"))), letter(2, "{broken")])
         reprocess(queue.stream(), outputs, runner).awaitTermination()
         forget_last_commit(runner)
-    totals = ledger.totals().where("n_read > 0")
-    assert values(totals, "run_mode", "n_read", "n_stored", "num_errors") == [("reprocess", 2, 1, 1)]
+    totals = ledger.totals().where("run_mode = 'reprocess'")
+    assert values(totals, "n_read", "n_stored", "num_errors") == [(2, 1, 1)]
 
 
 def test_upkeep_leaves_sound_days_alone_and_finishes_after_a_stop(workspace, outputs):
@@ -146,6 +146,16 @@ def test_a_restock_ages_out_of_a_view_while_nothing_arrives(spark, tmp_path, wor
         assert values(spark.table("v_inventory_low_stock"), "net_quantity_change") == listed
 
 
+def test_a_view_opens_no_day_before_the_clocks_horizon(spark, workspace, outputs):
+    rows = [movement(timestamp=OLD), movement(timestamp=NOW)]
+    table, clock = filled(outputs.warehouse, INVENTORY, rows), Clock(spark, workspace / "clock")
+    for file in Path(table.partitions()["2026-02-10"].path).glob("*.parquet"):
+        file.write_text("made-up damage, which would fail any read")
+    boards = PublishedDashboards(outputs.warehouse, clock)
+    clock.advance_to(NOW)
+    assert values(boards.read(), "transaction_count") == [1]
+
+
 def test_views_follow_the_real_time_without_a_clock(spark, tmp_path, workspace, outputs):
     boards, feed = PublishedDashboards(outputs.warehouse), Feed(spark, tmp_path, "inventory_logs")
     now = datetime.now(timezone.utc)
@@ -232,7 +242,8 @@ def test_erasure_reaches_every_copy_despite_a_stop(spark, workspace, outputs):
     activity = filled(warehouse, ACTIVITY, visits)
     sales = [order(customer_id="gone", order_date=OLD), order(order_date=NOW)]
     orders = filled(warehouse, ORDERS, sales)
-    letters.append(frame(spark, "dead_letters", [letter(1, "b'\\'gone\\''"), letter(2, "gone too")]))
+    queued = [letter(1, "b'\\'gone\\''"), letter(2, "gone too")]
+    letters.append(frame(spark, "dead_letters", queued))
     stamped = json.dumps({"user_id": "gone", "ingestion_timestamp": NOW.isoformat()})
     unpack(packed(spark, {"a.jsonl": ['{"id": "gone', '"gone2"', stamped]}), outputs.lake.root)
     roll_back(warehouse, outputs.lake, NOW, NOW + DAY, workspace.remove)
@@ -250,7 +261,8 @@ def test_erasure_reaches_every_copy_despite_a_stop(spark, workspace, outputs):
     for store in (orders, orders.journal):
         kept = values(store.read(), "customer_id", "total_amount", "shipping_address.*")
         assert kept == [("", 9.0, "", "", "SE"), ("u1", 9.0, "Mill Lane 1", "Ödby", "SE")]
-    assert values(activity.read(), "user_id") == values(activity.journal.read(), "user_id") == ["u1"]
+    for store in (activity, activity.journal):
+        assert values(store.read(), "user_id") == ["u1"]
     texts = TextFolder(spark, outputs.lake.root)
     assert activity.withdrawn.read().count() == texts.withdrawn.read().count() == 0
     assert values(texts.read(), "line") == ['"gone2"']
