@@ -20,7 +20,7 @@ _REPEAT_WIDTH = 8
 _SEQUENCE_LINES = 32
 # A line of so many words is a paragraph. If one recurs, it is copied content and not boilerplate.
 _PARAGRAPH_WORDS = 20
-_FEATURES = 14
+_FEATURES = 17
 _ENDS_SENTENCE = byte_class(rb"[.?!\"]")
 
 
@@ -153,9 +153,18 @@ class _Lines:
                 _ENDS_SENTENCE[words.data[words.ends[word_bounds[filled + 1] - 1] - 1]],
                 is_short & (places == self.bounds[self.rows]),
                 is_short & (places == self.bounds[self.rows + 1] - 1),
+                # A short line stands out among paragraphs, but not in a note that has no others.
+                self._share_in_text(self.n_words * is_short, self.n_words),
+                self._share_in_text(self.n_repeat_words, self.n_words),
+                np.sqrt(self._share_in_text(self.n_symbols, self.word_chars)),
             ]
         )
 
+    def _share_in_text(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        """For each line, the ratio of two counts over all the lines of its text."""
+        parts, wholes = (arrays.sums(counts, self.bounds)[self.rows] for counts in (part, whole))
+        return parts / wholes
+
 
 def _describe(texts: pa.Array, boilerplate: pa.ListArray) -> Fields:
     lines = _Lines(texts)

@@ -50,10 +50,9 @@ def test_base_rules_equal_counting_by_hand(spark, corpus_dir):
 def test_good_documents_are_kept_and_bad_ones_rejected(spark, large_shop):
     quality = dict(read_rows(large_shop, "labels"))
     passing = queries.line_quality(spark, large_shop).where("NOT base_failed")
-    judged = result(passing, "doc_id", "n_words", "kept")
-    cases = Counter((quality.get(n), kept) for n, _, kept in judged)
-    assert all(kept for n, n_words, kept in judged if quality.get(n) and n_words >= 50)
-    assert cases[1, False] < 0.01 * cases[1, True]
+    judged = result(passing, "doc_id", "kept")
+    cases = Counter((quality.get(n), kept) for n, kept in judged)
+    assert cases[1, False] == 0 < cases[1, True]
     assert cases[0, True] < 0.05 * cases[0, False]
 
 
