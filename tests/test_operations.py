@@ -22,7 +22,7 @@ from eventlake.maintenance.upkeep import run_upkeep
 from eventlake.monitoring.notifications import ERROR_RATE, Deployment, find_incidents, notify
 from eventlake.plans import operations
 from eventlake.reports.profiles import account_profiles, store_profiles
-from eventlake.schemas import ACTIVITY, INVENTORY, ORDERS
+from eventlake.schemas import ACTIVITY, INVENTORY, ORDERS, REJECT_SCHEMA
 from eventlake.sinks import loads
 from eventlake.sinks.counters import Counters
 from eventlake.sinks.keyed import KeyedTable
@@ -271,6 +271,16 @@ def test_erasure_reaches_every_copy_despite_a_stop(spark, workspace, outputs):
     assert sum(values(followed.read(), "n_rows")) == 5
 
 
+def test_erasure_deletes_the_rejected_events_that_name_an_account(spark, workspace, outputs):
+    warehouse = outputs.warehouse
+    filled(warehouse, ACTIVITY, [action(timestamp=OLD)])
+    texts = [json.dumps(action(user_id=user, timestamp="soon")) for user in ("u1", "u1", "u10")]
+    rejects = [{"raw_data": text, "ingestion_timestamp": NOW} for text in texts]
+    warehouse.rejects.append(spark.createDataFrame(rejects, REJECT_SCHEMA))
+    erase_dormant(warehouse, {}, unrecovered(warehouse), CUTOFF, workspace.remove)
+    assert values(warehouse.rejects.read(), "raw_data") == texts[2:]
+
+
 def test_erasure_fails_if_a_store_keeps_its_old_files(outputs):
     filled(outputs.warehouse, ACTIVITY, [action(timestamp=OLD)])
     with pytest.raises(IncompleteErasure):
