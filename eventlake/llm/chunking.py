@@ -37,12 +37,15 @@ class Chunks:
     Chunks lie from ``starts`` to ``ends`` among the ``words``, and ``bounds`` divides them among
     the texts. One too short to be telling reaches on into the next, and at a text's end is left
     out. White space doesn't matter.
+
+    The cuts next to one word near the middle of a passage depend on that passage alone. The chunk
+    between them, its anchor, is therefore the same in every copy.
     """
 
     def __init__(self, texts: pa.Array, passage_words: int):
         self.words = words = Words(texts)
         window = (passage_words - _MEMORY + 1) // 2
-        self.longest = window + _MEMORY
+        self._passage_words, self._middle = passage_words, window + _MEMORY - 1
 
         data, word_bounds = arrays.bytes_of(words.strings)
         least = gear_hashes(data)[word_bounds[1:] - 1].astype(np.uint64) << np.uint64(32)
@@ -61,9 +64,16 @@ class Chunks:
         cuts = np.flatnonzero(is_cut)
         starts, ends = cuts[:-1], np.maximum(cuts[1:], cuts[:-1] + window // 2)
         whole = ends <= words.bounds[words.rows[starts] + 1]
-        self.starts, self.ends = starts[whole], ends[whole]
+        self.starts, self.ends, self._next_cuts = starts[whole], ends[whole], cuts[1:][whole]
         self.rows = words.rows[self.starts]
         self.bounds = np.searchsorted(self.starts, words.bounds)
 
     def digests(self) -> np.ndarray:
         return arrays.span_hashes(self.words.hashes, self.starts, self.ends).view(np.int64)
+
+    def stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of the words of all passages that each chunk anchors; equal for none."""
+        limits, width = self.words.bounds, self._passage_words
+        starts = np.maximum(self.starts - self._middle, limits[self.rows])
+        ends = np.minimum(self._next_cuts - 1 - self._middle + width, limits[self.rows + 1])
+        return starts, np.where(ends - starts >= width, ends, starts)

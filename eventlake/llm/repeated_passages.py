@@ -1,17 +1,19 @@
 """Remove passages that an earlier document already has.
 
 1. Texts are cut into content-defined chunks, of which only the digests are shuffled.
-2. Each digest belongs to the least document that has it. Elsewhere the chunk is a repeat.
-3. A passage rarely starts or ends at a cut. So the chunks at the edges of each run of repeats
-   fetch the words around their first copy, and the run grows for as long as the words agree.
-4. Runs that are then long enough are cut out.
+2. Every window of ``min_words`` words is anchored by one chunk, the same in all its copies. So only
+   chunks that several documents have matter, each with the stretch of words that its windows cover.
+3. If an earlier document has that very stretch, all its windows are repeats.
+4. The other stretches, as at the edges of a copy, are compared window by window with those of all
+   documents that have the chunk amid other words. A window belongs to the least one that has it.
+5. The words of repeated windows are cut out.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm import arrays
@@ -40,16 +42,20 @@ def remove_repeated_passages(documents: DataFrame, *, min_words: int = 50) -> Da
     texts = documents.select("doc_id", F.col("text").cast("string"))
     texts = texts.withColumn("variant", F.hash("text"))
     shared = _shared_chunks(texts, min_words)
-    is_first = F.col("doc_id").eqNullSafe(F.col("first_id"))
-    edges = _run_edges(shared.where(~is_first))
-    originals = join_totals(shared.where(is_first), edges.select("digest").distinct(), "digest")
-
-    edge = F.struct("place", "opens", "closes", "before", "onward")
-    known = edges.join(_surroundings(texts, originals, min_words), "digest")
-    per_text = known.groupBy(*_IDENTITY).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    copied = shared.where(~_is_first()).select(*_IDENTITY, "place")
+    # The least holder of a window is also the first to have the stretch around it.
+    firsts = shared.where(_is_first()).select(*_IDENTITY, "place", "digest")
+    unsettled = join_totals(firsts, _owners(firsts).select("digest"), "digest")
+    windows = _repeated_windows(texts, unsettled, min_words)
+
+    repeats = copied.unionByName(windows, allowMissingColumns=True)
+    per_text = repeats.groupBy(*_IDENTITY).agg(
+        F.collect_set("place").alias("places"), F.collect_set("start").alias("starts")
+    )
+    affected = F.when(F.col("places").isNotNull(), text_of()).otherwise("")
     cut = with_fields(
         join_null_safe(texts, per_text, _IDENTITY, "left"),
-        [F.when(F.col("edges").isNotNull(), text_of()).otherwise(""), F.col("edges")],
+        [affected, F.col("places"), F.col("starts")],
         partial(_cut, min_words=min_words),
         "rest string, removed array<struct<start: long, end: long>>, n_removed_words long",
     )
@@ -57,80 +63,83 @@ def remove_repeated_passages(documents: DataFrame, *, min_words: int = 50) -> Da
     return cut.select("doc_id", text.alias("text"), "removed", "n_removed_words")
 
 
-def _shared_chunks(texts: DataFrame, min_words: int) -> DataFrame:
-    """The chunks that several documents have: ``place`` in the text, ``digest``, ``first_id``."""
+def _is_first() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("first_id"))
 
-    def digests(block: pa.Array) -> Fields:
-        chunks = Chunks(block, min_words)
-        return {"digests": arrays.as_lists(chunks.digests(), chunks.bounds)}
 
-    listed = with_fields(texts, [text_of()], digests, "digests array<long>")
-    listed = materialise(listed.drop("text"))
-    chunks = listed.select(*_IDENTITY, F.posexplode("digests").alias("place", "digest"))
-    owners = chunks.groupBy("digest").agg(
+def _owners(held: DataFrame) -> DataFrame:
+    """Each ``digest`` that several documents have, and the ``first_id`` among them."""
+    owners = held.groupBy("digest").agg(
         F.min("doc_id").alias("first_id"),
         F.expr("min(doc_id) != max(doc_id) OR any(doc_id IS NULL) AS several"),
     )
-    repeated = owners.where("several AND first_id IS NOT NULL").drop("several")
-    return materialise(join_totals(chunks, repeated, "digest"))
-
-
-def _run_edges(repeats: DataFrame) -> DataFrame:
-    """The chunks with which a run of repeats ``opens`` or ``closes``."""
-    in_text = Window.partitionBy(*_IDENTITY).orderBy("place")
-    marked = repeats.distinct().select(
-        *_IDENTITY,
-        "place",
-        "digest",
-        (~F.lag("place").over(in_text).eqNullSafe(F.col("place") - 1)).alias("opens"),
-        (~F.lead("place").over(in_text).eqNullSafe(F.col("place") + 1)).alias("closes"),
+    return owners.where("several AND first_id IS NOT NULL").drop("several")
+
+
+def _shared_chunks(texts: DataFrame, min_words: int) -> DataFrame:
+    """Anchors in several documents: ``place``, ``digest``, and the ``first_id`` of the stretch."""
+
+    def digests(block: pa.Array) -> Fields:
+        chunks = Chunks(block, min_words)
+        starts, ends = chunks.stretches()
+        stretches = arrays.span_hashes(chunks.words.hashes, starts, ends).view(np.int64)
+        return {
+            "digests": arrays.as_lists(chunks.digests(), chunks.bounds),
+            "stretches": arrays.as_lists(pa.array(stretches, mask=starts == ends), chunks.bounds),
+        }
+
+    listed = with_fields(texts, [text_of()], digests, "digests array<long>, stretches array<long>")
+    listed = materialise(listed.drop("text"))
+    each = F.posexplode(F.arrays_zip("digests", "stretches")).alias("place", "chunk")
+    anchors = (
+        listed.select(*_IDENTITY, each)
+        .selectExpr(*_IDENTITY, "place", "chunk.digests AS digest", "chunk.stretches AS stretch")
+        .where("stretch IS NOT NULL")
     )
-    return materialise(marked.where("opens OR closes"))
+    shared = materialise(join_totals(anchors, _owners(anchors).select("digest"), "digest"))
+    first_ids = shared.groupBy("stretch").agg(F.min("doc_id").alias("first_id"))
+    return materialise(join_totals(shared, first_ids, "stretch").drop("stretch"))
 
 
-def _surroundings(texts: DataFrame, originals: DataFrame, min_words: int) -> DataFrame:
-    """Per ``digest``, hashes of the words ``before`` its first copy and from there ``onward``."""
+def _repeated_windows(texts: DataFrame, anchors: DataFrame, min_words: int) -> DataFrame:
+    """The word at which those windows of the ``anchors`` ``start`` that an earlier document has."""
 
-    def around(block: pa.Array, places: pa.ListArray) -> Fields:
+    def hashed(block: pa.Array, places: pa.ListArray) -> Fields:
         chunks = Chunks(block, min_words)
-        bounds = arrays.list_bounds(places)
-        rows = arrays.rows_of(bounds)
-        asked = chunks.bounds[rows] + places.flatten().to_numpy()
-        hashes, limits = chunks.words.hashes.astype(np.int32), chunks.words.bounds
-        starts = chunks.starts[asked]
-        low = np.maximum(starts - chunks.longest, limits[rows])
-        high = np.minimum(chunks.ends[asked] + chunks.longest, limits[rows + 1])
-        before, onward = (
-            arrays.as_lists(hashes[arrays.ranges(a, b)], arrays.bounds_of(b - a))
-            for a, b in ((low, starts), (starts, high))
+        words, asked = chunks.words, _in_block(places, chunks.bounds)
+        firsts, ends = chunks.stretches()
+        starts = arrays.ranges(firsts[asked], ends[asked] - min_words + 1)
+        found = arrays.as_structs(
+            start=starts - words.bounds[words.rows[starts]],
+            digest=arrays.span_hashes(words.hashes, starts, starts + min_words).view(np.int64),
         )
-        found = arrays.as_structs(digest=chunks.digests()[asked], before=before, onward=onward)
-        return {"found": arrays.as_lists(found, bounds)}
+        return {"found": arrays.as_lists(found, np.searchsorted(starts, words.bounds))}
 
-    one_each = originals.groupBy("digest").agg(F.min(F.struct(*_IDENTITY, "place")).alias("copy"))
-    by_text = one_each.select("copy.*").groupBy(*_IDENTITY)
-    asks = by_text.agg(F.collect_list("place").alias("places"))
+    asks = anchors.groupBy(*_IDENTITY).agg(F.sort_array(F.collect_set("place")).alias("places"))
     sources = join_null_safe(texts, asks, _IDENTITY, "inner")
-    fields = "found array<struct<digest: long, before: array<int>, onward: array<int>>>"
-    answers = with_fields(sources, [text_of(), F.col("places")], around, fields)
-    return answers.select(F.inline_outer("found")).distinct()
+    fields = "found array<struct<start: long, digest: long>>"
+    answers = with_fields(sources, [text_of(), F.col("places")], hashed, fields)
+    windows = answers.select(*_IDENTITY, F.inline_outer("found"))
+    # Rebalancing lets Spark split a hot window in the join. Storing the owners would do so too, but
+    # the cut could then not reuse this shuffle of the texts.
+    owned = windows.join(_owners(windows).hint("rebalance"), "digest")
+    return owned.where(~_is_first()).select(*_IDENTITY, "start")
 
 
-def _cut(texts: pa.Array, edges: pa.ListArray, min_words: int) -> Fields:
+def _in_block(places: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
+    """Places that count from the start of each text, as counted from the start of the block."""
+    return bounds[arrays.rows_of(arrays.list_bounds(places))] + places.flatten().to_numpy()
+
+
+def _cut(texts: pa.Array, places: pa.ListArray, starts: pa.ListArray, min_words: int) -> Fields:
     chunks = Chunks(texts, min_words)
     words = chunks.words
-    place, opens, closes, before, onward = edges.flatten().flatten()
-    own = chunks.bounds[arrays.rows_of(arrays.list_bounds(edges))] + place.to_numpy()
-    starts = chunks.starts[own]
-    opens, closes = (flags.to_numpy(zero_copy_only=False) for flags in (opens, closes))
-    repeated = arrays.covered(starts[opens], chunks.ends[own[closes]], len(words))
-    grown_starts = starts - _agreement(chunks, own, before, backward=True)
-    grown_ends = starts + _agreement(chunks, own, onward, backward=False)
-    repeated |= arrays.covered(grown_starts, grown_ends, len(words))
+    copied, windows = _in_block(places, chunks.bounds), _in_block(starts, words.bounds)
+    firsts, ends = chunks.stretches()
+    repeated = arrays.covered(firsts[copied], ends[copied], len(words))
+    repeated |= arrays.covered(windows, windows + min_words, len(words))
 
     firsts, ends = arrays.runs(repeated, words.bounds)
-    long_enough = ends - firsts >= min_words
-    firsts, ends = firsts[long_enough], ends[long_enough]
     kept = np.ones(len(words.data), bool)
     kept[arrays.ranges(words.starts[firsts], words.ends[ends - 1])] = False
     kept[words.text_bounds[1:] - 1] = False
@@ -140,20 +149,3 @@ def _cut(texts: pa.Array, edges: pa.ListArray, min_words: int) -> Fields:
         "removed": words.byte_spans(firsts, ends),
         "n_removed_words": arrays.sums(ends - firsts, np.searchsorted(firsts, words.bounds)),
     }
-
-
-def _agreement(chunks: Chunks, own: np.ndarray, theirs: pa.ListArray, backward: bool) -> np.ndarray:
-    """For how many words on one side of each chunk's start the text equals the first copy."""
-    bounds = arrays.list_bounds(theirs)
-    lengths = np.diff(bounds)
-    starts, rows, limits = chunks.starts[own], chunks.rows[own], chunks.words.bounds
-    room = starts - limits[rows] if backward else limits[rows + 1] - starts
-    origins = starts - lengths if backward else starts
-    places = arrays.ranges(origins, origins + lengths)
-    ours = chunks.words.hashes.take(places, mode="clip").astype(np.int32)
-    unequal = np.flatnonzero(ours != theirs.flatten().to_numpy())
-    edges = arrays.rows_of(bounds)[unequal]
-    offsets = places[unequal] - starts[edges]
-    agreed = np.minimum(lengths, room)
-    np.minimum.at(agreed, edges, -1 - offsets if backward else offsets)
-    return agreed

@@ -39,12 +39,8 @@ def digests_of(words):
 
 
 def test_removal_agrees_with_brute_force(spark, corpus_dir):
-    """Only shorter repeats that lie side by side may be removed as well, which is rare."""
     expected = words_left_by_brute_force(read_rows(corpus_dir, "documents"))
-    found = words_left(queries.deduplicated_passages(spark, corpus_dir))
-    assert [row[0] for row in found] == [row[0] for row in expected]
-    assert all(ours[2] >= theirs[2] for ours, theirs in zip(found, expected))
-    assert sum(ours != theirs for ours, theirs in zip(found, expected)) <= len(found) // 100
+    assert words_left(queries.deduplicated_passages(spark, corpus_dir)) == expected
 
 
 @pytest.mark.parametrize("min_words", [20, 50])
@@ -59,6 +55,32 @@ def test_planted_passages_are_cut_to_the_word_and_shorter_ones_stay(spark, min_w
     assert words_left(cleaned) == words_left_by_brute_force(rows, min_words)
 
 
+def test_a_partial_copy_under_a_lesser_id_hides_nothing_of_two_full_ones(spark):
+    texts = []
+    for n in range(80):
+        passage = invented_words(f"quoted{n}", [55, 120][n % 2])
+        quote = passage[6:] if n % 4 < 2 else passage[:-6]
+        for side, words in zip("xyz", (quote, passage, passage)):
+            texts.append(" ".join([f"{side}{n}"] * 3 + words + [f"{side}{n}"] * 3))
+    rows = list(enumerate(texts))
+    cleaned = remove_repeated_passages(frame(spark, "documents", rows))
+    assert words_left(cleaned) == words_left_by_brute_force(rows)
+
+
+@pytest.mark.parametrize("min_words", [16, 21, 50])
+def test_overlapping_and_edited_excerpts_equal_brute_force(spark, min_words):
+    draw, rows = random.Random(min_words), []
+    sources = [invented_words(1, 2000), draw.choices("ab", k=2000), ["ha", "ho", "ha"] * 700]
+    for n in range(300):
+        words = []
+        for start in draw.sample(range(2000), 3):
+            words += draw.choice(sources)[start : start + draw.randint(1, 3 * min_words)]
+        words[draw.randrange(len(words))] = f"edit{n}"
+        rows.append((draw.randrange(200) if n % 30 else None, " ".join(words)))
+    cleaned = remove_repeated_passages(frame(spark, "documents", rows), min_words=min_words)
+    assert words_left(cleaned) == words_left_by_brute_force(rows, min_words)
+
+
 def test_spans_are_in_bytes_and_all_else_stays_as_it_was(spark):
     passage = " ".join(invented_words(1, 60))
     twice = f"{passage} | {passage}"
