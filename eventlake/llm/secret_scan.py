@@ -11,6 +11,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import accumulate
+from math import inf
 from typing import NamedTuple
 
 import numpy as np
@@ -47,7 +48,13 @@ _CUE = re.compile(
     rf"(?:(?![A-Za-z])|(?<=[a-z])(?=[A-Z]))|{_CUE_MARKS}",
     re.ASCII,
 )
+# So close after a cue a place is sensitive even outside the cue's value, as in wrapped prose.
 _CUE_REACH = 32
+# What may stand between two parts of a secret: punctuation, white space and escaped line breaks.
+_SEPARATORS = re.compile(r"(?:\\[nrt]|[^A-Za-z0-9])*+")
+# A line that isn't blank. The dash of a list item counts as indentation.
+_LINE = re.compile(r"^(?P<indent>(?:[ \t]|- )*+)\S.*", re.MULTILINE | re.ASCII)
+_BRACKET = re.compile(r"[][(){}]")
 _CONTEXT = 256
 # Follows every input. Without the zeros a short one would be stored as it is, and its end never be
 # matched. Without the alphabet a candidate would also pay for new entries in the code table.
@@ -85,6 +92,9 @@ def find_secrets(documents: DataFrame, *, min_novelty: float = MIN_NOVELTY) -> D
     characters would; its later copies count too. Spans are ordered by start, and on a tie by kind
     as listed.
 
+    A cue, such as the word "key", makes the rest of its line and all of its value sensitive. A
+    string that only punctuation and white space part from a sensitive one is sensitive too.
+
     A null or empty text has no secrets; a text of any length is read whole. Every row is scanned
     by itself and kept, with its other columns, but for one that is named like the result.
     """
@@ -146,19 +156,22 @@ class _Scanner:
         cues = [cue.span() for cue in _CUE.finditer(text)]
         starts = [span.start for span in known]
         furthest = [0, *accumulate((span.end for span in known), max)]
+        candidates = list(_CANDIDATE.finditer(text)) if cues else []
+        values = list(_cued_values(text, cues)) if candidates else []
         last_end, reported = None, set()
-        for candidate in _CANDIDATE.finditer(text) if cues else ():
+        for candidate in candidates:
             start, end = candidate.span()
+            sensitive = (
+                _reaches(values, start, end)
+                or _reaches(cues, start - _CUE_REACH, end)
+                or (last_end and _SEPARATORS.fullmatch(text, last_end, start))
+            )
+            last_end = end if sensitive or candidate[0] in reported else None
             if furthest[bisect_left(starts, start + 1)] >= end:
                 continue
-            earlier_cues = bisect_left(cues, (end,))
-            cued = earlier_cues and start - cues[earlier_cues - 1][1] <= _CUE_REACH
-            # The lines of an armoured key follow one another, far from its heading.
-            continued = last_end and start - last_end <= 2 and text[start - 1] == "\n"
             if candidate[0] in reported or (
-                (cued or continued) and self.novelty(text, start, end) >= self.min_novelty
+                sensitive and self.novelty(text, start, end) >= self.min_novelty
             ):
-                last_end = end
                 reported.add(candidate[0])
                 yield Span("novel", start, end)
 
@@ -177,6 +190,41 @@ class _Scanner:
         return len(self.compressor.compress(text.encode() + _PADDING))
 
 
+def _reaches(places: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether any of the ordered places overlaps a span, or ends where it starts."""
+    earlier = bisect_left(places, (end,))
+    return earlier > 0 and places[earlier - 1][1] >= start
+
+
+def _cued_values(text: str, cues: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Start and end of the rest of each cue's line, and of every further line of its value.
+
+    A value goes on over lines that are indented deeper, while a bracket or an armoured block is
+    open, and into a line that starts with a candidate.
+    """
+    cue_indent, depth, armoured, follows = inf, 0, False, False
+    for line in _LINE.finditer(text):
+        (start, end), indent = line.span(), len(line["indent"])
+        if indent <= cue_indent:
+            cue_indent = inf
+        wrapped = follows and _CANDIDATE.match(text, _SEPARATORS.match(text, start, end).end())
+        inside = indent > cue_indent or depth or armoured or wrapped
+        own_cues = cues[bisect_left(cues, (start,)) : bisect_left(cues, (end,))]
+        follows = bool(inside or own_cues)
+        if not follows:
+            continue
+        if own_cues:
+            cue_indent = min(cue_indent, indent)
+        if not inside:
+            start = own_cues[0][0]
+        for bracket in _BRACKET.findall(text, start, end):
+            depth = depth + 1 if bracket in "([{" else max(depth - 1, 0)
+        opened, closed = line[0].rfind("-----BEGIN"), line[0].rfind("-----END")
+        if opened != closed:
+            armoured = opened > closed
+        yield start, end
+
+
 def _known_forms(text: str) -> Iterator[Span]:
     for kind, (pattern, fewest) in _FORMS.items():
         for match in pattern.finditer(text):

@@ -83,6 +83,38 @@ def test_every_line_of_an_armoured_key_is_added(spark):
     assert novel_strings(spark, ["\n".join(["-----BEGIN PRIVATE KEY-----", *lines])]) == [lines]
 
 
+def test_every_part_of_a_value_is_added_and_redacted_however_far_from_its_cue(spark):
+    places = [
+        "Authorization: Bearer {}.{}.{}",
+        "Authorization: Bearer " + "x" * 40 + ".{}.{}.{}",
+        'keys = ["{}", "{}", "{}"]',
+        'keys = [\n"short",\n"{}", # first\n"short",\nb"{}",\n"{}"]',
+        "keys:\n- short\n- old: {}\n  new: {}\n\n- next: {}",
+        "The keys that we agreed on at the meeting last week are {}, then {} and at last {}.",
+        "    -----BEGIN PRIVATE KEY-----\r\n    {}\r\n    {}\r\n    {}",
+        "> my key\n> {}\n> {}\n> {}",
+        '"my key\\n" +\n"{}\\n" +\n"{}\\n" +\n"{}\\n"',
+        "-----BEGIN PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nComment: none\n\n{}\n{}\n{}",
+    ]
+    parts = [generated(n, 64) for n in range(3)]
+    texts = [place.format(*parts) for place in places]
+    assert novel_strings(spark, texts) == [parts] * len(texts)
+    redacted = redact_secrets(frame(spark, "documents", list(enumerate(texts))), placeholder="?")
+    assert result(redacted, "text") == bag((place.format(*"???"),) for place in places)
+
+
+def test_a_cue_covers_nothing_before_it_or_after_its_value(spark):
+    values = [
+        "key = load_default_client_configuration()",
+        'keys = [\n"short",\n]',
+        "keys:\n  - short",
+        "-----BEGIN PRIVATE KEY-----\nshort\n-----END PRIVATE KEY-----",
+    ]
+    before, after = generated(1, 30), generated(2, 30)
+    texts = [f"{before} {value}\n{prose(1, 20)}\n  video {after}" for value in values]
+    assert novel_strings(spark, texts) == [[]] * len(texts)
+
+
 def test_names_placeholders_and_strings_in_harmless_places_are_left(spark):
     texts = [
         "key = load_default_client_configuration()",
