@@ -83,14 +83,17 @@ class Span(NamedTuple):
     end: int
 
 
-def find_secrets(documents: DataFrame, *, min_novelty: float = MIN_NOVELTY) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, *, min_novelty: float = MIN_NOVELTY, whole_assignments: bool = False
+) -> DataFrame:
     """Add ``secrets``: ``kind``, ``start`` and exclusive ``end`` of each, in code points from 0.
 
     The kinds are ``assign`` (the value given to a password, secret, token or API key), ``access``
     (an access key id), ``hex`` (24 or more such digits) and ``novel``. A novel string is none of
     those, stands in a sensitive place, and costs ``min_novelty`` or more of the bits that random
     characters would; its later copies count too. Spans are ordered by start, and on a tie by kind
-    as listed.
+    as listed. With ``whole_assignments`` an ``assign`` span starts at the word that names the
+    secret, not at its value.
 
     A cue, such as the word "key", makes the rest of its line and all of its value sensitive. A
     string that only punctuation and white space part from a sensitive one is sensitive too.
@@ -98,7 +101,7 @@ def find_secrets(documents: DataFrame, *, min_novelty: float = MIN_NOVELTY) -> D
     A null or empty text has no secrets; a text of any length is read whole. Every row is scanned
     by itself and kept, with its other columns, but for one that is named like the result.
     """
-    scanner = _Scanner(min_novelty)
+    scanner = _Scanner(min_novelty, whole_assignments)
     fields = "secrets array<struct<kind: string, start: long, end: long>>"
     return with_fields(documents, [text_of()], lambda texts: {"secrets": scanner(texts)}, fields)
 
@@ -133,8 +136,9 @@ def _between(text: str, spans: list[Span]) -> list[str]:
 
 
 class _Scanner:
-    def __init__(self, min_novelty: float):
+    def __init__(self, min_novelty: float, whole_assignments: bool = False):
         self.min_novelty = min_novelty
+        self.whole_assignments = whole_assignments
 
     @cached_property
     def compressor(self) -> zstandard.ZstdCompressor:
@@ -149,7 +153,8 @@ class _Scanner:
         for row in np.flatnonzero(pc.match_substring_regex(texts, _WORTH_READING)):
             text = texts[row].as_py()
             known = sorted(_known_forms(text), key=lambda span: span.start)
-            found[row] = sorted([*known, *self.novel(text, known)], key=lambda span: span.start)
+            shown = _known_forms(text, whole=True) if self.whole_assignments and known else known
+            found[row] = sorted([*shown, *self.novel(text, known)], key=lambda span: span.start)
         return found
 
     def novel(self, text: str, known: list[Span]) -> Iterator[Span]:
@@ -225,8 +230,8 @@ def _cued_values(text: str, cues: list[tuple[int, int]]) -> Iterator[tuple[int,
         yield start, end
 
 
-def _known_forms(text: str) -> Iterator[Span]:
+def _known_forms(text: str, whole: bool = False) -> Iterator[Span]:
     for kind, (pattern, fewest) in _FORMS.items():
         for match in pattern.finditer(text):
             if len(match[1]) >= fewest:
-                yield Span(kind, *match.span(1))
+                yield Span(kind, *match.span(0 if whole else 1))

@@ -17,8 +17,9 @@ def generated(seed, size, alphabet=string.ascii_letters + string.digits):
 
 
 def known_forms_by_hand(text):
+    assignments = re.finditer(ASSIGNMENT, text, re.I | re.A)
     kinds = {
-        "assign": ([m.span(2) for m in re.finditer(ASSIGNMENT, text, re.I | re.A)], 6),
+        "assign": ([m.span() for m in assignments if len(m[2]) >= 6], 6),
         "access": ([m.span() for m in re.finditer("AKIA[A-Z0-9]+", text)], 20),
         "hex": ([m.span() for m in re.finditer("[0-9a-f]+", text)], 24),
     }
@@ -61,6 +62,15 @@ def test_known_forms_at_their_limits(spark, tmp_path):
     assert_known_forms_are_found(spark, write_folder(tmp_path, documents=enumerate(texts)))
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{HEX}" password=short')]
+    spans = "assign:2:35,hex:11:35"
+    listed = queries.secret_spans(spark, write_folder(tmp_path, documents=rows))
+    assert result(listed, "*") == bag([(1, 1, 0, 1, sha256(spans), spans)])
+    values = find_secrets(frame(spark, "documents", rows)).first().secrets
+    assert values == [("assign", 11, 35), ("hex", 11, 35)]
+
+
 def test_incompressible_strings_in_sensitive_places_are_added(spark):
     places = [
         "Authorization: Bearer {}",
