@@ -13,10 +13,15 @@ from pyspark.sql.types import StructType
 from eventlake.ingestion.delivery import Outputs, deliver, prepare, stamp
 from eventlake.ingestion.streams import STREAM_FEED, ingest
 from eventlake.schemas import MESSAGE_SCHEMA, RECEIPT_SCHEMA
-from eventlake.session import broadcast_if_small, cached, configure, materialise, spread
+from eventlake.session import broadcast_if_small, cached, configure, materialise
 from eventlake.sinks.counters import RunMode
-from eventlake.sources.files import stream_parquet
-from eventlake.sources.messages import Increments, is_topic, stream_messages
+from eventlake.sources.messages import (
+    Increments,
+    is_topic,
+    place_in_feed,
+    stream_feed,
+    stream_messages,
+)
 from eventlake.storage import Location
 from eventlake.streaming.runner import Runner
 
@@ -68,12 +73,12 @@ class Backlog:
         """Spark takes whole files, so each batch of them is cut into increments by row number."""
         reader = configure(self.spark).read.schema(MESSAGE_SCHEMA)
         feed = reader.parquet(self.source, recursiveFileLookup=True)
-        file, row = F.expr("_metadata.file_path AS file"), F.expr("_metadata.row_index AS row_no")
+        file, _ = place_in_feed()
         census = materialise(feed.select(file, "publish_time").groupBy("file").agg(*_extent()))
-        stream = stream_parquet(self.spark, self.source, MESSAGE_SCHEMA, None, limits.file_bytes)
-        placed = stream.select("*", file, row, F.current_timestamp().alias("taken_at"))
+        stream = stream_feed(self.spark, self.source, None, limits.file_bytes)
+        taken = stream.withColumn("taken_at", F.current_timestamp())
         work_off = partial(self._work_off, outputs, census, limits.messages)
-        runner.start(spread(placed, like=feed), work_off).awaitTermination()
+        runner.start(taken, work_off).awaitTermination()
 
     def _work_off(
         self, outputs: Outputs, census: DataFrame, limit: int, batch: DataFrame, load: str
