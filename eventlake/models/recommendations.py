@@ -2,12 +2,21 @@
 
 The model counts exactly how many customers bought each two products. Every shared buyer beyond the
 first is evidence, weighed against how common the two products are anyway. A customer's products
-then vote for their neighbours. The work grows with the pairs that have two or more buyers.
+then vote for their neighbours.
+
+A bestseller has most customers for buyers and most products for neighbours, so casting every vote
+would take customers times products rows. Instead the strongest votes are cast first. The strongest
+one left out bounds what any product can still gain, and the remaining votes are looked up only for
+the products that can still reach the list. Where the bound leaves too much open, more votes are
+cast. Lists and scores are those of a full count.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
+from functools import reduce
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import instant
@@ -15,62 +24,177 @@ from eventlake.operators.baskets import recurring_pairs
 from eventlake.operators.ordering import top_rows, with_running_total
 from eventlake.session import materialise
 
+PAGE_SIZE = 64
+
 # Added to each product's buyers, so that a coincidence between two rare ones counts for little.
 _PRIOR_BUYERS = 50
 # Every customer asks for the first places of the bestseller list, so those are broadcast.
 _COMMON_PLACES = 10_000
 _RANKING_BUCKETS = 64
 _POPULARITY_WEIGHT = 1e-3
+# Each pass reads so many times more pages than the one before.
+_DEEPENING = 8
+# Up to so many pages per purchase travel to their customer unopened, which is far more compact.
+# Deeper passes serve large baskets, whose single votes are spread over all tasks.
+_PACKED_DEPTH = 8
+_PAGES_PER_TASK = 25_000
+# Lowers the score to beat by more than rounding or the order of additions can change it.
+_MARGIN = 1e-8
 
 
-def recommend(orders: DataFrame, cutoff: datetime, suggestions: int = 10) -> DataFrame:
+def recommend(
+    orders: DataFrame, cutoff: datetime, suggestions: int = 10, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """The best products that each customer hasn't bought, learnt from orders before ``cutoff``.
 
     Bestsellers fill up where rules are too few, so a list is short only if the catalogue is.
+    ``page_size`` is how many votes a purchase casts at first; it has no effect on the result.
     """
-    purchases = materialise(
+    bought = materialise(
         orders.where(F.col("order_date") < instant(cutoff))
         .select("customer_id", F.explode("items.product_id").alias("product_id"))
         .where("product_id IS NOT NULL")
         .distinct()
     )
-    customers = purchases.groupBy("customer_id").agg(F.count("*").alias("n_bought"))
-    votes = purchases.join(_neighbours(purchases), "product_id").selectExpr(
-        "customer_id", "neighbour AS product_id", "affinity AS score"
-    )
+    catalogue = _catalogue(bought)
+    purchases = materialise(bought.join(catalogue, "product_id").select("customer_id", "product"))
+    passes = _leading_scores(purchases, catalogue, suggestions, page_size)
     scores = (
-        votes.unionByName(_bestsellers(purchases, customers, suggestions))
-        .groupBy("customer_id", "product_id")
+        reduce(DataFrame.unionByName, passes)
+        .join(catalogue.selectExpr("product AS neighbour", "product_id"), "neighbour")
         # Rounded, so that the order in which votes are added can't decide a tie.
-        .agg(F.round(F.sum("score"), 10).alias("score"))
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
+        .withColumn("score", F.round("score", 10))
     )
     best_first = [F.desc("score"), "product_id"]
     best = top_rows(scores, ["customer_id"], best_first, suggestions, "rec_rank")
     return best.select("customer_id", "rec_rank", "product_id", "score")
 
 
-def _neighbours(purchases: DataFrame) -> DataFrame:
-    """Each product's neighbours, with the damped cosine of their sets of buyers as ``affinity``."""
-    pairs = recurring_pairs(purchases.selectExpr("customer_id AS order_id", "product_id"))
-    return pairs.selectExpr(
-        "stack(2, product_a, product_b, product_b, product_a) AS (product_id, neighbour)",
+def _catalogue(bought: DataFrame) -> DataFrame:
+    """Each product_id with its ``buyers`` and, as its number ``product``, its place by those."""
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    # Ranking tier by tier keeps the many products with equally few buyers out of a single task.
+    tiers = buyers.selectExpr(
+        "*", "1L AS one", f"struct(-buyers, pmod(hash(product_id), {_RANKING_BUCKETS})) AS tier"
+    )
+    ranked = with_running_total(tiers, [], "tier", "product_id", "one", "product")
+    return materialise(ranked.select("product", "product_id", "buyers"))
+
+
+def _leading_scores(
+    purchases: DataFrame, catalogue: DataFrame, suggestions: int, page_size: int
+) -> Iterator[DataFrame]:
+    """Pass by pass, the full scores of all contenders of the customers that the pass settles."""
+    pages, depth = _neighbour_pages(purchases, page_size), 1
+    cores = purchases.sparkSession.sparkContext.defaultParallelism
+    while True:
+        read, unread = pages.where(F.col("page") < depth), pages.where(F.col("page") >= depth)
+        ceilings = pages.where(F.col("page") == depth).selectExpr("product", "strongest AS ceiling")
+        voters = purchases.join(ceilings, "product", "left").fillna(0, "ceiling")
+        ballots = _ballots(voters, read, _bestsellers(purchases, catalogue, suggestions))
+        if depth <= _PACKED_DEPTH:
+            tasks = max(cores, ceil(depth * purchases.count() / _PAGES_PER_TASK))
+            ballots = ballots.repartition(tasks, "customer_id")
+        contenders = materialise(_contenders(ballots, suggestions, _DEEPENING * depth * page_size))
+        yield _completed(contenders.where("settled"), voters.where("ceiling > 0"), unread)
+        unsettled = contenders.where("NOT settled")
+        if unsettled.isEmpty():
+            return
+        purchases = materialise(purchases.join(unsettled, "customer_id", "left_semi"))
+        depth *= _DEEPENING
+
+
+def _neighbour_pages(purchases: DataFrame, page_size: int) -> DataFrame:
+    """All ``neighbours`` of each product, strongest first, in pages that are numbered from 0.
+
+    Their ``affinities`` are the damped cosines of the two sets of buyers.
+    """
+    pairs = recurring_pairs(purchases.toDF("order_id", "product_id"))
+    rules = pairs.selectExpr(
+        "stack(2, product_a, product_b, product_b, product_a) AS (product, neighbour)",
         f"(n_both - 1) / sqrt(n_a + {_PRIOR_BUYERS}) / sqrt(n_b + {_PRIOR_BUYERS}) AS affinity",
     )
+    place = "row_number() OVER (PARTITION BY product ORDER BY affinity DESC, neighbour)"
+    return materialise(
+        rules.selectExpr("*", f"({place} - 1) div {page_size} AS page")
+        .groupBy("product", "page")
+        .agg(F.collect_list(F.struct("neighbour", "affinity")).alias("rules"))
+        .selectExpr(
+            "product",
+            "page",
+            "rules.neighbour AS neighbours",
+            "rules.affinity AS affinities",
+            "array_max(rules.affinity) AS strongest",
+        )
+    )
 
 
-def _bestsellers(purchases: DataFrame, customers: DataFrame, suggestions: int) -> DataFrame:
+def _bestsellers(purchases: DataFrame, catalogue: DataFrame, suggestions: int) -> DataFrame:
     """For each customer so many bestsellers that enough remain once their own are struck out."""
-    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    # Ranking tier by tier keeps the many products with equally few buyers out of a single task.
-    tiers = buyers.selectExpr(
-        "*", "1L AS one", f"struct(-buyers, pmod(hash(product_id), {_RANKING_BUCKETS})) AS tier"
-    )
-    ranked = with_running_total(tiers, [], "tier", "product_id", "one", "place")
-    ranked = materialise(ranked.select("place", "product_id", "buyers"))
-    places = f"explode(sequence(1L, n_bought + {suggestions})) AS place"
-    asked, is_common = customers.selectExpr("customer_id", places), F.col("place") <= _COMMON_PLACES
-    common = asked.join(F.broadcast(ranked.where(is_common)), "place")
-    offers = common.union(asked.where(~is_common).join(ranked, "place"))
+    customers = purchases.groupBy("customer_id").agg(F.count("*").alias("n_bought"))
+    places = f"explode(sequence(1L, n_bought + {suggestions})) AS product"
+    asked = customers.selectExpr("customer_id", places)
+    is_common = F.col("product") <= _COMMON_PLACES
+    common = asked.join(F.broadcast(catalogue.where(is_common)), "product")
+    offers = common.union(asked.where(~is_common).join(catalogue, "product"))
     score = _POPULARITY_WEIGHT * F.expr("buyers / (buyers + 1)")
-    return offers.select("customer_id", "product_id", score.alias("score"))
+    return offers.select("customer_id", "product", score.alias("score"))
+
+
+def _ballots(voters: DataFrame, pages: DataFrame, offers: DataFrame) -> DataFrame:
+    """Lists of votes: from ``pages``, for bestsellers, and a blank one that marks each purchase.
+
+    A voter's ``ceiling`` is the strongest of its votes that ``pages`` lack.
+    """
+    votes = voters.join(pages, "product").drop("product", "page", "strongest")
+    single = "customer_id", "array(product) AS neighbours"
+    offered = offers.selectExpr(*single, "array(score) AS affinities", "0D AS ceiling")
+    owned = voters.selectExpr(*single, "array(0D) AS affinities", "ceiling AS own_ceiling")
+    return votes.unionByName(offered).unionByName(owned, allowMissingColumns=True)
+
+
+def _contenders(ballots: DataFrame, suggestions: int, most: int) -> DataFrame:
+    """The unbought products that can still reach each customer's list, with their scores so far.
+
+    A customer is ``settled`` if all their votes are cast, or if no product without a vote can
+    catch up and the contenders are at ``most`` so many. Any other gets one row, which says so.
+    """
+    tallies = (
+        ballots.selectExpr("*", "inline(arrays_zip(neighbours, affinities)) AS (neighbour, vote)")
+        .groupBy("customer_id", "neighbour")
+        .agg(
+            F.sum("vote").alias("score"),
+            F.sum("ceiling").alias("spent"),
+            F.max("own_ceiling").alias("own_ceiling"),
+        )
+    )
+    in_order = Window.partitionBy("customer_id").orderBy(F.desc("score"))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_new = F.col("own_ceiling").isNull()
+    last_listed = F.nth_value(F.when(is_new, F.col("score")), suggestions, ignoreNulls=True)
+    bounds = {
+        "to_beat": F.zeroifnull(last_listed.over(whole)) * (1 - _MARGIN) - _MARGIN,
+        "uncast": F.sum("own_ceiling").over(whole),
+    }
+    are_few = F.count("*").over(whole) <= most
+    settled = F.expr("uncast = 0") | (F.expr("uncast < to_beat") & are_few)
+    return (
+        tallies.withColumns(bounds)
+        .where(is_new & F.expr("score + uncast - spent >= to_beat"))
+        .withColumns({"settled": settled, "place": F.row_number().over(in_order)})
+        .where("settled OR place = 1")
+        .select("customer_id", "neighbour", "score", "settled")
+    )
+
+
+def _completed(contenders: DataFrame, voters: DataFrame, unread: DataFrame) -> DataFrame:
+    """The scores of ``contenders``, with the votes added that ``unread`` pages hold for them."""
+    rules = unread.selectExpr(
+        "product", "inline(arrays_zip(neighbours, affinities)) AS (neighbour, score)"
+    )
+    asked = contenders.drop("score").join(voters, "customer_id")
+    # Pages are far smaller than the rules that they unpack to, and must not be broadcast for that.
+    late = asked.join(rules.hint("merge"), ["product", "neighbour"])
+    columns = "customer_id", "neighbour", "score"
+    votes = contenders.select(*columns).union(late.select(*columns))
+    return votes.groupBy("customer_id", "neighbour").agg(F.sum("score").alias("score"))

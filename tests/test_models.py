@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import DAY, HOUR, WEEK
+from eventlake.models import recommendations
 from eventlake.models.anomalies import score_hours
 from eventlake.models.forecasts import forecast_sales
 from eventlake.models.propensity import order_propensity
@@ -235,6 +236,56 @@ def test_products_bought_together_suggest_each_other_however_large_the_basket(sp
     assert values(suggested.where("customer_id = 'c'"), "product_id") == basket[1:]
 
 
+def orders_of(spark, bought):
+    rows = [
+        order(customer_id=customer, order_date=NOW, items=[item(product_id=p) for p in products])
+        for customer, products in bought.items()
+    ]
+    return frame(spark, "order_events", rows)
+
+
+def suggestions_from_every_vote(spark, bought):
+    buyers = Counter(product for basket in bought.values() for product in basket)
+    shared = Counter((a, b) for basket in bought.values() for a in basket for b in basket)
+    sold = spark.createDataFrame([*buyers.items()], "product string, n long")
+    ranked = sold.orderBy(F.desc("n"), F.expr("pmod(hash(product), 64)"), "product")
+    bestsellers = [row.product for row in ranked.collect()]
+    for customer, basket in sorted(bought.items()):
+        offered = bestsellers[: len(basket) + 10]
+        scores = Counter({p: 1e-3 * buyers[p] / (buyers[p] + 1) for p in offered})
+        for a, b in ((a, b) for a in basket for b in buyers if shared[a, b] > 1):
+            scores[b] += (shared[a, b] - 1) / ((buyers[a] + 50) * (buyers[b] + 50)) ** 0.5
+        best = sorted((-round(score, 10), p) for p, score in scores.items() if p not in basket)
+        yield from ((customer, n, p, -score) for n, (score, p) in enumerate(best[:10], 1))
+
+
+def test_suggestions_equal_those_from_counting_every_vote(spark):
+    draw = np.random.default_rng(1)
+    bought = {f"c{n}": {f"p{p % 150}" for p in draw.zipf(1.2, 1 + n % 12)} for n in range(400)}
+    bought |= {name: {f"p{p}" for p in range(3, 100)} for name in ("trader", "twin")}
+    bought |= {"collector": {f"p{p}" for p in range(147)}, "loner": {"rare"}}
+    suggested = recommend(orders_of(spark, bought), NOW + DAY, page_size=12)
+    found = values(suggested, *suggested.columns)
+    expected = [*suggestions_from_every_vote(spark, bought)]
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], abs=2e-10)
+
+
+def test_buyers_of_a_bestseller_do_not_vote_for_all_its_neighbours(spark, monkeypatch):
+    bought = {f"c{n}": {"hit", f"weak{n // 2}", f"strong{n % 20}"} for n in range(2000)}
+    ballots, votes = recommendations._ballots, []
+
+    def counted(*arguments):
+        cast = ballots(*arguments)
+        votes.append(cast.selectExpr("sum(size(neighbours))").first()[0])
+        return cast
+
+    monkeypatch.setattr(recommendations, "_ballots", counted)
+    suggested = values(recommend(orders_of(spark, bought), NOW + DAY), "product_id")
+    assert len(suggested) == 10 * len(bought) and all("strong" in p for p in suggested)
+    assert 0 < sum(votes) < 100 * len(bought)
+
+
 def test_every_hour_of_the_feed_is_scored(spark, data_dir):
     scored = models.detect_traffic_anomalies(spark, data_dir).where("hour >= '2026-03-31 18:00'")
     scores = values(scored, "score")
