@@ -9,9 +9,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from eventlake.functions import json_limits as limits
+from eventlake.schemas import is_lenient
 
 PARSED = "_parsed"
 ABRIDGED = "_abridged"
@@ -56,16 +57,16 @@ def parse_json(messages: DataFrame) -> DataFrame:
     A text beyond the parser's limits is ``ABRIDGED`` first.
     """
     seal = "concat(',', xxhash64(data))"
-    short = f"if({ABRIDGED}, {limits.without_long_strings('_text')}, _text)"
-    long_strings = f"if({ABRIDGED}, {limits.long_strings('_text')}, NULL)"
-    flat = f"if({ABRIDGED}, {limits.flattened('_short', seal)}, concat(_short, {seal}))"
+    short = f"array({limits.without_long_strings('_text')})"
+    long_strings = f"if({ABRIDGED}, {limits.long_strings('_text')}, NULL) AS {_LONG_STRINGS}"
+    abridged = f"transform({short}, _short -> {limits.flattened('_short', seal)})[0]"
+    json = f"if({ABRIDGED}, concat('[', {abridged}, ']'), concat('[', _text, {seal}, ']'))"
     parsable = f"if({ABRIDGED}, {limits.without_long_numbers(_JSON)}, {_JSON})"
     intact = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(data)"
     return (
         messages.selectExpr("*", f"if(is_valid_utf8({TEXT}), {_whole_characters()}, NULL) AS _text")
         .selectExpr("*", f"{limits.exceeds_limits('_text')} AS {ABRIDGED}")
-        .selectExpr("*", f"{short} AS _short", f"{long_strings} AS {_LONG_STRINGS}")
-        .selectExpr("* EXCEPT (_text, _short)", f"concat('[', {flat}, ']') AS {_JSON}")
+        .selectExpr("* EXCEPT (_text)", long_strings, f"{json} AS {_JSON}")
         .selectExpr("*", f"try_parse_json({parsable}) AS _sealed")
         .selectExpr("* EXCEPT (_sealed)", f"if({intact}, _sealed, NULL) AS {PARSED}")
     )
@@ -102,13 +103,22 @@ def at(*keys: str, as_type: str = "variant") -> str:
     return f"try_variant_get({PARSED}, '$[0]{path}', '{as_type}')"
 
 
-def outline(data_type: DataType) -> str:
-    """``data_type`` with its lists and objects, but a variant in place of every scalar."""
+def outline(data_type: DataType, string_as: str = "binary") -> str:
+    """``data_type`` with its lists and objects, bytes for its strings, and variants for the rest.
+
+    A variant is copied and converted anew for each question, so strings are taken out just once.
+    Their bytes are null for any other value, which ``at`` still finds. Where ``at`` doesn't reach,
+    in lists, and in lenient fields, strings stay variants.
+    """
     if isinstance(data_type, StructType):
-        return f"struct<{', '.join(f'`{f.name}`: {outline(f.dataType)}' for f in data_type)}>"
+        fields = [
+            f"`{f.name}`: {outline(f.dataType, 'variant' if is_lenient(f) else string_as)}"
+            for f in data_type
+        ]
+        return f"struct<{', '.join(fields)}>"
     if isinstance(data_type, ArrayType):
-        return f"array<{outline(data_type.elementType)}>"
-    return "variant"
+        return f"array<{outline(data_type.elementType, 'variant')}>"
+    return string_as if isinstance(data_type, StringType) else "variant"
 
 
 def json_type(value: str) -> str:
@@ -252,4 +262,4 @@ def _with_numbers_as_text() -> str:
 def _whole_characters() -> str:
     """The text, with the replacement character for each escaped half of a surrogate pair."""
     mended = f"regexp_replace({TEXT}, {quoted(_LONE_SURROGATE)}, '$1\N{REPLACEMENT CHARACTER}')"
-    return rf"if({TEXT} RLIKE r'\\u[dD]', {mended}, {TEXT})"
+    return rf"if(contains({TEXT}, r'\u') AND {TEXT} RLIKE r'\\u[dD]', {mended}, {TEXT})"

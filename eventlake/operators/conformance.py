@@ -12,9 +12,16 @@ from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructF
 
 from eventlake.functions import json_values as J
 from eventlake.functions.times import parse_iso_time
-from eventlake.operators.routing import computed_once, is_valid, may_be, per_kind, route_messages
-from eventlake.operators.validation import SENT
-from eventlake.schemas import INGESTION_TIME, KINDS, EventKind, is_lenient, members
+from eventlake.operators.routing import (
+    READ_TIME,
+    computed_once,
+    is_valid,
+    may_be,
+    per_kind,
+    route_messages,
+)
+from eventlake.operators.validation import SENT, TIME_FIELD
+from eventlake.schemas import INGESTION_TIME, KINDS, TIME_FIELDS, EventKind, is_lenient, members
 
 _SCALAR_READERS = {
     "string": lambda value: J.in_full(J.as_string(value)),
@@ -98,7 +105,10 @@ def typed(sent: str, data_type: DataType, *steps: str, lenient: bool = False) ->
 
     def member(field: StructField) -> str:
         value, step = f"{sent}.`{field.name}`", J.quoted(f".{field.name}")
-        return typed(value, field.dataType, *steps, step, lenient=is_lenient(field))
+        converted = typed(value, field.dataType, *steps, step, lenient=is_lenient(field))
+        if not steps and field.name in TIME_FIELDS and field.dataType.typeName() == "timestamp":
+            return f"if({TIME_FIELD} = '{field.name}', {READ_TIME}, {converted})"
+        return converted
 
     if isinstance(data_type, ArrayType):
         element = typed("element", data_type.elementType, *steps, "'['", "n", "']'")

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, TimestampType
 
 from eventlake.functions import json_values as J
 from eventlake.functions.times import parse_iso_time
@@ -20,11 +20,14 @@ from eventlake.operators.validation import (
     SENT,
     TIME,
     TIME_FIELD,
+    TIME_TEXT,
 )
 from eventlake.schemas import ERROR_ROUTE, KINDS, ROUTES, TIME_FIELDS, EventKind, members
 from eventlake.session import configure
 
 FALLBACK = "fallback"
+# The instant in a valid event's first filled time field; null if that can't be read.
+READ_TIME = "_read_time"
 # One counter per route, in their order, and one for the events that were dated by the clock.
 COUNTER_NAMES = ("num_orders", "num_inventory", "num_activity", "num_errors", "num_time_fallbacks")
 
@@ -39,16 +42,18 @@ def route_messages(messages: DataFrame) -> DataFrame:
     configure(messages.sparkSession)
     time_field = J.first_of((J.is_filled(f"{SENT}.{name}"), f"'{name}'") for name in TIME_FIELDS)
     time = J.first_of((f"{TIME_FIELD} = '{name}'", f"{SENT}.{name}") for name in TIME_FIELDS)
-    event_type = J.as_text(f"{SENT}.event_type")
+    event_type = f"coalesce(string({SENT}.event_type), {J.as_text(J.at('event_type'))})"
     checked = (
         J.parse_json(messages)
         .selectExpr("*", f"{J.at(as_type=J.outline(_known_fields()))} AS {SENT}")
         .selectExpr("*", f"{event_type} AS {EVENT_TYPE}", f"{time_field} AS {TIME_FIELD}")
         .selectExpr("*", f"{time} AS {TIME}")
+        .selectExpr("*", f"{J.as_string(TIME)} AS {TIME_TEXT}")
         .selectExpr("*", f"{_first_broken_rule()} AS _rule")
     )
     route = f"if(_rule IS NULL, {EVENT_TYPE}, '{ERROR_ROUTE}') AS route"
-    return computed_once(checked, "_rule").selectExpr("*", route)
+    read_time = f"if(_rule IS NULL, {parse_iso_time(TIME_TEXT)}, NULL) AS {READ_TIME}"
+    return computed_once(checked, "_rule").selectExpr("*", route, read_time)
 
 
 def with_event_time(routed: DataFrame, clock: Column | str = "publish_time") -> DataFrame:
@@ -57,11 +62,10 @@ def with_event_time(routed: DataFrame, clock: Column | str = "publish_time") ->
     Only the first filled time field is tried. If that can't be read, the time is ``clock`` and the
     source ``fallback``.
     """
-    was_read = F.col("_read_time").isNotNull()
-    read_time = F.when(is_valid(), F.expr(parse_iso_time(J.as_text(TIME))))
-    return routed.withColumn("_read_time", read_time).withColumns(
+    was_read = F.col(READ_TIME).isNotNull()
+    return routed.withColumns(
         {
-            "event_time": F.when(is_valid(), F.coalesce("_read_time", clock)),
+            "event_time": F.when(is_valid(), F.coalesce(READ_TIME, clock)),
             "time_source": F.when(was_read, F.col(TIME_FIELD)).when(is_valid(), FALLBACK),
         }
     )
@@ -103,7 +107,8 @@ def has_known_keys_once() -> str:
     """SQL that is true only if a routed message has no unknown and no repeated key.
 
     It is for texts without white space before any colon. There every key ends in a quote and a
-    colon, and if those are no more than known fields were found, then there is no other.
+    colon, and if those are no more than known fields were found, then there is no other. The
+    outline misses a string field with another kind of value, so a count that falls short is redone.
     """
 
     def found_below(holder: str, data_type: DataType) -> str:
@@ -116,7 +121,10 @@ def has_known_keys_once() -> str:
         return " + ".join(counts)
 
     written = f"""octet_length(data) - octet_length(replace({J.TEXT}, '":', ':'))"""
-    return f"({written} = {found_below(SENT, _known_fields())})"
+    known = _known_fields()
+    in_variants = J.at(as_type=J.outline(known, string_as="variant"))
+    recount = f"transform(array({in_variants}), sent -> {found_below('sent', known)})[0]"
+    return f"({written} IN ({found_below(SENT, known)}, {recount}))"
 
 
 def is_valid() -> Column:
@@ -149,6 +157,6 @@ def _first_broken_rule() -> str:
 
 
 def _known_fields() -> StructType:
-    fields = {name: StructField(name, StringType()) for name in TIME_FIELDS}
+    fields = {name: StructField(name, TimestampType()) for name in TIME_FIELDS}
     fields |= {field.name: field for kind in KINDS for field in kind.schema}
     return StructType(list(fields.values()))

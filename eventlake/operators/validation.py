@@ -1,7 +1,9 @@
 """The rules that a message must pass, in the order in which they are checked.
 
 Rules are SQL over the columns that routing prepares: ``SENT``, the message in the outline of the
-table schemas, ``EVENT_TYPE``, its type as text, and ``TIME``, the value of its ``TIME_FIELD``.
+table schemas, ``EVENT_TYPE``, its type as text, and ``TIME``, the value of its ``TIME_FIELD``,
+with ``TIME_TEXT`` if that is a string. A rule asks the outline first, and searches the parsed
+message only for what that leaves open.
 """
 
 from dataclasses import dataclass
@@ -17,7 +19,6 @@ from eventlake.schemas import (
     PLATFORMS,
     ROUTES,
     EventKind,
-    members,
     required_names,
 )
 
@@ -25,6 +26,7 @@ SENT = "_sent"
 EVENT_TYPE = "_event_type"
 TIME = "_time"
 TIME_FIELD = "_time_field"
+TIME_TEXT = "_time_text"
 ENVELOPE = "envelope"
 
 # The wording of dead letters, which their consumers match on.
@@ -74,13 +76,13 @@ def _envelope_rules() -> list[Rule]:
     unknown = f"({EVENT_TYPE} IN ({J.listed(ROUTES)})) IS NOT TRUE"
     # A list is recognised without being opened, since it may be of any depth.
     own_type = f"if({J.at(as_type='array<struct<>>')} IS NULL, {_type_name(J.at())}, 'list')"
-    time_is_no_text = f"{TIME} IS NOT NULL AND {J.as_string(TIME)} IS NULL"
+    time_is_no_text = f"{TIME} IS NOT NULL AND {TIME_TEXT} IS NULL"
     time_type = _type_name(TIME, "'.'", TIME_FIELD)
     return [
         Rule(f"{unparsed} AND NOT is_valid_utf8({J.TEXT})", INVALID_UTF8, (), "UnicodeDecodeError"),
         Rule(unparsed, MALFORMED_JSON, (), "JSONDecodeError"),
         Rule(f"{SENT} IS NULL", NOT_AN_OBJECT, (own_type,), "AttributeError"),
-        Rule(f"{unknown} AND NOT {J.is_filled(f'{SENT}.event_type')}", NO_EVENT_TYPE),
+        Rule(f"{unknown} AND NOT {J.is_filled(J.at('event_type'))}", NO_EVENT_TYPE),
         Rule(time_is_no_text, TIME_NOT_TEXT, (time_type,), "AttributeError"),
         Rule(unknown, UNKNOWN_EVENT_TYPE, (_as_written("event_type"),)),
     ]
@@ -88,13 +90,17 @@ def _envelope_rules() -> list[Rule]:
 
 def _order_rules() -> list[Rule]:
     address = f"{SENT}.shipping_address"
+    absent = {
+        name: f"({no_string} AND {J.at('shipping_address', name)} IS NULL)"
+        for name, no_string in _absent_keys(address, "shipping_address").items()
+    }
     return [
         _required_fields("Order", ORDERS),
         *_one_of("status", ORDER_STATUSES, INVALID_STATUS),
         Rule(f"{SENT}.items IS NULL OR size({SENT}.items) = 0", NO_ITEMS),
         *_complete_items(),
         Rule(f"{address} IS NULL", ADDRESS_NOT_AN_OBJECT),
-        _all_present("shipping_address", _absent_keys(address, "shipping_address")),
+        _all_present("shipping_address", absent),
     ]
 
 
@@ -125,7 +131,7 @@ def _type_name(value: str, *steps: str) -> str:
 
 def _as_written(path: str) -> str:
     """A value for quoting in an error. It is read anew, as the variant would sort its keys."""
-    value, text = f"{SENT}.{path}", J.TEXT
+    value, text = J.at(*path.split(".")), J.TEXT
     for key in path.split("."):
         text = f"from_json({text}, '{key} string').{key}"
     step = J.quoted(f".{path}")
@@ -156,9 +162,9 @@ def _all_present(subject: str, missing: dict[str, str]) -> Rule:
 
 def _required_fields(subject: str, kind: EventKind) -> Rule:
     def is_missing(name: str) -> str:
-        if members(kind.schema[name].dataType):
-            return f"({SENT}.{name} IS NULL AND {J.is_missing(J.at(name))})"
-        return J.is_missing(f"{SENT}.{name}")
+        if J.outline(kind.schema[name].dataType) == "variant":
+            return J.is_missing(f"{SENT}.{name}")
+        return f"({SENT}.{name} IS NULL AND {J.is_missing(J.at(name))})"
 
     names = [name for name in required_names(kind.schema) if name != "event_type"]
     return _all_present(subject, {name: is_missing(name) for name in names})
@@ -167,15 +173,16 @@ def _required_fields(subject: str, kind: EventKind) -> Rule:
 def _one_of(
     path: str, choices: tuple[str, ...], wording: str, may_be_empty: bool = False
 ) -> list[Rule]:
-    value = f"{SENT}.{path}"
+    value = J.at(*path.split("."))
+    in_doubt = f"(string({SENT}.{path}) IN ({J.listed(choices)})) IS NOT TRUE"
     unlisted = f"{J.as_text(value)} NOT IN ({J.listed(choices)})"
     nested = f"{J.json_type(value)} IN ('array', 'object')"
     checked = J.is_filled(value) if may_be_empty else "true"
     details = (_as_written(path), J.quoted(", ".join(sorted(choices))))
     own_type = J.translated(J.json_type(value), TYPE_NAMES)
     return [
-        Rule(f"{nested} AND {checked}", CHOICE_IS_NESTED, (own_type,), "TypeError"),
-        Rule(f"{unlisted} AND {checked}", wording, details),
+        Rule(f"{in_doubt} AND {nested} AND {checked}", CHOICE_IS_NESTED, (own_type,), "TypeError"),
+        Rule(f"{in_doubt} AND {unlisted} AND {checked}", wording, details),
     ]
 
 

@@ -5,12 +5,15 @@ import re
 import pytest
 
 from eventlake.maintenance.summaries import rows_of_touched_days
+from eventlake.operators.routing import has_known_keys_once, route_messages
+from eventlake.operators.validation import SENT
 from eventlake.plans import maintenance, monitoring, reports, validation
 from eventlake.plans.defaults import LAST_REFRESH
 from eventlake.schemas import ORDERS
 from eventlake.session import spread
 from eventlake.sources.exports import Exports
 from eventlake.streaming.order_state import id_ranges
+from tests.support import action, deliveries, frame
 
 
 @pytest.fixture
@@ -43,6 +46,14 @@ def test_a_message_is_parsed_once_and_in_the_jvm(plan_of, query):
     assert "Python" not in plan
 
 
+def test_strings_leave_the_variant_once_and_other_values_still_count_as_keys(spark):
+    # The messages are made up for the test.
+    sent = [action(user_agent=agent) for agent in ("Fox", None, 7)] + [action(unknown=1)]
+    routed = route_messages(frame(spark, "bus_messages", deliveries(sent))).orderBy("message_id")
+    found = routed.selectExpr(f"{SENT}.user_agent", has_known_keys_once()).collect()
+    assert found == [(b"Fox", True), (None, True), (None, True), (None, False)]
+
+
 @pytest.mark.parametrize(
     ("query", "time", "unread"),
     [
